@@ -1,0 +1,213 @@
+"""One-to-one pairing of leftover transactions, whose ids are of no help."""
+
+from dataclasses import dataclass
+from decimal import Decimal
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.amounts import Number, exact, within_magnitude
+from tallyhouse.functions.dates import SECONDS_PER_DAY, day_of, seconds_between
+from tallyhouse.operators.comparison import is_from, pooled
+from tallyhouse.operators.matching import DEFAULT_TOLERANCE, without_ids
+from tallyhouse.operators.range_join import (
+    Near,
+    near_in_ratio,
+    near_in_time,
+    near_in_value,
+    on_grid,
+)
+from tallyhouse.operators.running import integer_block, sum_so_far, with_place, with_running
+from tallyhouse.operators.skew import lookup, stack
+from tallyhouse.schemas import AMOUNT, LEDGER, STATEMENTS, TRANSACTION_COLUMNS
+from tallyhouse.sources.gateway import PAYMENT, of_type
+from tallyhouse.sources.workspace import materialize
+
+_ACCOUNT = ["client_id", "account_number"]
+_CONTENT = [*_ACCOUNT, "transaction_date", "amount"]
+# Candidates are accepted in this order.
+_CLOSEST_FIRST = ["amount_diff", "seconds_apart", "id", "message_id"]
+# The differences in amount up to which a crowded search is widened, step by step.
+_WIDENING = [Decimal(text) for text in ("0", "0.01", "0.1", "1", "10", "100", "1000")]
+
+
+def rekeyed_pairs(ledger: DataFrame, statements: DataFrame) -> DataFrame:
+    """Pair rows of equal content whose ids the other source does not know, in order of id."""
+    content = [*_ACCOUNT, "transaction_day", "amount"]
+    rows = materialize(
+        pooled(ledger, statements)
+        .withColumn("transaction_day", day_of("transaction_date"))
+        .select("adapterid", "id", *content)
+    )
+    lone_ids = (
+        rows.groupBy("id")
+        .agg((F.min("adapterid") == F.max("adapterid")).alias("is_lone"))
+        .where("is_lone")
+    )
+    leftovers = lookup(rows, lone_ids, ["id"], "left_semi").distinct()
+    return (
+        with_place(leftovers, ["adapterid", *content], "id")
+        .groupBy(*content, "place")
+        .agg(
+            F.max(F.when(is_from(LEDGER), F.col("id"))).alias("bank_id"),
+            F.max(F.when(is_from(STATEMENTS), F.col("id"))).alias("statement_id"),
+        )
+        .dropna(subset=["bank_id", "statement_id"])
+        .drop("place")
+    )
+
+
+def unmentioned(ledger: DataFrame, messages: DataFrame) -> DataFrame:
+    """The distinct ledger rows whose id occurs in no gateway message."""
+    return without_ids(ledger.select(*TRANSACTION_COLUMNS), messages).distinct()
+
+
+@dataclass(frozen=True)
+class ClosestPairing:
+    """Pairs payments that lost their id with unmentioned ledger rows, closest first.
+
+    A row and a payment are a candidate if they share client and account, and their times and
+    positive amounts are within ``max_seconds`` and ``max_percent``. The result is exactly that of
+    going through all candidates by difference in amount, difference in time, id and message id,
+    and accepting each whose id and message are both unused.
+
+    The other attributes decide only how that result is reached. When there would be more than
+    ``comparisons_per_row`` comparisons, the closest candidates are settled first, which uses up
+    most rows before any distant ones are listed. One task finishes the last ``finish_below``.
+    """
+
+    max_seconds: int = SECONDS_PER_DAY
+    max_percent: Number = DEFAULT_TOLERANCE
+    comparisons_per_row: int = 8
+    finish_below: int = 100_000
+
+    def pair(self, ledger: DataFrame, messages: DataFrame) -> DataFrame:
+        """The accepted ``id`` and ``message_id``, with ``amount_diff`` and ``seconds_apart``."""
+        is_positive = F.col("amount") > 0
+        rows = materialize(unmentioned(ledger.where(is_positive), messages))
+        payments = materialize(
+            of_type(messages, PAYMENT)
+            .where(F.col("id").isNull() & is_positive)
+            .select("message_id", *_CONTENT)
+            .dropna()
+            .distinct()
+        )
+        accepted = []
+        for difference in [None, *_WIDENING]:
+            if not self._is_crowded(rows, payments):
+                break
+            if difference is None:
+                pairs = _pair_identical(rows, payments)
+            else:
+                pairs = self._accept(self._candidates(rows, payments, difference))
+            accepted.append(pairs := materialize(pairs))
+            rows = materialize(rows.join(pairs, "id", "left_anti"))
+            payments = materialize(payments.join(pairs, "message_id", "left_anti"))
+        accepted.append(self._accept(self._candidates(rows, payments)))
+        return stack(accepted).select("id", "message_id", "amount_diff", "seconds_apart")
+
+    def _on_grid(
+        self, rows: DataFrame, payments: DataFrame, *further: Near
+    ) -> tuple[DataFrame, DataFrame, list[str]]:
+        left, right, cells = on_grid(
+            rows,
+            payments.withColumnsRenamed({"transaction_date": "paid_at", "amount": "paid"}),
+            [
+                near_in_time("transaction_date", "paid_at", self.max_seconds),
+                near_in_ratio("amount", "paid", self.max_percent),
+                *further,
+            ],
+        )
+        return left, right, [*_ACCOUNT, *cells]
+
+    def _is_crowded(self, rows: DataFrame, payments: DataFrame) -> bool:
+        left, right, keys = self._on_grid(rows, payments)
+        comparisons = F.count("id").cast("double") * F.count("message_id")
+        excess = (comparisons - self.comparisons_per_row * F.count("*")).alias("excess")
+        cells = stack([left, right]).groupBy(keys).agg(excess)
+        return cells.agg(F.zeroifnull(F.sum("excess"))).first()[0] > 0
+
+    def _candidates(
+        self, rows: DataFrame, payments: DataFrame, difference: Decimal | None = None
+    ) -> DataFrame:
+        amount_diff = F.abs(F.col("amount") - F.col("paid")).cast(AMOUNT)
+        seconds_apart = F.abs(seconds_between("transaction_date", "paid_at"))
+        close = seconds_apart <= self.max_seconds
+        close &= within_magnitude("amount", "paid", self.max_percent)
+        narrowing = []
+        if difference is not None:
+            close &= amount_diff <= exact(difference)
+            narrowing.append(near_in_value("amount", "paid", difference))
+        left, right, keys = self._on_grid(rows, payments, *narrowing)
+        return (
+            left.join(right, keys)
+            .where(close)
+            .withColumns({"amount_diff": amount_diff, "seconds_apart": seconds_apart})
+            .select(_CLOSEST_FIRST)
+        )
+
+    def _accept(self, candidates: DataFrame) -> DataFrame:
+        """A candidate that comes first for both its id and its message is certain of acceptance."""
+        accepted = []
+        candidates = materialize(candidates)
+        while candidates.count() > self.finish_below:
+            best = F.min(F.struct(_CLOSEST_FIRST)).alias("best")
+            for_id = candidates.groupBy("id").agg(best)
+            for_message = candidates.groupBy("message_id").agg(best)
+            certain = materialize(for_id.join(for_message, "best").select("best.*"))
+            accepted.append(certain)
+            candidates = materialize(
+                candidates.join(certain, "id", "left_anti").join(certain, "message_id", "left_anti")
+            )
+        return stack([*accepted, _accept_in_order(candidates)])
+
+
+def _accept_in_order(candidates: DataFrame) -> DataFrame:
+    def scan(batches):
+        used_ids, used_messages = set(), set()
+
+        def claim(row_id, message_id):
+            if row_id in used_ids or message_id in used_messages:
+                return False
+            used_ids.add(row_id)
+            used_messages.add(message_id)
+            return True
+
+        for batch in batches:
+            ends = batch["id"].to_pylist(), batch["message_id"].to_pylist()
+            yield batch.filter(list(map(claim, *ends)))
+
+    ordered = candidates.coalesce(1).sortWithinPartitions(_CLOSEST_FIRST)
+    return ordered.mapInArrow(scan, ordered.schema)
+
+
+def _pair_identical(rows: DataFrame, payments: DataFrame) -> DataFrame:
+    """Pair rows and payments of identical content by rank, without listing their candidates.
+
+    An id with several contents is offered a message in each and ``takes`` the lowest, which frees
+    the others for the ids after it. Offers are made again until no id changes its choice.
+    """
+    queue = materialize(with_place(payments, _CONTENT, "message_id"))
+    members = lookup(rows, queue.select(_CONTENT).distinct(), _CONTENT, "left_semi")
+    members = materialize(members.withColumn("takes", F.lit(1)))
+    while True:
+        ranked = with_running(
+            members, _CONTENT, "id", integer_block("id"), taken=sum_so_far("takes")
+        )
+        offers = materialize(
+            ranked.withColumn("place", F.col("taken") - F.col("takes") + 1).join(
+                queue, [*_CONTENT, "place"], "left"
+            )
+        )
+        choices = offers.groupBy("id").agg(F.min("message_id").alias("choice"))
+        wants = F.when(F.col("message_id") != F.col("choice"), 0).otherwise(1)
+        decided = materialize(lookup(offers, choices, ["id"]).withColumn("wants", wants))
+        if decided.where(F.col("wants") != F.col("takes")).isEmpty():
+            break
+        members = decided.select("id", *_CONTENT, F.col("wants").alias("takes"))
+    return decided.where(F.col("message_id") == F.col("choice")).select(
+        F.lit(0).cast(AMOUNT).alias("amount_diff"),
+        F.lit(0).cast("long").alias("seconds_apart"),
+        "id",
+        "message_id",
+    )
