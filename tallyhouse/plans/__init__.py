@@ -4,3 +4,22 @@ Each binds operators or jobs to the standard tables and parameters. A query that
 a new namespace under the shared checkpoint folder. The ``*_sql`` module beside each group states
 the same results in DuckDB SQL, independently, for the tests to compare.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query of this package, by the name of its function."""
+    modules = [module.name for module in pkgutil.iter_modules(__path__, f"{__name__}.")]
+    return {
+        name: function
+        for module in map(importlib.import_module, modules)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_")
+        and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    }
