@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse import rules, schemas
 from tallyhouse.operators.constraints import LOAD_ID, VERDICT, as_stored, row_fault
+from tallyhouse.operators.skew import lookup
 from tallyhouse.schemas import LONG, TIME, record
 from tallyhouse.sources.documents import flatten_items
 from tallyhouse.sources.gateway import CORRECTION, PAYMENT, of_type
@@ -52,7 +53,7 @@ class LatestVersions:
 
     Args:
         recency: the columns whose greatest values mark the latest version.
-        counts: further columns, each counting the distinct values that a column has had.
+        counts: further columns, each an aggregate that counts something in a key's history.
     """
 
     def __init__(
@@ -62,7 +63,7 @@ class LatestVersions:
         schema: StructType,
         key: Sequence[str],
         recency: Sequence[str],
-        **counts: str,
+        **counts: Column,
     ):
         self._recency = recency
         self._counts = counts
@@ -71,21 +72,27 @@ class LatestVersions:
 
     def merge(self, versions: DataFrame) -> None:
         """Take in the versions that have no null."""
-        columns, key = self.history.schema.names, self.table.key
-        arrived = materialize(versions.select(columns).dropna().distinct())
-        earlier = self.history.read().join(arrived.select(key), key, "left_semi")
-        new = arrived.join(earlier, columns, "left_anti")
-        details = [name for name in columns if name not in (*key, *self._recency)]
-        self.table.upsert(
-            new.unionByName(earlier)
-            .groupBy(key)
-            .agg(
-                F.max(F.struct(*self._recency, *details)).alias("latest"),
-                *(F.count_distinct(column).alias(name) for name, column in self._counts.items()),
-            )
-            .select(*key, "latest.*", *self._counts)
-        )
-        self.history.append(new)
+        self._catch_up()
+        columns = self.history.schema.names
+        new = versions.select(columns).dropna().distinct()
+        new = new.join(self.history.read(), columns, "left_anti")
+        self.history.append(new, batch=self.history.write_count())
+        self._catch_up()
+
+    def _catch_up(self) -> None:
+        """Recompute the keys of the last addition to the history, unless that has been done."""
+        batch, key = self.history.write_count() - 1, self.table.key
+        if batch < 0 or self.table.has_batch(batch):
+            return
+        versions = self.history.read()
+        if batch > 0:
+            touched = self.history.read(batch).select(key).distinct()
+            versions = lookup(versions, touched, key, "left_semi")
+        details = [name for name in versions.columns if name not in (*key, *self._recency)]
+        latest = F.max(F.struct(*self._recency, *details)).alias("latest")
+        counts = [count.alias(name) for name, count in self._counts.items()]
+        current = versions.groupBy(key).agg(latest, *counts)
+        self.table.upsert(current.select(*key, "latest.*", *self._counts), batch)
 
 
 class GatewayTransactions(LatestVersions):
@@ -96,7 +103,7 @@ class GatewayTransactions(LatestVersions):
             record(id=LONG, message_id=LONG), schemas.TRANSACTIONS[1:], received_at=TIME
         )
         recency = ["received_at", "message_id"]
-        super().__init__(namespace, name, schema, ["id"], recency, versions="message_id")
+        super().__init__(namespace, name, schema, ["id"], recency, versions=F.count("*"))
 
     def apply(self, messages: DataFrame) -> None:
         """Merge the complete payments and corrections among ``messages``."""
@@ -109,9 +116,8 @@ class TotalsSnapshot(LatestVersions):
     def __init__(self, namespace: Namespace, name: str = "totals_snapshot"):
         schema = record(schemas.TOTALS, response_id=LONG, fetched_at=TIME)
         recency = ["fetched_at", "response_id", "total_amount"]
-        super().__init__(
-            namespace, name, schema, schemas.TOTALS_KEY, recency, distinct_totals="total_amount"
-        )
+        seen = F.count_distinct("total_amount")
+        super().__init__(namespace, name, schema, schemas.TOTALS_KEY, recency, distinct_totals=seen)
 
     def apply(self, responses: DataFrame) -> None:
         """Merge the complete items of the readable ``responses``."""

@@ -21,7 +21,7 @@ from tallyhouse.operators.running import (
     least_from_here,
     with_running,
 )
-from tallyhouse.operators.skew import stack
+from tallyhouse.operators.skew import lookup, stack
 from tallyhouse.schemas import AMOUNT
 from tallyhouse.sources.gateway import PAYMENT, of_type
 from tallyhouse.sources.workspace import materialize
@@ -112,52 +112,72 @@ def match_payments(
 def with_candidates(payments: DataFrame, ledger: DataFrame) -> DataFrame:
     """Each payment once for every ledger ``row`` worth judging, or with a null one if none is.
 
-    A row of identical content is the only candidate. Otherwise the candidates are the payment's
-    nearest neighbours, in amount or in time, among the rows that agree with it in other fields.
-    They are found by sorting, so the work does not grow with the square of a client's rows.
+    A row of identical content is the payment's only candidate, and is then spoken for. The other
+    payments get their nearest free neighbours, in amount or in time, among the rows that agree with
+    them in other fields. These are found by sorting, so the work does not grow with the square of a
+    client's rows. Later payments have no bearing on the candidates of those marked ``is_training``.
     """
-    rows = materialize(ledger.groupBy(_CONTENT).agg(F.min("id").alias("id")))
-    rows = rows.withColumn("row", F.struct("id", *_CONTENT)).drop("id")
+    rows = materialize(
+        ledger.groupBy(_CONTENT)
+        .agg(F.min("id").alias("id"))
+        .withColumn("row_no", F.monotonically_increasing_id())
+    )
     looked_up = materialize(payments.join(rows, _CONTENT, "left"))
-    probes = _on_search_lines(looked_up.where(F.col("row").isNull()).drop("row"))
-    points = materialize(
-        stack([_on_search_lines(rows).join(probes, "line", "left_semi"), probes])
+    identical = looked_up.where(F.col("row_no").isNotNull())
+    claims = identical.groupBy("row_no").agg(F.bool_or("is_training").alias("claimed_early"))
+    free_in = F.when(F.col("claimed_early").isNull(), F.lit([True, False])).when(
+        ~F.col("claimed_early"), F.lit([True])
+    )
+    free = rows.join(claims, "row_no", "left").withColumn("is_training", F.explode(free_in))
+    differing = looked_up.where(F.col("row_no").isNull()).select(payments.columns)
+    row = F.struct("id", *_CONTENT).alias("row")
+    nearest = _nearest_rows(differing, free).join(rows.select("row_no", row), "row_no")
+    return identical.select(*payments.columns, row).unionByName(
+        differing.join(nearest.drop("row_no"), "message_id", "left")
+    )
+
+
+def _nearest_rows(payments: DataFrame, rows: DataFrame) -> DataFrame:
+    """The ``row_no`` on either side of each ``message_id``, on each of the search lines."""
+    probes = _on_search_lines(payments, "message_id")
+    points = (
+        stack([_on_search_lines(rows, "row_no"), probes])
         .groupBy("line", "position")
-        .agg(F.min("row").alias("row"), F.count("message_id").alias("probes"))
+        .agg(F.min("row_no").alias("row_no"), F.count("message_id").alias("probes"))
     )
-    found = F.when(F.col("row").isNotNull(), F.struct("position", "row"))
+    found = F.when(F.col("row_no").isNotNull(), F.struct("position", "row_no"))
     neighbours = with_running(
-        points,
+        lookup(points, probes.select("line").distinct(), ["line"], "left_semi"),
         ["line"],
         "position",
         integer_block("position"),
         before=greatest_so_far(found),
         after=least_from_here(found),
-    ).where(F.col("probes") > 0)
-    nearest = (
-        probes.join(neighbours.drop("row"), ["line", "position"])
-        .select(*payments.columns, F.explode(F.array("before.row", "after.row")).alias("row"))
+    )
+    return (
+        probes.join(neighbours.where(F.col("probes") > 0), ["line", "position"])
+        .select("message_id", F.explode(F.array("before.row_no", "after.row_no")).alias("row_no"))
+        .dropna()
         .distinct()
     )
-    return looked_up.where(F.col("row").isNotNull()).unionByName(nearest)
 
 
-def _on_search_lines(rows: DataFrame) -> DataFrame:
-    """Each row at a ``position`` on several lines. A ``line`` holds rows equal in some fields."""
+def _on_search_lines(rows: DataFrame, name: str) -> DataFrame:
+    """The ``name`` of each row at a ``position`` on several lines of rows equal in some fields."""
     amount = (F.col("amount") * 10**AMOUNT.scale).cast("long")
     time = epoch_seconds("transaction_date")
-    account = plain_account("account_number")
     lines = [
-        (["client_id", account, "transaction_date"], amount),
+        (["client_id", "account", "transaction_date"], amount),
         (["client_id", "amount"], time),
-        (["client_id", account], time),
-        ([account, "amount"], time),
+        (["client_id", "account"], time),
+        (["account", "amount"], time),
     ]
     places = [
-        F.struct(F.xxhash64(F.lit(number), *equal).alias("line"), along.alias("position"))
-        for number, (equal, along) in enumerate(lines)
+        F.struct(F.xxhash64("is_training", F.lit(n), *equal).alias("line"), along.alias("position"))
+        for n, (equal, along) in enumerate(lines)
     ]
-    return rows.select("*", F.inline(F.array(places)))
+    plain = rows.withColumn("account", plain_account("account_number"))
+    return plain.select(name, F.inline(F.array(places)))
 
 
 def _agreements() -> dict[str, Column]:

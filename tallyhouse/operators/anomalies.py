@@ -98,10 +98,8 @@ def resent_files(lines: DataFrame) -> DataFrame:
     A file's content is summed up by a 180-bit digest of its lines and their places. That combines
     in any order, so no file is ever brought into one task.
     """
-    hashed = materialize(
-        lines.where(F.col("line_no") != HEADER_LINE).select(
-            "file_name", "line_no", F.unhex(F.sha2("line_text", 256)).alias("line_hash")
-        )
+    hashed = lines.where(F.col("line_no") != HEADER_LINE).select(
+        "file_name", "line_no", F.unhex(F.sha2("line_text", 256)).alias("line_hash")
     )
     placed = F.sha2(F.concat("line_hash", F.col("place").cast("string").cast("binary")), 256)
     words = [F.conv(F.substring("placed", at, 15), 16, 10).cast("long") for at in (1, 16, 31)]

@@ -23,6 +23,7 @@ from tallyhouse.operators.running import (
 )
 from tallyhouse.operators.skew import COPIES, stack
 from tallyhouse.schemas import LEDGER, STATEMENTS, TRANSACTION_COLUMNS
+from tallyhouse.sources.workspace import materialize
 
 OPPOSITE = {LEDGER: STATEMENTS, STATEMENTS: LEDGER}
 ROW_COUNT = {LEDGER: "bank_rows", STATEMENTS: "statement_rows"}
@@ -47,8 +48,8 @@ def row_counts() -> list[Column]:
 
 
 def versions(ledger: DataFrame, statements: DataFrame) -> DataFrame:
-    """Each distinct transaction, with its number of rows in either source."""
-    return pooled(ledger, statements).groupBy(*TRANSACTION_COLUMNS).agg(*row_counts())
+    """Each distinct transaction with its number of rows in either source, computed once."""
+    return materialize(pooled(ledger, statements).groupBy(*TRANSACTION_COLUMNS).agg(*row_counts()))
 
 
 def occurs_in(source: int) -> Column:
@@ -56,14 +57,13 @@ def occurs_in(source: int) -> Column:
     return F.col(ROW_COUNT[source]) > 0
 
 
-def compare(
-    ledger: DataFrame, statements: DataFrame, sources: Sequence[int] = (LEDGER, STATEMENTS)
-) -> DataFrame:
-    """The distinct rows of ``sources`` with their ``copies``, ready for :func:`is_matched`."""
+def compare(transactions: DataFrame, sources: Sequence[int] = (LEDGER, STATEMENTS)) -> DataFrame:
+    """The :func:`versions` that each of ``sources`` has, ready for :func:`is_matched`.
+
+    A row also gives its ``adapterid`` and its number of ``copies`` there.
+    """
     keys = ["id", "party", "day"]
-    keyed = versions(ledger, statements).withColumns(
-        {"party": party(), "day": day_of("transaction_date")}
-    )
+    keyed = transactions.withColumns({"party": party(), "day": day_of("transaction_date")})
     same_fingerprint = Window.partitionBy(*keys, BLOCK, "amount")
     nearest, twins, sides = {}, {}, []
     for source in sources:

@@ -22,6 +22,14 @@ from tallyhouse.operators.comparison import (
 from tallyhouse.operators.matching import DEFAULT_TOLERANCE
 from tallyhouse.operators.skew import COPIES, expand_copies, lookup, stack
 from tallyhouse.schemas import GATEWAY, LEDGER, STATEMENTS, TOTAL, TRANSACTION_COLUMNS
+from tallyhouse.sources.workspace import materialize
+
+# The reason for a break, if no row of the other source agrees on these fields and those before.
+_AGREEMENT_STEPS = {
+    "missing": ["id", "adapterid"],
+    "party": ["client_id", "account_number"],
+    "date": ["day"],
+}
 
 
 def breaks(
@@ -32,29 +40,22 @@ def breaks(
     The reason is the first thing on which no row of the other source agrees: the id (``missing``),
     then client and account (``party``), then the day (``date``), and otherwise the ``amount``.
     """
-    holder = ["id", "client_id", "account_number"]
-    day = day_of("transaction_date")
-    days_in = {s: F.collect_set(F.when(occurs_in(s), day)).alias(f"days_{s}") for s in OPPOSITE}
-    days = versions(ledger, statements).groupBy(holder).agg(*days_in.values())
-    ids = days.groupBy("id").agg(
-        *(F.bool_or(F.size(f"days_{source}") > 0).alias(f"known_{source}") for source in OPPOSITE)
-    )
-
-    def of_other_source(name: str) -> Column:
-        of_ledger, of_statements = F.col(f"{name}_{LEDGER}"), F.col(f"{name}_{STATEMENTS}")
-        return F.when(is_from(LEDGER), of_statements).otherwise(of_ledger)
-
-    reason = (
-        F.when(~of_other_source("known"), "missing")
-        .when(F.size(of_other_source("days")) == 0, "party")
-        .when(~F.array_contains(of_other_source("days"), day), "date")
-        .otherwise("amount")
-    )
-    unmatched = compare(ledger, statements).where(~is_matched(tolerance))
-    explained = lookup(lookup(unmatched, ids, ["id"]), days, holder)
-    return expand_copies(
-        explained.select("adapterid", *TRANSACTION_COLUMNS, reason.alias("reason"), COPIES)
-    )
+    transactions = versions(ledger, statements)
+    unmatched = materialize(compare(transactions).where(~is_matched(tolerance)))
+    related = materialize(transactions.join(unmatched, "id", "left_semi"))
+    day = {"day": day_of("transaction_date")}
+    counterparts = stack(
+        related.where(occurs_in(other)).withColumns({"adapterid": F.lit(source), **day})
+        for source, other in OPPOSITE.items()
+    )
+    rows, keys, reasons = unmatched.withColumns(day), [], []
+    for reason, fields in _AGREEMENT_STEPS.items():
+        keys = [*keys, *fields]
+        found = counterparts.select(keys).distinct().withColumn(f"not_{reason}", F.lit(True))
+        rows = lookup(rows, found, keys)
+        reasons.append(F.when(F.col(f"not_{reason}").isNull(), reason))
+    reason = F.coalesce(*reasons, F.lit("amount")).alias("reason")
+    return expand_copies(rows.select("adapterid", *TRANSACTION_COLUMNS, reason, COPIES))
 
 
 def daily_control(
@@ -63,7 +64,7 @@ def daily_control(
     """For each source and day, the rows and money received, matched and still open."""
     matched = F.col("matched")
     return (
-        compare(ledger, statements)
+        compare(versions(ledger, statements))
         .withColumn("matched", is_matched(tolerance))
         .groupBy("adapterid", day_of("transaction_date").alias("transaction_day"))
         .agg(
@@ -84,7 +85,7 @@ def break_aging(
     age = F.greatest(F.datediff(F.lit(as_of), day_of("transaction_date")), F.lit(0))
     bucket = F.when(age <= 30, "0-30").when(age <= 90, "31-90").otherwise("91+")
     return (
-        compare(ledger, statements, [LEDGER])
+        compare(versions(ledger, statements), [LEDGER])
         .where(~is_matched(tolerance))
         .groupBy("client_id", bucket.alias("age_bucket"))
         .agg(*_rows_and_amount("open", F.lit(True)), F.max(age).alias("oldest_days"))
@@ -104,7 +105,7 @@ def tolerance_sweep(
         )
 
     return (
-        compare(ledger, statements, [LEDGER])
+        compare(versions(ledger, statements), [LEDGER])
         .withColumns({f"matched_{percent}": is_matched(percent) for percent in percents})
         .agg(F.array(*map(outcome, percents)).alias("outcomes"))
         .select(F.inline("outcomes"))

@@ -28,8 +28,7 @@ from tallyhouse.operators.activity import (
     with_users,
 )
 from tallyhouse.operators.deposits import ranked_deposits
-from tallyhouse.operators.running import integer_block, sum_so_far, with_running
-from tallyhouse.operators.skew import lookup
+from tallyhouse.operators.running import integer_block, sum_from_here, sum_so_far, with_running
 
 # The stages of the funnel.
 REGISTERED = 1
@@ -149,19 +148,22 @@ def gap_percentiles(
         .groupBy("country", deposit_to_trade().alias("gap"))
         .count()
     )
-    sizes = histogram.groupBy("country").agg(F.sum("count").alias("number_of_customers"))
     ranked = with_running(
-        histogram, ["country"], "gap", integer_block("gap"), position=sum_so_far("count")
+        histogram,
+        ["country"],
+        "gap",
+        integer_block("gap"),
+        at_most=sum_so_far("count"),
+        at_least=sum_from_here("count"),
     )
+    everyone = F.col("at_most") + F.col("at_least") - F.col("count")
 
     def percentile(percent: int) -> Column:
-        reached = F.col("position") * 100 >= F.col("number_of_customers") * percent
+        reached = F.col("at_most") * 100 >= everyone * percent
         return F.min(F.when(reached, F.col("gap"))).alias(f"p{percent}_seconds")
 
-    return (
-        lookup(ranked, sizes, ["country"])
-        .groupBy("country", "number_of_customers")
-        .agg(*map(percentile, percents))
+    return ranked.groupBy("country").agg(
+        F.sum("count").alias("number_of_customers"), *map(percentile, percents)
     )
 
 

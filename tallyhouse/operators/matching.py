@@ -25,6 +25,7 @@ from tallyhouse.functions.fingerprints import fingerprint, party, plain_account
 from tallyhouse.operators.range_join import Near, near_in_ratio, near_in_time, range_join
 from tallyhouse.operators.skew import COPIES, count_copies, expand_copies, lookup, stack
 from tallyhouse.schemas import LEDGER, STAGED, TOTAL, TRANSACTION_COLUMNS, TRANSACTIONS
+from tallyhouse.sources.workspace import materialize
 
 DEFAULT_TOLERANCE = 10
 
@@ -125,17 +126,16 @@ def earliest_confirmations(
     if not 0 <= tolerance < 100:
         raise ValueError(f"the tolerance must be at least 0 and below 100, got {tolerance}")
     near = _near_amounts(tolerance)
-    first_deliveries = _as_other(
-        records.groupBy(*TRANSACTION_COLUMNS).agg(F.min("delivered_at").alias("delivered_at"))
-    )
+    first_delivery = F.min("delivered_at").alias("delivered_at")
+    others = _as_other(materialize(records.groupBy(*TRANSACTION_COLUMNS).agg(first_delivery)))
     extremes = F.array_distinct(F.array(F.min("other_amount"), F.max("other_amount")))
     thinned = (
-        first_deliveries.groupBy(*first_deliveries.drop("other_amount").columns, near.right_band())
+        others.groupBy(*others.drop("other_amount").columns, near.right_band())
         .agg(extremes.alias("other_amount"))
         .withColumn("other_amount", F.explode("other_amount"))
     )
-    exact = items.join(first_deliveries, _same_id_party_and_day() & _equal("amount"))
-    tolerant = range_join(items, thinned, _tolerates(tolerance), near)
+    exact = items.join(others, _same_id_party_and_day() & _equal("amount"))
+    tolerant = range_join(items, thinned, _tolerates(tolerance) & ~_equal("amount"), near)
     return (
         stack(pairs.select(*items.columns, "other_delivered_at") for pairs in (exact, tolerant))
         .groupBy(items.columns)

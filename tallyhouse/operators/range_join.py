@@ -91,4 +91,8 @@ def range_join(left: DataFrame, right: DataFrame, condition: Column, *nearness:
     ``condition`` must imply each ``nearness``. The sides must have different column names.
     """
     left, right, cells = on_grid(left, right, nearness)
-    return left.join(right, cells).where(condition).drop(*cells)
+    renamed = {cell: f"_right{cell}" for cell in cells}
+    same_cells = [F.col(cell) == F.col(other) for cell, other in renamed.items()]
+    # The cells go last: they take few values, and a sort is fast only if its first key is varied.
+    joined = left.join(right.withColumnsRenamed(renamed), [condition, *same_cells])
+    return joined.drop(*cells, *renamed.values())

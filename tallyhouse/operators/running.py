@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName, as_column
+from tallyhouse.sources.workspace import materialize
 
 BLOCK = "_block"
 
@@ -40,6 +41,11 @@ def sum_so_far(value: ColumnOrName) -> Running:
     return Running(F.sum, value)
 
 
+def sum_from_here(value: ColumnOrName) -> Running:
+    """The sum of ``value`` from the row onwards."""
+    return Running(F.sum, value, backwards=True)
+
+
 def greatest_so_far(value: ColumnOrName) -> Running:
     """The greatest non-null ``value`` up to and including the row."""
     return Running(F.max, value)
@@ -53,7 +59,8 @@ def least_from_here(value: ColumnOrName) -> Running:
 def split_crowded(rows: DataFrame, keys: Sequence[str], block: Column) -> DataFrame:
     """Add the ``BLOCK`` column: ``block`` for the rows of crowded keys, null for all others.
 
-    ``rows`` should be free of copies, since no block can separate those.
+    ``rows`` are read several times, so they should be stored. They should also be free of copies,
+    since no block can separate those.
     """
     key_hash = F.xxhash64(*keys)
     crowded = (
@@ -65,10 +72,8 @@ def split_crowded(rows: DataFrame, keys: Sequence[str], block: Column) -> DataFr
         .limit(MAX_CROWDED_KEYS)
         .select("_crowded")
     )
-    return (
-        rows.join(F.broadcast(crowded), key_hash == F.col("_crowded"), "left")
-        .withColumn(BLOCK, F.when(F.col("_crowded").isNotNull(), block))
-    )
+    marked = rows.join(F.broadcast(crowded), key_hash == F.col("_crowded"), "left")
+    return marked.withColumn(BLOCK, F.when(F.col("_crowded").isNotNull(), block))
 
 
 def run_blocks(
@@ -117,7 +122,8 @@ def with_running(
 
     ``block`` says where a crowded key is cut, and must never fall as ``order`` rises.
     """
-    return run_blocks(split_crowded(rows, keys, block), keys, order, columns).drop(BLOCK)
+    blocked = split_crowded(materialize(rows), keys, block)
+    return run_blocks(blocked, keys, order, columns).drop(BLOCK)
 
 
 def integer_block(order: ColumnOrName) -> Column:

@@ -5,7 +5,6 @@ from collections.abc import Callable
 from math import gcd
 
 import numpy as np
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,20 +54,17 @@ def explain_settlements(
             {"transaction_date": F.coalesce("transaction_date", "received_at"), "units": units}
         )
     )
-    found = []
+    waiting, free, found = settlements.dropna(subset=["client_id", "units"]), parts, []
     for name, pool in POOLS.items():
         rows_per_shard, is_sharded = shard_rows, True
         while is_sharded:
-            waiting, free = settlements.dropna(subset=["client_id", "units"]), parts
-            if found:
-                waiting = waiting.join(stack(found), "message_id", "left_anti")
-                free = free.join(stack(found), "part_no", "left_anti")
-            members = materialize(_in_shards(stack([waiting, free]), pool(), rows_per_shard))
-            explained = members.groupBy("client_id", "pool", "shard").applyInPandas(
-                _explain_shard, "message_id bigint, part_no bigint"
-            )
-            found.append(materialize(explained.withColumn("found_in", F.lit(name))))
-            is_sharded = not members.where(F.col("shard") > 0).isEmpty()
+            members = _in_shards(stack([waiting, free]), pool(), rows_per_shard)
+            shards = materialize(_search(members))
+            explained = shards.select(F.lit(name).alias("found_in"), F.inline("explained"))
+            found.append(explained)
+            waiting = waiting.join(explained, "message_id", "left_anti")
+            free = free.join(explained, "part_no", "left_anti")
+            is_sharded = not shards.where(F.col("shards") > 1).isEmpty()
             rows_per_shard *= 16
     return (
         settlements.select("message_id", F.col("amount").alias("settled_amount"))
@@ -105,24 +101,41 @@ def _in_shards(rows: DataFrame, pool: Column, rows_per_shard: int) -> DataFrame:
     return (
         lookup(members, pools, ["client_id", "pool"], "inner")
         .where(units <= F.col("largest_part"))
-        .select(*members.columns, F.pmod(F.xxhash64("turn"), "shards").alias("shard"))
+        .withColumn("shard", F.pmod(F.xxhash64("turn", "units"), "shards"))
+    )
+
+
+def _search(members: DataFrame) -> DataFrame:
+    """One row for each shard, with the settlements and parts that it has ``explained``."""
+    shard = ["client_id", "pool", "shards", "shard"]
+    member = F.struct("turn", "units", "member")
+    settlements, parts = (
+        F.sort_array(F.collect_list(F.when(F.col("is_settlement") == side, member)))
+        for side in (True, False)
+    )
+    explain = F.udf(
+        _explain_shard, "array<struct<message_id: bigint, part_no: bigint>>", useArrow=True
     )
+    # The search costs far more than its few bytes suggest, so its tasks must not be coalesced.
+    tasks = members.sparkSession.sparkContext.defaultParallelism
+    explained = explain(settlements.member, settlements.units, parts.member, parts.units)
+    return members.repartition(tasks, *shard).groupBy(shard).agg(explained.alias("explained"))
 
 
-def _explain_shard(members: pd.DataFrame) -> pd.DataFrame:
+def _explain_shard(
+    message_ids: list[int], targets: list[int], part_nos: list[int], units: list[int]
+) -> list[tuple[int, int]]:
     """Explain what small subsets can before trying large ones, which are more often chance."""
-    members = members.sort_values(["turn", "units"])
-    waiting = members[members.is_settlement]
-    targets = dict(zip(waiting.member.tolist(), waiting.units.tolist()))
-    parts = members[~members.is_settlement]
+    waiting = dict(zip(message_ids, targets))
+    parts = np.array([part_nos, units], dtype=np.int64)
     found = []
     for search in (small_subset, any_subset):
-        for message_id, target in list(targets.items()):
-            if chosen := search(parts.units.to_numpy(), target):
-                found += [(message_id, part_no) for part_no in parts.member.iloc[chosen]]
-                parts = parts.drop(parts.index[chosen])
-                del targets[message_id]
-    return pd.DataFrame(found, columns=["message_id", "part_no"], dtype="int64")
+        for message_id, target in list(waiting.items()):
+            if chosen := search(parts[1], int(target)):
+                found += [(int(message_id), part_no) for part_no in parts[0, chosen].tolist()]
+                parts = np.delete(parts, chosen, axis=1)
+                del waiting[message_id]
+    return found
 
 
 def small_subset(values: np.ndarray, target: int) -> list[int]:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 COPIES = "copies"
 
+_SMALLEST_CHUNK = 16
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all ``frames``. Columns are aligned by name, and are null where absent."""
@@ -19,22 +21,19 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(rows.columns).agg(F.count("*").alias(COPIES))
 
 
-def expand_copies(rows: DataFrame, chunk: int = 10_000) -> DataFrame:
-    """Undo :func:`count_copies`. More than ``chunk`` copies of a row are shared among tasks."""
-    copies = F.col(COPIES)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunks = (
-        rows.where(copies > chunk)
-        .withColumn("_left", F.explode(F.sequence(copies, F.lit(1), F.lit(-chunk))))
-        .repartition(tasks, *rows.columns, "_left")
-        .withColumn(COPIES, F.least("_left", F.lit(chunk)))
-        .drop("_left")
-    )
+def expand_copies(rows: DataFrame) -> DataFrame:
+    """Undo :func:`count_copies`.
+
+    The copies of a row are cut into chunks, which are shuffled before they are written out. A
+    billion copies thus become some thirty thousand chunks of that size, shared among all tasks.
+    """
+    chunk = F.greatest(F.ceil(F.sqrt(COPIES)), F.lit(_SMALLEST_CHUNK))
     return (
-        rows.where(copies <= chunk)
-        .unionByName(chunks)
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), copies.cast("int"))))
-        .drop(COPIES, "_copy")
+        rows.withColumn("_left", F.explode(F.sequence(F.col(COPIES), F.lit(1), -chunk)))
+        .repartition(*rows.columns, "_left")
+        .withColumn(COPIES, F.least("_left", chunk).cast("int"))
+        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), F.col(COPIES))))
+        .drop(COPIES, "_left", "_copy")
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import Number, total
 from tallyhouse.functions.dates import day_of, iso_day
-from tallyhouse.operators.comparison import amount_of_copies, compare, is_matched
+from tallyhouse.operators.comparison import amount_of_copies, compare, is_matched, versions
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.matching import DEFAULT_TOLERANCE
 from tallyhouse.operators.skew import COPIES, lookup, stack
@@ -66,7 +66,7 @@ def reconciled_rollup(
 ) -> DataFrame:
     """The matched ledger rows, each once, totalled by client and day, month, client and overall."""
     daily = (
-        compare(ledger, statements, [LEDGER])
+        compare(versions(ledger, statements), [LEDGER])
         .where(is_matched(tolerance))
         .groupBy("client_id", day_of("transaction_date").alias("day"))
         .agg(F.sum(COPIES).alias("row_count"), total(amount_of_copies()).alias("total_amount"))

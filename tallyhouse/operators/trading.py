@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_of, epoch_seconds, seconds_between
-from tallyhouse.operators.activity import funnel_events, on_real_logins, real_deposits
+from tallyhouse.operators.activity import on_real_logins, real_deposits
 from tallyhouse.operators.running import least_from_here, with_running
+from tallyhouse.operators.skew import lookup, stack
+from tallyhouse.sources.workspace import materialize
 
 
 def sessions(trades: DataFrame, pause_seconds: int = 30 * 60) -> DataFrame:
@@ -37,10 +39,11 @@ def sessions(trades: DataFrame, pause_seconds: int = 30 * 60) -> DataFrame:
 
 def next_trades(logins: DataFrame, operations: DataFrame, trades: DataFrame) -> DataFrame:
     """Every real deposit with its owner's first real trade at or after it, on any login."""
+    deposits = materialize(real_deposits(logins, operations))
     moments = (
-        on_real_logins(funnel_events(operations, trades), logins)
-        .groupBy("user_uid", F.coalesce("deposit_at", "trade_at").alias("time"))
-        .agg(F.min("deposit_at").alias("operation_date"), F.min("trade_at").alias("trade_at"))
+        stack([deposits, _trades_that_may_follow(deposits, logins, trades)])
+        .groupBy("user_uid", F.coalesce("operation_date", "trade_at").alias("time"))
+        .agg(F.min("operation_date").alias("operation_date"), F.min("trade_at").alias("trade_at"))
     )
     following = (
         with_running(
@@ -49,9 +52,30 @@ def next_trades(logins: DataFrame, operations: DataFrame, trades: DataFrame) ->
         .where(F.col("operation_date").isNotNull())
         .select("user_uid", "operation_date", "next_trade_at")
     )
-    deposits = real_deposits(logins, operations)
     return deposits.join(following, ["user_uid", "operation_date"], "left").select(
         *deposits.columns,
         "next_trade_at",
         seconds_between("operation_date", "next_trade_at").alias("wait_seconds"),
     )
+
+
+def _trades_that_may_follow(deposits: DataFrame, logins: DataFrame, trades: DataFrame) -> DataFrame:
+    """A login's first trade of each day, and the later ones only if a deposit falls among them.
+
+    Trades far outnumber deposits, so this leaves a fraction of them to be sorted.
+    """
+    time = F.col("order_close_date")
+    dated = trades.select("login", time.alias("trade_at"), day_of(time).alias("day"))
+    trading_days = dated.groupBy("login", "day").agg(
+        F.min("trade_at").alias("trade_at"), F.max("trade_at").alias("last_trade")
+    )
+    deposit_days = deposits.groupBy("user_uid", day_of("operation_date").alias("day")).agg(
+        F.min("operation_date").alias("first_paid"), F.max("operation_date").alias("last_paid")
+    )
+    days = materialize(
+        lookup(on_real_logins(trading_days, logins), deposit_days, ["user_uid", "day"])
+        .withColumn("is_mixed", F.expr("trade_at < last_paid AND first_paid <= last_trade"))
+        .select("user_uid", "login", "day", "trade_at", "is_mixed")
+    )
+    later_trades = dated.join(days.where("is_mixed").drop("trade_at"), ["login", "day"])
+    return stack(rows.select("user_uid", "trade_at") for rows in (days, later_trades))

@@ -68,7 +68,7 @@ def match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.when(comparison.is_matched(tolerance), F.col(COPIES)).otherwise(0)).alias(name)
         for name, tolerance in (("strict_rows", None), ("tolerant_rows", DEFAULT_TOLERANCE))
     ]
-    compared = comparison.compare(data.ledger, data.statements, [LEDGER])
+    compared = comparison.compare(comparison.versions(data.ledger, data.statements), [LEDGER])
     return compared.groupBy("client_id").agg(*counts)
 
 

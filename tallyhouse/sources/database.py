@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager, suppress
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
@@ -12,6 +12,10 @@ from pyspark.sql.types import StructType
 from tallyhouse.schemas import TEXT
 from tallyhouse.sources.workspace import materialize
 
+# Derby loads twice as fast when writers queue for a table instead of locking each row. It reads
+# these settings when a database starts.
+_DERBY_SETTINGS = {"derby.storage.rowLocking": "false", "derby.locks.waitTimeout": "-1"}
+
 
 @dataclass(frozen=True)
 class DatabaseTable:
@@ -102,8 +106,8 @@ class DatabaseTable:
 
 
 @contextmanager
-def embedded_database(spark: SparkSession) -> Iterator[str]:
-    """The URL of a new in-memory Derby database, which is dropped afterwards.
+def embedded_table(spark: SparkSession, name: str) -> Iterator[DatabaseTable]:
+    """A table, not yet created, of a new in-memory Derby database that is dropped afterwards.
 
     No server is started, so only this process sees the database. That suits a local session;
     on a cluster, give :class:`DatabaseTable` the URL of a database that every executor can reach.
@@ -113,9 +117,19 @@ def embedded_database(spark: SparkSession) -> Iterator[str]:
         "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
     )
     url = f"jdbc:derby:memory:tallyhouse_{uuid.uuid4().hex}"
+
+    def end(how: str) -> None:
+        # Derby reports success in this by raising.
+        with suppress(Py4JJavaError):
+            java.sql.DriverManager.getConnection(f"{url};{how}=true")
+
+    with closing(java.sql.DriverManager.getConnection(f"{url};create=true")) as connection:
+        for setting, value in _DERBY_SETTINGS.items():
+            connection.createStatement().execute(
+                f"CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('{setting}', '{value}')"
+            )
+    end("shutdown")
     try:
-        yield f"{url};create=true"
+        yield DatabaseTable(spark, url, name)
     finally:
-        # Derby reports a successful drop by raising.
-        with suppress(Py4JJavaError):
-            java.sql.DriverManager.getConnection(f"{url};drop=true")
+        end("drop")

@@ -8,7 +8,7 @@ at a time, and its file system must rename folders atomically, as streaming chec
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -147,6 +147,10 @@ class Table:
         pending.move_to(self.folder / _write_name(batch))
         self.spark.catalog.refreshTable(self.name)
 
+    def insert(self, values: Iterable[tuple]) -> None:
+        """Add a few literal rows, given in the order of the table's columns."""
+        self.append(self.spark.createDataFrame(values, self.schema))
+
     def replace(self, rows: DataFrame, batch: Batch = None) -> None:
         """Make ``rows`` the table's whole contents."""
         if self.has_batch(batch):

@@ -2,7 +2,8 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -10,12 +11,14 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType, StructType
 
 from tallyhouse.schemas import TIME
 from tallyhouse.sources.dataset import INPUT_SCHEMAS
+from tallyhouse.sources.folders import Folder
 
 
 def typed(schema: StructType, rows: Iterable[tuple]) -> list[tuple]:
@@ -88,3 +91,33 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
         for row in actual:
             other = counterparts[exact_part(row)][index]
             assert other is None or math.isclose(row[index], other, rel_tol=1e-9, abs_tol=1e-12)
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+@contextmanager
+def failing_write(table: str, after: bool = False) -> Iterator[None]:
+    """Expect the block to die just before, or just ``after``, a write to ``table`` takes effect."""
+    move_to = Folder.move_to
+
+    def move_or_fail(folder: Folder, target: Folder) -> None:
+        is_hit = f"/{table}/" in target.path
+        if after or not is_hit:
+            move_to(folder, target)
+        if is_hit:
+            raise OSError("simulated failure")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated failure"):
+        patch.setattr(Folder, "move_to", move_or_fail)
+        yield
