@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse import rules, schemas
 from tallyhouse.operators.constraints import LOAD_ID, VERDICT, as_stored, row_fault
-from tallyhouse.operators.skew import lookup
+from tallyhouse.operators.skew import with_keys_of
 from tallyhouse.schemas import LONG, TIME, record
 from tallyhouse.sources.documents import flatten_items
 from tallyhouse.sources.gateway import CORRECTION, PAYMENT, of_type
@@ -86,8 +86,7 @@ class LatestVersions:
             return
         versions = self.history.read()
         if batch > 0:
-            touched = self.history.read(batch).select(key).distinct()
-            versions = lookup(versions, touched, key, "left_semi")
+            versions = with_keys_of(versions, self.history.read(batch), key)
         details = [name for name in versions.columns if name not in (*key, *self._recency)]
         latest = F.max(F.struct(*self._recency, *details)).alias("latest")
         counts = [count.alias(name) for name, count in self._counts.items()]

@@ -176,7 +176,6 @@ def cluster_depositors(
             seed=seed + attempt,
             initMode="random" if attempt else "k-means||",
             maxIter=300,
-            tol=5e-3,
             weightCol="count",
             predictionCol="segment_no",
         ).fit(points.withColumns(as_features))

@@ -21,7 +21,7 @@ from tallyhouse.operators.running import (
     least_from_here,
     with_running,
 )
-from tallyhouse.operators.skew import lookup, stack
+from tallyhouse.operators.skew import stack, with_keys_of
 from tallyhouse.schemas import AMOUNT
 from tallyhouse.sources.gateway import PAYMENT, of_type
 from tallyhouse.sources.workspace import materialize
@@ -147,7 +147,7 @@ def _nearest_rows(payments: DataFrame, rows: DataFrame) -> DataFrame:
     )
     found = F.when(F.col("row_no").isNotNull(), F.struct("position", "row_no"))
     neighbours = with_running(
-        lookup(points, probes.select("line").distinct(), ["line"], "left_semi"),
+        with_keys_of(points, probes, ["line"]),
         ["line"],
         "position",
         integer_block("position"),

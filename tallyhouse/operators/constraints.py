@@ -13,7 +13,7 @@ from pyspark.sql.types import DecimalType, StructType
 
 from tallyhouse.functions.columns import any_of
 from tallyhouse.functions.dates import parse_timestamp
-from tallyhouse.operators.skew import lookup, stack
+from tallyhouse.operators.skew import stack, without_keys_of
 from tallyhouse.schemas import TEXT, TIME
 
 LOAD_ID = "load_id"
@@ -99,8 +99,7 @@ def key_violations(stored: DataFrame, offered: DataFrame, key: str) -> DataFrame
 
 def orphans(rows: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame:
     """Each ``missing_key``: a value of ``column`` that the one-column ``parent_keys`` lacks."""
-    known = parent_keys.toDF(column).distinct()
-    unknown = lookup(rows.where(~_is_missing(column)), known, [column], "left_anti")
+    unknown = without_keys_of(rows.where(~_is_missing(column)), parent_keys.toDF(column), [column])
     return unknown.select(LOAD_ID, F.col(column).cast("string").alias("missing_key"))
 
 

@@ -20,7 +20,7 @@ from tallyhouse.operators.comparison import (
     versions,
 )
 from tallyhouse.operators.matching import DEFAULT_TOLERANCE
-from tallyhouse.operators.skew import COPIES, expand_copies, lookup, stack
+from tallyhouse.operators.skew import COPIES, expand_copies, lookup, stack, with_keys_of
 from tallyhouse.schemas import GATEWAY, LEDGER, STATEMENTS, TOTAL, TRANSACTION_COLUMNS
 from tallyhouse.sources.workspace import materialize
 
@@ -42,7 +42,7 @@ def breaks(
     """
     transactions = versions(ledger, statements)
     unmatched = materialize(compare(transactions).where(~is_matched(tolerance)))
-    related = materialize(transactions.join(unmatched, "id", "left_semi"))
+    related = materialize(with_keys_of(transactions, unmatched, ["id"]))
     day = {"day": day_of("transaction_date")}
     counterparts = stack(
         related.where(occurs_in(other)).withColumns({"adapterid": F.lit(source), **day})

@@ -23,7 +23,7 @@ from tallyhouse.functions.amounts import (
 from tallyhouse.functions.dates import SECONDS_PER_DAY, day_of, seconds_between
 from tallyhouse.functions.fingerprints import fingerprint, party, plain_account
 from tallyhouse.operators.range_join import Near, near_in_ratio, near_in_time, range_join
-from tallyhouse.operators.skew import COPIES, count_copies, expand_copies, lookup, stack
+from tallyhouse.operators.skew import COPIES, count_copies, expand_copies, stack, without_keys_of
 from tallyhouse.schemas import LEDGER, STAGED, TOTAL, TRANSACTION_COLUMNS, TRANSACTIONS
 from tallyhouse.sources.workspace import materialize
 
@@ -59,18 +59,13 @@ def reconcile(
     is_primary = F.col("adapterid") == primary
     own = staged.where(is_primary).select(*TRANSACTION_COLUMNS, "hash_val")
     if existing is not None:
-        own = without_ids(own, existing)
+        own = without_keys_of(own, existing, ["id"])
     others = staged.where(~is_primary).select(
         *TRANSACTION_COLUMNS, "hash_val", F.col("adapterid").alias("confirmed_by")
     )
     return expand_copies(matching_pairs(own, others, tolerance, "confirmed_by"))
 
 
-def without_ids(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """The ``rows`` whose id does not occur in ``others``."""
-    return lookup(rows, others.select("id").distinct(), ["id"], "left_anti")
-
-
 def matching_pairs(
     own: DataFrame, others: DataFrame, tolerance: Number | None, label: str
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.amounts import Number, exact, within_magnitude
 from tallyhouse.functions.dates import SECONDS_PER_DAY, day_of, seconds_between
 from tallyhouse.operators.comparison import is_from, pooled
-from tallyhouse.operators.matching import DEFAULT_TOLERANCE, without_ids
+from tallyhouse.operators.matching import DEFAULT_TOLERANCE
 from tallyhouse.operators.range_join import (
     Near,
     near_in_ratio,
@@ -18,7 +18,7 @@ from tallyhouse.operators.range_join import (
     on_grid,
 )
 from tallyhouse.operators.running import integer_block, sum_so_far, with_place, with_running
-from tallyhouse.operators.skew import lookup, stack
+from tallyhouse.operators.skew import lookup, stack, with_keys_of, without_keys_of
 from tallyhouse.schemas import AMOUNT, LEDGER, STATEMENTS, TRANSACTION_COLUMNS
 from tallyhouse.sources.gateway import PAYMENT, of_type
 from tallyhouse.sources.workspace import materialize
@@ -59,7 +59,7 @@ def rekeyed_pairs(ledger: DataFrame, statements: DataFrame) -> DataFrame:
 
 def unmentioned(ledger: DataFrame, messages: DataFrame) -> DataFrame:
     """The distinct ledger rows whose id occurs in no gateway message."""
-    return without_ids(ledger.select(*TRANSACTION_COLUMNS), messages).distinct()
+    return without_keys_of(ledger.select(*TRANSACTION_COLUMNS), messages, ["id"]).distinct()
 
 
 @dataclass(frozen=True)
@@ -188,8 +188,7 @@ def _pair_identical(rows: DataFrame, payments: DataFrame) -> DataFrame:
     the others for the ids after it. Offers are made again until no id changes its choice.
     """
     queue = materialize(with_place(payments, _CONTENT, "message_id"))
-    members = lookup(rows, queue.select(_CONTENT).distinct(), _CONTENT, "left_semi")
-    members = materialize(members.withColumn("takes", F.lit(1)))
+    members = with_keys_of(rows, queue, _CONTENT).withColumn("takes", F.lit(1))
     while True:
         ranked = with_running(
             members, _CONTENT, "id", integer_block("id"), taken=sum_so_far("takes")

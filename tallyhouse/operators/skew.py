@@ -49,3 +49,13 @@ def lookup(
     renamed = {key: f"_summary_{key}" for key in keys}
     same_keys = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(summary.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
+
+
+def with_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key occurs in ``others``. The key may be hot on both sides."""
+    return lookup(rows, others.select(*keys).distinct(), keys, "left_semi")
+
+
+def without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key does not occur in ``others``. The key may be hot on both sides."""
+    return lookup(rows, others.select(*keys).distinct(), keys, "left_anti")

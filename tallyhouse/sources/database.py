@@ -36,27 +36,25 @@ class DatabaseTable:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     quote: str = '"'
 
-    def read(self, schema: StructType, split_by: str = "id") -> DataFrame:
-        """Every row in the declared types, read in ranges of the integer column ``split_by``.
+    def read(self, schema: StructType, split_by: Sequence[str] = ("id", "client_id")) -> DataFrame:
+        """Every row, once, in the declared types.
 
-        The outer ranges are open-ended and one takes the nulls, so each row is read exactly once.
+        The connections share the rows by a hash of the integer columns ``split_by``. Ranges of ids
+        would leave most of the work to one of them as soon as a few ids lie far out, or one is hot.
         """
-        rows = self._load(dbtable=self.name)
-        (stored_name,) = (name for name in rows.columns if name.lower() == split_by.lower())
-        column = f"{self.quote}{stored_name}{self.quote}"
-        low, high = self._ask(f"MIN({column}) AS lowest, MAX({column}) AS highest")
-        if low is not None:
-            rows = self._load(
-                dbtable=self.name,
-                partitionColumn=stored_name,
-                lowerBound=int(low),
-                upperBound=int(high),
-            )
+        stored_names = {name.lower(): name for name in self._load(self.name).columns}
+        row_hash = " + ".join(
+            f"ABS(MOD(COALESCE({self.quote}{stored_names[name.lower()]}{self.quote}, 0), 997))"
+            for name in split_by
+        )
+        shares = [f"MOD({row_hash}, {self.connections}) = {n}" for n in range(self.connections)]
+        rows = self._load(self.name, shares)
         return rows.select([rows[c.name].cast(c.dataType).alias(c.name) for c in schema])
 
     def count(self) -> int:
         """The number of rows, as counted by the database."""
-        return int(self._ask("COUNT(*) AS row_count")[0])
+        counted = self._load(f"(SELECT COUNT(*) AS row_count FROM {self.name}) counted")
+        return int(counted.first()[0])
 
     def recreate(self, schema: StructType, text_length: int = 255) -> None:
         """Drop the table if it exists, and create it empty with the columns of ``schema``."""
@@ -85,21 +83,19 @@ class DatabaseTable:
                 return
         raise RuntimeError(f"{self.name} does not hold the {expected} rows sent to it")
 
-    def _ask(self, aggregates: str) -> tuple:
-        return tuple(self._load(query=f"SELECT {aggregates} FROM {self.name}").first())
-
-    def _load(self, **options: str | int) -> DataFrame:
-        return self.spark.read.format("jdbc").load(**self._settings(), **options)
+    def _load(self, table: str, predicates: list[str] | None = None) -> DataFrame:
+        return self.spark.read.jdbc(
+            self.url, table, predicates=predicates, properties=self._settings()
+        )
 
     def _save(self, rows: DataFrame, mode: str, **options: str) -> None:
-        rows.write.save(format="jdbc", mode=mode, dbtable=self.name, **self._settings(), **options)
+        rows.write.jdbc(self.url, self.name, mode, self._settings() | options)
 
-    def _settings(self) -> dict[str, str | int]:
+    def _settings(self) -> dict[str, str]:
         return {
-            "url": self.url,
-            "fetchsize": self.batch_size,
-            "batchsize": self.batch_size,
-            "numPartitions": self.connections,
+            "fetchsize": str(self.batch_size),
+            "batchsize": str(self.batch_size),
+            "numPartitions": str(self.connections),
             "preferTimestampNTZ": "true",
             **self.options,
         }

@@ -211,7 +211,10 @@ class KeyedTable:
         self.name = namespace.create_view(name, self._latest_sql(self._changes.name))
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that agree with a row of ``matching`` in its key columns."""
+        """The current rows, or those that agree with a row of ``matching``.
+
+        ``matching`` has some or all of the key columns, and is unique in them.
+        """
         changes = self._changes.read()
         if matching is not None:
             shared = [name for name in self.key if name in matching.columns]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.operators.skew import with_keys_of
 from tallyhouse.sources.tables import Namespace, Table
 
 
@@ -60,4 +61,4 @@ def related_history(history: Table, rows: DataFrame, key: str) -> DataFrame:
         return history.read()
     low, high = rows.agg(F.min(key), F.max(key)).first()
     in_range = history.read().where(F.col(key).between(low, high))
-    return in_range.join(rows.select(key), key, "left_semi")
+    return with_keys_of(in_range, rows, [key])

@@ -97,7 +97,7 @@ class FirstDeposits(StreamJob):
     def process(self, rows: DataFrame, batch: int) -> None:
         with cached(ranked_deposits(self.logins, rows, self.ranks).drop("amount")) as new:
             merged = (
-                stack([self.deposits.read(matching=new.select("user_uid")), new])
+                stack([self.deposits.read(matching=new.select("user_uid").distinct()), new])
                 .groupBy(self.deposits.key)
                 .agg(F.sum(COPIES).alias(COPIES))
             )

@@ -14,6 +14,7 @@ from tallyhouse.plans import reconciliation_sql, staging_sql, totals_sql
 from tallyhouse.plans.loading import brokerage_surrogate_keys
 from tallyhouse.plans.periods import DELIVERY_CUTOFFS, in_batches
 from tallyhouse.plans.staging import bank_sources
+from tallyhouse.sources.adapters import GatewaySource
 from tallyhouse.sources.database import embedded_table
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.synthetic import random_transactions, series_transactions
@@ -98,7 +99,7 @@ def test_reconciling_a_database_with_a_file(spark, namespace, tmp_path):
 
 
 def test_whatever_is_not_staged_is_quarantined(namespace, awkward):
-    sources = bank_sources(awkward) | {3: staging.gateway_source(awkward.gateway, "feed")}
+    sources = bank_sources(awkward) | {3: GatewaySource(awkward.gateway, "feed")}
     staged = staging.reload_staging(namespace, sources).read()
     rejects = rows_of(stored(namespace, "staging_quarantine"))
     offered = [awkward.ledger, awkward.statement_lines.where("line_no > 1"), awkward.gateway]
@@ -112,11 +113,12 @@ def test_whatever_is_not_staged_is_quarantined(namespace, awkward):
 def test_staging_resumes_wherever_it_stopped(namespace, awkward, table):
     sources = bank_sources(awkward)
     with failing_write(table):
-        staging.ResumableStaging(namespace).load(sources, stop_after=3)
+        staging.ResumableStaging(namespace).load(sources, wave_size=3)
     resumed = staging.ResumableStaging(namespace)
-    resumed.load(sources)
+    resumed.load(sources, wave_size=7)
     for result in (resumed.summary(), resumed.progress.read()):
         assert_matches_sql(result, awkward.location, staging_sql.STAGE_RESUME)
+    assert bag(resumed.quarantine.read().drop("adapterid")) == bag(sources[2].rejects())
 
 
 def test_open_items_survive_failed_and_repeated_batches(namespace, awkward):
