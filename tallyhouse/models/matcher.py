@@ -21,7 +21,7 @@ from tallyhouse.operators.running import (
     least_from_here,
     with_running,
 )
-from tallyhouse.operators.skew import stack, with_keys_of
+from tallyhouse.operators.skew import lookup, stack, with_keys_of
 from tallyhouse.schemas import AMOUNT
 from tallyhouse.sources.gateway import PAYMENT, of_type
 from tallyhouse.sources.workspace import materialize
@@ -117,11 +117,7 @@ def with_candidates(payments: DataFrame, ledger: DataFrame) -> DataFrame:
     them in other fields. These are found by sorting, so the work does not grow with the square of a
     client's rows. Later payments have no bearing on the candidates of those marked ``is_training``.
     """
-    rows = materialize(
-        ledger.groupBy(_CONTENT)
-        .agg(F.min("id").alias("id"))
-        .withColumn("row_no", F.monotonically_increasing_id())
-    )
+    rows = materialize(_likeliest_ids(ledger).withColumn("row_no", F.monotonically_increasing_id()))
     looked_up = materialize(payments.join(rows, _CONTENT, "left"))
     identical = looked_up.where(F.col("row_no").isNotNull())
     claims = identical.groupBy("row_no").agg(F.bool_or("is_training").alias("claimed_early"))
@@ -137,6 +133,18 @@ def with_candidates(payments: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def _likeliest_ids(ledger: DataFrame) -> DataFrame:
+    """One id for each content: the lowest of those that stand for nothing else, if there is one."""
+    content = F.xxhash64(*_CONTENT)
+    reused = ledger.groupBy("id").agg((F.min(content) < F.max(content)).alias("is_reused"))
+    sole_id = F.when(F.col("is_reused").isNull(), F.col("id"))
+    return (
+        lookup(ledger, reused.where("is_reused"), ["id"])
+        .groupBy(_CONTENT)
+        .agg(F.coalesce(F.min(sole_id), F.min("id")).alias("id"))
+    )
+
+
 def _nearest_rows(payments: DataFrame, rows: DataFrame) -> DataFrame:
     """The ``row_no`` on either side of each ``message_id``, on each of the search lines."""
     probes = _on_search_lines(payments, "message_id")

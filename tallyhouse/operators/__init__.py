@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. None of them writes a table."""
+"""Transformations from DataFrames to DataFrames.
+
+None of them writes a table. Most are lazy; those that need an intermediate result more than once
+compute it when they are called, into the shared checkpoint folder.
+"""
