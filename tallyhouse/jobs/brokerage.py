@@ -57,7 +57,7 @@ def load_brokerage(namespace: Namespace, stored: Brokerage, offered: Brokerage)
     tables = recreate_tables(namespace)
     judged, contents = {}, {}
 
-    def judge(table: TableRules) -> None:
+    def validate(table: TableRules) -> None:
         before = getattr(stored, table.name)
         parents = contents[table.foreign_key.parent.name] if table.foreign_key else None
         verdicts = with_verdicts(getattr(offered, table.name), table, before, parents)
@@ -65,9 +65,9 @@ def load_brokerage(namespace: Namespace, stored: Brokerage, offered: Brokerage)
         accepted = judged[table.load_name].where(F.col(VERDICT) == LOADED)
         contents[table.name] = stack([before, as_stored(accepted, table.schema)])
 
-    judge(rules.USERS)
-    judge(rules.LOGINS)
-    run_together(spark, partial(judge, rules.OPERATIONS), partial(judge, rules.TRADES))
+    validate(rules.USERS)
+    validate(rules.LOGINS)
+    run_together(spark, partial(validate, rules.OPERATIONS), partial(validate, rules.TRADES))
     log = stack(
         rows.select(
             F.lit(name).alias("source_table"),

@@ -1,5 +1,6 @@
 """One-to-one pairing of leftover transactions, whose ids are of no help."""
 
+import math
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -29,6 +30,8 @@ _CONTENT = [*_ACCOUNT, "transaction_date", "amount"]
 _CLOSEST_FIRST = ["amount_diff", "seconds_apart", "id", "message_id"]
 # The differences in amount up to which a crowded search is widened, step by step.
 _WIDENING = [Decimal(text) for text in ("0", "0.01", "0.1", "1", "10", "100", "1000")]
+# A pass has stalled if it leaves this share of the candidates.
+_STALLED = 0.5
 
 
 def rekeyed_pairs(ledger: DataFrame, statements: DataFrame) -> DataFrame:
@@ -100,7 +103,8 @@ class ClosestPairing:
                 pairs = _pair_identical(rows, payments)
             else:
                 pairs = self._accept(self._candidates(rows, payments, difference))
-            accepted.append(pairs := materialize(pairs))
+            pairs = materialize(pairs)
+            accepted.append(pairs)
             rows = materialize(rows.join(pairs, "id", "left_anti"))
             payments = materialize(payments.join(pairs, "message_id", "left_anti"))
         accepted.append(self._accept(self._candidates(rows, payments)))
@@ -147,22 +151,34 @@ class ClosestPairing:
         )
 
     def _accept(self, candidates: DataFrame) -> DataFrame:
-        """A candidate that comes first for both its id and its message is certain of acceptance."""
-        accepted = []
+        """Accept candidates in passes, each of which drops those that it has made impossible."""
+        accepted, before = [], math.inf
         candidates = materialize(candidates)
-        while candidates.count() > self.finish_below:
-            best = F.min(F.struct(_CLOSEST_FIRST)).alias("best")
-            for_id = candidates.groupBy("id").agg(best)
-            for_message = candidates.groupBy("message_id").agg(best)
-            certain = materialize(for_id.join(for_message, "best").select("best.*"))
+        while (left := candidates.count()) > self.finish_below:
+            if left < _STALLED * before:
+                certain = _first_at_both_ends(candidates)
+            else:
+                # Many ids want the same message, so that rule settles them only one at a time.
+                head = candidates.orderBy(_CLOSEST_FIRST).limit(self.finish_below)
+                certain = _accept_in_order(head).union(_first_at_both_ends(candidates)).distinct()
+            certain = materialize(certain)
             accepted.append(certain)
-            candidates = materialize(
-                candidates.join(certain, "id", "left_anti").join(certain, "message_id", "left_anti")
-            )
+            unused = candidates.join(certain, "id", "left_anti")
+            unused = unused.join(certain, "message_id", "left_anti").select(_CLOSEST_FIRST)
+            candidates, before = materialize(unused), left
         return stack([*accepted, _accept_in_order(candidates)])
 
 
+def _first_at_both_ends(candidates: DataFrame) -> DataFrame:
+    """The candidates that come first for both their id and their message, and so cannot lose."""
+    best = F.min(F.struct(_CLOSEST_FIRST)).alias("best")
+    for_id, for_message = (candidates.groupBy(end).agg(best) for end in ("id", "message_id"))
+    return for_id.join(for_message, "best").select("best.*")
+
+
 def _accept_in_order(candidates: DataFrame) -> DataFrame:
+    """Go through a bounded number of candidates, closest first, in one task."""
+
     def scan(batches):
         used_ids, used_messages = set(), set()
 

@@ -28,6 +28,9 @@ POOLS: dict[str, Callable[[], Column]] = {
     "same_night": lambda: day_of(F.col("transaction_date") + F.expr("INTERVAL 12 HOURS")),
 }
 
+# Up to this many values, listing their sums takes less memory than a bit for every possible sum.
+_FEW_VALUES = 16
+
 
 def explain_settlements(
     ledger: DataFrame, messages: DataFrame, shard_rows: int = 2_000
@@ -158,7 +161,9 @@ def small_subset(values: np.ndarray, target: int) -> list[int]:
 
 def any_subset(values: np.ndarray, target: int) -> list[int]:
     """The positions of some non-empty subset that adds up to ``target``; none if there is none."""
-    chosen, candidates = [], values.tolist()
+    # Values larger than the target widen the search the most, so they are tried last.
+    order = np.argsort(np.maximum(np.abs(values), abs(target)), kind="stable")
+    chosen, candidates = [], values[order].tolist()
     while target or not chosen:
         last = _first_to_complete(candidates, target)
         if last is None:
@@ -166,14 +171,23 @@ def any_subset(values: np.ndarray, target: int) -> list[int]:
         chosen.append(last)
         target -= candidates[last]
         candidates = candidates[:last]
-    return chosen
+    return order[chosen].tolist()
 
 
 def _first_to_complete(values: list[int], target: int) -> int | None:
-    """The first position whose value makes ``target`` together with some of those before it.
+    """The first position whose value makes ``target`` together with some of those before it."""
+    if len(values) > _FEW_VALUES:
+        return _first_to_complete_by_bits(values, target)
+    sums = {0}
+    for position, value in enumerate(values):
+        if target - value in sums:
+            return position
+        sums |= {reached + value for reached in sums}
+    return None
 
-    The sums reached so far are the set bits of one integer, counted from the ``lowest`` of them.
-    """
+
+def _first_to_complete_by_bits(values: list[int], target: int) -> int | None:
+    """The same, with the sums reached as the bits of one integer, counted from the ``lowest``."""
     unit = gcd(*values) or 1
     refunds = sum(value for value in values if value < 0)
     if target % unit or not refunds <= target <= sum(values) - refunds:

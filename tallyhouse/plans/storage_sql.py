@@ -1,7 +1,8 @@
 """The results of :mod:`tallyhouse.plans.storage`, in DuckDB SQL."""
 
-from tallyhouse.plans.common_sql import FIELDS, POOLED, RECORDS, STAGED_FIELDS
+from tallyhouse.plans.common_sql import FIELDS, RECORDS
 from tallyhouse.plans.reconciliation_sql import RECON_JOB
+from tallyhouse.plans.staging_sql import STAGE_SOURCES
 from tallyhouse.plans.streams_sql import JUDGED_OPERATIONS
 from tallyhouse.plans.totals_sql import CLIENT_TOTALS, totals_of
 
@@ -19,7 +20,7 @@ OPERATIONS_AFTER_INSERT = f"""
     FROM {JUDGED_OPERATIONS} WHERE verdict = 'loaded'
 """
 
-RELOADED_STAGING = f"SELECT {STAGED_FIELDS} FROM {POOLED}"
+GATEWAY_STAGING = f"SELECT * FROM ({STAGE_SOURCES}) WHERE adapterid = 3"
 
 KNOWN_TRANSACTIONS = f"""
     SELECT * FROM bank_transactions UNION ALL

@@ -18,6 +18,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def absolute(self) -> Folder:
+        """The same folder by its full path, scheme included."""
+        return Folder(self.spark, self._file_system.makeQualified(self._hadoop_path).toString())
+
     def exists(self) -> bool:
         """Whether anything lies at this path."""
         return self._file_system.exists(self._hadoop_path)

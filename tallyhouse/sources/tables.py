@@ -21,6 +21,9 @@ from tallyhouse.sources.workspace import cached, new_folder
 
 Batch = int | str | None
 
+# The catalog comment by which a table is known to be one of these.
+_MARK = "Kept by tallyhouse"
+
 
 class Namespace:
     """A catalog namespace, and the shared folder that holds its tables.
@@ -32,7 +35,7 @@ class Namespace:
     def __init__(self, spark: SparkSession, name: str, location: str):
         self.spark = spark
         self.name = name
-        self.folder = Folder(spark, location)
+        self.folder = Folder(spark, location).absolute()
         self._create()
 
     @classmethod
@@ -106,13 +109,7 @@ class Table:
         self._format = file_format
         self._root = namespace.folder / name
         self._versions_written: list[Folder] = []
-        self.folder.create()
-        if self.spark.catalog.tableExists(self.name):
-            self._publish_version()
-        else:
-            self.spark.catalog.createTable(
-                self.name, self.folder.path, file_format, schema, recursiveFileLookup="true"
-            )
+        self._register()
 
     @property
     def folder(self) -> Folder:
@@ -165,6 +162,18 @@ class Table:
         pending.create()
         self._start_version(pending)
 
+    def _register(self) -> None:
+        catalog, folder = self.spark.catalog, self.folder
+        folder.create()
+        if not catalog.tableExists(self.name):
+            catalog.createTable(
+                self.name, folder.path, self._format, self.schema, _MARK, recursiveFileLookup="true"
+            )
+        elif catalog.getTable(self.name).description == _MARK:
+            self._publish_version()
+        else:
+            raise ValueError(f"{self.name} exists, and is not one of this library's tables")
+
     def _write(self, rows: DataFrame, folder: Folder) -> None:
         typed = rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
         typed.write.format(self._format).save(folder.path)

@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 from datetime import datetime, timedelta
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -66,9 +67,18 @@ def test_closest_pairing_in_a_crowded_account(spark):
     assert bag(pairs) == bag(closest_first(ledger, messages))
 
 
+def test_closest_pairing_when_all_candidates_tie(spark):
+    ledger = frame(spark, TRANSACTIONS, [(n, 1, "23", DAY, 100) for n in range(60)])
+    payments = [(n, "payment", None, 1, "23", DAY, 98, DAY) for n in range(50)]
+    pairing = ClosestPairing(comparisons_per_row=100, finish_below=900)
+    pairs = pairing.pair(ledger, frame(spark, GATEWAY_MESSAGES, payments))
+    assert sorted(rows_of(pairs)) == [(n, n, 2, 0) for n in range(50)]
+
+
+@pytest.mark.parametrize("few_values", [0, 16])
 @settings(max_examples=500, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.integers(-12, 30), max_size=8), st.integers(-30, 90), st.sampled_from([1, 100]))
-def test_subset_searches_miss_nothing(values, target, unit):
+def test_subset_searches_miss_nothing(few_values, values, target, unit):
     values, target = np.array(values, dtype=np.int64) * unit, target * unit
     sizes = {
         size
@@ -76,7 +86,8 @@ def test_subset_searches_miss_nothing(values, target, unit):
         if any(sum(subset) == target for subset in combinations(values, size))
     }
     for search, exists in ((any_subset, sizes), (small_subset, sizes & {1, 2, 3, len(values)})):
-        chosen = search(values, target)
+        with patch("tallyhouse.operators.settlements._FEW_VALUES", few_values):
+            chosen = search(values, target)
         assert bool(chosen) == bool(exists)
         assert len(set(chosen)) == len(chosen)
         assert not chosen or values[chosen].sum() == target

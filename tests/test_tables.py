@@ -1,6 +1,5 @@
 """Stored tables: whole writes, batches that count once, upserts, and what is never deleted."""
 
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -59,15 +58,17 @@ def test_only_the_versions_of_this_run_are_removed(spark, namespace):
     table, versions = namespace.recreate().table("things", SCHEMA), []
     for _ in range(3):
         table.truncate()
-        versions.append(Path(table.folder.path))
+        versions.append(table.folder)
     assert [version.exists() for version in versions] == [False, True, True]
     assert rows_of(earlier_rows) == [(1, "a")]
 
 
-def test_a_namespace_with_managed_data_is_not_dropped(spark, namespace):
+def test_the_tables_of_others_are_left_alone(spark, namespace):
     spark.range(3).write.saveAsTable(namespace.qualified("theirs"))
     with pytest.raises(ValueError, match="managed data"):
         namespace.recreate()
+    with pytest.raises(ValueError, match="not one of"):
+        namespace.table("theirs", SCHEMA)
     assert spark.table(namespace.qualified("theirs")).count() == 3
 
 
