@@ -15,12 +15,17 @@ from tallyhouse.plans import find_queries
 from tallyhouse.schemas import STAGED
 from tallyhouse.session import get_session
 from tallyhouse.sources.database import DatabaseTable
+from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.tables import Namespace
+from tallyhouse.streaming.registry import STREAM_JOBS
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and show the first rows of its result."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command == "stream" and args.name == "funnel" and args.as_of is None:
+        parser.error("the funnel stream needs --as-of")
     if args.command == "list":
         for name, query in sorted(find_queries().items()):
             print(f"{name:36}{query.__doc__}")
@@ -50,6 +55,12 @@ def _totals(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.table(create_totals_view(namespace, staging))
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    data = Dataset(spark, args.input)
+    job = STREAM_JOBS[args.name](Namespace(spark, args.namespace, args.output), data, args.as_of)
+    return job.follow(data, args.interval)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     result = find_queries()[args.name](spark, args.input)
     if args.output is None:
@@ -87,7 +98,14 @@ def _parser() -> argparse.ArgumentParser:
     totals = commands.add_parser("totals", help="publish the totals of what reconcile has staged")
     totals.set_defaults(run=_totals, namespace="bank")
 
-    for job in (brokerage, reconcile, totals):
+    stream = commands.add_parser("stream", help="run a stream on from where it last stopped")
+    stream.add_argument("name", choices=STREAM_JOBS)
+    stream.add_argument("--input", required=True, help="the folder of input tables")
+    stream.add_argument("--interval", help="keep running and look for input this often: '1 minute'")
+    stream.add_argument("--as-of", type=date.fromisoformat, help="the funnel's day, on every run")
+    stream.set_defaults(run=_stream, namespace="live")
+
+    for job in (brokerage, reconcile, totals, stream):
         job.add_argument("--output", required=True, help="the folder that holds the job's tables")
         job.add_argument("--namespace", help="their name in the catalog; %(default)s by default")
     return parser

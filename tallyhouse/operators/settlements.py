@@ -38,11 +38,12 @@ def explain_settlements(
     """Each settlement with the transactions that make it up, one row for each, none used twice.
 
     The parts are distinct ledger rows of the settlement's client that no message mentions, and add
-    up to ``settled_amount`` exactly. ``found_in`` names their pool. A settlement for which what is
-    left of no pool has such a subset, of any size, gets one row marked ``unexplained``.
+    up to ``settled_amount`` exactly. ``found_in`` names their pool. If none of its pools has such a
+    subset left, of any size, a settlement gets one row marked ``unexplained``.
 
-    A pool is searched in shards of about ``shard_rows`` rows. Shards are merged, step by step, only
-    for pools in which some settlement is still unexplained.
+    A pool is searched in shards of about ``shard_rows`` rows. So many amounts add up to nearly any
+    sum, so a busy client's settlements are explained there. For those that are not, the amounts
+    small enough to matter are searched again in larger shards, and no explanation is missed.
     """
     units = (F.col("amount") * 10**AMOUNT.scale).cast("long")
     parts = materialize(

@@ -6,67 +6,61 @@ from tallyhouse.plans.periods import REPORTING_DAY
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.tables import Namespace
 from tallyhouse.streaming import brokerage, ingestion, reconciliation, totals
-from tallyhouse.streaming.base import StreamJob
 
 
 def stream_stage_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statement records, staged with their fingerprints as the lines arrive."""
     job = ingestion.StatementStaging(Namespace.scratch(spark, "stream"))
-    return _caught_up(job, Dataset(spark, data_dir), "statement_lines")
+    return job.follow(Dataset(spark, data_dir))
 
 
 def stream_validate_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each offered operation, which went to the table or to quarantine."""
     data = Dataset(spark, data_dir)
     job = ingestion.OperationValidation(Namespace.scratch(spark, "stream"), data.logins)
-    return _caught_up(job, data, "operation_loads")
+    return job.follow(data)
 
 
 def stream_client_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals of each client, day and month, kept current from both sources."""
     job = totals.ClientTotals(Namespace.scratch(spark, "stream"))
-    return _caught_up(job, Dataset(spark, data_dir), "bank_transactions", "statement_lines")
+    return job.follow(Dataset(spark, data_dir))
 
 
 def stream_gateway_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gateway's payments per day, without redeliveries and with late ones apart."""
     job = totals.GatewayVolume(Namespace.scratch(spark, "stream"))
-    return _caught_up(job, Dataset(spark, data_dir), "gateway_messages")
+    return job.follow(Dataset(spark, data_dir))
 
 
 def stream_deposit_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's deposit count, total and high-average flag, kept current."""
     data = Dataset(spark, data_dir)
     job = brokerage.DepositSegments(Namespace.scratch(spark, "stream"), data.logins)
-    return _caught_up(job, data, "broker_operations")
+    return job.follow(data)
 
 
 def stream_first_deposits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's first three deposits, kept current although earlier ones may come late."""
     data = Dataset(spark, data_dir)
     job = brokerage.FirstDeposits(Namespace.scratch(spark, "stream"), data.logins)
-    return _caught_up(job, data, "broker_operations")
+    return job.follow(data)
 
 
 def stream_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 90-day funnel by country, kept current from registrations, operations and trades."""
     data = Dataset(spark, data_dir)
     job = brokerage.Funnel(Namespace.scratch(spark, "stream"), data.logins, REPORTING_DAY)
-    return _caught_up(job, data, "broker_users", "broker_operations", "broker_trades")
+    return job.follow(data)
 
 
 def stream_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matching pairs of ledger rows and gateway payments, whichever came first."""
     job = reconciliation.Reconciliation(Namespace.scratch(spark, "stream"))
-    return _caught_up(job, Dataset(spark, data_dir), "bank_transactions", "gateway_messages")
+    return job.follow(Dataset(spark, data_dir))
 
 
 def stream_unconfirmed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger rows that the gateway did not mention within three days."""
     job = reconciliation.UnconfirmedAlerts(Namespace.scratch(spark, "stream"))
-    return _caught_up(job, Dataset(spark, data_dir), "bank_transactions", "gateway_messages")
-
-
-def _caught_up(job: StreamJob, data: Dataset, *tables: str) -> DataFrame:
-    job.start(*map(data.stream, tables)).awaitTermination()
-    return job.result()
+    return job.follow(Dataset(spark, data_dir))

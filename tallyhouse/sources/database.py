@@ -56,7 +56,7 @@ class DatabaseTable:
         counted = self._load(f"(SELECT COUNT(*) AS row_count FROM {self.name}) counted")
         return int(counted.first()[0])
 
-    def recreate(self, schema: StructType, text_length: int = 255) -> None:
+    def recreate(self, schema: StructType, text_length: int = 4000) -> None:
         """Drop the table if it exists, and create it empty with the columns of ``schema``."""
         text_types = [f"{c.name} VARCHAR({text_length})" for c in schema if c.dataType == TEXT]
         options = {"createTableColumnTypes": ", ".join(text_types)} if text_types else {}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.skew import with_keys_of
+from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.tables import Namespace, Table
 
 
@@ -16,21 +17,18 @@ class StreamJob(ABC):
     After a failure, Spark replays the last batch under the same number. Every write names that
     number and so takes effect once. A table is written only after those that are computed from its
     earlier contents, so the replay finds what the first attempt found.
-
-    Args:
-        interval: how often to look for new input, as in ``"1 minute"``. Without it, the stream
-            works through the input that is there and then stops.
     """
 
+    # The input tables whose streams the job takes, in order.
+    inputs: tuple[str, ...]
     output_mode = "append"
 
-    def __init__(self, namespace: Namespace, interval: str | None = None):
+    def __init__(self, namespace: Namespace):
         self.namespace = namespace
-        self.interval = interval
 
-    @abstractmethod
-    def start(self, *streams: DataFrame) -> StreamingQuery:
-        """Start on the job's input streams, from wherever the checkpoint left off."""
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The one stream whose batches are processed, made from those of the ``inputs``."""
+        return stream
 
     @abstractmethod
     def process(self, rows: DataFrame, batch: int) -> None:
@@ -40,17 +38,28 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The result over all batches so far."""
 
-    def _start(self, stream: DataFrame) -> StreamingQuery:
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+    def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start from wherever the checkpoint left off.
+
+        With an ``interval`` such as ``"1 minute"``, the query keeps looking for new input. Without
+        one, it works through the input that is there and then stops.
+        """
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
         checkpoint = self.namespace.folder / "_checkpoints" / type(self).__name__
         return (
-            stream.writeStream.outputMode(self.output_mode)
+            self.prepare(*streams)
+            .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", checkpoint.path)
             .trigger(**trigger)
             .foreachBatch(self.process)
             .start()
         )
 
+    def follow(self, data: Dataset, interval: str | None = None) -> DataFrame:
+        """Run on the inputs in ``data`` until the query stops, and return the result."""
+        self.start(*map(data.stream, self.inputs), interval=interval).awaitTermination()
+        return self.result()
+
 
 def related_history(history: Table, rows: DataFrame, key: str) -> DataFrame:
     """The stored rows that share their ``key`` with one of ``rows``.

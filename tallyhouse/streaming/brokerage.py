@@ -8,7 +8,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, IntegerType
 
 from tallyhouse.functions.amounts import Number, mean_reaches, total
@@ -32,14 +31,10 @@ from tallyhouse.streaming.base import StreamJob
 class DepositSegments(StreamJob):
     """Keeps each user's real deposits counted and summed, and whether their mean is high."""
 
-    def __init__(
-        self,
-        namespace: Namespace,
-        logins: DataFrame,
-        threshold: Number = HIGH_AVERAGE,
-        interval: str | None = None,
-    ):
-        super().__init__(namespace, interval)
+    inputs = ("broker_operations",)
+
+    def __init__(self, namespace: Namespace, logins: DataFrame, threshold: Number = HIGH_AVERAGE):
+        super().__init__(namespace)
         self.logins = logins
         self.threshold = threshold
         schema = record(
@@ -51,9 +46,8 @@ class DepositSegments(StreamJob):
         )
         self.depositors = namespace.keyed_table("depositors", schema, ["user_uid"])
 
-    def start(self, operations: DataFrame) -> StreamingQuery:
-        """Start on a stream of operations."""
-        return self._start(operations)
+    def prepare(self, operations: DataFrame) -> DataFrame:
+        return operations.where(is_deposit())
 
     def process(self, rows: DataFrame, batch: int) -> None:
         with cached(deposit_totals(self.logins, rows)) as new:
@@ -76,23 +70,18 @@ class DepositSegments(StreamJob):
 class FirstDeposits(StreamJob):
     """Keeps each user's first real deposits. A late, earlier one re-ranks and evicts the rest."""
 
-    def __init__(
-        self,
-        namespace: Namespace,
-        logins: DataFrame,
-        ranks: int = FIRST_RANKS,
-        interval: str | None = None,
-    ):
-        super().__init__(namespace, interval)
+    inputs = ("broker_operations",)
+
+    def __init__(self, namespace: Namespace, logins: DataFrame, ranks: int = FIRST_RANKS):
+        super().__init__(namespace)
         self.logins = logins
         self.ranks = ranks
         key = record(user_uid=LONG, login=TEXT, operation_date=TIME)
         schema = record(key, rn=IntegerType(), copies=LONG)
         self.deposits = namespace.keyed_table("live_first_deposits", schema, key.names)
 
-    def start(self, operations: DataFrame) -> StreamingQuery:
-        """Start on a stream of operations."""
-        return self._start(operations)
+    def prepare(self, operations: DataFrame) -> DataFrame:
+        return operations.where(is_deposit())
 
     def process(self, rows: DataFrame, batch: int) -> None:
         with cached(ranked_deposits(self.logins, rows, self.ranks).drop("amount")) as new:
@@ -115,15 +104,12 @@ class Funnel(StreamJob):
     is taken out of the report and the new contribution is put in.
     """
 
+    inputs = ("broker_users", "broker_operations", "broker_trades")
+
     def __init__(
-        self,
-        namespace: Namespace,
-        logins: DataFrame,
-        as_of: date,
-        days: int = LOOKBACK_DAYS,
-        interval: str | None = None,
+        self, namespace: Namespace, logins: DataFrame, as_of: date, days: int = LOOKBACK_DAYS
     ):
-        super().__init__(namespace, interval)
+        super().__init__(namespace)
         self.logins = logins
         self.as_of = as_of
         self.days = days
@@ -139,10 +125,9 @@ class Funnel(StreamJob):
         self.milestones = namespace.keyed_table("live_milestones", milestones, ["uuid"])
         self.report = namespace.keyed_table("live_funnel", report, ["country"])
 
-    def start(self, users: DataFrame, operations: DataFrame, trades: DataFrame) -> StreamingQuery:
-        """Start on streams of registrations, operations and trades."""
+    def prepare(self, users: DataFrame, operations: DataFrame, trades: DataFrame) -> DataFrame:
         registrations = recent_users(users, self.as_of, self.days).select("uuid", "country")
-        return self._start(stack([registrations, funnel_events(operations, trades)]))
+        return stack([registrations, funnel_events(operations, trades)])
 
     def process(self, rows: DataFrame, batch: int) -> None:
         is_registration = F.col("uuid").isNotNull()

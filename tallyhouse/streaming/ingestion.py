@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse import rules, schemas
 from tallyhouse.operators.constraints import LOAD_ID, LOADED, VERDICT, as_stored, with_verdicts
@@ -18,16 +17,17 @@ from tallyhouse.streaming.base import StreamJob
 class StatementStaging(StreamJob):
     """Stages the records of statement files, fingerprinted, and quarantines malformed lines."""
 
-    def __init__(self, namespace: Namespace, interval: str | None = None):
-        super().__init__(namespace, interval)
+    inputs = ("statement_lines",)
+
+    def __init__(self, namespace: Namespace):
+        super().__init__(namespace)
         origin = record(file_name=TEXT, line_no=LONG, adapterid=LONG)
         schema = record(origin, schemas.TRANSACTIONS, hash_val=TEXT)
         self.staging = namespace.table("staged_statements", schema)
         self.quarantine = namespace.table("staged_statements_quarantine", schemas.STATEMENT_LINES)
 
-    def start(self, lines: DataFrame) -> StreamingQuery:
-        """Start on a stream of statement lines."""
-        return self._start(parse_lines(lines))
+    def prepare(self, lines: DataFrame) -> DataFrame:
+        return parse_lines(lines)
 
     def process(self, rows: DataFrame, batch: int) -> None:
         with cached(rows):
@@ -41,18 +41,16 @@ class StatementStaging(StreamJob):
 class OperationValidation(StreamJob):
     """Stores the offered operations that meet every constraint, and quarantines the others."""
 
-    def __init__(self, namespace: Namespace, logins: DataFrame, interval: str | None = None):
-        super().__init__(namespace, interval)
+    inputs = ("operation_loads",)
+
+    def __init__(self, namespace: Namespace, logins: DataFrame):
+        super().__init__(namespace)
         self.logins = logins
         self.operations = namespace.table("operations", record(schemas.OPERATIONS, load_id=LONG))
         self.quarantine = namespace.table(
             "operations_quarantine", record(schemas.OPERATION_LOADS, verdict=TEXT)
         )
 
-    def start(self, offered: DataFrame) -> StreamingQuery:
-        """Start on a stream of offered operations."""
-        return self._start(offered)
-
     def process(self, rows: DataFrame, batch: int) -> None:
         is_loaded = F.col(VERDICT) == LOADED
         with cached(with_verdicts(rows, rules.OPERATIONS, parents=self.logins)) as judged:

@@ -7,14 +7,13 @@ looks up only its own ids there.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.amounts import Number
 from tallyhouse.functions.fingerprints import fingerprint
 from tallyhouse.operators.matching import DEFAULT_TOLERANCE, matching_pairs
 from tallyhouse.operators.skew import expand_copies, stack
 from tallyhouse.schemas import LONG, TEXT, TIME, TRANSACTION_COLUMNS, TRANSACTIONS, record
-from tallyhouse.sources.gateway import complete_payments, deadline
+from tallyhouse.sources.gateway import PAYMENT, complete_payments, deadline, of_type
 from tallyhouse.sources.tables import Namespace
 from tallyhouse.sources.workspace import cached
 from tallyhouse.streaming.base import StreamJob, related_history
@@ -27,22 +26,18 @@ def _is_message() -> Column:
 class Reconciliation(StreamJob):
     """Appends each matching pair of a ledger row and a payment once both have arrived."""
 
-    def __init__(
-        self,
-        namespace: Namespace,
-        tolerance: Number | None = DEFAULT_TOLERANCE,
-        interval: str | None = None,
-    ):
-        super().__init__(namespace, interval)
+    inputs = ("bank_transactions", "gateway_messages")
+
+    def __init__(self, namespace: Namespace, tolerance: Number | None = DEFAULT_TOLERANCE):
+        super().__init__(namespace)
         self.tolerance = tolerance
         seen = record(TRANSACTIONS, hash_val=TEXT)
         self.ledger = namespace.table("seen_ledger", seen)
         self.payments = namespace.table("seen_payments", record(seen, message_id=LONG))
         self.pairs = namespace.table("confirmed_pairs", record(TRANSACTIONS, message_id=LONG))
 
-    def start(self, ledger: DataFrame, messages: DataFrame) -> StreamingQuery:
-        """Start on a stream of ledger rows and a stream of gateway messages."""
-        return self._start(stack([ledger, messages]))
+    def prepare(self, ledger: DataFrame, messages: DataFrame) -> DataFrame:
+        return stack([ledger, of_type(messages, PAYMENT).drop("received_at")])
 
     def process(self, rows: DataFrame, batch: int) -> None:
         old_ledger = related_history(self.ledger, rows.where(_is_message()), "id")
@@ -69,17 +64,18 @@ class UnconfirmedAlerts(StreamJob):
     passes its deadline. Its alert is withdrawn if a message turns up that was received in time.
     """
 
-    def __init__(self, namespace: Namespace, interval: str | None = None):
-        super().__init__(namespace, interval)
+    inputs = ("bank_transactions", "gateway_messages")
+
+    def __init__(self, namespace: Namespace):
+        super().__init__(namespace)
         schema = record(TRANSACTIONS, deadline=TIME)
         self.mentions = namespace.table("mentions", record(id=LONG, received_at=TIME))
         self.clock = namespace.table("gateway_clock", record(received_at=TIME))
         self.waiting = namespace.table("waiting_rows", schema)
         self.alerts = namespace.keyed_table("alerts", schema, TRANSACTION_COLUMNS)
 
-    def start(self, ledger: DataFrame, messages: DataFrame) -> StreamingQuery:
-        """Start on a stream of ledger rows and a stream of gateway messages."""
-        return self._start(stack([ledger, messages.select("message_id", "id", "received_at")]))
+    def prepare(self, ledger: DataFrame, messages: DataFrame) -> DataFrame:
+        return stack([ledger, messages.select("message_id", "id", "received_at")])
 
     def process(self, rows: DataFrame, batch: int) -> None:
         messages = rows.where(_is_message())

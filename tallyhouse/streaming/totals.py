@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType
 
 from tallyhouse.functions.amounts import total_where
@@ -23,16 +22,16 @@ class ClientTotals(StreamJob):
     The sums are Spark's streaming state, and each batch upserts those that it changed.
     """
 
+    inputs = ("bank_transactions", "statement_lines")
     output_mode = "update"
 
-    def __init__(self, namespace: Namespace, interval: str | None = None):
-        super().__init__(namespace, interval)
+    def __init__(self, namespace: Namespace):
+        super().__init__(namespace)
         schema = record(TOTALS[: len(TOTALS_KEY)], row_count=LONG, total_amount=TOTAL)
         self.totals = namespace.keyed_table("live_totals", schema, TOTALS_KEY)
 
-    def start(self, ledger: DataFrame, statement_lines: DataFrame) -> StreamingQuery:
-        """Start on a stream of ledger rows and a stream of statement lines."""
-        return self._start(counted_totals(pooled(ledger, statement_records(statement_lines))))
+    def prepare(self, ledger: DataFrame, statement_lines: DataFrame) -> DataFrame:
+        return counted_totals(pooled(ledger, statement_records(statement_lines)))
 
     def process(self, rows: DataFrame, batch: int) -> None:
         if self.totals.has_batch(batch):
@@ -48,8 +47,10 @@ class ClientTotals(StreamJob):
 class GatewayVolume(StreamJob):
     """Keeps the gateway's payments per day, counting each message once and late ones apart."""
 
-    def __init__(self, namespace: Namespace, interval: str | None = None):
-        super().__init__(namespace, interval)
+    inputs = ("gateway_messages",)
+
+    def __init__(self, namespace: Namespace):
+        super().__init__(namespace)
         schema = record(
             transaction_day=DateType(),
             on_time_messages=LONG,
@@ -61,9 +62,8 @@ class GatewayVolume(StreamJob):
         self.late = namespace.table("late_messages", GATEWAY_MESSAGES)
         self.counted = namespace.table("counted_messages", record(message_id=LONG))
 
-    def start(self, messages: DataFrame) -> StreamingQuery:
-        """Start on a stream of gateway messages."""
-        return self._start(of_type(messages, PAYMENT).dropna(subset=["transaction_date", "amount"]))
+    def prepare(self, messages: DataFrame) -> DataFrame:
+        return of_type(messages, PAYMENT).dropna(subset=["transaction_date", "amount"])
 
     def process(self, rows: DataFrame, batch: int) -> None:
         is_late = F.col("received_at") > deadline()

@@ -177,6 +177,7 @@ def test_command_line(spark, awkward, tmp_path, capsys):
         (["brokerage", *inputs, "--output", str(tmp_path / "b"), "--as-of", "2025-04-01"], "h "),
         (["reconcile", *sources, *bank, "--tolerance", "2.5"], "account_number"),
         (["totals", *bank], "totals_export"),
+        (["stream", "deposit_segments", *inputs, "--output", str(tmp_path / "live")], "true"),
     ]:
         main(command)
         assert shows in capsys.readouterr().out

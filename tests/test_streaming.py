@@ -1,7 +1,6 @@
 """Each stream reaches the batch result from shuffled arrivals, failing after each of its writes."""
 
 import random
-import uuid
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,85 +8,47 @@ import pytest
 from tallyhouse.plans import streams_sql
 from tallyhouse.plans.periods import REPORTING_DAY
 from tallyhouse.sources.dataset import INPUT_SCHEMAS, Dataset
-from tallyhouse.streaming import brokerage, ingestion, reconciliation, totals
+from tallyhouse.streaming.registry import STREAM_JOBS
 from tests.awkward_data import awkward_tables
 from tests.support import arrow_table, assert_matches_sql, failing_write
 
-# For each job: how to build it, the streams it reads, and its tables in the order it writes them.
-JOBS = {
-    "STREAM_STAGE_STATEMENTS": (
-        lambda namespace, logins: ingestion.StatementStaging(namespace),
-        ["statement_lines"],
-        ["staged_statements", "staged_statements_quarantine"],
-    ),
-    "STREAM_VALIDATE_OPERATIONS": (
-        ingestion.OperationValidation,
-        ["operation_loads"],
-        ["operations", "operations_quarantine"],
-    ),
-    "STREAM_CLIENT_TOTALS": (
-        lambda namespace, logins: totals.ClientTotals(namespace),
-        ["bank_transactions", "statement_lines"],
-        ["live_totals_changes"],
-    ),
-    "STREAM_GATEWAY_DAILY_VOLUME": (
-        lambda namespace, logins: totals.GatewayVolume(namespace),
-        ["gateway_messages"],
-        ["daily_volume_changes", "late_messages", "counted_messages"],
-    ),
-    "STREAM_DEPOSIT_SEGMENTS": (
-        brokerage.DepositSegments,
-        ["broker_operations"],
-        ["depositors_changes"],
-    ),
-    "STREAM_FIRST_DEPOSITS": (
-        brokerage.FirstDeposits,
-        ["broker_operations"],
-        ["live_first_deposits_changes"],
-    ),
-    "STREAM_FUNNEL": (
-        lambda namespace, logins: brokerage.Funnel(namespace, logins, REPORTING_DAY),
-        ["broker_users", "broker_operations", "broker_trades"],
-        ["live_funnel_changes", "live_milestones_changes"],
-    ),
-    "STREAM_RECONCILE": (
-        lambda namespace, logins: reconciliation.Reconciliation(namespace),
-        ["bank_transactions", "gateway_messages"],
-        ["confirmed_pairs", "seen_ledger", "seen_payments"],
-    ),
-    "STREAM_UNCONFIRMED_ALERTS": (
-        lambda namespace, logins: reconciliation.UnconfirmedAlerts(namespace),
-        ["bank_transactions", "gateway_messages"],
-        ["mentions", "gateway_clock", "alerts_changes", "waiting_rows"],
-    ),
+# The tables of each job, in the order in which it writes them.
+WRITES = {
+    "stage_statements": ["staged_statements", "staged_statements_quarantine"],
+    "validate_operations": ["operations", "operations_quarantine"],
+    "client_totals": ["live_totals_changes"],
+    "gateway_daily_volume": ["daily_volume_changes", "late_messages", "counted_messages"],
+    "deposit_segments": ["depositors_changes"],
+    "first_deposits": ["live_first_deposits_changes"],
+    "funnel": ["live_funnel_changes", "live_milestones_changes"],
+    "reconcile": ["confirmed_pairs", "seen_ledger", "seen_payments"],
+    "unconfirmed_alerts": ["mentions", "gateway_clock", "alerts_changes", "waiting_rows"],
 }
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", STREAM_JOBS)
 def test_arrival_order_and_failures_change_nothing(spark, namespace, awkward, tmp_path, name):
-    build, inputs, outputs = JOBS[name]
     tables, rng = awkward_tables(), random.Random(5)
     for rows in tables.values():
         rng.shuffle(rows)
 
+    def restarted():
+        return STREAM_JOBS[name](namespace, awkward, REPORTING_DAY)
+
     def deliver(part):
-        for table in inputs:
+        for table in restarted().inputs:
             folder = tmp_path / "inbox" / f"{table}.parquet"
             folder.mkdir(parents=True, exist_ok=True)
             rows = arrow_table(INPUT_SCHEMAS[table], tables[table][part::3])
-            pq.write_table(rows, folder / f"{uuid.uuid4()}.parquet")
-
-    def run():
-        streams = map(Dataset(spark, str(tmp_path / "inbox")).stream, inputs)
-        job = build(namespace, awkward.logins)
-        job.start(*streams).awaitTermination()
-        return job.result()
+            pq.write_table(rows, folder / f"part-{part}.parquet")
 
+    inbox = Dataset(spark, str(tmp_path / "inbox"))
     deliver(0)
-    run()
+    restarted().follow(inbox)
     deliver(1)
-    for table in outputs:
+    for table in WRITES[name]:
         with failing_write(table, after=True):
-            run()
+            restarted().follow(inbox)
     deliver(2)
-    assert_matches_sql(run(), awkward.location, getattr(streams_sql, name))
+    sql = getattr(streams_sql, f"STREAM_{name.upper()}")
+    assert_matches_sql(restarted().follow(inbox), awkward.location, sql)
