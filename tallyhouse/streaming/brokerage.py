@@ -12,7 +12,7 @@ from pyspark.sql.types import BooleanType, IntegerType
 
 from tallyhouse.functions.amounts import Number, mean_reaches, total
 from tallyhouse.functions.columns import quotient
-from tallyhouse.operators.activity import LOOKBACK_DAYS, fold_per_user, funnel_events
+from tallyhouse.operators.activity import LOOKBACK_DAYS, fold_per_user, funnel_events, is_deposit
 from tallyhouse.operators.deposits import (
     FIRST_RANKS,
     HIGH_AVERAGE,

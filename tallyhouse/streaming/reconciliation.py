@@ -90,7 +90,7 @@ class UnconfirmedAlerts(StreamJob):
         news = self.mentions.read(batch)
         withdrawn = _by_deadline(self.alerts.read(matching=news), news, "left_semi")
         is_due = (F.col("deadline") < self.clock.read().scalar()).eqNullSafe(True)
-        with cached(_by_deadline(candidates, mentions, "left_anti").distinct()) as unconfirmed:
+        with cached(_by_deadline(candidates.distinct(), mentions, "left_anti")) as unconfirmed:
             changes = stack([unconfirmed.where(is_due), withdrawn.withColumn("gone", F.lit(True))])
             self.alerts.upsert(changes, batch, delete=F.col("gone"))
             self.waiting.replace(unconfirmed.where(~is_due), batch)
