@@ -17,6 +17,7 @@ from tallyhouse.session import get_session
 from tallyhouse.sources.database import DatabaseTable
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.tables import Namespace
+from tallyhouse.sources.workspace import tidy_workspace
 from tallyhouse.streaming.registry import STREAM_JOBS
 
 
@@ -30,7 +31,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in sorted(find_queries().items()):
             print(f"{name:36}{query.__doc__}")
     else:
-        args.run(get_session(), args).show(truncate=False)
+        with tidy_workspace():
+            args.run(get_session(), args).show(truncate=False)
 
 
 def _brokerage(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

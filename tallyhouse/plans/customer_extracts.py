@@ -109,14 +109,14 @@ def idle_funded_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     return spark.sql(
         """
-        WITH funded AS (
-            SELECT user_uid, login, sum(amount) AS deposited FROM {deposits} GROUP BY ALL
-        ),
-        trading AS (SELECT DISTINCT login FROM {trades})
-        SELECT user_uid, login, deposited FROM funded ANTI JOIN trading USING (login)
+        WITH funded AS (SELECT login, sum(amount) AS deposited FROM {deposits} GROUP BY login),
+        trading AS (SELECT DISTINCT login FROM {trades}),
+        idle AS (SELECT * FROM funded ANTI JOIN trading USING (login))
+        SELECT user_uid, login, deposited FROM idle JOIN {real_logins} USING (login)
         """,
-        deposits=activity.real_deposits(data.logins, data.operations),
+        deposits=data.operations.where(activity.is_deposit()),
         trades=data.trades,
+        real_logins=data.logins.where(activity.is_real()),
     )
 
 

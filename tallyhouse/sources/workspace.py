@@ -7,8 +7,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources.folders import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folders of intermediate results that this process has written, oldest first.
+_written: list[Folder] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -39,9 +44,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, "rows")
     rows.write.parquet(path)
+    _written.append(Folder(spark, path))
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def tidy_workspace() -> Iterator[None]:
+    """Remove, when the block ends, the intermediate results that were written during it."""
+    kept = len(_written)
+    try:
+        yield
+    finally:
+        while len(_written) > kept:
+            _written.pop().remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in the executors' storage while several writes use them."""

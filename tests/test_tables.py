@@ -7,8 +7,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse.schemas import LONG, TEXT, record
+from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.tables import Namespace
-from tallyhouse.sources.workspace import materialize, shared_folder
+from tallyhouse.sources.workspace import materialize, shared_folder, tidy_workspace
 from tests.support import bag, frame, rows_of
 
 SCHEMA = record(key=LONG, value=TEXT)
@@ -82,8 +83,13 @@ def test_upserts_and_deletes_survive_compaction(spark, namespace):
         assert bag(table.read()) == bag(spark.table(table.name)) == bag(expected.items())
 
 
-def test_intermediate_results_go_to_the_shared_folder(spark):
-    assert all(shared_folder(spark) in file for file in materialize(spark.range(3)).inputFiles())
+def test_intermediate_results_lie_in_the_shared_folder_until_tidied(spark):
+    earlier = materialize(spark.range(3))
+    with tidy_workspace():
+        files = materialize(spark.range(3)).inputFiles()
+        assert files and all(shared_folder(spark) in file for file in files)
+    assert not any(Folder(spark, file).exists() for file in files)
+    assert earlier.count() == 3
 
 
 def test_a_cluster_must_name_its_shared_folder():
