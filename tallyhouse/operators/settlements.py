@@ -2,6 +2,7 @@
 
 import sys
 from collections.abc import Callable
+from itertools import chain
 from math import gcd
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_of
 from tallyhouse.functions.fingerprints import plain_account
-from tallyhouse.operators.pairing import unmentioned
+from tallyhouse.operators.leftovers import unmentioned
 from tallyhouse.operators.skew import lookup, stack
 from tallyhouse.schemas import AMOUNT, TRANSACTION_COLUMNS
 from tallyhouse.sources.gateway import SETTLEMENT, of_type
@@ -144,13 +145,15 @@ def _explain_shard(
 
 def small_subset(values: np.ndarray, target: int) -> list[int]:
     """The positions of all values, or of at most three, that add up to ``target``; else none."""
+    if _is_out_of_reach(values, target):
+        return []
     if values.sum() == target:
         return list(range(len(values)))
     order = np.argsort(values, kind="stable")
     ordered = values[order]
     if target in ordered:
         return [int(order[np.searchsorted(ordered, target)])]
-    for head in [[], *([first] for first in range(len(ordered)))]:
+    for head in chain([[]], ([first] for first in range(len(ordered)))):
         second = np.arange(head[0] + 1 if head else 0, len(ordered))
         missing = target - ordered[head].sum() - ordered[second]
         third = np.searchsorted(ordered, missing, side="right") - 1
@@ -162,6 +165,8 @@ def small_subset(values: np.ndarray, target: int) -> list[int]:
 
 def any_subset(values: np.ndarray, target: int) -> list[int]:
     """The positions of some non-empty subset that adds up to ``target``; none if there is none."""
+    if _is_out_of_reach(values, target):
+        return []
     # Values larger than the target widen the search the most, so they are tried last.
     order = np.argsort(np.maximum(np.abs(values), abs(target)), kind="stable")
     chosen, candidates = [], values[order].tolist()
@@ -175,6 +180,12 @@ def any_subset(values: np.ndarray, target: int) -> list[int]:
     return order[chosen].tolist()
 
 
+def _is_out_of_reach(values: np.ndarray, target: int) -> bool:
+    """Whether ``target`` is too large, too small or too fine to be a sum of ``values``."""
+    lowest, highest = values[values < 0].sum(), values[values > 0].sum()
+    return not lowest <= target <= highest or target % (np.gcd.reduce(values) or 1) != 0
+
+
 def _first_to_complete(values: list[int], target: int) -> int | None:
     """The first position whose value makes ``target`` together with some of those before it."""
     if len(values) > _FEW_VALUES:
@@ -191,8 +202,6 @@ def _first_to_complete_by_bits(values: list[int], target: int) -> int | None:
     """The same, with the sums reached as the bits of one integer, counted from the ``lowest``."""
     unit = gcd(*values) or 1
     refunds = sum(value for value in values if value < 0)
-    if target % unit or not refunds <= target <= sum(values) - refunds:
-        return None
     useful_bits = (target - refunds) // unit + 1
     sums, lowest = 1, 0
     for position, value in enumerate(values):

@@ -5,7 +5,8 @@ from pyspark.sql.types import IntegerType
 
 from tallyhouse.jobs.reconciliation import OpenItems, append_matches, run_reconciliation
 from tallyhouse.jobs.staging import reload_staging
-from tallyhouse.operators import controls, matching, pairing, settlements
+from tallyhouse.operators import controls, leftovers, matching, settlements
+from tallyhouse.operators.closest_pairing import ClosestPairing
 from tallyhouse.operators.matching import DEFAULT_TOLERANCE
 from tallyhouse.plans.periods import DELIVERY_CUTOFFS, REPORTING_DAY, in_batches
 from tallyhouse.plans.staging import bank_sources
@@ -125,13 +126,13 @@ def recon_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def recon_rekeyed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leftover rows that agree in content but carry different ids in the two sources."""
     data = Dataset(spark, data_dir)
-    return pairing.rekeyed_pairs(data.ledger, data.statements)
+    return leftovers.rekeyed_pairs(data.ledger, data.statements)
 
 
 def recon_closest_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gateway payments without an id, each paired with the closest leftover ledger row."""
     data = Dataset(spark, data_dir)
-    return pairing.ClosestPairing().pair(data.ledger, data.gateway)
+    return ClosestPairing().pair(data.ledger, data.gateway)
 
 
 def recon_settlement_subsets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.amounts import percent_difference
 from tallyhouse.functions.dates import day_of, iso_day, seconds_between, two_digits
 from tallyhouse.functions.fingerprints import amount_text, fingerprint, party
-from tallyhouse.operators import comparison, controls, matching, pairing, totals
+from tallyhouse.operators import comparison, controls, leftovers, matching, totals
 from tallyhouse.operators.matching import DEFAULT_TOLERANCE
 from tallyhouse.operators.skew import COPIES
 from tallyhouse.schemas import LEDGER, STATEMENTS
@@ -93,7 +93,7 @@ def amount_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmentioned_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct ledger rows whose id the gateway has never mentioned."""
     data = Dataset(spark, data_dir)
-    return pairing.unmentioned(data.ledger, data.gateway)
+    return leftovers.unmentioned(data.ledger, data.gateway)
 
 
 def reporting_deadlines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyhouse.operators.pairing import ClosestPairing
+from tallyhouse.operators.closest_pairing import ClosestPairing
 from tallyhouse.operators.settlements import any_subset, explain_settlements, small_subset
 from tallyhouse.plans.reconciliation import recon_closest_pairing, recon_settlement_subsets
 from tallyhouse.schemas import GATEWAY_MESSAGES, TRANSACTIONS
@@ -52,18 +52,18 @@ def test_closest_pairing(spark, data_dir):
     assert bag(recon_closest_pairing(spark, data_dir)) == bag(expected)
 
 
+@pytest.mark.usefixtures("crowded")
 def test_closest_pairing_in_a_crowded_account(spark):
     rng = random.Random(3)
 
-    def content():
-        time = DAY + timedelta(hours=rng.choice([0, 0, 0, 1, 2, 24, 26]))
-        return 1, "23", time, rng.choice(["100", "100", "100.01", "99.99", "101", "95", "108"])
+    def content(minutes, amounts):
+        return 1, "23", DAY + timedelta(minutes=rng.choice(minutes)), rng.choice(amounts)
 
-    ledger = frame(spark, TRANSACTIONS, [(rng.randrange(70), *content()) for _ in range(80)])
-    messages = frame(
-        spark, GATEWAY_MESSAGES, [(n, "payment", None, *content(), DAY) for n in range(45)]
-    )
-    pairs = ClosestPairing(comparisons_per_row=1, finish_below=12).pair(ledger, messages)
+    rows = [(rng.randrange(400), *content([0, 0, 60], [100, 100, 100.02, 95])) for _ in range(120)]
+    drifts, amounts = [0, 1, 2, 3, 30, 59, 1441], [100, 100, 100.01, 95]
+    payments = [(n, "payment", None, *content(drifts, amounts), DAY) for n in range(110)]
+    ledger, messages = frame(spark, TRANSACTIONS, rows), frame(spark, GATEWAY_MESSAGES, payments)
+    pairs = ClosestPairing(comparisons_per_row=2, finish_below=150).pair(ledger, messages)
     assert bag(pairs) == bag(closest_first(ledger, messages))
 
 
