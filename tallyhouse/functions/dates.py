@@ -9,6 +9,7 @@ from tallyhouse.functions.columns import ColumnOrName, as_column, quotient
 
 SECONDS_PER_DAY = 86_400
 
+_EPOCH = date(1970, 1, 1)
 _TIMESTAMP_TEXT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
@@ -47,7 +48,12 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 def epoch_seconds(time: ColumnOrName) -> Column:
     """Whole seconds since the start of 1970."""
-    return seconds_between(midnight(date(1970, 1, 1)), time)
+    return seconds_between(midnight(_EPOCH), time)
+
+
+def in_utc(instant: ColumnOrName) -> Column:
+    """The time that a zoned timestamp shows in UTC, to the second."""
+    return midnight(_EPOCH) + F.make_dt_interval(secs=F.unix_seconds(instant))
 
 
 def months_apart(start: ColumnOrName, end: ColumnOrName) -> Column:

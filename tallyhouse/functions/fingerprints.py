@@ -18,8 +18,7 @@ def party(client: ColumnOrName = "client_id", account: ColumnOrName = "account_n
 def amount_text(amount: ColumnOrName = "amount") -> Column:
     """A stored amount without trailing zeros but with at least one decimal: 100.0, -2.5."""
     text = as_column(amount).cast(AMOUNT).cast("string")
-    trimmed = F.rtrim(text, F.lit("0"))
-    return F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
+    return F.regexp_replace(text, f"0{{1,{AMOUNT.scale - 1}}}$", "")
 
 
 def fingerprint(

@@ -74,8 +74,9 @@ class LatestVersions:
         """Take in the versions that have no null."""
         self._catch_up()
         columns = self.history.schema.names
-        new = versions.select(columns).dropna().distinct()
-        new = new.join(self.history.read(), columns, "left_anti")
+        arrived = versions.select(columns).dropna()
+        earlier = with_keys_of(self.history.read(), arrived, self.table.key)
+        new = arrived.distinct().join(earlier, columns, "left_anti")
         self.history.append(new, batch=self.history.write_count())
         self._catch_up()
 

@@ -23,6 +23,9 @@ from tallyhouse.schemas import TOTAL
 HIGH_AVERAGE = 1000
 FIRST_RANKS = 3
 
+# How the columns of deposit totals combine.
+DEPOSIT_FOLDS = {"deposit_count": F.sum, "total_amount": total, "last_deposit_at": F.max}
+
 
 def deposit_totals(logins: DataFrame, operations: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Each user's ``deposit_count``, ``total_amount`` and ``last_deposit_at``, for each ``by``."""
@@ -33,9 +36,7 @@ def deposit_totals(logins: DataFrame, operations: DataFrame, by: tuple[str, ...]
         F.col("amount").alias("total_amount"),
         F.col("operation_date").alias("last_deposit_at"),
     )
-    return fold_per_user(
-        deposits, logins, by, deposit_count=F.sum, total_amount=total, last_deposit_at=F.max
-    )
+    return fold_per_user(deposits, logins, by, **DEPOSIT_FOLDS)
 
 
 def high_average_depositors(

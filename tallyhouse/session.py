@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams and iterative jobs run the same plans many times; this keeps their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

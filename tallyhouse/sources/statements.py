@@ -9,6 +9,7 @@ layout with one regular expression.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import in_utc
 from tallyhouse.schemas import (
     ACCOUNT_LENGTH,
     AMOUNT,
@@ -40,7 +41,7 @@ _RECORD = ",".join(f"({field})" for field in LAYOUT.values()) + _IGNORED_FIELDS
 
 
 def read_statement_files(spark: SparkSession, path: str) -> DataFrame:
-    """The numbered lines of the files under ``path``, delivered when they were last modified.
+    """The numbered lines of the files under ``path``, delivered when last modified, in UTC.
 
     A large file is read in splits. Only the number of lines in each split is shuffled.
     """
@@ -48,7 +49,7 @@ def read_statement_files(spark: SparkSession, path: str) -> DataFrame:
         spark.read.text(path, recursiveFileLookup=True).select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("split"),
-            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("delivered_at"),
+            in_utc("_metadata.file_modification_time").alias("delivered_at"),
             F.monotonically_increasing_id().alias("position"),
             F.col("value").alias("line_text"),
         )

@@ -244,18 +244,25 @@ class KeyedTable:
             self._changes.replace(self._as_changes(self.read(), 0))
 
     def accumulate(
-        self, rows: DataFrame, folds: Mapping[str, Callable[[str], Column]], batch: Batch = None
+        self,
+        rows: DataFrame,
+        folds: Mapping[str, Callable[[str], Column]],
+        batch: Batch = None,
+        **derived: Column,
     ) -> None:
-        """Upsert one row per key, folding each column with the stored one, as in ``F.sum``."""
+        """Upsert one row per key, folding each column with the stored one, as in ``F.sum``.
+
+        The ``derived`` columns are computed afresh from the folded ones.
+        """
         if self.has_batch(batch):
             return
         if not self._changes.write_count():
-            self.upsert(rows, batch)
+            self.upsert(rows.withColumns(derived), batch)
             return
         with cached(rows):
-            both = self.read(matching=rows).unionByName(rows)
+            both = self.read(matching=rows).drop(*derived).unionByName(rows)
             folded = [fold(name).alias(name) for name, fold in folds.items()]
-            self.upsert(both.groupBy(self.key).agg(*folded), batch)
+            self.upsert(both.groupBy(self.key).agg(*folded).withColumns(derived), batch)
 
     @staticmethod
     def _as_changes(rows: DataFrame, revision: int, delete: Column | None = None) -> DataFrame:

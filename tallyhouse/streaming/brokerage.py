@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType
 
-from tallyhouse.functions.amounts import Number, mean_reaches, total
+from tallyhouse.functions.amounts import Number, mean_reaches
 from tallyhouse.functions.columns import quotient
 from tallyhouse.operators.activity import LOOKBACK_DAYS, fold_per_user, funnel_events, is_deposit
 from tallyhouse.operators.deposits import (
+    DEPOSIT_FOLDS,
     FIRST_RANKS,
     HIGH_AVERAGE,
     deposit_totals,
@@ -50,18 +51,12 @@ class DepositSegments(StreamJob):
         return operations.where(is_deposit())
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        with cached(deposit_totals(self.logins, rows)) as new:
-            merged = (
-                stack([self.depositors.read(matching=new), new])
-                .groupBy("user_uid")
-                .agg(
-                    F.sum("deposit_count").alias("deposit_count"),
-                    total("total_amount").alias("total_amount"),
-                    F.max("last_deposit_at").alias("last_deposit_at"),
-                )
-            )
-            is_high = mean_reaches("total_amount", "deposit_count", self.threshold)
-            self.depositors.upsert(merged.withColumn("high_average", is_high), batch)
+        self.depositors.accumulate(
+            deposit_totals(self.logins, rows),
+            DEPOSIT_FOLDS,
+            batch,
+            high_average=mean_reaches("total_amount", "deposit_count", self.threshold),
+        )
 
     def result(self) -> DataFrame:
         return self.depositors.read()

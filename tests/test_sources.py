@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import os
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -55,11 +56,14 @@ def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
     (tmp_path / "large.csv").write_bytes("\r\n".join(texts).encode())
     (tmp_path / "more").mkdir()
     (tmp_path / "more" / "small.csv.gz").write_bytes(gzip.compress(b"head\nonly\n"))
+    for file in tmp_path.rglob("*.csv*"):
+        os.utime(file, (1_700_000_000, 1_700_000_000))
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
         lines = rows_of(read_statement_files(spark, str(tmp_path)))
     expected = [("large.csv", number, text) for number, text in enumerate(texts, start=1)]
     expected += [("small.csv.gz", 1, "head"), ("small.csv.gz", 2, "only")]
     assert sorted((Path(name).name, number, text) for name, number, _, text in lines) == expected
+    assert {line[2] for line in lines} == {datetime(2023, 11, 14, 22, 13, 20)}
 
 
 def test_a_database_gives_back_what_it_was_given(spark, awkward):
