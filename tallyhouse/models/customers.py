@@ -6,10 +6,11 @@ Countries are free text, so they are hashed into a fixed number of features.
 
 from datetime import date
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +30,8 @@ from tallyhouse.operators.skew import lookup
 from tallyhouse.sources.workspace import materialize
 
 _COUNTRY_FEATURES = 256
-# Weights are shrunk toward zero as if by this many users, which tames those of small countries.
-_PRIOR_USERS = 10
+# The penalty on squared weights, over all training users. It tames the weights of small countries.
+_SHRINKAGE = 2
 # No prediction claims more certainty than this, in either direction.
 _LEAST_PROBABILITY = 1e-4
 # Predicted logarithms are kept within the range of amounts that a total can hold.
@@ -75,10 +76,8 @@ def predict_first_deposit(
     training = examples.where(is_training).withColumn("label", F.col("converted").cast("double"))
     scored, chance = examples.where(is_scored), F.lit(0.5)
     if size := training.count():
-        model = GeneralizedLinearRegression(
-            family="binomial", regParam=_PRIOR_USERS / size, maxIter=10, tol=0.01
-        )
-        scored, chance = model.fit(training).transform(scored), F.col("prediction")
+        model = LogisticRegression(regParam=_SHRINKAGE / size, standardization=False, maxIter=30)
+        scored, chance = model.fit(training).transform(scored), vector_to_array("probability")[1]
     probability = _clamp(chance, _LEAST_PROBABILITY, 1 - _LEAST_PROBABILITY)
     return scored.select("uuid", "converted", probability.alias("probability"))
 
@@ -127,9 +126,7 @@ def predict_deposit_value(
     training = examples.where(is_training).withColumn("label", F.ln("actual_amount"))
     scored, log_amount = examples.where(is_scored), F.col("log_opening_amount")
     if size := training.count():
-        model = LinearRegression(
-            solver="normal", regParam=_PRIOR_USERS / size, standardization=False
-        )
+        model = LinearRegression(solver="normal", regParam=_SHRINKAGE / size, standardization=False)
         scored, log_amount = model.fit(training).transform(scored), F.col("prediction")
     predicted = F.exp(_clamp(log_amount, *_LOG_AMOUNT_RANGE))
     return scored.select("uuid", "actual_amount", predicted.alias("predicted_amount"))

@@ -7,8 +7,8 @@ how much each kind of agreement says, and then judges the candidates of other pa
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,9 +55,9 @@ class MatchModel:
             F.lit(1).alias("count"),
         )
         examples = materialize(stack([patterns, prior]))
-        model = GeneralizedLinearRegression(
-            family="binomial", weightCol="count", regParam=1e-4, maxIter=10, tol=0.01
-        ).fit(examples.withColumn("features", array_to_vector(F.col("pattern"))))
+        model = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=30, tol=1e-4).fit(
+            examples.withColumn("features", array_to_vector(F.col("pattern")))
+        )
         return cls(model.intercept, dict(zip(agreements, model.coefficients.toArray().tolist())))
 
     def score(self) -> Column:
@@ -175,10 +175,11 @@ def _on_search_lines(rows: DataFrame, name: str) -> DataFrame:
     amount = (F.col("amount") * 10**AMOUNT.scale).cast("long")
     time = epoch_seconds("transaction_date")
     lines = [
-        (["client_id", "account", "transaction_date"], amount),
+        (["client_id", "transaction_date"], amount),
+        (["account", "transaction_date"], amount),
         (["client_id", "amount"], time),
-        (["client_id", "account"], time),
         (["account", "amount"], time),
+        (["client_id", "account"], time),
     ]
     places = [
         F.struct(F.xxhash64("is_training", F.lit(n), *equal).alias("line"), along.alias("position"))

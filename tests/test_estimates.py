@@ -14,6 +14,7 @@ from tallyhouse.models import customers, matcher
 from tallyhouse.operators.estimates import active_traders, source_overlap
 from tallyhouse.plans import estimates, estimates_sql
 from tallyhouse.plans.periods import YEAR_START
+from tallyhouse.sources.dataset import Dataset
 from tests.support import bag, frame, rows_of, run_sql
 
 
@@ -110,6 +111,21 @@ def test_predictions_do_not_see_the_future(awkward):
         assert knowing and knowing == pytest.approx(blind)
 
 
+@pytest.mark.parametrize("converts", [False, True])
+def test_training_users_who_all_did_the_same(spark, converts):
+    deposits = [("deposit", "2024-01-05", "a", 10)] if converts else []
+    scored = customers.predict_first_deposit(
+        frame(spark, schemas.USERS, [(1, "2024-01-01", "Avaria"), (2, "2025-01-01", "Avaria")]),
+        frame(spark, schemas.LOGINS, [("a", 1, "real")]),
+        frame(spark, schemas.OPERATIONS, deposits),
+        frame(spark, schemas.TRADES, []),
+        train_before=YEAR_START,
+        score_between=(YEAR_START, date(2025, 2, 1)),
+    )
+    ((_, _, chance),) = rows_of(scored)
+    assert 0 < chance < 1 and (chance > 0.5) == converts
+
+
 def test_depositor_clusters(spark, data_dir):
     found = by_key(estimates.depositor_clusters(spark, data_dir))
     measures = truth(data_dir, estimates_sql.DEPOSITOR_MEASURES)
@@ -147,6 +163,21 @@ def test_learned_matches(spark, data_dir, sample_dir):
         assert fmean(stated == predicted for stated, predicted, _ in checkable) >= 0.95
 
 
+def test_matches_stay_accurate_and_scores_moderate_in_a_busy_account(spark, larger_dir):
+    def busy(rows):
+        moved = F.col("id") % 3 == 0
+        holder = {"client_id": 1, "account_number": "23"}
+        return rows.withColumns({c: F.when(moved, v).otherwise(rows[c]) for c, v in holder.items()})
+
+    data = Dataset(spark, larger_dir)
+    matches = matcher.match_payments(busy(data.ledger), busy(data.gateway), YEAR_START)
+    known = matches.join(data.ledger, F.col("stated_id") == F.col("id"), "left_semi")
+    outcomes = [(stated == predicted, score or 0) for _, stated, predicted, score in rows_of(known)]
+    assert fmean(is_right for is_right, _ in outcomes) >= 0.95
+    assert fmean(score for _, score in outcomes) > 0.9
+    assert all(score < 1 for _, score in outcomes)
+
+
 def test_a_match_does_not_depend_on_the_stated_id(awkward):
     earlier_id = F.when(F.col("received_at") < "2025-01-01", F.col("id"))
     with_ids, without_ids = (
