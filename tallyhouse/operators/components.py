@@ -4,7 +4,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.workspace import materialize
+from tallyhouse.sources.workspace import materialize, release, supersede
 
 
 def connected_components(edges: DataFrame, finish_below: int = 100_000) -> DataFrame:
@@ -19,10 +19,11 @@ def connected_components(edges: DataFrame, finish_below: int = 100_000) -> DataF
     while edges.count() > finish_below:
         merge = materialize(_merge_targets(edges, seed=len(merges)))
         merges.append(merge)
-        edges = materialize(_simplified(_relabel(_relabel(edges, "a", merge), "b", merge)))
-    labels = _finish(edges)
+        edges = supersede(edges, _simplified(_relabel(_relabel(edges, "a", merge), "b", merge)))
+    labels = supersede(edges, _finish(edges))
     for merge in reversed(merges):
-        labels = materialize(_relabel(merge, "component", labels))
+        labels = supersede(labels, _relabel(merge, "component", labels))
+        release(merge)
     return labels
 
 

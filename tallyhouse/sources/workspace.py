@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,8 +12,9 @@ from tallyhouse.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# The folders of intermediate results that this process has written, oldest first.
+# The folders of intermediate results that this process has written and not yet removed.
 _written: list[Folder] = []
+_folder_of: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,27 +38,42 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}_{uuid.uuid4().hex[:16]}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str = "snappy") -> DataFrame:
     """Compute ``rows`` once into the shared folder, and read them from there.
 
     This cuts the lineage, and gives Spark a measured size on which to choose later joins.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "rows")
-    rows.write.parquet(path)
-    _written.append(Folder(spark, path))
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = Folder(spark, new_folder(spark, "rows"))
+    rows.write.parquet(folder.path, compression=compression)
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    _written.append(folder)
+    _folder_of[stored] = folder
+    return stored
+
+
+def release(*results: DataFrame) -> None:
+    """Remove results of :func:`materialize` that nothing will read again."""
+    for stored in results:
+        _remove(_folder_of.pop(stored))
+
+
+def supersede(old: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize ``rows``, the next pass of a loop, and release the ``old`` pass."""
+    stored = materialize(rows)
+    release(old)
+    return stored
 
 
 @contextmanager
 def tidy_workspace() -> Iterator[None]:
     """Remove, when the block ends, the intermediate results that were written during it."""
-    kept = len(_written)
+    earlier = set(_written)
     try:
         yield
     finally:
-        while len(_written) > kept:
-            _written.pop().remove()
+        for folder in set(_written) - earlier:
+            _remove(folder)
 
 
 @contextmanager
@@ -67,3 +84,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _remove(folder: Folder) -> None:
+    _written.remove(folder)
+    folder.remove()
