@@ -3,11 +3,27 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import packing, sharding, simhash, token_files, warc
+from tallyhouse.llm import (
+    decontamination,
+    language_model,
+    packing,
+    pii,
+    quality_classifier,
+    quality_rules,
+    sharding,
+    simhash,
+    token_files,
+    warc,
+)
 from tallyhouse.llm.batches import or_empty
+from tallyhouse.llm.lattice import Vocabulary
+from tallyhouse.llm.pii_candidates import CERTAIN_KINDS
+from tallyhouse.llm.pii_examples import planted_examples
 from tallyhouse.llm.tokens import tokenizer_file
 from tallyhouse.sources.workspace import new_folder
 
+GOOD_SCORE = 0.7
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the Parquet tables of an input folder."""
@@ -18,7 +34,15 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the pages as WARC, and report each record as it is read back."""
     path = new_folder(spark, "archives")
     warc.write_pages(read_table(spark, data_dir, "pages"), path, min_revisit_bytes=100)
-    return warc.summarize(warc.read_chunks(spark, path))
+    records = warc.summarize(warc.read_chunks(spark, path))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def lattice_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a subword model and a word model, a seventh unseen."""
+    docs = read_table(spark, data_dir, "documents")
+    vocabulary = Vocabulary.load(tokenizer_file("piece_bpe_32k.model"))
+    return language_model.score_documents(docs, vocabulary, held_out=in_fold(7, 2))
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +67,52 @@ def pack_for_training(docs: DataFrame) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, how many, and which with the fewest edits."""
+    docs = read_table(spark, data_dir, "documents")
+    leaks = decontamination.find_leaks(docs, read_table(spark, data_dir, "benchmark"))
+    found = leaks.groupBy("doc_id").agg(
+        F.count("*").alias("n_items"), F.min(F.struct("edits", "item_id")).alias("closest")
+    )
+    return docs.select("doc_id").join(found, "doc_id", "left").select(
+        "doc_id",
+        F.col("n_items").isNotNull().alias("contaminated"),
+        F.coalesce("n_items", F.lit(0)).alias("n_items"),
+        "closest.item_id",
+        "closest.edits",
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, learned from the labels of three quarters of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(4, 2)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    score = quality_classifier.fit_classifier(docs, labels).score(F.col("text"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the certain spans, and all spans."""
+
+    def listed(spans):
+        parts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(parts, ",")
+
+    def counted(kind):
+        return F.size(F.filter(certain, lambda span: span.kind == kind)).cast("long")
+
+    docs = read_table(spark, data_dir, "documents")
+    spans = pii.fit_detector(planted_examples(docs)).spans(F.col("text"))
+    certain = F.filter("found", lambda span: span.certain)
+    return docs.select("doc_id", spans.alias("found")).select(
+        "doc_id",
+        *(counted(kind).alias(f"n_{kind}") for kind in CERTAIN_KINDS),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed("found").alias("spans"),
+    )
+
+
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as compressed token files, and report each as it is read back."""
     path = new_folder(spark, "tokens")
@@ -52,6 +122,12 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def outlier_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics, and whether they are usual for its language and source."""
+    verdicts = quality_rules.judge_documents(read_table(spark, data_dir, "documents"))
+    return verdicts.drop("n_capitals")
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 16 shards of nearly equal bytes."""
     return sharding.shard_by_bytes(read_table(spark, data_dir, "documents"), shards=16).select(

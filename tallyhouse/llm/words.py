@@ -13,6 +13,9 @@ from tallyhouse.llm.batches import offsets_of, pack, unpack
 SPACE = ord(" ")
 WHITESPACE = " \t\n\v\f\r"
 
+# The odd number nearest to 2^64 divided by the golden ratio.
+_BASE = 0x9E3779B97F4A7C15
+
 
 def spelling(separators: str = WHITESPACE, lower: bool = False) -> bytes:
     """A byte translation that turns ``separators`` into spaces, and perhaps A-Z into a-z."""
@@ -56,3 +59,20 @@ class Words:
     def binaries(self) -> pa.Array:
         """All words, in order."""
         return pack(self.data[self.data != SPACE], offsets_of(self.ends - self.starts))
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word: the polynomial of its bytes, taken from prefix sums."""
+        powers, inverses = (
+            np.cumprod(np.broadcast_to(np.uint64(base), len(self.data)))
+            for base in (_BASE, pow(_BASE, -1, 1 << 64))
+        )
+        sums = np.zeros(len(self.data) + 1, np.uint64)
+        np.cumsum(np.multiply(powers, self.data, out=powers), out=sums[1:])
+        return scramble((sums[self.ends] - sums[self.starts]) * inverses[self.starts])
+
+
+def scramble(values: np.ndarray) -> np.ndarray:
+    """Spread unsigned 64-bit values evenly over their range, keeping different ones different."""
+    for _ in range(2):
+        values = (values ^ values >> np.uint64(32)) * np.uint64(_BASE)
+    return values ^ values >> np.uint64(32)
