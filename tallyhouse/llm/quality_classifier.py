@@ -18,8 +18,10 @@ from tallyhouse.llm.calibration import Calibration
 
 _FOLDS = 3
 _SMOOTHING = 1.0
-# An n-gram of fewer examples would only repeat their labels.
-_FEWEST_EXAMPLES = 3
+# For n-grams of words and of shapes: the examples that one needs, and the length of the family's
+# part of a vector. Word n-grams are many and rare, so their ratios tend to repeat the labels.
+_FEWEST_EXAMPLES = np.array([3, 1])
+_FAMILY_LENGTHS = np.array([0.3, 1.0])
 _TOLERANCE = 0.1
 _MOST_EPOCHS = 50
 
@@ -100,7 +102,7 @@ def log_count_ratios(examples: pa.ListArray, labels: np.ndarray) -> np.ndarray:
         for chosen in (labels, ~labels)
     )
     ratios = np.zeros(ngrams.FEATURES, np.float32)
-    used = good + bad >= _FEWEST_EXAMPLES
+    used = good + bad >= _FEWEST_EXAMPLES[ngrams.family(np.arange(ngrams.FEATURES))]
     good, bad = good[used] + _SMOOTHING, bad[used] + _SMOOTHING
     ratios[used] = np.log(good / good.sum()) - np.log(bad / bad.sum())
     return ratios
@@ -131,12 +133,12 @@ def dual_coordinate_descent(
 
 
 def _scaled(examples: pa.ListArray, ratios: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Indicators times ratios, with each family at unit length so that long texts do not shout."""
+    """Indicators times ratios, with each family at a fixed length however long the text."""
     features = examples.flatten().to_numpy().astype(np.intp)
     owners = np.repeat(np.arange(len(examples)), examples.value_lengths().to_numpy())
     values, groups = ratios[features], 2 * owners + ngrams.family(features)
-    lengths = np.sqrt(np.bincount(groups, values * values))
-    return owners, features, values / np.maximum(lengths, 1e-9)[groups]
+    lengths = np.sqrt(np.bincount(groups, values * values, 2 * len(examples))).reshape(-1, 2)
+    return owners, features, values * (_FAMILY_LENGTHS / np.maximum(lengths, 1e-9)).ravel()[groups]
 
 
 def _sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, indicators: int) -> pa.Table:
