@@ -134,3 +134,12 @@ def integer_block(order: ColumnOrName) -> Column:
 def with_place(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Add ``place``, counting from 1 along an integer column that is unique within ``keys``."""
     return with_running(rows, keys, order, integer_block(order), place=sum_so_far(F.lit(1)))
+
+
+def with_next(rows: DataFrame, keys: Sequence[str], order: str, block: Column) -> DataFrame:
+    """Add the ``next`` value of ``order``, which is unique within ``keys``; null for the last."""
+    placed = materialize(with_running(rows, keys, order, block, place=sum_so_far(F.lit(1))))
+    later = placed.where(F.col("place") > 1).select(
+        *keys, (F.col("place") - 1).alias("place"), F.col(order).alias("next")
+    )
+    return placed.join(later, [*keys, "place"], "left").drop("place")

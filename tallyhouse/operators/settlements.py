@@ -1,25 +1,24 @@
-"""Explaining lump-sum settlements by the ledger transactions that add up to them."""
+"""Explaining lump-sum settlements by the ledger transactions that add up to them.
 
-import sys
+The search meets in the middle (Horowitz and Sahni, 1974), as an equi-join. Every subset of a pool is
+a head followed by a tail, so the sums of heads and of tails are listed apart, and a settlement looks
+up the tail that each head lacks. The cost does not depend on how large the amounts are.
+"""
+
+import math
 from collections.abc import Callable
-from itertools import chain
-from math import gcd
 
-import numpy as np
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_of
 from tallyhouse.functions.fingerprints import plain_account
 from tallyhouse.operators.leftovers import unmentioned
-from tallyhouse.operators.skew import lookup, stack
+from tallyhouse.operators.running import integer_block, sum_so_far, with_running
+from tallyhouse.operators.skew import lookup, stack, with_keys_of
 from tallyhouse.schemas import AMOUNT, TRANSACTION_COLUMNS
 from tallyhouse.sources.gateway import SETTLEMENT, of_type
-from tallyhouse.sources.workspace import materialize
-
-# The search below travels with its tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from tallyhouse.sources.workspace import materialize, only_keeping
 
 # Where the parts of a client's settlement are looked for, most convincing first. The last pool
 # catches a time that has drifted back across midnight.
@@ -29,189 +28,189 @@ POOLS: dict[str, Callable[[], Column]] = {
     "same_night": lambda: day_of(F.col("transaction_date") + F.expr("INTERVAL 12 HOURS")),
 }
 
-# Up to this many values, listing their sums takes less memory than a bit for every possible sum.
-_FEW_VALUES = 16
+_POOL = ["client_id", "pool"]
+_HEADS_PER_SLICE = 1024
 
 
-def explain_settlements(
-    ledger: DataFrame, messages: DataFrame, shard_rows: int = 2_000
-) -> DataFrame:
+def explain_settlements(ledger: DataFrame, messages: DataFrame, effort: int = 16) -> DataFrame:
     """Each settlement with the transactions that make it up, one row for each, none used twice.
 
     The parts are distinct ledger rows of the settlement's client that no message mentions, and add
-    up to ``settled_amount`` exactly. ``found_in`` names their pool. If none of its pools has such a
-    subset left, of any size, a settlement gets one row marked ``unexplained``.
-
-    A pool is searched in shards of about ``shard_rows`` rows. So many amounts add up to nearly any
-    sum, so a busy client's settlements are explained there. For those that are not, the amounts
-    small enough to matter are searched again in larger shards, and no explanation is missed.
+    up to ``settled_amount`` exactly. ``found_in`` names their pool. A settlement takes the fewest
+    parts that its whole pool offers. Where settlements compete, the one that needs fewer parts wins,
+    and then the earlier message. The result does not depend on partitioning.
+
+    A settlement makes at most ``2 ** effort`` lookups. By default that covers every subset of 32
+    rows, any four of 361, any two of 65,535, and one row or all rows of any pool. Beyond that there
+    are billions of subsets, some of which add up by chance. A settlement without parts has one row:
+    ``unexplained`` if none exist, and ``undecided`` if a pool was too large to rule them out.
     """
     units = (F.col("amount") * 10**AMOUNT.scale).cast("long")
     parts = materialize(
         unmentioned(ledger, messages).withColumns(
-            {"part_no": F.monotonically_increasing_id(), "units": units}
+            {"part": F.xxhash64(*TRANSACTION_COLUMNS), "units": units}
         )
     )
     settlements = materialize(
         of_type(messages, SETTLEMENT)
         .distinct()
         .withColumns(
-            {"transaction_date": F.coalesce("transaction_date", "received_at"), "units": units}
+            {"transaction_date": F.coalesce("transaction_date", "received_at"), "target": units}
         )
     )
-    waiting, free, found = settlements.dropna(subset=["client_id", "units"]), parts, []
+    waiting, free, outcomes = settlements.dropna(subset=["client_id", "target"]), parts, []
     for name, pool in POOLS.items():
-        rows_per_shard, is_sharded = shard_rows, True
-        while is_sharded:
-            members = _in_shards(stack([waiting, free]), pool(), rows_per_shard)
-            shards = materialize(_search(members))
-            explained = shards.select(F.lit(name).alias("found_in"), F.inline("explained"))
-            found.append(explained)
-            waiting = waiting.join(explained, "message_id", "left_anti")
-            free = free.join(explained, "part_no", "left_anti")
-            is_sharded = not shards.where(F.col("shards") > 1).isEmpty()
-            rows_per_shard *= 16
+        is_contested = not waiting.isEmpty() or not outcomes
+        while is_contested:
+            sides = [side.withColumn("pool", pool().cast("string")) for side in (waiting, free)]
+            outcome = only_keeping(_search, *sides, effort)
+            outcomes.append(outcome.withColumn("found_in", F.lit(name)))
+            served = outcome.where("state = 'served'")
+            waiting = waiting.join(served, "message_id", "left_anti")
+            free = free.join(served, ["id", "part"], "left_anti")
+            is_contested = not outcome.where("state = 'refused'").isEmpty()
+
+    outcome = stack(outcomes)
+    found = outcome.where("state = 'served'").join(parts, ["id", "part"])
+    doubts = outcome.where("state = 'undecided'").select("message_id", F.col("state").alias("doubt"))
     return (
         settlements.select("message_id", F.col("amount").alias("settled_amount"))
-        .join(stack(found).join(parts, "part_no"), "message_id", "left")
+        .join(doubts.distinct(), "message_id", "left")
+        .join(found, "message_id", "left")
         .select(
             "message_id",
             "settled_amount",
-            F.coalesce("found_in", F.lit("unexplained")).alias("found_in"),
+            F.coalesce("found_in", "doubt", F.lit("unexplained")).alias("found_in"),
             *TRANSACTION_COLUMNS,
         )
     )
 
 
-def _in_shards(rows: DataFrame, pool: Column, rows_per_shard: int) -> DataFrame:
-    """Settlements, and the parts small enough to be in one, dealt into the shards of their pool."""
-    is_settlement, units = F.col("is_settlement"), F.col("units")
-    members = rows.select(
-        "client_id",
-        pool.cast("string").alias("pool"),
-        F.col("message_id").isNotNull().alias("is_settlement"),
-        F.coalesce("message_id", "part_no").alias("member"),
-        F.coalesce("message_id", "id").alias("turn"),
-        units,
+def _search(waiting: DataFrame, free: DataFrame, effort: int) -> DataFrame:
+    """One pass: the parts of those ``served``, and who is ``refused`` for now or ``undecided``."""
+    units = F.col("units")
+    refunds = F.sum(F.least(units, F.lit(0)))
+    bounds = stack([waiting, free]).groupBy(_POOL).agg((F.max("target") - refunds).alias("largest"))
+    members = lookup(free, bounds.dropna(), _POOL, "inner").where(units <= F.col("largest"))
+    members = materialize(members.select(*_POOL, "id", "part", "units"))
+    pools = members.groupBy(_POOL).agg(
+        F.count("*").alias("rows"), F.sum(units).alias("total"), refunds.alias("refunds")
     )
-    refunds = F.sum(F.when(~is_settlement, F.least(units, F.lit(0))))
-    pools = (
-        members.groupBy("client_id", "pool")
-        .agg(
-            F.ceil(F.count("*") / rows_per_shard).alias("shards"),
-            (F.max(F.when(is_settlement, units)) - refunds).alias("largest_part"),
+    hopeful = materialize(
+        lookup(waiting.select(*_POOL, "message_id", "target"), pools, _POOL, "inner").where(
+            F.col("target").between(F.col("refunds"), F.col("total") - F.col("refunds"))
         )
-        .where(F.col("largest_part").isNotNull())
     )
+    sizes = hopeful.select(*_POOL, "rows").distinct()
+    halves = _halves(lookup(members, sizes, _POOL, "inner"), effort)
+    smallest = materialize(_smallest_subsets(hopeful, halves))
+    for_everything = (
+        hopeful.where("target = total")
+        .join(smallest, "message_id", "left_anti")
+        .groupBy(*_POOL, F.col("rows").alias("size"))
+        .agg(F.min("message_id").alias("message_id"))
+    )
+    wishes = smallest.select(*_POOL, "message_id", "size", F.inline("members")).unionByName(
+        lookup(members.drop("id"), for_everything, _POOL, "inner")
+    )
+    undecided = hopeful.where(F.col("rows") > 2 * effort).select(
+        "message_id", F.lit("undecided").alias("state")
+    )
+    return stack([_allocate(wishes, members), undecided])
+
+
+def _halves(members: DataFrame, effort: int) -> DataFrame:
+    """The heads and tails of each pool: of equal ones, that which leaves the other side most room.
+
+    A small pool is cut in two, and each side gives all its subsets. In a larger one, any rows up to
+    the number that ``effort`` allows may be a head or a tail. Only pools of checked size are
+    gathered into a row.
+    """
+    rows, is_head, member = F.col("rows"), F.col("is_head"), F.struct("part", "units")
+    sides = F.explode(F.lit([True, False]))
+    gathered = (
+        members.where(rows <= max(math.isqrt(2 ** (effort + 1)) - 1, 2 * effort))
+        .groupBy(*_POOL, "rows")
+        .agg(F.sort_array(F.collect_list(member)).alias("all"))
+        .withColumn("is_head", sides)
+    )
+    subsets = (
+        gathered.where(rows <= 2 * effort)
+        .withColumn("side", F.filter("all", lambda _, place: (2 * place < rows) == is_head))
+        .withColumn("mask", F.explode(F.expr("sequence(0, shiftleft(1, size(side)) - 1)")))
+        .withColumn("members", F.filter("side", lambda _, place: F.getbit("mask", place) == 1))
+    )
+    pairs = (
+        gathered.where(rows > 2 * effort)
+        .withColumn("one", F.explode("all"))
+        .withColumn("other", F.explode(F.filter("all", lambda other: other > F.col("one"))))
+        .withColumn("members", F.array("one", "other"))
+    )
+    singles = (
+        members.where(rows > 2 * effort)
+        .withColumn("is_head", sides)
+        .withColumn("members", F.explode(F.array(F.array(member), F.array())))
+        .where(~is_head | (rows < 2**effort) | (F.size("members") == 0))
+    )
+    total = F.aggregate("members.units", F.lit(0).cast("long"), lambda sum_, units: sum_ + units)
+    room = F.when(is_head, F.bitwise_not(F.array_max("members.part"))).otherwise(
+        F.array_min("members.part")
+    )
+    return materialize(
+        stack(sets.select(*_POOL, "is_head", "members") for sets in (subsets, pairs, singles))
+        .groupBy(*_POOL, "is_head", total.alias("sum"), F.size("members").alias("size"))
+        .agg(F.max(F.struct(room, "members"))["members"].alias("members"))
+        .drop("size")
+    )
+
+
+def _smallest_subsets(settlements: DataFrame, halves: DataFrame) -> DataFrame:
+    """The ``size`` and ``members`` of the smallest subset that adds up to each settlement."""
+    heads, tails = (
+        halves.where(F.col("is_head") == is_head).select(*_POOL, "sum", F.col("members").alias(name))
+        for is_head, name in ((True, "head"), (False, "tail"))
+    )
+    # A pool's heads are dealt into slices, so that no one task pairs them all with its settlements.
+    slices = heads.groupBy(_POOL).agg(F.ceil(F.count("*") / _HEADS_PER_SLICE).alias("slices"))
+    heads = lookup(heads, slices, _POOL).withColumn("slice", F.pmod(F.xxhash64("sum"), "slices"))
+    overlap = F.array_max("head.part") >= F.array_min("tail.part")
+    members = F.concat("head", "tail")
     return (
-        lookup(members, pools, ["client_id", "pool"], "inner")
-        .where(units <= F.col("largest_part"))
-        .withColumn("shard", F.pmod(F.xxhash64("turn", "units"), "shards"))
-    )
-
-
-def _search(members: DataFrame) -> DataFrame:
-    """One row for each shard, with the settlements and parts that it has ``explained``."""
-    shard = ["client_id", "pool", "shards", "shard"]
-    member = F.struct("turn", "units", "member")
-    settlements, parts = (
-        F.sort_array(F.collect_list(F.when(F.col("is_settlement") == side, member)))
-        for side in (True, False)
-    )
-    explain = F.udf(
-        _explain_shard, "array<struct<message_id: bigint, part_no: bigint>>", useArrow=True
-    )
-    # The search costs far more than its few bytes suggest, so its tasks must not be coalesced.
-    tasks = members.sparkSession.sparkContext.defaultParallelism
-    explained = explain(settlements.member, settlements.units, parts.member, parts.units)
-    return members.repartition(tasks, *shard).groupBy(shard).agg(explained.alias("explained"))
-
-
-def _explain_shard(
-    message_ids: list[int], targets: list[int], part_nos: list[int], units: list[int]
-) -> list[tuple[int, int]]:
-    """Explain what small subsets can before trying large ones, which are more often chance."""
-    waiting = dict(zip(message_ids, targets))
-    parts = np.array([part_nos, units], dtype=np.int64)
-    found = []
-    for search in (small_subset, any_subset):
-        for message_id, target in list(waiting.items()):
-            if chosen := search(parts[1], int(target)):
-                found += [(int(message_id), part_no) for part_no in parts[0, chosen].tolist()]
-                parts = np.delete(parts, chosen, axis=1)
-                del waiting[message_id]
-    return found
-
-
-def small_subset(values: np.ndarray, target: int) -> list[int]:
-    """The positions of all values, or of at most three, that add up to ``target``; else none."""
-    if _is_out_of_reach(values, target):
-        return []
-    if values.sum() == target:
-        return list(range(len(values)))
-    order = np.argsort(values, kind="stable")
-    ordered = values[order]
-    if target in ordered:
-        return [int(order[np.searchsorted(ordered, target)])]
-    for head in chain([[]], ([first] for first in range(len(ordered)))):
-        second = np.arange(head[0] + 1 if head else 0, len(ordered))
-        missing = target - ordered[head].sum() - ordered[second]
-        third = np.searchsorted(ordered, missing, side="right") - 1
-        hits = np.flatnonzero((third > second) & (ordered[third] == missing))
-        if len(hits):
-            return order[[*head, second[hits[0]], third[hits[0]]]].tolist()
-    return []
-
-
-def any_subset(values: np.ndarray, target: int) -> list[int]:
-    """The positions of some non-empty subset that adds up to ``target``; none if there is none."""
-    if _is_out_of_reach(values, target):
-        return []
-    # Values larger than the target widen the search the most, so they are tried last.
-    order = np.argsort(np.maximum(np.abs(values), abs(target)), kind="stable")
-    chosen, candidates = [], values[order].tolist()
-    while target or not chosen:
-        last = _first_to_complete(candidates, target)
-        if last is None:
-            return []
-        chosen.append(last)
-        target -= candidates[last]
-        candidates = candidates[:last]
-    return order[chosen].tolist()
-
-
-def _is_out_of_reach(values: np.ndarray, target: int) -> bool:
-    """Whether ``target`` is too large, too small or too fine to be a sum of ``values``."""
-    lowest, highest = values[values < 0].sum(), values[values > 0].sum()
-    return not lowest <= target <= highest or target % (np.gcd.reduce(values) or 1) != 0
-
-
-def _first_to_complete(values: list[int], target: int) -> int | None:
-    """The first position whose value makes ``target`` together with some of those before it."""
-    if len(values) > _FEW_VALUES:
-        return _first_to_complete_by_bits(values, target)
-    sums = {0}
-    for position, value in enumerate(values):
-        if target - value in sums:
-            return position
-        sums |= {reached + value for reached in sums}
-    return None
-
-
-def _first_to_complete_by_bits(values: list[int], target: int) -> int | None:
-    """The same, with the sums reached as the bits of one integer, counted from the ``lowest``."""
-    unit = gcd(*values) or 1
-    refunds = sum(value for value in values if value < 0)
-    useful_bits = (target - refunds) // unit + 1
-    sums, lowest = 1, 0
-    for position, value in enumerate(values):
-        needed = (target - value - lowest) // unit
-        if needed >= 0 and sums >> needed & 1:
-            return position
-        shift = abs(value) // unit
-        if shift < useful_bits:
-            sums |= sums << shift
-            if sums.bit_length() > useful_bits:
-                sums &= (1 << useful_bits) - 1
-        lowest += min(value, 0)
-    return None
+        lookup(settlements, slices, _POOL, "inner")
+        .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+        .join(heads, [*_POOL, "slice"])
+        .withColumn("sum", F.col("target") - F.col("sum"))
+        .join(tails, [*_POOL, "sum"])
+        .where(~overlap.eqNullSafe(True) & (F.size(members) > 0))
+        .groupBy(*_POOL, "message_id")
+        .agg(F.min(F.struct(F.size(members).alias("size"), members.alias("members"))).alias("best"))
+        .select(*_POOL, "message_id", "best.*")
+    )
+
+
+def _allocate(wishes: DataFrame, members: DataFrame) -> DataFrame:
+    """Give the n-th wish for an amount the n-th row of that amount, so that ties take one pass."""
+    amount = [*_POOL, "units"]
+    size, owner = F.zeroifnull("size"), F.coalesce("message_id", "id")
+    queues = stack([wishes, with_keys_of(members, wishes, amount)]).withColumns(
+        {
+            "is_wish": F.col("message_id").isNotNull(),
+            "turn": F.struct(size.alias("size"), owner.alias("owner"), "part"),
+        }
+    )
+    block = F.struct(size, integer_block(owner))
+    granted = (
+        with_running(queues, [*amount, "is_wish"], "turn", block, place=sum_so_far(F.lit(1)))
+        .groupBy(*amount, "place")
+        .agg(
+            F.max("message_id").alias("message_id"),
+            F.max("id").alias("id"),
+            F.max(F.when(~F.col("is_wish"), F.col("part"))).alias("part"),
+        )
+        .dropna(subset=["message_id"])
+    )
+    granted = materialize(granted)
+    refused = granted.where("part IS NULL").select("message_id", F.lit("refused").alias("state"))
+    return lookup(granted, refused.distinct(), ["message_id"]).select(
+        "message_id", "id", "part", F.coalesce("state", F.lit("served")).alias("state")
+    )

@@ -6,9 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import running
+
 COPIES = "copies"
 
-_SMALLEST_CHUNK = 16
+_FEW_COPIES = 64
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -24,17 +26,52 @@ def count_copies(rows: DataFrame) -> DataFrame:
 def expand_copies(rows: DataFrame) -> DataFrame:
     """Undo :func:`count_copies`.
 
-    The copies of a row are cut into chunks, which are shuffled before they are written out. A
-    billion copies thus become some thirty thousand chunks of that size, shared among all tasks.
+    A few copies are made in place. Many are cut into chunks, which are shuffled first: a billion
+    copies become some thirty thousand chunks of that size, shared among all tasks.
     """
-    chunk = F.greatest(F.ceil(F.sqrt(COPIES)), F.lit(_SMALLEST_CHUNK))
-    return (
-        rows.withColumn("_left", F.explode(F.sequence(F.col(COPIES), F.lit(1), -chunk)))
+    is_few, chunk = F.col(COPIES) <= _FEW_COPIES, F.ceil(F.sqrt(COPIES))
+    chunks = (
+        rows.where(~is_few)
+        .withColumn("_left", F.explode(F.sequence(F.col(COPIES), F.lit(1), -chunk)))
         .repartition(*rows.columns, "_left")
-        .withColumn(COPIES, F.least("_left", chunk).cast("int"))
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), F.col(COPIES))))
-        .drop(COPIES, "_left", "_copy")
+        .withColumn(COPIES, F.least("_left", chunk))
+        .drop("_left")
+    )
+    copy = F.explode(F.array_repeat(F.lit(True), F.col(COPIES).cast("int")))
+    return rows.where(is_few).unionByName(chunks).withColumn("_copy", copy).drop(COPIES, "_copy")
+
+
+def crowded_values(rows: DataFrame, key: str, share: float = 1.0) -> DataFrame | None:
+    """The values of ``key`` that a sample shows to be crowded, or None if there are none.
+
+    A value counts from that ``share`` of the usual threshold on. Their number is bounded, so they
+    can be broadcast. Callers use them only to choose a plan, never a result.
+    """
+    found = (
+        rows.select(key)
+        .sample(1 / running.SAMPLE_EVERY, seed=0)
+        .groupBy(key)
+        .count()
+        .where(F.col("count") * running.SAMPLE_EVERY >= share * running.CROWDED_ROWS)
+        .orderBy(F.desc("count"))
+        .limit(running.MAX_CROWDED_KEYS)
+        .select(key)
     )
+    values = found.toArrow()
+    return rows.sparkSession.createDataFrame(values, found.schema) if len(values) else None
+
+
+def join_unique(rows: DataFrame, unique: DataFrame, key: str) -> DataFrame:
+    """The inner join with a table that has one row per ``key``.
+
+    The rows of crowded keys stay where they are, and their few partners are broadcast to them.
+    """
+    crowded = crowded_values(rows, key)
+    if crowded is None:
+        return rows.join(unique, key)
+    partners = unique.join(F.broadcast(crowded), key, "left_semi")
+    ordinary = rows.join(F.broadcast(crowded), key, "left_anti")
+    return ordinary.join(unique, key).unionByName(rows.join(F.broadcast(partners), key))
 
 
 def lookup(

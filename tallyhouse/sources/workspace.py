@@ -1,8 +1,9 @@
 """Intermediate results, kept where they survive the loss of an executor."""
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
@@ -12,8 +13,8 @@ from tallyhouse.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# The folders of intermediate results that this process has written and not yet removed.
-_written: list[Folder] = []
+# The folders of intermediate results that this process has not yet removed, and who wrote each.
+_written: dict[Folder, threading.Thread] = {}
 _folder_of: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
 
 
@@ -47,7 +48,7 @@ def materialize(rows: DataFrame, compression: str = "snappy") -> DataFrame:
     folder = Folder(spark, new_folder(spark, "rows"))
     rows.write.parquet(folder.path, compression=compression)
     stored = spark.read.schema(rows.schema).parquet(folder.path)
-    _written.append(folder)
+    _written[folder] = threading.current_thread()
     _folder_of[stored] = folder
     return stored
 
@@ -76,6 +77,16 @@ def tidy_workspace() -> Iterator[None]:
             _remove(folder)
 
 
+def only_keeping(step: Callable[..., DataFrame], *arguments) -> DataFrame:
+    """Materialize what ``step`` returns, and remove what it materialized on the way."""
+    earlier = set(_written)
+    stored = materialize(step(*arguments))
+    for folder in set(_written) - earlier - {_folder_of[stored]}:
+        if _written.get(folder) is threading.current_thread():
+            _remove(folder)
+    return stored
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in the executors' storage while several writes use them."""
@@ -87,5 +98,5 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _remove(folder: Folder) -> None:
-    _written.remove(folder)
+    del _written[folder]
     folder.remove()

@@ -3,20 +3,20 @@
 import random
 from collections import defaultdict
 from datetime import datetime, timedelta
+from decimal import Decimal
 from itertools import combinations
 from unittest.mock import patch
 
-import numpy as np
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from tallyhouse.operators import closest_pairing
 from tallyhouse.operators.closest_pairing import ClosestPairing
-from tallyhouse.operators.settlements import any_subset, explain_settlements, small_subset
+from tallyhouse.operators.settlements import explain_settlements
 from tallyhouse.plans.reconciliation import recon_closest_pairing, recon_settlement_subsets
 from tallyhouse.schemas import GATEWAY_MESSAGES, TRANSACTIONS
 from tallyhouse.sources.dataset import Dataset
-from tests.support import bag, frame, rows_of
+from tests.support import bag, configured, frame, rows_of
 
 DAY = datetime(2024, 5, 1)
 
@@ -67,30 +67,32 @@ def test_closest_pairing_in_a_crowded_account(spark):
     assert bag(pairs) == bag(closest_first(ledger, messages))
 
 
-def test_closest_pairing_when_all_candidates_tie(spark):
+@pytest.mark.parametrize("finish_below", [20, 900])
+def test_closest_pairing_when_all_candidates_tie(spark, finish_below):
     ledger = frame(spark, TRANSACTIONS, [(n, 1, "23", DAY, 100) for n in range(60)])
     payments = [(n, "payment", None, 1, "23", DAY, 98, DAY) for n in range(50)]
-    pairing = ClosestPairing(comparisons_per_row=100, finish_below=900)
+    pairing = ClosestPairing(comparisons_per_row=100, finish_below=finish_below)
     pairs = pairing.pair(ledger, frame(spark, GATEWAY_MESSAGES, payments))
     assert sorted(rows_of(pairs)) == [(n, n, 2, 0) for n in range(50)]
 
 
-@pytest.mark.parametrize("few_values", [0, 16])
-@settings(max_examples=500, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.integers(-12, 30), max_size=8), st.integers(-30, 90), st.sampled_from([1, 100]))
-def test_subset_searches_miss_nothing(few_values, values, target, unit):
-    values, target = np.array(values, dtype=np.int64) * unit, target * unit
-    sizes = {
-        size
-        for size in range(1, len(values) + 1)
-        if any(sum(subset) == target for subset in combinations(values, size))
-    }
-    for search, exists in ((any_subset, sizes), (small_subset, sizes & {1, 2, 3, len(values)})):
-        with patch("tallyhouse.operators.settlements._FEW_VALUES", few_values):
-            chosen = search(values, target)
-        assert bool(chosen) == bool(exists)
-        assert len(set(chosen)) == len(chosen)
-        assert not chosen or values[chosen].sum() == target
+def test_very_many_payments_midway_between_two_groups_take_one_pass(spark):
+    def transactions(amount):
+        return spark.range(100_000).select(
+            "id",
+            F.lit(1).cast("long").alias("client_id"),
+            F.lit("23").alias("account_number"),
+            F.expr("timestamp_ntz'2024-05-01'").alias("transaction_date"),
+            F.expr(amount).cast("decimal(10, 4)").alias("amount"),
+        )
+
+    payments = transactions("100").withColumns(
+        {"message_id": F.col("id"), "id": F.lit(None).cast("long"), "message_type": F.lit("payment")}
+    )
+    with patch.object(closest_pairing, "only_keeping", wraps=closest_pairing.only_keeping) as passes:
+        pairs = ClosestPairing().pair(transactions("99 + id % 2 * 2"), payments)
+    assert passes.call_count == 1
+    assert pairs.where("id = message_id").count() == 100_000
 
 
 def check_explanations(result, ledger, messages):
@@ -99,7 +101,7 @@ def check_explanations(result, ledger, messages):
     free, parts, pools = leftovers(ledger, messages), defaultdict(list), {}
     for message_id, _, pool, *row in rows_of(result):
         assert pools.setdefault(message_id, pool) == pool
-        if pool != "unexplained":
+        if pool not in ("unexplained", "undecided"):
             free.remove(tuple(row))
             assert row[1] == settlements[message_id][3]
             parts[message_id].append(row[4])
@@ -112,11 +114,10 @@ def test_settlements_add_up(spark, data_dir, sample_dir):
     data = Dataset(spark, data_dir)
     pools = check_explanations(recon_settlement_subsets(spark, data_dir), data.ledger, data.gateway)
     if data_dir == sample_dir:
-        assert list(pools.values()).count("unexplained") <= len(pools) // 10
+        assert sum(pool.startswith("un") for pool in pools.values()) <= len(pools) // 10
 
 
-@pytest.mark.parametrize("shard_rows", [2, 1000])
-def test_settlements_of_any_size_and_drift(spark, shard_rows):
+def test_settlements_of_any_size_and_drift(spark):
     amounts = [2**power for power in range(14)]
     ledger = frame(spark, TRANSACTIONS, [(n, 1, "ab", DAY, a) for n, a in enumerate(amounts)] * 2)
     cases = [
@@ -131,5 +132,54 @@ def test_settlements_of_any_size_and_drift(spark, shard_rows):
     received = DAY + timedelta(hours=1)
     rows = [(n, "settlement", None, 1, *case[:3], received) for n, case in enumerate(cases)]
     messages = frame(spark, GATEWAY_MESSAGES, rows * 2)
-    pools = check_explanations(explain_settlements(ledger, messages, shard_rows), ledger, messages)
+    pools = check_explanations(explain_settlements(ledger, messages), ledger, messages)
     assert pools == {number: case[3] for number, case in enumerate(cases)}
+
+
+def explained(spark, pools, **options):
+    """For pools of (amounts, targets), one per client: each settlement's verdict and amounts."""
+    rows, settlements = [], []
+    for client, (amounts, targets) in enumerate(pools):
+        rows += [(n, client, "ab", DAY, amount) for n, amount in enumerate(amounts, len(rows))]
+        for target in targets:
+            settlements.append((len(settlements), "settlement", None, client, "ab", DAY, target, DAY))
+    ledger, messages = frame(spark, TRANSACTIONS, rows), frame(spark, GATEWAY_MESSAGES, settlements)
+    result = explain_settlements(ledger, messages, **options)
+    verdicts, parts = check_explanations(result, ledger, messages), defaultdict(list)
+    for message_id, *_, amount in rows_of(result.dropna()):
+        parts[message_id].append(amount)
+    return [(verdicts[n], sorted(parts[n])) for n in range(len(settlements))]
+
+
+@pytest.mark.parametrize(("effort", "rows", "most_parts"), [(16, 9, 9), (7, 15, 4), (4, 12, 2)])
+def test_each_settlement_gets_its_smallest_subset(spark, effort, rows, most_parts):
+    rng = random.Random(rows)
+    pools = [
+        ([-900, *(rng.randint(-60, 400) for _ in range(rows - 1))], [rng.choice([0, rng.randrange(999)])])
+        for _ in range(150)
+    ]
+    for (amounts, (target,)), (verdict, parts) in zip(pools, explained(spark, pools, effort=effort)):
+        sizes = [*range(1, most_parts + 1), rows]
+        fitting = (n for n in sizes if target in map(sum, combinations(amounts, n)))
+        assert len(parts) == next(fitting, 0)
+        assert parts or verdict == ("unexplained" if most_parts == rows else "undecided")
+
+
+def test_a_dense_pool_gives_each_settlement_its_own_row_whatever_the_partitions(spark):
+    amounts = [Decimal(cents) / 100 for cents in random.Random(1).sample(range(100, 90_000), 5_000)]
+    pools = [(amounts, [*amounts[:60], Decimal("500.0001"), 1500, 1500])]
+    results = []
+    for partitions in "27":
+        with configured(spark, {"spark.sql.shuffle.partitions": partitions}):
+            results.append(explained(spark, pools))
+    assert results[0] == results[1]
+    assert results[0][:61] == [*(("same_booking", [a]) for a in amounts[:60]), ("undecided", [])]
+    assert [len(parts) for _, parts in results[0][61:]] == [2, 2]
+
+
+def test_large_amounts_equal_settlements_and_whole_bookings(spark):
+    rng = random.Random(2)
+    large = [Decimal(rng.randrange(600_000_000, 830_000_000)) / 10_000 for _ in range(24)]
+    whole = list(range(1, 1001))
+    found = explained(spark, [(large, [sum(large[::2])]), ([5] * 600, [10] * 300), (whole, [500_500])])
+    assert [parts for _, parts in found] == [sorted(large[::2]), *[[5, 5]] * 300, whole]
