@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import total
-from tallyhouse.functions.dates import add_days, day_of, midnight
+from tallyhouse.functions.dates import add_days, midnight
 from tallyhouse.operators.activity import (
     accounts_held,
     first_deposit_times,
@@ -26,7 +26,7 @@ from tallyhouse.operators.activity import (
     with_users,
 )
 from tallyhouse.operators.deposits import deposit_totals
-from tallyhouse.operators.skew import lookup
+from tallyhouse.operators.skew import join_unique, lookup
 from tallyhouse.sources.workspace import materialize
 
 _COUNTRY_FEATURES = 256
@@ -59,7 +59,7 @@ def predict_first_deposit(
     is_training = registered < midnight(train_before)
     is_scored = _during(registered, score_between)
     users = users.where(is_training | is_scored)
-    first_day = _early_trading(with_users(users, logins), trades, observed_until)
+    first_day = early_trading(with_users(users, logins), trades, observed_until)
     for facts in (first_deposit_times(logins, operations), accounts_held(logins), first_day):
         users = with_users(users, facts, "left")
     deposit_at = F.col("deposit_at")
@@ -174,23 +174,14 @@ def cluster_depositors(
     raise RuntimeError(f"k-means left a segment empty in {_CLUSTERING_ATTEMPTS} attempts")
 
 
-def _early_trading(accounts: DataFrame, trades: DataFrame, until: Column) -> DataFrame:
-    """At least how many ``real_trades`` and ``demo_trades`` each user has made by ``until``.
-
-    Trades are counted per login and day before they are joined. Of the day on which ``until``
-    falls, only the first trade counts, so nothing after ``until`` can show in the result.
-    """
-    days = trades.groupBy("login", day_of("order_close_date").alias("day")).agg(
-        F.min("order_close_date").alias("first_trade"), F.count("*").alias("trades")
-    )
-    known = F.when(F.col("day") < day_of(until), F.col("trades")).otherwise(1)
+def early_trading(accounts: DataFrame, trades: DataFrame, until: Column) -> DataFrame:
+    """How many ``real_trades`` and ``demo_trades`` each user has made by ``until``."""
     return (
-        days.join(accounts, "login")
-        .where(F.col("first_trade") <= until)
+        join_unique(trades, accounts, "login")
+        .where(F.col("order_close_date") <= until)
         .groupBy(F.col("uuid").alias("user_uid"))
         .agg(
-            F.sum(F.when(is_real(), known)).alias("real_trades"),
-            F.sum(F.when(~is_real(), known)).alias("demo_trades"),
+            F.count_if(is_real()).alias("real_trades"), F.count_if(~is_real()).alias("demo_trades")
         )
     )
 

@@ -27,6 +27,15 @@ from tallyhouse.sources.gateway import PAYMENT, of_type
 from tallyhouse.sources.workspace import materialize
 
 _CONTENT = ["client_id", "account_number", "transaction_date", "amount"]
+# A line is the rows that are equal in some coordinates, in the order of the one named last.
+_SEARCH_LINES = [
+    ("client_id", "time", "units"),
+    ("account", "time", "units"),
+    ("client_id", "units", "time"),
+    ("account", "units", "time"),
+]
+_ACCOUNT_TIMES = [("client_id", "account", "time")]
+_ACCOUNT_AMOUNTS = [("client_id", "account", "time", "units")]
 
 
 @dataclass(frozen=True)
@@ -54,7 +63,9 @@ class MatchModel:
             label.alias("label"),
             F.lit(1).alias("count"),
         )
-        examples = materialize(stack([patterns, prior]))
+        # There are a few thousand patterns at most. In one order, they always give one model.
+        ordered = stack([patterns, prior]).repartition(1).sortWithinPartitions(prior.columns)
+        examples = materialize(ordered)
         model = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=30, tol=1e-4).fit(
             examples.withColumn("features", array_to_vector(F.col("pattern")))
         )
@@ -114,8 +125,9 @@ def with_candidates(payments: DataFrame, ledger: DataFrame) -> DataFrame:
 
     A row of identical content is the payment's only candidate, and is then spoken for. The other
     payments get their nearest free neighbours, in amount or in time, among the rows that agree with
-    them in other fields. These are found by sorting, so the work does not grow with the square of a
-    client's rows. Later payments have no bearing on the candidates of those marked ``is_training``.
+    them in other fields, and all the rows that tie with those. These are found by sorting, so the
+    work does not grow with the square of a client's rows. Later payments have no bearing on the
+    candidates of those marked ``is_training``.
     """
     rows = materialize(_likeliest_ids(ledger).withColumn("row_no", F.monotonically_increasing_id()))
     looked_up = materialize(payments.join(rows, _CONTENT, "left"))
@@ -146,47 +158,62 @@ def _likeliest_ids(ledger: DataFrame) -> DataFrame:
 
 
 def _nearest_rows(payments: DataFrame, rows: DataFrame) -> DataFrame:
-    """The ``row_no`` on either side of each ``message_id``, on each of the search lines."""
-    probes = _on_search_lines(payments, "message_id")
-    points = (
-        stack([_on_search_lines(rows, "row_no"), probes])
+    """Each ``message_id`` with every ``row_no`` next to it on one of the search lines.
+
+    Within its own account, a payment goes to the nearest times, and there to the nearest amounts.
+    """
+    payments, rows = (materialize(_with_coordinates(side)) for side in (payments, rows))
+    times = _neighbours(_on_lines(payments, _ACCOUNT_TIMES), _on_lines(rows, _ACCOUNT_TIMES))
+    moved = payments.join(times, "message_id").withColumn("time", F.col("position"))
+    probes = stack([_on_lines(payments, _SEARCH_LINES), _on_lines(moved, _ACCOUNT_AMOUNTS)])
+    points = _on_lines(rows, _SEARCH_LINES + _ACCOUNT_AMOUNTS)
+    nearest = _neighbours(probes, points).join(points, ["line", "position"])
+    return nearest.select("message_id", "row_no").distinct()
+
+
+def _neighbours(probes: DataFrame, points: DataFrame) -> DataFrame:
+    """For each probe, the nearest ``position`` of the points on either side along its ``line``."""
+    places = (
+        stack([points, probes])
         .groupBy("line", "position")
-        .agg(F.min("row_no").alias("row_no"), F.count("message_id").alias("probes"))
+        .agg(F.count("row_no").alias("points"), F.count("message_id").alias("probes"))
     )
-    found = F.when(F.col("row_no").isNotNull(), F.struct("position", "row_no"))
-    neighbours = with_running(
-        with_keys_of(points, probes, ["line"]),
+    occupied = F.when(F.col("points") > 0, F.col("position"))
+    around = with_running(
+        with_keys_of(places, probes, ["line"]),
         ["line"],
         "position",
         integer_block("position"),
-        before=greatest_so_far(found),
-        after=least_from_here(found),
+        before=greatest_so_far(occupied),
+        after=least_from_here(occupied),
     )
-    return (
-        probes.join(neighbours.where(F.col("probes") > 0), ["line", "position"])
-        .select("message_id", F.explode(F.array("before.row_no", "after.row_no")).alias("row_no"))
-        .dropna()
-        .distinct()
+    sides = F.explode(F.array_distinct(F.array_compact(F.array("before", "after"))))
+    return probes.join(around.where(F.col("probes") > 0), ["line", "position"]).select(
+        "message_id", "line", sides.alias("position")
     )
 
 
-def _on_search_lines(rows: DataFrame, name: str) -> DataFrame:
-    """The ``name`` of each row at a ``position`` on several lines of rows equal in some fields."""
-    amount = (F.col("amount") * 10**AMOUNT.scale).cast("long")
-    time = epoch_seconds("transaction_date")
-    lines = [
-        (["client_id", "transaction_date"], amount),
-        (["account", "transaction_date"], amount),
-        (["client_id", "amount"], time),
-        (["account", "amount"], time),
-        (["client_id", "account"], time),
-    ]
+def _with_coordinates(rows: DataFrame) -> DataFrame:
+    return rows.withColumns(
+        {
+            "account": plain_account("account_number"),
+            "time": epoch_seconds("transaction_date"),
+            "units": (F.col("amount") * 10**AMOUNT.scale).cast("long"),
+        }
+    )
+
+
+def _on_lines(rows: DataFrame, lines: list[tuple[str, ...]]) -> DataFrame:
+    """Each payment or ledger row at its ``position`` on each ``line``."""
     places = [
-        F.struct(F.xxhash64("is_training", F.lit(n), *equal).alias("line"), along.alias("position"))
-        for n, (equal, along) in enumerate(lines)
+        F.struct(
+            F.xxhash64(F.lit(" ".join(equal)), "is_training", *equal).alias("line"),
+            F.col(along).alias("position"),
+        )
+        for *equal, along in lines
     ]
-    plain = rows.withColumn("account", plain_account("account_number"))
-    return plain.select(name, F.inline(F.array(places)))
+    name = "row_no" if "row_no" in rows.columns else "message_id"
+    return rows.select(name, F.inline(F.array(places)))
 
 
 def _agreements() -> dict[str, Column]:

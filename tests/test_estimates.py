@@ -15,7 +15,7 @@ from tallyhouse.operators.estimates import active_traders, source_overlap
 from tallyhouse.plans import estimates, estimates_sql
 from tallyhouse.plans.periods import YEAR_START
 from tallyhouse.sources.dataset import Dataset
-from tests.support import bag, frame, rows_of, run_sql
+from tests.support import bag, configured, frame, rows_of, run_sql
 
 
 def truth(data_dir, sql):
@@ -185,3 +185,28 @@ def test_a_match_does_not_depend_on_the_stated_id(awkward):
         for messages in (awkward.gateway, awkward.gateway.withColumn("id", earlier_id))
     )
     assert with_ids == without_ids
+
+
+def test_every_trade_of_the_first_day_is_counted(spark):
+    logins = frame(spark, schemas.LOGINS, [("a", 1, "real"), ("b", 1, "demo")])
+    times = ["01T20", "02T01", "02T01", "02T05", "02T10", "02T10:00:01"]
+    trades = frame(spark, schemas.TRADES, [(login, f"2024-01-{t}") for t in times for login in "abb"])
+    until = F.expr("timestamp_ntz'2024-01-02 10:00:00'")
+    counted = customers.early_trading(logins.withColumnRenamed("user_uid", "uuid"), trades, until)
+    assert rows_of(counted) == [(1, 5, 10)]
+
+
+def test_all_rows_that_tie_as_neighbours_are_candidates(spark):
+    rows = [(n, 1, f"account {n}", "2024-01-01", 100) for n in range(5)]
+    paid = frame(spark, schemas.TRANSACTIONS, [(7, 1, "other", "2024-01-01", 99)])
+    payments = paid.withColumnRenamed("id", "message_id").withColumn("is_training", F.lit(False))
+    candidates = matcher.with_candidates(payments, frame(spark, schemas.TRANSACTIONS, rows))
+    assert sorted(rows_of(candidates.select("row.id"))) == [(n,) for n in range(5)]
+
+
+def test_matches_do_not_depend_on_the_partitions(spark, larger_dir):
+    found = []
+    for partitions in "27":
+        with configured(spark, {"spark.sql.shuffle.partitions": partitions}):
+            found.append(bag(estimates.recon_learned_matcher(spark, larger_dir)))
+    assert found[0] == found[1]
