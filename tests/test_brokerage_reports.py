@@ -10,37 +10,31 @@ from tallyhouse.operators import deposits, funnel
 from tallyhouse.sources.dataset import Brokerage
 from tests.support import bag, frame, rows_of
 
-# Users 1 to 26, made up: country, registration, real deposits and first real trade, all in 2020.
-SCENARIO = [
-    ("Russia", "12-01", {}, None),
-    ("Russia", "12-02", {}, None),
-    ("Russia", "12-03", {}, None),
-    ("Russia", "12-04", {}, None),
-    ("Russia", "12-05", {}, None),
-    ("Russia", "12-06", {"12-07": 1000}, None),
-    ("Russia", "12-07", {"12-09": 1000}, None),
-    ("Russia", "12-08", {}, None),
-    ("Russia", "12-09", {"12-10": 1000}, None),
-    ("Russia", "12-10", {"12-11": 1000}, None),
-    ("Russia", "12-11", {}, None),
-    ("Russia", "12-12", {"12-13": 1000}, "12-14"),
-    ("Russia", "12-13", {"12-14": 1000}, "12-15"),
-    ("Argentina", "12-14", {"12-15": 5000}, "12-16"),
-    ("Argentina", "12-15", {"12-16": 6000}, "12-17"),
-    ("Argentina", "12-16", {"12-17": 7000, "12-19": 1000, "12-21": 2000}, "12-18"),
-    ("Argentina", "12-17", {"12-18": 8000, "12-20": 500, "12-22": 1000}, "12-19"),
-    ("Belgium", "12-18", {"12-18T08": 500}, "12-18T18"),
-    ("Belgium", "12-19", {"12-20T10": 600}, "12-21T20"),
-    ("Belgium", "12-20", {"12-22T12": 700, "12-25": 100, "12-27": 200}, "12-24T22"),
-    ("Belgium", "12-21", {"12-21T14": 800, "12-22": 50, "12-24": 100}, "12-21T16"),
-    ("Cyprus", "12-22", {"12-22T02": 1500}, "12-22T04"),
-    ("Cyprus", "07-23", {"07-24": 600}, "07-25"),
-    ("Cyprus", "12-24", {"12-24T01": 1700, "12-25": 100, "12-27": 200}, "12-24T06"),
-    ("Cyprus", "06-25", {"06-26": 800, "06-28": 50, "06-30": 100}, "06-27"),
-    ("Estonia", "12-26", {"12-26T12": 3500, "12-27T14": 4200, "12-28T16": 4900}, "12-27T10"),
-]
-# User 26 also pays into a second real account, once at the same time as into the first.
-SECOND_ACCOUNT = {"12-26T12": 700, "12-27T13": 100, "12-28T15": 200}
+# Made-up users: country, registration, real deposits and first real trade, all in 2023. On the
+# reporting day the lookback starts just after the midnight that opens 1 April.
+AS_OF = date(2023, 6, 30)
+SCENARIO = {
+    "no real account": ("Norvale", "04-03", {}, None),
+    "never pays": ("Norvale", "04-09T07:15", {}, None),
+    "never trades": ("Norvale", "05-02", {"05-04": "999.9999"}, None),
+    "trades on credit": ("Norvale", "05-06", {}, "05-07"),
+    "mean of exactly 1000": ("Norvale", "04-20", {"04-21T09": 250, "06-02": 1750}, "04-21T09:40"),
+    "slow": ("Norvale", "05-11", {"05-12T23": 40}, "05-16T01:00:07"),
+    "regular": (
+        "Norvale",
+        "04-15",
+        {"04-16": 300, "04-30": 300, "05-14": 300, "05-28": 3200},
+        "04-16T00:20:01",
+    ),
+    "on the cutoff": ("Ostrava Bay", "04-01", {"04-02": 2600}, "04-12"),
+    "a second later": ("Ostrava Bay", "04-01T00:00:01", {"04-05T06": 80}, "04-05T06:01:30"),
+    "two accounts": ("Ostrava Bay", "06-10", {"06-11T08": 900, "06-20": 950}, "06-11T20:00:31"),
+    "last in": ("Quillon", "06-29T22", {"06-30T03": 15}, "07-02T03"),
+    "long ago": ("Tessaly", "01-17", {"01-18": 12_000}, "01-19"),
+}
+# The second real account of "two accounts", once paid into at the same time as the first.
+SECOND_ACCOUNT = {"06-11T08": 1400, "06-15": 1100, "06-25": 700}
+UUIDS = {name: uuid for uuid, name in enumerate(SCENARIO, start=1)}
 
 FUNNELS = [funnel.sequence_funnel, funnel.first_touch_funnel]
 
@@ -56,33 +50,33 @@ def tables(spark, users, logins, operations, trades):
 
 @pytest.fixture(scope="module")
 def scenario(spark):
-    users, logins, trades = [], [("second", 26, "real")], []
-    operations = [("deposit", f"2020-{at}", "second", paid) for at, paid in SECOND_ACCOUNT.items()]
-    for uuid, (country, registered, payments, traded) in enumerate(SCENARIO, start=1):
-        real, demo = f"real{uuid}", f"demo{uuid}"
-        users.append((uuid, f"2020-{registered}", country))
-        logins += [(real, uuid, "real"), (demo, uuid, "demo")]
-        operations += [("deposit", f"2020-{at}", real, paid) for at, paid in payments.items()]
-        operations += [("deposit", "2020-11-01", demo, 9999), ("withdrawal", "2020-11-01", real, 1)]
-        trades += [(demo, "2020-11-01")] + [(real, f"2020-{traded}")] * (2 if traded else 0)
+    users, logins, trades = [], [("second", UUIDS["two accounts"], "real")], []
+    operations = [("deposit", f"2023-{at}", "second", paid) for at, paid in SECOND_ACCOUNT.items()]
+    for name, (country, registered, payments, traded) in SCENARIO.items():
+        uuid, demo = UUIDS[name], f"demo of {name}"
+        users.append((uuid, f"2023-{registered}", country))
+        logins += [(demo, uuid, "demo")] + [(name, uuid, "real")] * (name != "no real account")
+        operations += [("deposit", f"2023-{at}", name, paid) for at, paid in payments.items()]
+        operations += [("deposit", "2023-04-02", demo, 50_000), ("withdrawal", "2023-04-02", name, 3)]
+        trades += [(demo, "2023-04-02")] + [(name, f"2023-{traded}")] * (2 if traded else 0)
     return tables(spark, users, logins, operations, trades)
 
 
 @pytest.mark.parametrize("report", FUNNELS)
 def test_funnel_by_country(scenario, report):
-    assert rows_of(report(*scenario, date(2020, 12, 31))) == [
-        ("Argentina", "1d 00h 00m 00s"),
-        ("Belgium", "1d 02h 00m 00s"),
-        ("Cyprus", "0d 03h 30m 00s"),
-        ("Russia", "1d 00h 00m 00s"),
-        ("Estonia", "0d 22h 00m 00s"),
+    # Norvale: (2,400 + 266,407 + 1,201) / 3 seconds. Ostrava Bay: (90 + 43,231) / 2.
+    assert rows_of(report(*scenario, AS_OF)) == [
+        ("Norvale", "1d 01h 00m 02s"),
+        ("Ostrava Bay", "0d 06h 01m 00s"),
+        ("Quillon", "2d 00h 00m 00s"),
     ]
 
 
 @pytest.mark.parametrize("report", FUNNELS)
 def test_the_cutoff_is_strict_and_moves_with_the_day(scenario, report):
-    assert rows_of(report(*scenario, date(2021, 3, 26))) == []
-    assert rows_of(report(*scenario, date(2021, 3, 26), days=91)) == [("Estonia", "0d 22h 00m 00s")]
+    # A day more lets in the user on the cutoff: (864,000 + 90 + 43,231) / 3 seconds.
+    assert ("Ostrava Bay", "3d 12h 00m 40s") in rows_of(report(*scenario, AS_OF, days=91))
+    assert rows_of(report(*scenario, date(2023, 9, 27))) == [("Quillon", "2d 00h 00m 00s")]
     assert rows_of(report(*scenario)) == []
 
 
@@ -98,7 +92,7 @@ def test_the_funnels_differ_when_milestones_are_out_of_order(spark):
     }
 
     def at(order, milestone):
-        return datetime(2020, 12, 1) + timedelta(hours=order.index(milestone))
+        return datetime(2023, 5, 1) + timedelta(hours=order.index(milestone))
 
     book = tables(
         spark,
@@ -107,27 +101,26 @@ def test_the_funnels_differ_when_milestones_are_out_of_order(spark):
         [("deposit", at(order, "D"), order, 1) for order in expected],
         [(order, at(order, "T")) for order in expected],
     )
-    sequence, touch = (dict(rows_of(report(*book, date(2020, 12, 31)))) for report in FUNNELS)
+    sequence, touch = (dict(rows_of(report(*book, AS_OF))) for report in FUNNELS)
     assert {order: (sequence[order], touch[order]) for order in expected} == expected
 
 
 def test_segments_count_everyone_and_include_the_threshold(scenario):
     assert sorted(rows_of(deposits.segments(*scenario[:3]))) == [
-        ("Argentina", 4, 4),
-        ("Belgium", 4, 0),
-        ("Cyprus", 4, 1),
-        ("Estonia", 1, 1),
-        ("Russia", 13, 6),
+        ("Norvale", 7, 2),
+        ("Ostrava Bay", 3, 2),
+        ("Quillon", 1, 0),
+        ("Tessaly", 1, 1),
     ]
-    assert ("Russia", 13, 0) in bag(deposits.segments(*scenario[:3], threshold=1000.0001))
+    assert ("Norvale", 7, 1) in bag(deposits.segments(*scenario[:3], threshold=1000.0001))
 
 
 def test_simultaneous_deposits_share_a_rank(scenario):
     rows = rows_of(deposits.first_deposits(scenario.logins, scenario.operations))
-    assert Counter(rank for *_, rank in rows) == {1: 20, 2: 7, 3: 7}
-    assert sorted((rank, login) for user, login, _, rank in rows if user == 26) == [
-        (1, "real26"),
+    assert Counter(rank for *_, rank in rows) == {1: 10, 2: 3, 3: 2}
+    assert sorted((rn, login) for user, login, _, rn in rows if user == UUIDS["two accounts"]) == [
         (1, "second"),
+        (1, "two accounts"),
         (2, "second"),
-        (3, "real26"),
+        (3, "two accounts"),
     ]
