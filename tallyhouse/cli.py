@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.jobs.bank import run_bank_report
 from tallyhouse.jobs.brokerage import run_brokerage
 from tallyhouse.jobs.reconciliation import run_reconciliation
 from tallyhouse.jobs.totals import create_totals_view, export_totals
@@ -47,9 +48,17 @@ def _reconcile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         args.statements,
         tolerance=None if args.exact else args.tolerance,
         statements_format=args.statements_format,
+        more_tables=args.also,
+        reset=args.reset,
     )
 
 
+def _bank(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    namespace = Namespace(spark, args.namespace, args.output)
+    tolerance = None if args.exact else args.tolerance
+    return run_bank_report(Dataset(spark, args.input), namespace, tolerance)
+
+
 def _totals(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     namespace = Namespace(spark, args.namespace, args.output)
     staging = namespace.table("staging", STAGED)
@@ -92,11 +101,19 @@ def _parser() -> argparse.ArgumentParser:
     reconcile.add_argument("--jdbc-url", help="the database that holds the ledger")
     reconcile.add_argument("--statements", required=True, help="the folder of statement files")
     reconcile.add_argument("--statements-format", choices=["csv", "parquet"], default="csv")
-    strictness = reconcile.add_mutually_exclusive_group()
-    strictness.add_argument("--tolerance", type=Decimal, default=DEFAULT_TOLERANCE, help="percent")
-    strictness.add_argument("--exact", action="store_true", help="accept exact matches only")
+    reconcile.add_argument("--also", nargs="+", default=[], help="Parquet paths of more sources")
+    reconcile.add_argument("--reset", action="store_true", help="forget all earlier matches first")
     reconcile.set_defaults(run=_reconcile, namespace="bank")
 
+    bank = commands.add_parser("bank", help="reconcile, report the breaks and publish the totals")
+    bank.add_argument("--input", required=True, help="the folder of input tables")
+    bank.set_defaults(run=_bank, namespace="bank")
+
+    for job in (reconcile, bank):
+        either = job.add_mutually_exclusive_group()
+        either.add_argument("--tolerance", type=Decimal, default=DEFAULT_TOLERANCE, help="percent")
+        either.add_argument("--exact", action="store_true", help="accept exact matches only")
+
     totals = commands.add_parser("totals", help="publish the totals of what reconcile has staged")
     totals.set_defaults(run=_totals, namespace="bank")
 
@@ -107,7 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--as-of", type=date.fromisoformat, help="the funnel's day, on every run")
     stream.set_defaults(run=_stream, namespace="live")
 
-    for job in (brokerage, reconcile, totals, stream):
+    for job in (brokerage, reconcile, bank, totals, stream):
         job.add_argument("--output", required=True, help="the folder that holds the job's tables")
         job.add_argument("--namespace", help="their name in the catalog; %(default)s by default")
     return parser

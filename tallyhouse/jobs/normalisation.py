@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs.parallel import run_together
-from tallyhouse.operators.skew import stack
+from tallyhouse.operators.skew import join_unique, stack
 from tallyhouse.sources.tables import Namespace
 
 
@@ -22,7 +22,7 @@ class Normalised(NamedTuple):
 
     def events(self) -> DataFrame:
         """Operations and trades together, with their keys and the values those stand for."""
-        operations = self.operations.join(self.operation_types, "operation_type_key")
+        operations = join_unique(self.operations, self.operation_types, "operation_type_key")
         events = stack(
             rows.withColumn("entity", F.lit(entity)).withColumnsRenamed(
                 {f"{entity}_key": "row_key", time: "event_time"}
@@ -33,7 +33,7 @@ class Normalised(NamedTuple):
             )
         )
         logins = self.logins.join(self.account_types, "account_type_key")
-        return events.join(logins, "login_key").select(
+        return join_unique(events, logins, "login_key").select(
             "entity",
             "row_key",
             "login_key",
@@ -58,7 +58,7 @@ def normalise(
         return namespace.save(name, rows.select(F.monotonically_increasing_id().alias(key), "*"))
 
     def encode(rows: DataFrame, column: str, keyed: DataFrame) -> DataFrame:
-        return rows.join(keyed.select(column, f"{column}_key"), column).drop(column)
+        return join_unique(rows, keyed.select(column, f"{column}_key"), column).drop(column)
 
     def save_lookup(rows: DataFrame, column: str) -> DataFrame:
         return save(f"{column}s", f"{column}_key", rows.select(column).distinct())

@@ -1,20 +1,16 @@
 """Publishing the client totals, and taking in the totals of others."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from tallyhouse.functions.amounts import total
-from tallyhouse.jobs.parallel import run_together
 from tallyhouse.operators.totals import DAY_MONTH_TOTALS, client_totals
 from tallyhouse.schemas import TOTAL, TOTALS, TOTALS_KEY, record
 from tallyhouse.sources.documents import (
     document_schema,
-    flatten_items,
+    items_or_unreadable,
     pack_items,
-    unreadable_documents,
     with_items,
 )
 from tallyhouse.sources.tables import Namespace, Table
@@ -61,12 +57,10 @@ def import_totals(
 
     Responses without a readable items array replace the contents of ``<name>_quarantine``.
     """
-    items, _ = run_together(
-        namespace.spark,
-        partial(namespace.save, name, flatten_items(responses)),
-        partial(namespace.save, f"{name}_quarantine", unreadable_documents(responses)),
-    )
-    return items
+    items = namespace.table(name, record(responses.drop("body").schema, TOTALS))
+    quarantine = namespace.table(f"{name}_quarantine", responses.schema)
+    items.load(items_or_unreadable(responses), F.col("is_unreadable"), quarantine)
+    return items.read()
 
 
 class StoredTotals:
@@ -74,7 +68,7 @@ class StoredTotals:
 
     def __init__(self, namespace: Namespace, name: str = "stored_totals"):
         schema = record(TOTALS, last_refresh=IntegerType())
-        self.table = namespace.keyed_table(name, schema, TOTALS_KEY)
+        self.table = namespace.keyed_table(name, schema, TOTALS_KEY, compact_after=16)
 
     def refresh(self, transactions: DataFrame, number: int) -> None:
         """Add transactions to the totals. A refresh ``number`` submitted twice counts once."""

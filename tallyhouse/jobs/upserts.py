@@ -8,12 +8,11 @@ from pyspark.sql.types import StructType
 
 from tallyhouse import rules, schemas
 from tallyhouse.operators.constraints import LOAD_ID, VERDICT, as_stored, row_fault
-from tallyhouse.operators.skew import with_keys_of
 from tallyhouse.schemas import LONG, TIME, record
 from tallyhouse.sources.documents import flatten_items
 from tallyhouse.sources.gateway import CORRECTION, PAYMENT, of_type
 from tallyhouse.sources.tables import Namespace, Table
-from tallyhouse.sources.workspace import materialize
+from tallyhouse.sources.workspace import cached, materialize
 
 
 def upsert_users(namespace: Namespace, users: Table, offered: DataFrame) -> DataFrame:
@@ -74,10 +73,10 @@ class LatestVersions:
         """Take in the versions that have no null."""
         self._catch_up()
         columns = self.history.schema.names
-        arrived = versions.select(columns).dropna()
-        earlier = with_keys_of(self.history.read(), arrived, self.table.key)
-        new = arrived.distinct().join(earlier, columns, "left_anti")
-        self.history.append(new, batch=self.history.write_count())
+        with cached(versions.select(columns).dropna().distinct()) as arrived:
+            earlier = self.history.related(arrived, self.table.key)
+            new = arrived.join(earlier, columns, "left_anti")
+            self.history.append(new, batch=self.history.write_count())
         self._catch_up()
 
     def _catch_up(self) -> None:
@@ -87,7 +86,7 @@ class LatestVersions:
             return
         versions = self.history.read()
         if batch > 0:
-            versions = with_keys_of(versions, self.history.read(batch), key)
+            versions = self.history.related(self.history.read(batch), key)
         details = [name for name in versions.columns if name not in (*key, *self._recency)]
         latest = F.max(F.struct(*self._recency, *details)).alias("latest")
         counts = [count.alias(name) for name, count in self._counts.items()]

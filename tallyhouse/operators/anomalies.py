@@ -8,7 +8,7 @@ from tallyhouse.functions.dates import day_of, seconds_between
 from tallyhouse.functions.fingerprints import fingerprint, party
 from tallyhouse.operators.activity import with_users
 from tallyhouse.operators.running import with_place
-from tallyhouse.operators.skew import lookup, stack
+from tallyhouse.operators.skew import join_unique, lookup, stack
 from tallyhouse.schemas import TOTAL, TRANSACTION_COLUMNS
 from tallyhouse.sources.statements import HEADER_LINE
 from tallyhouse.sources.workspace import materialize
@@ -23,7 +23,7 @@ def activity_before_registration(
         for rows, time in ((operations, "operation_date"), (trades, "order_close_date"))
     )
     return (
-        events.join(with_users(users, logins), "login")
+        join_unique(events, with_users(users, logins), "login")
         .where(F.col("time") < F.col("registration_date"))
         .groupBy("uuid")
         .agg(

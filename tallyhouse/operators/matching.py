@@ -5,8 +5,8 @@ Two rows of different sources match when their ids are equal and either
 * their fingerprints are equal (an exact match), or
 * client, account and the full time are equal, and the amounts are within the tolerance.
 
-Ids are not unique, so a row may be in many pairs. Copies of a row are counted before any join and
-multiplied out after it.
+Ids are not unique, so a row may be in many pairs. Ordinary ids are joined directly, with one shuffle
+of each side. For a crowded id, copies of a row are counted before the join and multiplied out after.
 """
 
 from collections.abc import Mapping
@@ -23,12 +23,22 @@ from tallyhouse.functions.amounts import (
 from tallyhouse.functions.dates import SECONDS_PER_DAY, day_of, seconds_between
 from tallyhouse.functions.fingerprints import fingerprint, party, plain_account
 from tallyhouse.operators.range_join import Near, near_in_ratio, near_in_time, range_join
-from tallyhouse.operators.skew import COPIES, count_copies, expand_copies, stack, without_keys_of
+from tallyhouse.operators.skew import (
+    COPIES,
+    count_copies,
+    crowded_values,
+    expand_copies,
+    stack,
+    without_keys_of,
+)
 from tallyhouse.schemas import LEDGER, STAGED, TOTAL, TRANSACTION_COLUMNS, TRANSACTIONS
 from tallyhouse.sources.workspace import materialize
 
 DEFAULT_TOLERANCE = 10
 
+# Pairs grow with the square of an id's rows, so an id is crowded sooner than other keys are.
+_CROWDED_SHARE = 0.1
+
 
 def as_staged(rows: DataFrame, source: int, separator: str = "") -> DataFrame:
     """Transactions in the staging types, with their ``source`` number and fingerprint added."""
@@ -63,26 +73,41 @@ def reconcile(
     others = staged.where(~is_primary).select(
         *TRANSACTION_COLUMNS, "hash_val", F.col("adapterid").alias("confirmed_by")
     )
-    return expand_copies(matching_pairs(own, others, tolerance, "confirmed_by"))
+    return matching_pairs(own, others, tolerance, "confirmed_by")
 
 
 def matching_pairs(
     own: DataFrame, others: DataFrame, tolerance: Number | None, label: str
 ) -> DataFrame:
-    """Matches between fingerprinted rows, each with the number of ``copies`` of that pair.
-
-    A pair shows the transaction of ``own`` and the ``label`` column of ``others``.
-    """
+    """Every match between fingerprinted rows: the transaction of ``own``, the other's ``label``."""
     digest = F.unhex("hash_val").alias("digest")
-    left = count_copies(own.select(*TRANSACTION_COLUMNS, digest))
+    compared = ["id"] if tolerance is None else TRANSACTION_COLUMNS
+    sides = own.select(*TRANSACTION_COLUMNS, digest), others.select(*compared, digest, label)
+    shown = [*TRANSACTION_COLUMNS, _other(label).alias(label)]
     if tolerance is None:
-        right = _as_other(count_copies(others.select("id", digest, label)))
-        pairs = left.join(right, _equal("id", "digest"))
+        matches = _equal("id", "digest")
     else:
-        right = _as_other(count_copies(others.select(*TRANSACTION_COLUMNS, digest, label)))
-        matches = _same_id_party_and_day() & (_equal("digest") | _tolerates(tolerance))
-        pairs = range_join(left, right, matches, _near_amounts(tolerance))
-    return pairs.select(*TRANSACTION_COLUMNS, _other(label).alias(label), _pair_copies())
+        matches = _equal("id") & _same_day() & (_equal("digest") | _tolerates(tolerance))
+
+    def direct(left, right):
+        return left.join(_as_other(right), matches).select(shown)
+
+    def counted(left, right):
+        left, right = count_copies(left), _as_other(count_copies(right))
+        if tolerance is None:
+            pairs = left.join(right, matches)
+        else:
+            spread = matches & _same_id_party_and_day()
+            pairs = range_join(left, right, spread, _near_amounts(tolerance))
+        return expand_copies(pairs.select(*shown, _pair_copies()))
+
+    crowded = crowded_values(stack(side.select("id") for side in sides), "id", _CROWDED_SHARE)
+    if crowded is None:
+        return direct(*sides)
+    return stack(
+        join(*(side.join(F.broadcast(crowded), "id", which) for side in sides))
+        for join, which in ((direct, "left_anti"), (counted, "left_semi"))
+    )
 
 
 def tolerance_pairs(
@@ -188,13 +213,14 @@ def _pair_copies() -> Column:
     return (F.col(COPIES) * _other(COPIES)).alias(COPIES)
 
 
+def _same_day() -> Column:
+    return day_of("transaction_date") == day_of(_other("transaction_date"))
+
+
 def _same_id_party_and_day() -> Column:
     """What both kinds of match imply. Joining on all of it spreads out a much-used id."""
-    return (
-        _equal("id")
-        & (party() == party(_other("client_id"), _other("account_number")))
-        & (day_of("transaction_date") == day_of(_other("transaction_date")))
-    )
+    same_party = party() == party(_other("client_id"), _other("account_number"))
+    return _equal("id") & same_party & _same_day()
 
 
 def _tolerates(tolerance: Number) -> Column:

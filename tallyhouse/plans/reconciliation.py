@@ -1,30 +1,69 @@
 """Queries that compare the ledger with the statements and the gateway feed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from tallyhouse.jobs.reconciliation import OpenItems, append_matches, run_reconciliation
+from tallyhouse.jobs.bank import run_bank_report
+from tallyhouse.jobs.reconciliation import (
+    OpenItems,
+    append_matches,
+    bank_sources,
+    reconcile_sources,
+)
 from tallyhouse.jobs.staging import reload_staging
 from tallyhouse.operators import controls, leftovers, matching, settlements
 from tallyhouse.operators.closest_pairing import ClosestPairing
 from tallyhouse.operators.matching import DEFAULT_TOLERANCE
+from tallyhouse.operators.status_history import status_history
 from tallyhouse.plans.periods import DELIVERY_CUTOFFS, REPORTING_DAY, in_batches
-from tallyhouse.plans.staging import bank_sources
 from tallyhouse.schemas import GATEWAY, LEDGER, STATEMENTS, TRANSACTIONS, record
 from tallyhouse.sources import gateway
+from tallyhouse.sources.adapters import StatementSource, TableSource
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.tables import Namespace
+from tallyhouse.sources.workspace import materialize
 
 
 def recon_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the ledger and the statements, match them within 10%, and store what is confirmed."""
+    namespace = Namespace.scratch(spark, "reconciliation")
+    target = reconcile_sources(namespace, bank_sources(Dataset(spark, data_dir)))
+    return target.select(TRANSACTIONS.names)
+
+
+def recon_job_many_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconcile with the statements, then add the gateway feed to confirm the ids still open."""
+    data, namespace = Dataset(spark, data_dir), Namespace.scratch(spark, "reconciliation")
+    sources = {
+        LEDGER: TableSource(data.ledger, "bank_transactions"),
+        STATEMENTS: StatementSource(data.statement_lines),
+    }
+    reconcile_sources(namespace, sources)
+    feed = TableSource(data.gateway, "gateway_messages")
+    return reconcile_sources(namespace, sources | {GATEWAY: feed})
+
+
+def recon_clean_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each confirmed row's copies before and after a reset and a run without tolerance."""
+    namespace = Namespace.scratch(spark, "reconciliation")
+    sources = bank_sources(Dataset(spark, data_dir))
+    before = reconcile_sources(namespace, sources, DEFAULT_TOLERANCE)
+    before = materialize(before.groupBy(TRANSACTIONS.names).agg(F.count("*").alias("rows_before")))
+    after = reconcile_sources(namespace, sources, tolerance=None, reset=True)
+    after = after.groupBy(TRANSACTIONS.names).agg(F.count("*").alias("rows_after"))
+    return before.join(after, TRANSACTIONS.names, "full").fillna(0, ["rows_before", "rows_after"])
+
+
+def recon_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which each ledger row stood confirmed or disputed by the gateway."""
     data = Dataset(spark, data_dir)
-    return run_reconciliation(
-        Namespace.scratch(spark, "reconciliation"),
-        data.path("bank_transactions"),
-        data.path("statement_lines"),
-        statements_format="parquet",
-    )
+    return status_history(data.ledger, data.gateway)
+
+
+def bank_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconcile, store the breaks and publish the totals, and sum up all three for each client."""
+    return run_bank_report(Dataset(spark, data_dir), Namespace.scratch(spark, "bank"))
 
 
 def recon_rerun(spark: SparkSession, data_dir: str) -> DataFrame:

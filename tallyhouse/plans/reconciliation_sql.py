@@ -15,6 +15,7 @@ from tallyhouse.plans.common_sql import (
     money,
     written_off,
 )
+from tallyhouse.plans.staging_sql import STAGE_TABLE_CONSTRAINTS
 
 # The rows of both sources, each with whether it has a match in the other.
 FLAGGED = f"""(
@@ -25,6 +26,49 @@ FLAGGED = f"""(
 
 RECON_JOB = f"SELECT a.* FROM bank_transactions a JOIN {RECORDS} b ON {match()}"
 
+RECON_JOB_MANY_SOURCES = f"""
+    WITH staged AS MATERIALIZED (
+        SELECT adapterid, {FIELDS} FROM ({STAGE_TABLE_CONSTRAINTS}) WHERE verdict = 'staged'
+        UNION ALL SELECT 2, {FIELDS} FROM {RECORDS}
+    )
+    SELECT a.* EXCLUDE (adapterid), b.adapterid AS confirmed_by, (b.adapterid - 1)::INT AS run_no
+    FROM staged a JOIN staged b ON a.adapterid = 1 AND b.adapterid > 1 AND {match()}
+    QUALIFY run_no = min(run_no) OVER (PARTITION BY a.id)
+"""
+
+RECON_CLEAN_RESTART = f"""
+    SELECT a.*, count(*) AS rows_before, count(*) FILTER ({SAME_CONTENT}) AS rows_after
+    FROM bank_transactions a JOIN {RECORDS} b ON {match()} GROUP BY ALL
+"""
+
+RECON_STATUS_HISTORY = f"""
+    WITH versions AS (
+        FROM {COMPLETE_MESSAGES} WHERE message_type IN ('payment', 'correction')
+        QUALIFY row_number() OVER (PARTITION BY id, received_at ORDER BY message_id DESC) = 1
+    ), changes AS (
+        SELECT a.*, received_at, message_id, if({match()}, 'confirmed', 'disputed') AS status
+        FROM (SELECT DISTINCT * FROM bank_transactions) a JOIN versions b ON a.id = b.id
+        QUALIFY status IS DISTINCT FROM lag(status) OVER (PARTITION BY a ORDER BY received_at)
+    )
+    SELECT {FIELDS}, received_at AS valid_from,
+        lead(received_at) OVER (PARTITION BY {FIELDS} ORDER BY received_at) AS valid_to,
+        status, message_id
+    FROM changes
+"""
+
+BANK_REPORT_RUN = f"""
+    SELECT client_id, count(*) AS staged_rows, coalesce(min(pairs), 0) AS reconciled_rows,
+        {money("coalesce(min(paired), 0)")} AS reconciled_amount,
+        count(*) FILTER (adapterid = 1 AND NOT has_match) AS bank_breaks,
+        count(*) FILTER (adapterid = 2 AND NOT has_match) AS statement_breaks,
+        count(DISTINCT strftime(transaction_date, '%d %m')) AS published_items,
+        {money("sum(amount)")} AS published_amount
+    FROM {FLAGGED} LEFT JOIN (
+        SELECT client_id, count(*) AS pairs, sum(amount) AS paired FROM ({RECON_JOB}) GROUP BY ALL
+    ) USING (client_id)
+    GROUP BY client_id
+"""
+
 RECON_RERUN = f"""
     SELECT a.*, if({SAME_CONTENT}, 1, 2) AS run_no
     FROM bank_transactions a JOIN {RECORDS} b ON {match()}

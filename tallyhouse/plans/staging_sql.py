@@ -4,6 +4,7 @@ from tallyhouse.plans.common_sql import (
     COMPLETE_MESSAGES,
     DATA_LINES,
     FIELDS,
+    FINGERPRINT,
     POOLED,
     RECORDS,
     STAGED_FIELDS,
@@ -17,6 +18,19 @@ STAGE_SOURCES = f"""
     )
 """
 
+STAGE_TABLE_CONSTRAINTS = f"""
+    SELECT adapterid, {FIELDS},
+        CASE WHEN {FINGERPRINT} IS NULL OR id IS NULL OR account_number = '' THEN 'missing'
+            WHEN length(account_number) > 20 OR length(ltrim(id::VARCHAR, '-')) > 10
+                OR length(ltrim(client_id::VARCHAR, '-')) > 10 THEN 'too_wide'
+            ELSE 'staged' END AS verdict,
+        CASE verdict WHEN 'staged' THEN {FINGERPRINT} END AS hash_val
+    FROM (
+        SELECT 1::BIGINT AS adapterid, {FIELDS} FROM bank_transactions
+        UNION ALL SELECT 3, {FIELDS} FROM gateway_messages
+    )
+"""
+
 STAGE_RESUME = f"""
     SELECT adapterid, origin, count(*) AS staged_rows, {money("sum(amount)")} AS staged_amount
     FROM (

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.jobs.reconciliation import bank_sources
 from tallyhouse.jobs.staging import reload_staging
 from tallyhouse.jobs.totals import (
     StoredTotals,
@@ -14,7 +15,6 @@ from tallyhouse.jobs.upserts import TotalsSnapshot
 from tallyhouse.operators import totals
 from tallyhouse.operators.comparison import pooled
 from tallyhouse.plans.periods import DELIVERY_CUTOFFS, in_batches
-from tallyhouse.plans.staging import bank_sources
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.tables import Namespace
 

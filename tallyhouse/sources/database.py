@@ -4,9 +4,11 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.schemas import TEXT
@@ -15,6 +17,7 @@ from tallyhouse.sources.workspace import materialize
 # Derby loads twice as fast when writers queue for a table instead of locking each row. It reads
 # these settings when a database starts.
 _DERBY_SETTINGS = {"derby.storage.rowLocking": "false", "derby.locks.waitTimeout": "-1"}
+_SAMPLED_KEYS = 5_000
 
 
 @dataclass(frozen=True)
@@ -36,20 +39,28 @@ class DatabaseTable:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     quote: str = '"'
 
-    def read(self, schema: StructType, split_by: Sequence[str] = ("id", "client_id")) -> DataFrame:
-        """Every row, once, in the declared types.
+    def read(self, schema: StructType, split_by: str = "id") -> DataFrame:
+        """Every row, once, in the declared types, with one of :meth:`key_ranges` per connection."""
+        rows = self._load(self.name, self.key_ranges(split_by))
+        return rows.select([rows[c.name].cast(c.dataType).alias(c.name) for c in schema])
+
+    def key_ranges(self, column: str) -> list[str]:
+        """Conditions that cut an integer ``column``, best an indexed one, into even ranges.
 
-        The connections share the rows by a hash of the integer columns ``split_by``. Ranges of ids
-        would leave most of the work to one of them as soon as a few ids lie far out, or one is hot.
+        The bounds are quantiles of a sample that the database draws. Ranges of equal width would
+        leave most of the work to one connection as soon as a few keys lie far out.
         """
         stored_names = {name.lower(): name for name in self._load(self.name).columns}
-        row_hash = " + ".join(
-            f"ABS(MOD(COALESCE({self.quote}{stored_names[name.lower()]}{self.quote}, 0), 997))"
-            for name in split_by
-        )
-        shares = [f"MOD({row_hash}, {self.connections}) = {n}" for n in range(self.connections)]
-        rows = self._load(self.name, shares)
-        return rows.select([rows[c.name].cast(c.dataType).alias(c.name) for c in schema])
+        key = f"{self.quote}{stored_names[column.lower()]}{self.quote}"
+        # A stride that ends in 1 is out of step with keys that go up in twos, fives or tens.
+        stride = self.count() // (10 * _SAMPLED_KEYS) * 10 + 1
+        sample = self._load(f"(SELECT {key} FROM {self.name} WHERE MOD({key}, {stride}) = 0) drawn")
+        shares = [part / self.connections for part in range(1, self.connections)]
+        bounds = shares and sample.agg(F.percentile_approx(sample[0], shares)).first()[0]
+        if not bounds:
+            return ["1 = 1"]
+        between = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(bounds)]
+        return [f"{key} < {bounds[0]} OR {key} IS NULL", *between, f"{key} >= {bounds[-1]}"]
 
     def count(self) -> int:
         """The number of rows, as counted by the database."""

@@ -4,9 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from tallyhouse.schemas import TOTALS, record
+from tallyhouse.schemas import TEXT, TOTALS, record
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -29,11 +29,13 @@ def with_items(
 
     ``from_json`` stops after the first value and overlooks whatever follows. The text is therefore
     parsed as the first element of an array, and counts only if the second element is reached.
+    That element holds the text's own digest, which the text cannot contain.
     """
-    wrapped = F.concat(F.lit("["), F.col(column), F.lit(',{"end_of_text":true}]'))
-    schema = ArrayType(record(document_schema(item_schema), end_of_text=BooleanType()))
+    digest = F.sha1(column)
+    wrapped = F.concat(F.lit("["), F.col(column), F.lit(',{"end_of_text":"'), digest, F.lit('"}]'))
+    schema = ArrayType(record(document_schema(item_schema), end_of_text=TEXT))
     parsed = F.col("parsed")
-    is_complete = (F.size(parsed) == 2) & F.get(parsed, 1)["end_of_text"]
+    is_complete = (F.size(parsed) == 2) & (F.get(parsed, 1)["end_of_text"] == digest)
     # The generator keeps later filters from parsing the text again.
     return documents.select(
         "*", F.explode(F.array(F.from_json(wrapped, schema, _STRICT_JSON))).alias("parsed")
@@ -53,8 +55,18 @@ def flatten_items(
     )
 
 
-def unreadable_documents(
+def items_or_unreadable(
     documents: DataFrame, column: str = "body", item_schema: StructType = TOTALS
 ) -> DataFrame:
-    """The documents without a readable items array. An empty array is readable."""
-    return with_items(documents, column, item_schema).where(F.col("items").isNull()).drop("items")
+    """The rows of :func:`flatten_items`, and one for each document that ``is_unreadable``.
+
+    Only the latter keep their text. A document with an empty items array is readable.
+    """
+    is_unreadable = F.col("items").isNull()
+    return (
+        with_items(documents, column, item_schema)
+        .withColumns({column: F.when(is_unreadable, F.col(column)), "is_unreadable": is_unreadable})
+        .select(*documents.columns, "is_unreadable", F.explode_outer("items").alias("item"))
+        .where(F.col("is_unreadable") | F.col("item").isNotNull())
+        .select(*documents.columns, "is_unreadable", "item.*")
+    )

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructType
 
+from tallyhouse.operators.skew import with_keys_of
 from tallyhouse.schemas import record
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.workspace import cached, new_folder
@@ -51,16 +52,23 @@ class Namespace:
     def recreate(self) -> Namespace:
         """Drop the namespace from the catalog, with its tables and views, and create it empty.
 
-        No file is deleted. A namespace that holds managed data is refused, because the catalog
-        would delete that data along with it.
+        Its tables, their batches and its streams' progress are gone for every session, but no
+        file is deleted. A namespace that holds managed data is refused, because the catalog would
+        delete that data along with it.
         """
         managed = Folder(self.spark, unquote(self.spark.catalog.getDatabase(self.name).locationUri))
         if managed.names():
             raise ValueError(f"namespace {self.name} holds managed data in {managed.path}")
         self.spark.sql(f"DROP NAMESPACE {_identifier(self.name)} CASCADE")
+        _start_generation(self.folder)
         self._create()
         return self
 
+    @property
+    def home(self) -> Folder:
+        """The folder of all that was stored since the namespace was last recreated."""
+        return _current_generation(self.folder)
+
     def qualified(self, name: str) -> str:
         """The name of a table or view of this namespace, as SQL text."""
         return f"{_identifier(self.name)}.{_identifier(name)}"
@@ -75,9 +83,11 @@ class Namespace:
         table.replace(rows)
         return table.read()
 
-    def keyed_table(self, name: str, schema: StructType, key: Sequence[str]) -> KeyedTable:
+    def keyed_table(
+        self, name: str, schema: StructType, key: Sequence[str], compact_after: int | None = None
+    ) -> KeyedTable:
         """Open a table that takes upserts, creating it empty if it does not exist."""
-        return KeyedTable(self, name, schema, key)
+        return KeyedTable(self, name, schema, key, compact_after)
 
     def create_view(self, name: str, query: str) -> str:
         """Name a query, and return that name. Reads of it see the tables as they are then."""
@@ -107,7 +117,8 @@ class Table:
         self.name = namespace.qualified(name)
         self.schema = schema
         self._format = file_format
-        self._root = namespace.folder / name
+        self._location = namespace.home / name
+        self._root = _current_generation(self._location)
         self._versions_written: list[Folder] = []
         self._register()
 
@@ -124,6 +135,16 @@ class Table:
         # Telling the optimizer that a table is empty lets it drop the joins with it.
         return rows if self.write_count() else rows.limit(0)
 
+    def related(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The stored rows that share their ``key`` with one of ``rows``.
+
+        Keys mostly rise with time, so the range of the first column lets Parquet skip old files.
+        """
+        if not self.write_count():
+            return self.read()
+        low, high = rows.agg(F.min(key[0]), F.max(key[0])).first()
+        return with_keys_of(self.read().where(F.col(key[0]).between(low, high)), rows, key)
+
     def write_count(self) -> int:
         """The number of writes that make up the current rows."""
         return len(self.folder.names("rows-"))
@@ -162,6 +183,42 @@ class Table:
         pending.create()
         self._start_version(pending)
 
+    def recreate(self) -> None:
+        """Drop the table and create it again, typed and empty. Its batches may be written anew."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        self._root = _start_generation(self._location)
+        self._register()
+
+    def load(
+        self, rows: DataFrame, is_rejected: Column, quarantine: Table, batch: Batch = None
+    ) -> None:
+        """Divide ``rows`` between this table and a ``quarantine``, computing them only once.
+
+        With a ``batch`` they are appended to both. Without one they replace the contents of both.
+        """
+        tables = {False: self, True: quarantine}
+        if all(table.has_batch(batch) for table in tables.values()):
+            return
+        kinds = {field.name: field.dataType for field in [*self.schema, *quarantine.schema]}
+        typed = [F.col(name).cast(kind) for name, kind in kinds.items()]
+        pending = self._pending_folder()
+        divided = rows.select(*typed, is_rejected.cast("int").alias("rejected"))
+        divided.write.partitionBy("rejected").format(self._format).save(pending.path)
+        for rejected, table in tables.items():
+            table._adopt(pending / f"rejected={rejected:d}", batch)
+        pending.remove()
+
+    def _adopt(self, files: Folder, batch: Batch) -> None:
+        files.create()
+        if batch is None:
+            version = self._pending_folder()
+            version.create()
+            files.move_to(version / _write_name(batch))
+            self._start_version(version)
+        elif not self.has_batch(batch):
+            files.move_to(self.folder / _write_name(batch))
+            self.spark.catalog.refreshTable(self.name)
+
     def _register(self) -> None:
         catalog, folder = self.spark.catalog, self.folder
         folder.create()
@@ -206,13 +263,20 @@ class KeyedTable:
     """A table with one row per key, whose upserts cost as much as the rows they change.
 
     Changed rows are appended to ``<name>_changes``, and the view ``<name>`` shows the latest of
-    each key. The changes are folded together after every ``compact_after`` upserts.
+    each key. :meth:`compact` folds the changes together, as does every ``compact_after``-th upsert
+    if that is set.
     """
 
-    compact_after = 16
-
-    def __init__(self, namespace: Namespace, name: str, schema: StructType, key: Sequence[str]):
+    def __init__(
+        self,
+        namespace: Namespace,
+        name: str,
+        schema: StructType,
+        key: Sequence[str],
+        compact_after: int | None,
+    ):
         self.schema = schema
+        self.compact_after = compact_after
         self.key = list(key)
         self._changes = namespace.table(
             f"{name}_changes", record(schema, revision=IntegerType(), deleted=BooleanType())
@@ -222,12 +286,12 @@ class KeyedTable:
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that agree with a row of ``matching``.
 
-        ``matching`` has some or all of the key columns, and is unique in them.
+        ``matching`` has some or all of the key columns.
         """
-        changes = self._changes.read()
-        if matching is not None:
-            shared = [name for name in self.key if name in matching.columns]
-            changes = changes.join(matching.select(shared), shared, "left_semi")
+        if matching is None:
+            changes = self._changes.read()
+        else:
+            changes = self._changes.related(matching, [n for n in self.key if n in matching.columns])
         if self._changes.write_count() <= 1:
             return changes.where(~F.col("deleted")).select(self.schema.names)
         return changes.sparkSession.sql(self._latest_sql("{changes}"), changes=changes)
@@ -240,29 +304,26 @@ class KeyedTable:
         """Insert or update one row per key, or remove the key where ``delete`` holds."""
         revision = self._changes.write_count()
         self._changes.append(self._as_changes(rows, revision, delete), batch)
-        if revision >= self.compact_after:
-            self._changes.replace(self._as_changes(self.read(), 0))
+        if self.compact_after and revision >= self.compact_after:
+            self.compact()
+
+    def compact(self) -> None:
+        """Keep only the latest change of each key, which makes reading the whole table cheaper."""
+        self._changes.replace(self._as_changes(self.read(), 0))
 
     def accumulate(
-        self,
-        rows: DataFrame,
-        folds: Mapping[str, Callable[[str], Column]],
-        batch: Batch = None,
-        **derived: Column,
+        self, rows: DataFrame, folds: Mapping[str, Callable[[str], Column]], batch: Batch = None
     ) -> None:
-        """Upsert one row per key, folding each column with the stored one, as in ``F.sum``.
-
-        The ``derived`` columns are computed afresh from the folded ones.
-        """
+        """Upsert one row per key, folding each column with the stored one, as in ``F.sum``."""
         if self.has_batch(batch):
             return
         if not self._changes.write_count():
-            self.upsert(rows.withColumns(derived), batch)
+            self.upsert(rows, batch)
             return
         with cached(rows):
-            both = self.read(matching=rows).drop(*derived).unionByName(rows)
+            both = self.read(matching=rows).unionByName(rows)
             folded = [fold(name).alias(name) for name, fold in folds.items()]
-            self.upsert(both.groupBy(self.key).agg(*folded).withColumns(derived), batch)
+            self.upsert(both.groupBy(self.key).agg(*folded), batch)
 
     @staticmethod
     def _as_changes(rows: DataFrame, revision: int, delete: Column | None = None) -> DataFrame:
@@ -281,6 +342,19 @@ class KeyedTable:
         )
 
 
+def _current_generation(folder: Folder) -> Folder:
+    """Recreating something starts a new subfolder for it, and leaves the old files alone."""
+    names = folder.names("generation-")
+    return folder / names[-1] if names else folder
+
+
+def _start_generation(folder: Folder) -> Folder:
+    numbers = (int(name.removeprefix("generation-")) for name in folder.names("generation-"))
+    generation = folder / f"generation-{max(numbers, default=0) + 1:06d}"
+    generation.create()
+    return generation
+
+
 def _write_name(batch: Batch) -> str:
     if batch is None:
         return f"rows-{uuid.uuid4().hex}"

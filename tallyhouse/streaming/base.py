@@ -1,14 +1,14 @@
 """What the streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.operators.skew import with_keys_of
 from tallyhouse.sources.dataset import Dataset
-from tallyhouse.sources.tables import Namespace, Table
+from tallyhouse.sources.tables import KeyedTable, Namespace, Table
 
 
 class StreamJob(ABC):
@@ -45,7 +45,7 @@ class StreamJob(ABC):
         one, it works through the input that is there and then stops.
         """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        checkpoint = self.namespace.folder / "_checkpoints" / type(self).__name__
+        checkpoint = self.namespace.home / "_checkpoints" / type(self).__name__
         return (
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
@@ -61,13 +61,38 @@ class StreamJob(ABC):
         return self.result()
 
 
-def related_history(history: Table, rows: DataFrame, key: str) -> DataFrame:
-    """The stored rows that share their ``key`` with one of ``rows``.
+class StatefulJob(StreamJob):
+    """A stream whose memory is Spark's state store, and whose batches are changes to one table."""
 
-    Keys mostly rise with time, so the range of a batch's keys lets Parquet skip most old files.
+    output_mode = "update"
+    table: Table | KeyedTable
+
+    def process(self, rows: DataFrame, batch: int) -> None:
+        if self.table.has_batch(batch):
+            # The state advances only when the batch is consumed, even if its rows are stored.
+            rows.write.format("noop").mode("append").save()
+        else:
+            self.store(rows, batch)
+
+    def store(self, changes: DataFrame, batch: int) -> None:
+        """Write one batch's changes, reading them exactly once."""
+        self.table.upsert(changes, batch)
+
+    def result(self) -> DataFrame:
+        return self.table.read()
+
+
+def combine_in_tasks(stream: DataFrame, keys: Sequence[str], **folds: str) -> DataFrame:
+    """Fold the rows of equal ``keys`` in each Arrow batch, as in ``amount="sum"``.
+
+    A stateful stream cannot aggregate before a join, and its hot keys are not split adaptively.
     """
-    if not history.write_count():
-        return history.read()
-    low, high = rows.agg(F.min(key), F.max(key)).first()
-    in_range = history.read().where(F.col(key).between(low, high))
-    return with_keys_of(in_range, rows, [key])
+
+    def combine(batches):
+        for batch in batches:
+            grouped = pa.Table.from_batches([batch]).group_by(keys, use_threads=False)
+            names = {f"{name}_{fold}": name for name, fold in folds.items()}
+            folded = grouped.aggregate(list(folds.items())).rename_columns(names)
+            yield from folded.select(batch.schema.names).cast(batch.schema).to_batches()
+
+    return stream.mapInArrow(combine, stream.schema)

@@ -1,35 +1,30 @@
 """Streams that keep the brokerage reports current.
 
-Each batch is reduced by the same operators as the batch reports, which tame a busy login, and is
-then merged with the stored rows of just the users that it touches.
+What is known of each user lies in Spark's state store, so a batch reads none of the history and
+writes only what it changed. Events are combined per login inside each task before they meet the
+logins, which tames a busy one.
 """
 
+from collections import Counter
 from datetime import date
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType
 
 from tallyhouse.functions.amounts import Number, mean_reaches
 from tallyhouse.functions.columns import quotient
-from tallyhouse.operators.activity import LOOKBACK_DAYS, fold_per_user, funnel_events, is_deposit
-from tallyhouse.operators.deposits import (
-    DEPOSIT_FOLDS,
-    FIRST_RANKS,
-    HIGH_AVERAGE,
-    deposit_totals,
-    ranked_deposits,
-    with_time_rank,
-)
+from tallyhouse.operators.activity import LOOKBACK_DAYS, funnel_events, is_deposit, on_real_logins
+from tallyhouse.operators.deposits import DEPOSIT_FOLDS, FIRST_RANKS, HIGH_AVERAGE
 from tallyhouse.operators.funnel import deposit_to_trade, recent_users
 from tallyhouse.operators.skew import COPIES, expand_copies, stack
 from tallyhouse.schemas import LONG, TEXT, TIME, TOTAL, record
 from tallyhouse.sources.tables import Namespace
-from tallyhouse.sources.workspace import cached
-from tallyhouse.streaming.base import StreamJob
+from tallyhouse.streaming.base import StatefulJob, combine_in_tasks
 
 
-class DepositSegments(StreamJob):
+class DepositSegments(StatefulJob):
     """Keeps each user's real deposits counted and summed, and whether their mean is high."""
 
     inputs = ("broker_operations",)
@@ -45,24 +40,25 @@ class DepositSegments(StreamJob):
             last_deposit_at=TIME,
             high_average=BooleanType(),
         )
-        self.depositors = namespace.keyed_table("depositors", schema, ["user_uid"])
+        self.table = namespace.keyed_table("depositors", schema, ["user_uid"])
 
     def prepare(self, operations: DataFrame) -> DataFrame:
-        return operations.where(is_deposit())
-
-    def process(self, rows: DataFrame, batch: int) -> None:
-        self.depositors.accumulate(
-            deposit_totals(self.logins, rows),
-            DEPOSIT_FOLDS,
-            batch,
-            high_average=mean_reaches("total_amount", "deposit_count", self.threshold),
+        deposits = operations.where(is_deposit()).select(
+            "login",
+            F.lit(1).cast(LONG).alias("deposit_count"),
+            F.col("amount").cast(TOTAL).alias("total_amount"),
+            F.col("operation_date").alias("last_deposit_at"),
         )
-
-    def result(self) -> DataFrame:
-        return self.depositors.read()
+        combined = combine_in_tasks(
+            deposits, ["login"], deposit_count="sum", total_amount="sum", last_deposit_at="max"
+        )
+        folded = (fold(name).alias(name) for name, fold in DEPOSIT_FOLDS.items())
+        totals = on_real_logins(combined, self.logins).groupBy("user_uid").agg(*folded)
+        is_high = mean_reaches("total_amount", "deposit_count", self.threshold)
+        return totals.withColumn("high_average", is_high)
 
 
-class FirstDeposits(StreamJob):
+class FirstDeposits(StatefulJob):
     """Keeps each user's first real deposits. A late, earlier one re-ranks and evicts the rest."""
 
     inputs = ("broker_operations",)
@@ -73,30 +69,56 @@ class FirstDeposits(StreamJob):
         self.ranks = ranks
         key = record(user_uid=LONG, login=TEXT, operation_date=TIME)
         schema = record(key, rn=IntegerType(), copies=LONG)
-        self.deposits = namespace.keyed_table("live_first_deposits", schema, key.names)
+        self.table = namespace.keyed_table("live_first_deposits", schema, key.names)
 
     def prepare(self, operations: DataFrame) -> DataFrame:
-        return operations.where(is_deposit())
-
-    def process(self, rows: DataFrame, batch: int) -> None:
-        with cached(ranked_deposits(self.logins, rows, self.ranks).drop("amount")) as new:
-            merged = (
-                stack([self.deposits.read(matching=new.select("user_uid").distinct()), new])
-                .groupBy(self.deposits.key)
-                .agg(F.sum(COPIES).alias(COPIES))
+        ranks, moment = self.ranks, record(operation_date=TEXT, login=TEXT, copies=LONG)
+        changed = record(moment, rn=LONG, user_uid=LONG)
+
+        def earliest_of_logins(frames):
+            for deposits in frames:
+                counted = deposits.value_counts(sort=False).sort_index().reset_index(name=COPIES)
+                yield counted.groupby("login").head(ranks)
+
+        def rerank(key, frames, state):
+            stored = list(zip(*state.get)) if state.exists else []
+            arrived = (row for frame in frames for row in zip(*map(frame.get, moment.names)))
+            copies = Counter()
+            for time, login, count, *_ in [*stored, *arrived]:
+                copies[time, login] += int(count)
+            rank_of = {time: n for n, time in enumerate(sorted({time for time, _ in copies}), 1)}
+            ranked = {(time, login, n, rank_of[time]) for (time, login), n in copies.items()}
+            kept = {row for row in ranked if row[3] <= ranks}
+            state.update(tuple(map(list, zip(*kept))))
+            evicted = [(*row[:3], ranks + 1) for row in stored if rank_of[row[0]] > ranks]
+            if changes := [*kept.difference(stored), *evicted]:
+                yield pd.DataFrame([(*row, *key) for row in changes], columns=changed.names)
+
+        deposits = operations.where(is_deposit()).select(_as_text("operation_date"), "login")
+        return (
+            on_real_logins(deposits.mapInPandas(earliest_of_logins, moment), self.logins)
+            .groupBy("user_uid")
+            .applyInPandasWithState(
+                rerank,
+                changed,
+                "times array<string>, logins array<string>, copies array<long>, ranks array<long>",
+                self.output_mode,
+                "NoTimeout",
             )
-            ranked = with_time_rank(merged, "user_uid")
-            self.deposits.upsert(ranked, batch, delete=F.col("rn") > self.ranks)
+        )
+
+    def store(self, changes: DataFrame, batch: int) -> None:
+        self.table.upsert(changes, batch, delete=F.col("rn") > self.ranks)
 
     def result(self) -> DataFrame:
-        return expand_copies(self.deposits.read())
+        return expand_copies(self.table.read())
 
 
-class Funnel(StreamJob):
+class Funnel(StatefulJob):
     """Keeps the first-touch funnel by country for the users registered in the lookback.
 
-    Each user's milestones are stored. When a batch revises them, what the user contributed before
-    is taken out of the report and the new contribution is put in.
+    When a batch revises a user's milestones, what the user contributed before is taken out of the
+    report and the new contribution is put in.
     """
 
     inputs = ("broker_users", "broker_operations", "broker_trades")
@@ -108,7 +130,6 @@ class Funnel(StreamJob):
         self.logins = logins
         self.as_of = as_of
         self.days = days
-        milestones = record(uuid=LONG, country=TEXT, deposit_at=TIME, trade_at=TIME)
         report = record(
             country=TEXT,
             registered=LONG,
@@ -117,48 +138,60 @@ class Funnel(StreamJob):
             gap_seconds=LONG,
             avg_diff_seconds=LONG,
         )
-        self.milestones = namespace.keyed_table("live_milestones", milestones, ["uuid"])
-        self.report = namespace.keyed_table("live_funnel", report, ["country"])
+        self.table = namespace.table("live_funnel", report)
 
     def prepare(self, users: DataFrame, operations: DataFrame, trades: DataFrame) -> DataFrame:
+        milestones = record(country=TEXT, deposit_at=TEXT, trade_at=TEXT)
+        signed = record(milestones, sign=LONG)
+
+        def revise(_, frames, state):
+            before = after = state.get if state.exists else (None, None, None)
+            for frame in frames:
+                news = map(frame.get, milestones.names)
+                after = tuple(
+                    min(filter(pd.notna, [old, *new]), default=None) for old, new in zip(after, news)
+                )
+            if after != before:
+                state.update(after)
+                if after[0] is not None:
+                    yield pd.DataFrame([(*before, -1), (*after, 1)], columns=signed.names)
+
+        events = funnel_events(operations, trades)
+        firsts = combine_in_tasks(events, ["login"], deposit_at="min", trade_at="min")
+        activity = on_real_logins(firsts, self.logins).select(
+            F.col("user_uid").alias("uuid"), _as_text("deposit_at"), _as_text("trade_at")
+        )
         registrations = recent_users(users, self.as_of, self.days).select("uuid", "country")
-        return stack([registrations, funnel_events(operations, trades)])
-
-    def process(self, rows: DataFrame, batch: int) -> None:
-        is_registration = F.col("uuid").isNotNull()
-        firsts = fold_per_user(
-            rows.where(~is_registration), self.logins, deposit_at=F.min, trade_at=F.min
+        return (
+            stack([registrations, activity])
+            .groupBy("uuid")
+            .applyInPandasWithState(revise, signed, milestones, self.output_mode, "NoTimeout")
         )
-        registrations = rows.where(is_registration).select("uuid", "country")
-        with cached(stack([registrations, firsts.withColumnRenamed("user_uid", "uuid")])) as new:
-            before = self.milestones.read(matching=new)
-            after = (
-                stack([before, new])
-                .groupBy("uuid")
-                .agg(*(F.min(name).alias(name) for name in ("country", "deposit_at", "trade_at")))
-            )
-            self.report.upsert(self._revised_report(before, after), batch)
-            self.milestones.upsert(after, batch)
 
-    def result(self) -> DataFrame:
-        return self.report.read().drop("gap_seconds")
-
-    def _revised_report(self, before: DataFrame, after: DataFrame) -> DataFrame:
+    def store(self, changes: DataFrame, batch: int) -> None:
         shares = {
             "registered": F.lit(1),
             "deposited": F.col("deposit_at").isNotNull().cast("int"),
             "completed": deposit_to_trade().isNotNull().cast("int"),
             "gap_seconds": F.zeroifnull(deposit_to_trade()),
         }
-        contributions = [
-            users.where(F.col("country").isNotNull()).select(
-                "country", *((sign * share).alias(name) for name, share in shares.items())
-            )
-            for users, sign in ((before, -1), (after, 1))
-        ]
-        return (
-            stack([self.report.read(), *contributions])
+        contributions = (
+            changes.where(F.col("country").isNotNull())
+            .withColumns({name: F.col(name).cast(TIME) for name in ("deposit_at", "trade_at")})
+            .select("country", *((F.col("sign") * share).alias(n) for n, share in shares.items()))
+        )
+        report = (
+            stack([self.table.read(), contributions])
             .groupBy("country")
             .agg(*(F.sum(name).alias(name) for name in shares))
             .withColumn("avg_diff_seconds", quotient("gap_seconds", F.nullifzero("completed")))
         )
+        self.table.replace(report, batch)
+
+    def result(self) -> DataFrame:
+        return self.table.read().drop("gap_seconds")
+
+
+def _as_text(time: str) -> Column:
+    """A time as text, which sorts as times do and passes through Python untouched by any zone."""
+    return F.col(time).cast("string").alias(time)

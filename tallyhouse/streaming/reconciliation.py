@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.amounts import Number
 from tallyhouse.functions.fingerprints import fingerprint
 from tallyhouse.operators.matching import DEFAULT_TOLERANCE, matching_pairs
-from tallyhouse.operators.skew import expand_copies, stack
+from tallyhouse.operators.skew import stack
 from tallyhouse.schemas import LONG, TEXT, TIME, TRANSACTION_COLUMNS, TRANSACTIONS, record
 from tallyhouse.sources.gateway import PAYMENT, complete_payments, deadline, of_type
 from tallyhouse.sources.tables import Namespace
 from tallyhouse.sources.workspace import cached
-from tallyhouse.streaming.base import StreamJob, related_history
+from tallyhouse.streaming.base import StreamJob
 
 
 def _is_message() -> Column:
@@ -40,8 +40,8 @@ class Reconciliation(StreamJob):
         return stack([ledger, of_type(messages, PAYMENT).drop("received_at")])
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        old_ledger = related_history(self.ledger, rows.where(_is_message()), "id")
-        old_payments = related_history(self.payments, rows, "id")
+        old_ledger = self.ledger.related(rows.where(_is_message()), ["id"])
+        old_payments = self.payments.related(rows, ["id"])
         new_ledger = rows.where(~_is_message()).withColumn("hash_val", fingerprint())
         unseen = complete_payments(rows).join(old_payments, "message_id", "left_anti")
         with cached(unseen.withColumn("hash_val", fingerprint())) as new_payments:
@@ -49,7 +49,7 @@ class Reconciliation(StreamJob):
             if self.ledger.write_count():
                 sides.append((old_ledger, new_payments))
             pairs = stack(matching_pairs(*side, self.tolerance, "message_id") for side in sides)
-            self.pairs.append(expand_copies(pairs), batch)
+            self.pairs.append(pairs, batch)
             self.ledger.append(new_ledger, batch)
             self.payments.append(new_payments, batch)
 
@@ -86,7 +86,7 @@ class UnconfirmedAlerts(StreamJob):
 
         new = rows.where(~_is_message()).select(*TRANSACTION_COLUMNS, deadline().alias("deadline"))
         candidates = stack([self.waiting.read(), new])
-        mentions = related_history(self.mentions, candidates, "id")
+        mentions = self.mentions.related(candidates, ["id"])
         news = self.mentions.read(batch)
         withdrawn = _by_deadline(self.alerts.read(matching=news), news, "left_semi")
         is_due = (F.col("deadline") < self.clock.read().scalar()).eqNullSafe(True)

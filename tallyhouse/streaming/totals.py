@@ -13,36 +13,25 @@ from tallyhouse.sources.gateway import PAYMENT, deadline, of_type
 from tallyhouse.sources.statements import statement_records
 from tallyhouse.sources.tables import Namespace
 from tallyhouse.sources.workspace import cached
-from tallyhouse.streaming.base import StreamJob, related_history
+from tallyhouse.streaming.base import StatefulJob, StreamJob
 
 
-class ClientTotals(StreamJob):
+class ClientTotals(StatefulJob):
     """Keeps the totals of each client, day and month over both sources.
 
     The sums are Spark's streaming state, and each batch upserts those that it changed.
     """
 
     inputs = ("bank_transactions", "statement_lines")
-    output_mode = "update"
 
     def __init__(self, namespace: Namespace):
         super().__init__(namespace)
         schema = record(TOTALS[: len(TOTALS_KEY)], row_count=LONG, total_amount=TOTAL)
-        self.totals = namespace.keyed_table("live_totals", schema, TOTALS_KEY)
+        self.table = namespace.keyed_table("live_totals", schema, TOTALS_KEY)
 
     def prepare(self, ledger: DataFrame, statement_lines: DataFrame) -> DataFrame:
         return counted_totals(pooled(ledger, statement_records(statement_lines)))
 
-    def process(self, rows: DataFrame, batch: int) -> None:
-        if self.totals.has_batch(batch):
-            # The state advances only when the batch is consumed, even if its rows are stored.
-            rows.write.format("noop").mode("append").save()
-        else:
-            self.totals.upsert(rows, batch)
-
-    def result(self) -> DataFrame:
-        return self.totals.read()
-
 
 class GatewayVolume(StreamJob):
     """Keeps the gateway's payments per day, counting each message once and late ones apart."""
@@ -58,7 +47,7 @@ class GatewayVolume(StreamJob):
             late_messages=LONG,
             late_amount=TOTAL,
         )
-        self.volume = namespace.keyed_table("daily_volume", schema, ["transaction_day"])
+        self.volume = namespace.keyed_table("daily_volume", schema, ["transaction_day"], 16)
         self.late = namespace.table("late_messages", GATEWAY_MESSAGES)
         self.counted = namespace.table("counted_messages", record(message_id=LONG))
 
@@ -67,7 +56,7 @@ class GatewayVolume(StreamJob):
 
     def process(self, rows: DataFrame, batch: int) -> None:
         is_late = F.col("received_at") > deadline()
-        counted = related_history(self.counted, rows, "message_id")
+        counted = self.counted.related(rows, ["message_id"])
         with cached(rows.distinct().join(counted, "message_id", "left_anti")) as new:
             daily = new.groupBy(day_of("transaction_date").alias("transaction_day")).agg(
                 F.count_if(~is_late).alias("on_time_messages"),

@@ -93,6 +93,21 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
             assert other is None or math.isclose(row[index], other, rel_tol=1e-9, abs_tol=1e-12)
 
 
+def assert_declared_schema(query: str, result: DataFrame) -> None:
+    """The result has the column names and types that are declared for its query, if any are."""
+    lines = Path(__file__).with_name("result_schemas.txt").read_text().splitlines()[1:]
+    if declared := dict(line.split(": ") for line in lines).get(query):
+        assert ", ".join(map(" ".join, result.dtypes)) == declared
+
+
+def rows_read(spark: SparkSession) -> int:
+    """How many rows the local session's tasks have read from files and caches so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    executor = context.env().metricsSystem().getSourcesByName("executor").head()
+    return executor.metricRegistry().counter("recordsRead").getCount()
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -9,17 +9,18 @@ from pyspark.sql import functions as F
 from tallyhouse import schemas
 from tallyhouse.cli import main
 from tallyhouse.jobs import brokerage, staging, totals, upserts
-from tallyhouse.jobs.reconciliation import OpenItems, run_reconciliation
+from tallyhouse.jobs.bank import run_bank_report
+from tallyhouse.jobs.reconciliation import OpenItems, bank_sources, run_reconciliation
 from tallyhouse.plans import reconciliation_sql, staging_sql, totals_sql
 from tallyhouse.plans.loading import brokerage_surrogate_keys
 from tallyhouse.plans.periods import DELIVERY_CUTOFFS, in_batches
-from tallyhouse.plans.staging import bank_sources
-from tallyhouse.sources.adapters import GatewaySource
+from tallyhouse.sources.adapters import TableSource
 from tallyhouse.sources.database import embedded_table
 from tallyhouse.sources.dataset import Dataset
+from tallyhouse.sources.statements import malformed_lines
 from tallyhouse.sources.synthetic import random_transactions, series_transactions
 from tests.awkward_data import MALFORMED_LINES
-from tests.support import assert_matches_sql, bag, failing_write, rows_of
+from tests.support import assert_matches_sql, bag, failing_write, rows_of, rows_read
 
 
 def stored(namespace, name):
@@ -89,17 +90,19 @@ def test_reconciling_a_database_with_a_file(spark, namespace, tmp_path):
             rows_of(run_reconciliation(namespace, ledger, str(file), tolerance))
             for tolerance in (None, 10, 10)
         ]
+        runs.append(rows_of(run_reconciliation(namespace, ledger, str(file), None, reset=True)))
+    assert bag(runs[3]) == bag(runs[0])
     assert sorted(row[0] for row in runs[0]) == list(range(1, 99))
     assert [(row[0], row[4]) for row in bag(runs[1]) - bag(runs[0])] == [(100, 10_000)]
     assert bag(runs[2]) == bag(runs[1])
     assert stored(namespace, "staging").count() == 1100
-    assert [row[2:] for row in rows_of(stored(namespace, "staging_quarantine"))] == [
+    assert [row[2:4] for row in rows_of(stored(namespace, "staging_quarantine"))] == [
         (102, "not a record")
     ]
 
 
 def test_whatever_is_not_staged_is_quarantined(namespace, awkward):
-    sources = bank_sources(awkward) | {3: GatewaySource(awkward.gateway, "feed")}
+    sources = bank_sources(awkward) | {3: TableSource(awkward.gateway, "feed")}
     staged = staging.reload_staging(namespace, sources).read()
     rejects = rows_of(stored(namespace, "staging_quarantine"))
     offered = [awkward.ledger, awkward.statement_lines.where("line_no > 1"), awkward.gateway]
@@ -109,7 +112,7 @@ def test_whatever_is_not_staged_is_quarantined(namespace, awkward):
     assert stored(namespace, "staging_quarantine").count() == 0
 
 
-@pytest.mark.parametrize("table", ["staging", "staging_progress"])
+@pytest.mark.parametrize("table", ["staging", "staging_quarantine", "staging_progress"])
 def test_staging_resumes_wherever_it_stopped(namespace, awkward, table):
     sources = bank_sources(awkward)
     with failing_write(table):
@@ -118,7 +121,8 @@ def test_staging_resumes_wherever_it_stopped(namespace, awkward, table):
     resumed.load(sources, wave_size=7)
     for result in (resumed.summary(), resumed.progress.read()):
         assert_matches_sql(result, awkward.location, staging_sql.STAGE_RESUME)
-    assert bag(resumed.quarantine.read().drop("adapterid")) == bag(sources[2].rejects())
+    malformed = malformed_lines(awkward.statement_lines).drop("delivered_at")
+    assert bag(resumed.quarantine.read().select("origin", "position", "content")) == bag(malformed)
 
 
 def test_open_items_survive_failed_and_repeated_batches(namespace, awkward):
@@ -160,6 +164,24 @@ def test_latest_versions_do_not_depend_on_the_batches(namespace, awkward, job, t
     assert_matches_sql(stored(namespace, "latest"), awkward.location, sql)
 
 
+def test_text_is_read_once_for_a_table_and_its_quarantine(spark, namespace, awkward):
+    lines, responses = awkward.statement_lines, awkward.responses
+    for load, rows in [
+        (lambda: staging.reload_staging(namespace, {2: bank_sources(awkward)[2]}), lines.count()),
+        (lambda: staging.load_statements(namespace, lines), lines.count()),
+        (lambda: totals.import_totals(namespace, responses), responses.count()),
+    ]:
+        before = rows_read(spark)
+        load()
+        assert rows_read(spark) - before == rows
+
+
+def test_running_the_bank_job_again_changes_nothing(namespace, awkward):
+    run_bank_report(awkward, namespace)
+    again = run_bank_report(awkward, namespace)
+    assert_matches_sql(again, awkward.location, reconciliation_sql.BANK_REPORT_RUN)
+
+
 def test_an_export_replaces_the_one_before(namespace, awkward):
     totals.export_totals(namespace, awkward.ledger)
     export = totals.export_totals(namespace, awkward.ledger.where(F.col("client_id") == 12))
@@ -176,6 +198,7 @@ def test_command_line(spark, awkward, tmp_path, capsys):
         (["query", "deposit_segments", *inputs, "--output", str(tmp_path / "out")], "Avaria"),
         (["brokerage", *inputs, "--output", str(tmp_path / "b"), "--as-of", "2025-04-01"], "h "),
         (["reconcile", *sources, *bank, "--tolerance", "2.5"], "account_number"),
+        (["reconcile", *sources, *bank, "--reset", "--also", awkward.path("gateway_messages")], "id"),
         (["totals", *bank], "totals_export"),
         (["stream", "deposit_segments", *inputs, "--output", str(tmp_path / "live")], "true"),
     ]:

@@ -5,7 +5,7 @@ from fractions import Fraction
 
 import pytest
 
-from tallyhouse.operators import comparison, matching
+from tallyhouse.operators import comparison, matching, running
 from tallyhouse.schemas import LEDGER, TRANSACTION_COLUMNS, TRANSACTIONS
 from tallyhouse.sources.gateway import complete_payments
 from tallyhouse.sources.workspace import materialize
@@ -37,7 +37,10 @@ def both_sources(awkward):
 
 
 @pytest.mark.parametrize("tolerance", [None, 0, Decimal("1.5"), 10, 99, 100, 250])
-def test_pairs_at_any_tolerance(awkward, both_sources, tolerance):
+def test_pairs_at_any_tolerance(awkward, both_sources, tolerance, monkeypatch):
+    # Ids with ten rows take the way of crowded ones, and the others are joined directly.
+    monkeypatch.setattr(running, "SAMPLE_EVERY", 1)
+    monkeypatch.setattr(running, "CROWDED_ROWS", 100)
     ledger, records = both_sources
     sources = materialize(matching.stage({1: awkward.ledger, 2: awkward.statements}))
     expected = [(*row, 2) for row in ledger for other in records if is_match(row, other, tolerance)]

@@ -5,7 +5,7 @@ import importlib
 import pytest
 
 from tallyhouse.plans import find_queries
-from tests.support import assert_matches_sql, rows_of, run_sql
+from tests.support import assert_declared_schema, assert_matches_sql, rows_of, run_sql
 
 QUERIES = find_queries()
 SQL = {
@@ -22,6 +22,7 @@ MAIN_JOBS = [
     "stage_sources",
     "recon_job",
     "recon_breaks",
+    "recon_status_history",
     "client_totals",
     "totals_json_import",
 ]
@@ -30,7 +31,9 @@ MAIN_JOBS = [
 @pytest.mark.parametrize("name", SQL)
 def test_query_on_awkward_rows(spark, awkward_dir, name):
     assert run_sql(awkward_dir, SQL[name])[1], "the awkward rows should give this query a result"
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, SQL[name])
+    result = QUERIES[name](spark, awkward_dir)
+    assert_declared_schema(name, result)
+    assert_matches_sql(result, awkward_dir, SQL[name])
 
 
 @pytest.mark.parametrize("name", MAIN_JOBS)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import controls, deposits, matching, running
-from tallyhouse.operators.skew import expand_copies, lookup
+from tallyhouse.operators.skew import expand_copies, join_unique, lookup
 from tallyhouse.plans import find_queries
 from tests.support import configured, rows_of
 
@@ -41,9 +41,9 @@ def largest_share(result):
         ("funnel_sequence", 6),
         ("funnel_first_touch", 6),
         ("deposit_segments", 5),
-        ("first_deposits", 5),
+        ("first_deposits", 4),
         ("trading_sessions", 2),
-        ("matched_rows", 5),
+        ("matched_rows", 2),
         ("recon_field_tolerances", 4),
         ("recon_three_way", 1),
         ("ledger_totals", 1),
@@ -51,9 +51,11 @@ def largest_share(result):
     ],
 )
 def test_plans_stay_in_the_jvm_and_join_on_keys(spark, sample_dir, capsys, name, most_shuffles):
-    plan = plan_of(find_queries()[name](spark, sample_dir), capsys)
-    assert not re.search("Cartesian|NestedLoop|Broadcast|Python|Pandas", plan)
-    assert len(re.findall(r"\d\) Exchange", plan)) <= most_shuffles
+    result = find_queries()[name](spark, sample_dir)
+    assert not re.search("Cartesian|NestedLoop|Broadcast|Python|Pandas", plan_of(result, capsys))
+    result.collect()
+    as_run = plan_of(result, capsys).partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"- Exchange \(", as_run)) <= most_shuffles
 
 
 def test_the_funnel_reads_only_what_it_needs(spark, sample_dir, capsys):
@@ -101,3 +103,26 @@ def test_one_id_with_very_many_rows_is_not_paired_off(spark):
     assert [row[:2] for row in rows_of(sweep)] == [(0, 0), (1, 150_000)]
     records = statements.withColumn("delivered_at", F.col("transaction_date"))
     assert matching.earliest_confirmations(ledger, records).count() == 150_000
+
+
+def test_a_busy_login_is_joined_where_its_rows_lie(spark):
+    trades = spark.range(0, 300_000, numPartitions=16).selectExpr("if(id % 2 = 0, 1, id) AS login")
+    logins = spark.range(300_000).selectExpr("id AS login", "-id AS user_uid")
+    with configured(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        joined = join_unique(trades, logins, "login").where("user_uid = -login")
+        assert largest_share(joined) < 0.1
+        assert joined.count() == 300_000
+
+
+@pytest.mark.parametrize("tolerance", [None, 10])
+def test_the_pairs_of_a_hot_id_are_made_by_many_tasks(spark, tolerance):
+    rows = spark.range(9_000).selectExpr(
+        "if(id % 3 = 0, 0, id) AS id",
+        "1L AS client_id",
+        "'23' AS account_number",
+        "timestamp_ntz'2024-01-01' AS transaction_date",
+        "100 AS amount",
+    )
+    pairs = matching.reconcile(matching.stage({1: rows, 2: rows}), tolerance)
+    assert pairs.count() == 3_000**2 + 6_000
+    assert largest_share(pairs) < 0.2

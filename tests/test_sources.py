@@ -9,6 +9,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.plans.staging import generate_random
@@ -17,7 +18,7 @@ from tallyhouse.plans.totals_sql import CLIENT_TOTALS
 from tallyhouse.schemas import TRANSACTION_COLUMNS, TRANSACTIONS
 from tallyhouse.sources.database import DatabaseTable, embedded_table
 from tallyhouse.sources.dataset import Dataset
-from tallyhouse.sources.documents import unreadable_documents
+from tallyhouse.sources.documents import items_or_unreadable
 from tallyhouse.sources.statements import malformed_lines, read_statement_files, statement_records
 from tallyhouse.sources.synthetic import ACCOUNT_PREFIX, random_transactions
 from tests.awkward_data import MALFORMED_LINES
@@ -79,6 +80,16 @@ def test_a_database_gives_back_what_it_was_given(spark, awkward):
         assert rows_of(table.read(TRANSACTIONS)) == []
 
 
+def test_connections_read_even_ranges_although_a_few_ids_lie_far_out(spark):
+    ids = [*range(4000), -(10**9), 9 * 10**9]
+    with embedded_table(spark, "ledger") as table:
+        rows = frame(spark, TRANSACTIONS, [(n, 1, "23", "2024-01-01", 5) for n in ids])
+        table.reload(TRANSACTIONS, [rows])
+        assert not any("MOD" in condition for condition in table.key_ranges("id"))
+        shares = rows_of(table.read(TRANSACTIONS).groupBy(F.spark_partition_id()).count())
+    assert [count for _, count in shares] == pytest.approx([len(ids) / 8] * 8, rel=0.05)
+
+
 def test_a_reload_starts_over_after_rows_were_inserted_twice(spark, awkward, monkeypatch):
     append = DatabaseTable.append
 
@@ -97,8 +108,10 @@ def test_only_one_complete_object_with_items_is_readable(spark):
     readable = ['{"items":[]}', ' {"a":{"items":1},\n"items":[{}]} ']
     unreadable = [None, "", "{}", '{"items":null}', '{"items":[]']
     unreadable += ['{"items":[]}]', '{"items":[]},{}']
+    unreadable += [f'{{"items":[{{}}]}},{{"end_of_text":{end}}}] junk' for end in ("true", '"x"')]
     bodies = frame(spark, schemas.record(body=schemas.TEXT), zip(readable + unreadable))
-    assert rows_of(unreadable_documents(bodies)) == list(zip(unreadable))
+    set_aside = items_or_unreadable(bodies).where("is_unreadable").select("body")
+    assert rows_of(set_aside) == list(zip(unreadable))
 
 
 def test_exported_documents_hold_every_total(spark, data_dir):

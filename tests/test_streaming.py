@@ -1,6 +1,7 @@
 """Each stream reaches the batch result from shuffled arrivals, failing after each of its writes."""
 
 import random
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +11,7 @@ from tallyhouse.plans.periods import REPORTING_DAY
 from tallyhouse.sources.dataset import INPUT_SCHEMAS, Dataset
 from tallyhouse.streaming.registry import STREAM_JOBS
 from tests.awkward_data import awkward_tables
-from tests.support import arrow_table, assert_matches_sql, failing_write
+from tests.support import arrow_table, assert_matches_sql, failing_write, frame, rows_read
 
 # The tables of each job, in the order in which it writes them.
 WRITES = {
@@ -20,7 +21,7 @@ WRITES = {
     "gateway_daily_volume": ["daily_volume_changes", "late_messages", "counted_messages"],
     "deposit_segments": ["depositors_changes"],
     "first_deposits": ["live_first_deposits_changes"],
-    "funnel": ["live_funnel_changes", "live_milestones_changes"],
+    "funnel": ["live_funnel"],
     "reconcile": ["confirmed_pairs", "seen_ledger", "seen_payments"],
     "unconfirmed_alerts": ["mentions", "gateway_clock", "alerts_changes", "waiting_rows"],
 }
@@ -52,3 +53,28 @@ def test_arrival_order_and_failures_change_nothing(spark, namespace, awkward, tm
     deliver(2)
     sql = getattr(streams_sql, f"STREAM_{name.upper()}")
     assert_matches_sql(restarted().follow(inbox), awkward.location, sql)
+
+
+@pytest.mark.parametrize(
+    "name", ["deposit_segments", "first_deposits", "funnel", "unconfirmed_alerts"]
+)
+def test_a_small_batch_does_not_read_the_history(spark, namespace, tmp_path, name):
+    history = 600
+    rows_for = {
+        "broker_users": lambda n: (n, "2025-02-01", "Avaria"),
+        "broker_operations": lambda n: ("deposit", "2025-02-02", f"login{n}", 10),
+        "broker_trades": lambda n: (f"login{n}", "2025-02-03"),
+        "bank_transactions": lambda n: (n, 1, "23", "2025-02-01", 10),
+        "gateway_messages": lambda n: (n, "payment", n, 1, "23", "2025-02-01", 10, "2025-03-01"),
+    }
+    accounts = [(f"login{n}", n, "real") for n in range(history + 1)]
+    known = SimpleNamespace(logins=frame(spark, INPUT_SCHEMAS["broker_logins"], accounts))
+    job = STREAM_JOBS[name](namespace, known, REPORTING_DAY)
+    for part, numbers in enumerate([range(history), [history]]):
+        for table in job.inputs:
+            (folder := tmp_path / f"{table}.parquet").mkdir(exist_ok=True)
+            rows = arrow_table(INPUT_SCHEMAS[table], map(rows_for[table], numbers))
+            pq.write_table(rows, folder / f"part-{part}.parquet")
+        before = rows_read(spark)
+        job.follow(Dataset(spark, str(tmp_path)))
+    assert 0 < rows_read(spark) - before < history / 10

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from tallyhouse.schemas import LONG, TEXT, record
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.tables import Namespace
-from tallyhouse.sources.workspace import materialize, shared_folder, tidy_workspace
+from tallyhouse.sources.workspace import (
+    materialize,
+    only_keeping,
+    shared_folder,
+    supersede,
+    tidy_workspace,
+)
 from tests.support import bag, frame, rows_of
 
 SCHEMA = record(key=LONG, value=TEXT)
@@ -56,7 +62,7 @@ def test_only_the_versions_of_this_run_are_removed(spark, namespace):
     earlier_run = namespace.table("things", SCHEMA)
     earlier_run.replace(frame(spark, SCHEMA, [(1, "a")]))
     earlier_rows = earlier_run.read()
-    table, versions = namespace.recreate().table("things", SCHEMA), []
+    table, versions = namespace.table("things", SCHEMA), []
     for _ in range(3):
         table.truncate()
         versions.append(table.folder)
@@ -64,6 +70,20 @@ def test_only_the_versions_of_this_run_are_removed(spark, namespace):
     assert rows_of(earlier_rows) == [(1, "a")]
 
 
+@pytest.mark.parametrize("what", ["namespace", "table"])
+def test_recreating_empties_a_table_and_forgets_its_batches_in_any_session(spark, namespace, what):
+    rows, table = frame(spark, SCHEMA, [(1, "a")]), namespace.table("things", SCHEMA)
+    table.append(rows, batch="first")
+    table.replace(table.read())
+    earlier_rows = table.read()
+    {"namespace": namespace, "table": table}[what].recreate()
+    elsewhere = Namespace(spark.newSession(), f"{namespace.name}_2", namespace.folder.path)
+    for reopened in (place.table("things", SCHEMA) for place in (namespace, elsewhere)):
+        assert rows_of(reopened.read()) == rows_of(reopened.spark.table(reopened.name)) == []
+    reopened.append(rows, batch="first")
+    assert rows_of(reopened.read()) == rows_of(earlier_rows) == [(1, "a")]
+
+
 def test_the_tables_of_others_are_left_alone(spark, namespace):
     spark.range(3).write.saveAsTable(namespace.qualified("theirs"))
     with pytest.raises(ValueError, match="managed data"):
@@ -92,6 +112,14 @@ def test_intermediate_results_lie_in_the_shared_folder_until_tidied(spark):
     assert earlier.count() == 3
 
 
+def test_a_loop_keeps_only_its_latest_pass(spark):
+    shared = Folder(spark, shared_folder(spark))
+    before = len(shared.names("rows_"))
+    rows = only_keeping(lambda: materialize(materialize(spark.range(3))))
+    rows = supersede(rows, rows.where("id > 0"))
+    assert (rows.count(), len(shared.names("rows_"))) == (2, before + 1)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
