@@ -32,7 +32,12 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, rows: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 5, rate: float = 0.3
+        cls,
+        rows: np.ndarray,
+        labels: np.ndarray,
+        trees: int = 60,
+        depth: int = 5,
+        rate: float = 0.3,
     ) -> "BoostedTrees":
         """Fit each tree to the gradient of the logistic loss that the earlier ones leave."""
         if not len(rows):

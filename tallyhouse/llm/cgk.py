@@ -1,9 +1,10 @@
 """Searching sequences for approximate occurrences of items, by edit distance.
 
 The random walk of Chakraborty, Goldenberg and Koucky (STOC 2016) writes down the symbol that it
-stands on, and steps forward if a coin for that symbol and moment says so. Two walks that fall out of
-step at an edit drift until they meet again, and then stay together, so few edits leave few differing
-places. Sampling places of the result is therefore a locality-sensitive hash for edit distance.
+stands on, and steps forward if a coin for that symbol and moment says so. Two walks that fall out
+of step at an edit drift until they meet again, and then stay together, so few edits leave few
+differing places. Sampling places of the result is therefore a locality-sensitive hash for edit
+distance.
 
 Symbols are positive integers, and 0 stands for any symbol that no item has.
 """

@@ -10,6 +10,7 @@ import math
 import string
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,9 @@ _SIZE_STEP = 1.125
 class BenchmarkIndex:
     """One block of items, grouped by length."""
 
-    def __init__(self, texts: pa.Array, edit_share: float, recall: float, min_words: int, seed: int):
+    def __init__(
+        self, texts: pa.Array, edit_share: float, recall: float, min_words: int, seed: int
+    ):
         words = _plain_words(texts)
         self._vocabulary = words.binaries().unique()
         items = np.split(self._symbols(words), words.bounds[1:])[:-1]
@@ -128,13 +131,16 @@ def _identity() -> Column:
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[tuple[pa.Array, pa.Array]]:
-    """The ids and texts of the distinct items, dealt by hash into blocks of ``block_bytes``."""
-    text = or_empty("text").alias("text")
+    """The distinct items' ids and texts. No block exceeds ``block_bytes`` by over one item."""
+    text, size = or_empty("text").alias("text"), F.octet_length("text")
     items = materialize(benchmark.groupBy(text).agg(F.min("item_id").cast("long").alias("item_id")))
-    blocks = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes
+    for blocks in (2**doublings for doublings in count()):
+        block_no = F.pmod(F.xxhash64("text"), F.lit(blocks))
+        sizes = items.groupBy(block_no).agg((F.sum(size) - F.max(size)).alias("bytes"))
+        if not sizes.where(F.col("bytes") > block_bytes).count():
+            break
     for number in range(blocks):
-        block = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == number).toArrow()
-        block = block.sort_by("text")
+        block = items.where(block_no == number).toArrow().sort_by("text")
         yield block["item_id"].combine_chunks(), block["text"].combine_chunks()
     release(items)
 

@@ -4,9 +4,10 @@ A fingerprint is cut into segments and mapped to the point of their bit counts.
 that point one step along one axis, so the Manhattan distance between points is a lower bound of the
 Hamming distance, and a range join on the points loses no pair.
 
-The range join runs on the grid of unit cells. Two points within a radius have a cell halfway between
-them, so each point is sent to the cells within half the radius and the cells are equi-joined. A cell
-thus holds only points from next to it, however large a family of near copies is.
+The range join runs on the grid of unit cells. Two points within a radius have a cell halfway
+between them, so each point is sent to the cells within half the radius and the cells are
+equi-joined. A cell thus holds only points from next to it, however large a family of near copies
+is.
 """
 
 import operator

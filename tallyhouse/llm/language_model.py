@@ -47,8 +47,8 @@ def score_documents(
     training), ``train_tokens`` and ``perplexity`` per token. At most ``common_words`` short words
     are broadcast, which changes no result.
 
-    An empty or null text is just the end. Each row is scored and counted, repeated or without an id.
-    With nothing to learn from, the vocabulary's weights stand. Other columns are ignored.
+    An empty or null text is just the end. Each row is scored and counted, repeated or without an
+    id. With nothing to learn from, the vocabulary's weights stand. Other columns are ignored.
     """
     texts = docs.select(
         F.col("doc_id").cast("long"),
@@ -94,7 +94,9 @@ def _count_words(batches: Batches) -> Batches:
         yield pa.record_batch({"word": coded.dictionary, "count": counts})
 
 
-def _expected_counts(counts: DataFrame, vocabulary: Vocabulary, log_probs: np.ndarray) -> np.ndarray:
+def _expected_counts(
+    counts: DataFrame, vocabulary: Vocabulary, log_probs: np.ndarray
+) -> np.ndarray:
     def expect(batches):
         for part, lattice in _lattices(batches, vocabulary):
             yield lattice.expected_counts(log_probs, part["count"].to_numpy())

@@ -1,4 +1,4 @@
-"""All the ways of spelling words with a subword vocabulary, summed in log space (Kudo, ACL 2018)."""
+"""All the ways of spelling words with subword pieces, summed in log space (Kudo, ACL 2018)."""
 
 from collections.abc import Mapping
 from itertools import pairwise

@@ -1,10 +1,10 @@
 """Minimum-covariance-determinant estimates for many pools of points at once, in DataFrames alone.
 
-Each concentration step (Rousseeuw and Van Driessen, Technometrics 1999) re-estimates a pool from the
-share of its points that is nearest under the last estimate, which lowers the determinant. No pool is
-ever sorted or gathered: tasks add up the points' moments in narrow bins of distance, and the nearest
-bins are summed, the last one in proportion. A floor on each variance keeps the covariance regular
-when most points agree in a feature.
+Each concentration step (Rousseeuw and Van Driessen, Technometrics 1999) re-estimates a pool from
+the share of its points that is nearest under the last estimate, which lowers the determinant. No
+pool is ever sorted or gathered: tasks add up the points' moments in narrow bins of distance, and
+the nearest bins are summed, the last one in proportion. A floor on each variance keeps the
+covariance regular when most points agree in a feature.
 """
 
 import math

@@ -1,9 +1,9 @@
 """Finding and redacting personal data with boosted trees over candidate spans.
 
 Strict patterns find the emails, IP addresses, cards and phone numbers that need no judgement. Loose
-generators then propose overlapping candidates, trees score each by its format and context, and those
-whose calibrated probability reaches their kind's threshold are added. Detection is one pass over the
-texts, without a shuffle.
+generators then propose overlapping candidates, trees score each by its format and context, and
+those whose calibrated probability reaches their kind's threshold are added. Detection is one pass
+over the texts, without a shuffle.
 """
 
 from collections import defaultdict
@@ -94,10 +94,10 @@ def fit_detector(
 ) -> Detector:
     """Learn from ``examples``: each a ``text`` with its true ``spans`` (kind, start and end).
 
-    Up to ``sample_candidates`` of their candidates, drawn by hash, are used. Those of three quarters
-    of the texts grow the trees. The rest calibrate them, and set each kind's threshold at the lowest
-    probability, from one half up, at which they reach ``precision``. A kind that never does, as with
-    no examples at all, adds no spans.
+    Up to ``sample_candidates`` of their candidates, drawn by hash, are used. Those of three
+    quarters of the texts grow the trees. The rest calibrate them, and set each kind's threshold at
+    the lowest probability, from one half up, at which they reach ``precision``. A kind that never
+    does, as with no examples at all, adds no spans.
     """
 
     def describe(batches):
@@ -115,7 +115,8 @@ def fit_detector(
             if rows:
                 yield pa.RecordBatch.from_pylist(rows)
 
-    texts = examples.select(F.xxhash64("text").alias("draw"), or_empty("text").alias("text"), "spans")
+    text = or_empty("text")
+    texts = examples.select(F.xxhash64(text).alias("draw"), text.alias("text"), "spans")
     schema = "draw bigint, kind string, true boolean, features array<double>"
     described = map_batches(texts, describe, schema)
     sample = described.orderBy("draw", "features").limit(sample_candidates).toArrow()
@@ -148,7 +149,7 @@ def _select(text: str, margins: dict[Span, float]) -> list[tuple]:
     covered, added = np.zeros((2, len(text)), bool)
     for _, start, end, _ in found:
         covered[start:end] = True
-    for span in sorted(margins, key=lambda span: (-margins[span], span.start - span.end, span.start)):
+    for span in sorted(margins, key=lambda one: (-margins[one], one.start - one.end, one.start)):
         place = slice(span.start, span.end)
         if not covered[place].all() and not added[place].any():
             added[place] = True

@@ -64,8 +64,9 @@ CUES = {
     "ssn": ("ssn", "social", "security"),
     "iban": ("iban", "account", "konto", "compte", "cuenta"),
     "secret": ("password", "passwd", "pwd", "secret", "token", "key", "apikey", "bearer"),
-    "harmless": tuple(
-        "order invoice isbn version build commit sha checksum total price ref sku serial date".split()
+    "harmless": (
+        *("order", "invoice", "total", "price", "ref", "sku", "serial", "isbn", "date"),
+        *("version", "build", "commit", "sha", "checksum"),
     ),
 }
 _CONTEXT = 32

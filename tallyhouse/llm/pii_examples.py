@@ -104,9 +104,10 @@ _PASSAGE = 400
 
 
 def planted_examples(docs: DataFrame, examples: int = 6000, passages: int = 500) -> DataFrame:
-    """That many short texts (:data:`EXAMPLE_SCHEMA`), set in words of up to ``passages`` documents."""
+    """Short texts (:data:`EXAMPLE_SCHEMA`), set in the words of up to ``passages`` documents."""
     text = or_empty("text")
-    middle = F.substring(text, F.greatest((F.length(text) - _PASSAGE) / 2, F.lit(1)).cast("int"), _PASSAGE)
+    start = F.greatest((F.length(text) - _PASSAGE) / 2, F.lit(1)).cast("int")
+    middle = F.substring(text, start, _PASSAGE)
     drawn = docs.select(F.xxhash64("doc_id", text).alias("draw"), middle.alias("passage"))
     sample = drawn.orderBy("draw", "passage").limit(passages).collect()
     words = re.findall(r"\b[^\W\d_]{1,19}\b[.,]?", " ".join(row.passage for row in sample)) or [""]
@@ -133,7 +134,8 @@ def _example(random: Random, words: list[str]) -> dict:
         if kind:
             spans.append({"kind": kind, "start": len(text), "end": len(text) + len(value)})
         closing = '"' if lead.endswith('"') else ""
-        text += value + closing + random.choice([" ", " ", " ", ", ", ". ", "\n"]) + prose([0, 3, 6])
+        text += value + closing + random.choice([" ", " ", " ", ", ", ". ", "\n"])
+        text += prose([0, 3, 6])
     return {"text": text, "spans": spans}
 
 

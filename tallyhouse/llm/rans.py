@@ -1,7 +1,7 @@
 """Static range asymmetric numeral systems (Duda 2013), interleaved as by Giesen (2014).
 
-Symbol ``i`` of a block belongs to coder ``i mod lanes``. All coders share one stream of 32-bit words
-and step together, so each step is a few vector operations.
+Symbol ``i`` of a block belongs to coder ``i mod lanes``. All coders share one stream of 32-bit
+words and step together, so each step is a few vector operations.
 """
 
 import zlib

@@ -71,9 +71,10 @@ def _with_first(rows: DataFrame, max_distance: int) -> DataFrame:
     rows = materialize(rows)
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min("member").alias("first")))
     labels = connected_components(close_pairs(distinct.select("fingerprint"), max_distance))
-    linked = distinct.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint")
+    nodes = labels.withColumnRenamed("node", "fingerprint")
+    linked = distinct.join(nodes, "fingerprint")
     leaders = linked.groupBy("component").agg(F.min("first").alias("leader"))
-    led = lookup(labels, leaders, ["component"]).select(F.col("node").alias("fingerprint"), "leader")
+    led = lookup(nodes, leaders, ["component"])
     firsts = materialize(
         distinct.join(led, "fingerprint", "left").select(
             "fingerprint", F.coalesce("leader", "first").alias("first")

@@ -44,7 +44,8 @@ def write_token_files(
     def tokenize(batches):
         for batch in batches:
             for part in pieces(batch["text"], tokens.PIECE_BYTES):
-                data, offsets = unpack(tokens.encoder(definition).encode(batch["text"][part], end_id))
+                wide = tokens.encoder(definition).encode(batch["text"][part], end_id)
+                data, offsets = unpack(wide)
                 ids = pack(data.view(tokens.ID).astype(narrow), offsets // tokens.ID.itemsize)
                 yield pa.record_batch({"doc_id": batch["doc_id"][part], "ids": ids})
 

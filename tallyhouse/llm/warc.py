@@ -168,6 +168,7 @@ def _chunked(records: DataFrame, chunk_bytes: int) -> DataFrame:
 def _write_in_order(chunks: DataFrame, path: str, level: int) -> None:
     def write(batches, output):
         parts = (batch[piece] for batch in batches for piece in pieces(batch["data"]))
-        warc_format.write_records((row for part in parts for row in part.to_pylist()), output, level)
+        rows = (row for part in parts for row in part.to_pylist())
+        warc_format.write_records(rows, output, level)
 
     write_partitions(chunks.select(*_WRITTEN), path, ".warc.gz", write)

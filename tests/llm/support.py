@@ -71,6 +71,11 @@ def listed(rows: DataFrame, *columns: str) -> list[tuple]:
     return in_order(tuple(row) for row in (rows.select(*columns) if columns else rows).collect())
 
 
+def sample_texts(spark: SparkSession, data_dir: str) -> list[tuple]:
+    """The ids and texts of an input folder's documents, by id."""
+    return listed(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id", "text")
+
+
 def in_order(rows) -> list[tuple]:
     """Sort tuples that may hold nulls, which come first."""
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])

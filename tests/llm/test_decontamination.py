@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tallyhouse.llm import cgk, decontamination, queries
-from tests.llm.support import corpus, frame, in_order, listed, prose
+from tests.llm.support import corpus, frame, in_order, listed, prose, sample_texts
 
 ITEMS = [(n, prose(9000 + n, 10 + 3 * n)) for n in range(30)]
 SCHEMA = "item_id long, text string"
@@ -89,7 +89,7 @@ def test_empty_tables(spark):
 
 
 def test_the_query_flags_every_literal_copy_and_only_true_matches(spark, sample_dir):
-    texts = dict(listed(queries.read_table(spark, sample_dir, "documents"), "doc_id", "text"))
+    texts = dict(sample_texts(spark, sample_dir))
     items = dict(listed(queries.read_table(spark, sample_dir, "benchmark")))
     verdicts = queries.benchmark_leaks(spark, sample_dir).collect()
     assert len(verdicts) == len(texts)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import pii, pii_candidates, queries
 from tallyhouse.llm.boosting import BoostedTrees
 from tallyhouse.llm.pii_examples import EXAMPLE_SCHEMA, planted_examples
-from tests.llm.support import corpus, frame, in_order, listed
+from tests.llm.support import corpus, frame, in_order, listed, sample_texts
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -106,13 +106,14 @@ def test_without_examples_only_the_certain_spans_are_found(spark):
     assert planted_examples(frame(spark, []), examples=10).count() == 10
     strict = pii.fit_detector(spark.createDataFrame([(None, None)], EXAMPLE_SCHEMA))
     docs = frame(spark, [(1, "ba " * 200_000 + "a@b.example (202) 555-0178")])
-    assert docs.select(strict.spans(F.col("text"))).first()[0] == [("email", 600_000, 600_011, True)]
+    found = docs.select(strict.spans(F.col("text"))).first()[0]
+    assert found == [("email", 600_000, 600_011, True)]
     assert frame(spark, []).select(strict.redact(F.col("text"))).collect() == []
 
 
 def test_the_query_equals_the_plain_patterns(spark, sample_dir):
     expected = []
-    for doc_id, text in listed(queries.read_table(spark, sample_dir, "documents"), "doc_id", "text"):
+    for doc_id, text in sample_texts(spark, sample_dir):
         spans = sorted(plain_spans(text), key=lambda span: span[1])
         joined = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in PATTERNS]

@@ -19,7 +19,7 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
 
 def documents(spark, rows):
-    return frame(spark, [(n, text, None, "web", text and len(text) or 0) for n, text in rows], SCHEMA)
+    return frame(spark, [(n, text, None, "web", len(text or "")) for n, text in rows], SCHEMA)
 
 
 @pytest.fixture(scope="module")

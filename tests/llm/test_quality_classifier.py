@@ -20,7 +20,8 @@ LABELS = "doc_id long, quality int"
 def text_of(doc_id: int) -> str:
     """Prose, which for every fourth id is deliberately turned into junk."""
     words = prose(doc_id, 30 + doc_id % 200).split()
-    junk = ["!! ".join(words).upper(), " | ".join(words), " ".join(words[:1] * 40 + words[1:2] * 40)]
+    stutter = words[:1] * 40 + words[1:2] * 40
+    junk = ["!! ".join(words).upper(), " | ".join(words), " ".join(stutter)]
     return " ".join(words) if doc_id % 4 else junk[doc_id % 3]
 
 

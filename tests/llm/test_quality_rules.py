@@ -16,14 +16,15 @@ def plain_counts(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen, letters = Counter(windows), "".join(words)
-    repeated = {n + step for n, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
+    starts = (n for n, window in enumerate(windows) if seen[window] > 1)
+    repeated = {start + step for start in starts for step in range(3)}
     symbols = sum(map(letters.count, "#*$%&|<>"))
     return len(words), len(letters), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
 def test_the_counts_equal_their_definitions(spark):
-    texts = ["a a a a", "a b c x a b c", "a b c\na b c\r\n \n \na b c", "A b c a b c <#>", "a 1 2 1 2 1"]
-    rows = [*corpus(20), *enumerate(texts, 500)]
+    texts = ["a a a a", "a b c x a b c", "a b c\na b c\r\n \n \na b c", "A b c a b c <#>"]
+    rows = [*corpus(20), *enumerate(texts, 500), (600, "a 1 2 1 2 1")]
     counted = quality_rules.text_statistics(frame(spark, rows), "doc_id")
     expected = in_order((doc_id, *plain_counts(text)) for doc_id, text in rows)
     assert listed(counted, "doc_id", *quality_rules.COUNTS[:5]) == expected
@@ -44,10 +45,11 @@ def test_a_fifth_of_outliers_does_not_move_the_estimate(spark, monkeypatch, broa
         # Ordinary in each coordinate, but against the correlation.
         points[:400] = draw.normal([2, -2 * slope], 0.2, (400, 2))
         true += list(np.einsum("ni,ij,nj->n", points, np.linalg.inv(covariance), points))
-        rows += [(len(rows) + n, pool, *point) for n, point in enumerate((points + centre).tolist())]
+        rows += [(n, pool, *point) for n, point in enumerate((points + centre).tolist(), len(rows))]
     points = spark.createDataFrame(rows, "number int, pool string, x double, y double")
     estimates = mcd.fit(points, {"x": 0.01, "y": 0.01})
-    distances = listed(mcd.with_distances(points, estimates, ["x", "y"]), "number", "squared_distance")
+    measured = mcd.with_distances(points, estimates, ["x", "y"])
+    distances = listed(measured, "number", "squared_distance")
     ratios = np.array([distance for _, distance in distances]) / true
     far = np.array(true) > 2
     assert 0.5 < ratios[far].min() and ratios[far].max() < 1.3
@@ -82,8 +84,8 @@ def test_hardly_any_documents(spark, texts, kept):
 
 def test_the_query_keeps_good_documents_and_runs_no_python(spark, sample_dir):
     verdicts = queries.outlier_verdicts(spark, sample_dir)
-    counted = quality_rules.text_statistics(queries.read_table(spark, sample_dir, "documents"), "lang")
-    for result in (verdicts, counted):
+    docs = queries.read_table(spark, sample_dir, "documents")
+    for result in (verdicts, quality_rules.text_statistics(docs, "lang")):
         assert "Python" not in result._jdf.queryExecution().executedPlan().toString()
     labelled = verdicts.join(queries.read_table(spark, sample_dir, "labels"), "doc_id")
     kept = labelled.where("NOT base_failed").toPandas().groupby("quality").kept.mean()

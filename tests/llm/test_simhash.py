@@ -9,7 +9,7 @@ import xxhash
 
 from tallyhouse.llm import queries, simhash
 from tallyhouse.llm.hamming_join import close_pairs
-from tests.llm.support import corpus, frame, in_order, listed, prose, words_of
+from tests.llm.support import corpus, frame, in_order, listed, prose, sample_texts, words_of
 
 
 def signed(bits: int) -> int:
@@ -83,6 +83,6 @@ def test_no_documents(spark):
 
 
 def test_the_query_equals_brute_force(spark, sample_dir):
-    rows = listed(queries.read_table(spark, sample_dir, "documents"), "doc_id", "text")
+    rows = sample_texts(spark, sample_dir)
     expected = [(n, f"{value % 2**64:016x}", first) for n, value, first in plain_components(rows)]
     assert listed(queries.simhash_components(spark, sample_dir)) == expected

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tallyhouse.llm import queries, token_files, token_format
 from tallyhouse.llm.rans import DamagedBlock, FrequencyTable
 from tallyhouse.llm.tokens import tokenizer_file
-from tests.llm.support import corpus, frame, in_order, listed
+from tests.llm.support import corpus, frame, in_order, listed, sample_texts
 from tests.llm.test_tokens import plain_ids
 
 NAME = "word_bpe_49k.json"
@@ -80,7 +80,7 @@ def test_an_empty_corpus_differs_from_an_unfinished_one(spark, tmp_path):
 
 def test_the_query_equals_the_tokenizer(spark, sample_dir):
     expected, start = [], 0
-    for doc_id, text in listed(queries.read_table(spark, sample_dir, "documents"), "doc_id", "text"):
+    for doc_id, text in sample_texts(spark, sample_dir):
         ids = stored_ids(text)
         expected.append((doc_id, start, len(ids) // 4, zlib.crc32(ids)))
         start += len(ids) // 4

@@ -19,7 +19,7 @@ PAGES = [
     (1, "https://short.example/", "x" * 99),
     (2, "https://short.example/", "x" * 99),
     (3, None, None),
-    (50, "https://a.example/b c\r\nWARC-Type: revisit", "\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n"),
+    (50, "http://a.example/b c\r\nWARC-Type: revisit", "\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n"),
     (51, "https://long.example/", LONG),
     (52, "https://long.example/again", LONG),
     (52, "https://long.example/again", LONG),
