@@ -5,8 +5,9 @@ Two rows of different sources match when their ids are equal and either
 * their fingerprints are equal (an exact match), or
 * client, account and the full time are equal, and the amounts are within the tolerance.
 
-Ids are not unique, so a row may be in many pairs. Ordinary ids are joined directly, with one shuffle
-of each side. For a crowded id, copies of a row are counted before the join and multiplied out after.
+Ids are not unique, so a row may be in many pairs. Ordinary ids are joined directly, with one
+shuffle of each side. For a crowded id, copies of a row are counted before the join and multiplied
+out after.
 """
 
 from collections.abc import Mapping

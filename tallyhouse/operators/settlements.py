@@ -1,8 +1,8 @@
 """Explaining lump-sum settlements by the ledger transactions that add up to them.
 
-The search meets in the middle (Horowitz and Sahni, 1974), as an equi-join. Every subset of a pool is
-a head followed by a tail, so the sums of heads and of tails are listed apart, and a settlement looks
-up the tail that each head lacks. The cost does not depend on how large the amounts are.
+The search meets in the middle (Horowitz and Sahni, 1974), as an equi-join. Every subset of a pool
+is a head followed by a tail, so the sums of heads and of tails are listed apart, and a settlement
+looks up the tail that each head lacks. The cost does not depend on how large the amounts are.
 """
 
 import math
@@ -37,8 +37,8 @@ def explain_settlements(ledger: DataFrame, messages: DataFrame, effort: int = 16
 
     The parts are distinct ledger rows of the settlement's client that no message mentions, and add
     up to ``settled_amount`` exactly. ``found_in`` names their pool. A settlement takes the fewest
-    parts that its whole pool offers. Where settlements compete, the one that needs fewer parts wins,
-    and then the earlier message. The result does not depend on partitioning.
+    parts that its whole pool offers. Where settlements compete, the one that needs fewer parts
+    wins, and then the earlier message. The result does not depend on partitioning.
 
     A settlement makes at most ``2 ** effort`` lookups. By default that covers every subset of 32
     rows, any four of 361, any two of 65,535, and one row or all rows of any pool. Beyond that there
@@ -72,7 +72,7 @@ def explain_settlements(ledger: DataFrame, messages: DataFrame, effort: int = 16
 
     outcome = stack(outcomes)
     found = outcome.where("state = 'served'").join(parts, ["id", "part"])
-    doubts = outcome.where("state = 'undecided'").select("message_id", F.col("state").alias("doubt"))
+    doubts = outcome.where("state = 'undecided'").selectExpr("message_id", "state AS doubt")
     return (
         settlements.select("message_id", F.col("amount").alias("settled_amount"))
         .join(doubts.distinct(), "message_id", "left")
@@ -167,8 +167,8 @@ def _halves(members: DataFrame, effort: int) -> DataFrame:
 def _smallest_subsets(settlements: DataFrame, halves: DataFrame) -> DataFrame:
     """The ``size`` and ``members`` of the smallest subset that adds up to each settlement."""
     heads, tails = (
-        halves.where(F.col("is_head") == is_head).select(*_POOL, "sum", F.col("members").alias(name))
-        for is_head, name in ((True, "head"), (False, "tail"))
+        halves.where(side).select(*_POOL, "sum", F.col("members").alias(name))
+        for side, name in (("is_head", "head"), ("NOT is_head", "tail"))
     )
     # A pool's heads are dealt into slices, so that no one task pairs them all with its settlements.
     slices = heads.groupBy(_POOL).agg(F.ceil(F.count("*") / _HEADS_PER_SLICE).alias("slices"))

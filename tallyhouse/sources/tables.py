@@ -284,14 +284,9 @@ class KeyedTable:
         self.name = namespace.create_view(name, self._latest_sql(self._changes.name))
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that agree with a row of ``matching``.
-
-        ``matching`` has some or all of the key columns.
-        """
-        if matching is None:
-            changes = self._changes.read()
-        else:
-            changes = self._changes.related(matching, [n for n in self.key if n in matching.columns])
+        """The current rows, or those with the key of a row of ``matching``."""
+        log = self._changes
+        changes = log.read() if matching is None else log.related(matching, self.key)
         if self._changes.write_count() <= 1:
             return changes.where(~F.col("deleted")).select(self.schema.names)
         return changes.sparkSession.sql(self._latest_sql("{changes}"), changes=changes)

@@ -149,7 +149,8 @@ class Funnel(StatefulJob):
             for frame in frames:
                 news = map(frame.get, milestones.names)
                 after = tuple(
-                    min(filter(pd.notna, [old, *new]), default=None) for old, new in zip(after, news)
+                    min(filter(pd.notna, [old, *new]), default=None)
+                    for old, new in zip(after, news)
                 )
             if after != before:
                 state.update(after)

@@ -1,8 +1,6 @@
 """Streams that compare the ledger with the gateway feed.
 
-Either side of a transaction may come months after the other. Streaming state without a watermark
-would hold both sources for ever, so what has been seen is kept in tables instead, and each batch
-looks up only its own ids there.
+Either side of a transaction may come months after the other, so neither stream has a watermark.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,16 +13,24 @@ from tallyhouse.operators.skew import stack
 from tallyhouse.schemas import LONG, TEXT, TIME, TRANSACTION_COLUMNS, TRANSACTIONS, record
 from tallyhouse.sources.gateway import PAYMENT, complete_payments, deadline, of_type
 from tallyhouse.sources.tables import Namespace
-from tallyhouse.sources.workspace import cached
+from tallyhouse.sources.workspace import cached, materialize, release
 from tallyhouse.streaming.base import StreamJob
 
+_UNMENTIONED = """
+    SELECT DISTINCT * FROM {rows} AS due LEFT ANTI JOIN {mentions} AS mention
+    ON due.id = mention.id AND mention.first_mention <= due.deadline
+"""
+
 
 def _is_message() -> Column:
     return F.col("message_id").isNotNull()
 
 
 class Reconciliation(StreamJob):
-    """Appends each matching pair of a ledger row and a payment once both have arrived."""
+    """Appends each matching pair of a ledger row and a payment once both have arrived.
+
+    What has been seen is kept in tables, and each batch looks up only its own ids there.
+    """
 
     inputs = ("bank_transactions", "gateway_messages")
 
@@ -62,43 +68,55 @@ class UnconfirmedAlerts(StreamJob):
 
     The clock is the latest time at which any message was received. A row waits until the clock
     passes its deadline. Its alert is withdrawn if a message turns up that was received in time.
+
+    The state store knows each id's first mention, and hands it to every batch that touches the id.
+    Alerts and withdrawals are only appended, and ``alerts`` shows those that stand, so a batch
+    reads nothing but the rows that are still waiting.
     """
 
     inputs = ("bank_transactions", "gateway_messages")
+    output_mode = "update"
 
     def __init__(self, namespace: Namespace):
         super().__init__(namespace)
         schema = record(TRANSACTIONS, deadline=TIME)
-        self.mentions = namespace.table("mentions", record(id=LONG, received_at=TIME))
-        self.clock = namespace.table("gateway_clock", record(received_at=TIME))
+        self.clock = namespace.table("gateway_clock", record(last_mention=TIME))
+        self.withdrawals = namespace.table("withdrawals", record(id=LONG, first_mention=TIME))
+        self.raised = namespace.table("raised_alerts", schema)
         self.waiting = namespace.table("waiting_rows", schema)
-        self.alerts = namespace.keyed_table("alerts", schema, TRANSACTION_COLUMNS)
+        self.alerts = namespace.create_view(
+            "alerts", _UNMENTIONED.format(rows=self.raised.name, mentions=self.withdrawals.name)
+        )
 
     def prepare(self, ledger: DataFrame, messages: DataFrame) -> DataFrame:
-        return stack([ledger, messages.select("message_id", "id", "received_at")])
+        # A ledger row is a key of its own, and also touches the key that stands for its id.
+        keys = F.explode(F.array(F.struct(*TRANSACTION_COLUMNS), F.lit(None))).alias("row")
+        rows = ledger.select("id", keys, deadline().alias("deadline"))
+        return (
+            stack([rows, messages.select("id", "received_at")])
+            .groupBy("id", "row")
+            .agg(
+                F.min("deadline").alias("deadline"),
+                F.min("received_at").alias("first_mention"),
+                F.max("received_at").alias("last_mention"),
+            )
+        )
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        messages = rows.where(_is_message())
-        first_mentions = messages.groupBy("id").agg(F.min("received_at").alias("received_at"))
-        self.mentions.append(first_mentions.dropna(), batch)
-        latest = stack([self.clock.read(), messages]).agg(F.max("received_at").alias("received_at"))
+        rows = materialize(rows)
+        latest = stack([self.clock.read(), rows]).agg(F.max("last_mention").alias("last_mention"))
         self.clock.replace(latest, batch)
-
-        new = rows.where(~_is_message()).select(*TRANSACTION_COLUMNS, deadline().alias("deadline"))
-        candidates = stack([self.waiting.read(), new])
-        mentions = self.mentions.related(candidates, ["id"])
-        news = self.mentions.read(batch)
-        withdrawn = _by_deadline(self.alerts.read(matching=news), news, "left_semi")
         is_due = (F.col("deadline") < self.clock.read().scalar()).eqNullSafe(True)
-        with cached(_by_deadline(candidates.distinct(), mentions, "left_anti")) as unconfirmed:
-            changes = stack([unconfirmed.where(is_due), withdrawn.withColumn("gone", F.lit(True))])
-            self.alerts.upsert(changes, batch, delete=F.col("gone"))
-            self.waiting.replace(unconfirmed.where(~is_due), batch)
+        mentions = rows.dropna(subset=["id", "first_mention"])
+        if self.raised.write_count():
+            self.withdrawals.append(mentions.where(is_due), batch)
+        new = rows.dropna(subset=["row"]).select("row.*", "deadline")
+        candidates = stack([new, self.waiting.read()])
+        unmentioned = rows.sparkSession.sql(_UNMENTIONED, rows=candidates, mentions=mentions)
+        with cached(unmentioned):
+            self.raised.append(unmentioned.where(is_due), batch)
+            self.waiting.replace(unmentioned.where(~is_due), batch)
+        release(rows)
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
-
-
-def _by_deadline(rows: DataFrame, mentions: DataFrame, how: str) -> DataFrame:
-    in_time = (F.col("id") == F.col("mentioned_id")) & (F.col("received_at") <= F.col("deadline"))
-    return rows.join(mentions.withColumnRenamed("id", "mentioned_id"), in_time, how)
+        return self.namespace.spark.table(self.alerts)

@@ -57,7 +57,7 @@ def scenario(spark):
         users.append((uuid, f"2023-{registered}", country))
         logins += [(demo, uuid, "demo")] + [(name, uuid, "real")] * (name != "no real account")
         operations += [("deposit", f"2023-{at}", name, paid) for at, paid in payments.items()]
-        operations += [("deposit", "2023-04-02", demo, 50_000), ("withdrawal", "2023-04-02", name, 3)]
+        operations += [("deposit", "2023-04-02", demo, 5000), ("withdrawal", "2023-04-02", name, 3)]
         trades += [(demo, "2023-04-02")] + [(name, f"2023-{traded}")] * (2 if traded else 0)
     return tables(spark, users, logins, operations, trades)
 

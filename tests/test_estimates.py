@@ -190,7 +190,8 @@ def test_a_match_does_not_depend_on_the_stated_id(awkward):
 def test_every_trade_of_the_first_day_is_counted(spark):
     logins = frame(spark, schemas.LOGINS, [("a", 1, "real"), ("b", 1, "demo")])
     times = ["01T20", "02T01", "02T01", "02T05", "02T10", "02T10:00:01"]
-    trades = frame(spark, schemas.TRADES, [(login, f"2024-01-{t}") for t in times for login in "abb"])
+    closed = [(login, f"2024-01-{time}") for time in times for login in "abb"]
+    trades = frame(spark, schemas.TRADES, closed)
     until = F.expr("timestamp_ntz'2024-01-02 10:00:00'")
     counted = customers.early_trading(logins.withColumnRenamed("user_uid", "uuid"), trades, until)
     assert rows_of(counted) == [(1, 5, 10)]

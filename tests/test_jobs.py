@@ -198,7 +198,7 @@ def test_command_line(spark, awkward, tmp_path, capsys):
         (["query", "deposit_segments", *inputs, "--output", str(tmp_path / "out")], "Avaria"),
         (["brokerage", *inputs, "--output", str(tmp_path / "b"), "--as-of", "2025-04-01"], "h "),
         (["reconcile", *sources, *bank, "--tolerance", "2.5"], "account_number"),
-        (["reconcile", *sources, *bank, "--reset", "--also", awkward.path("gateway_messages")], "id"),
+        (["reconcile", *sources, *bank, "--reset", "--also", sources[1]], "account_number"),
         (["totals", *bank], "totals_export"),
         (["stream", "deposit_segments", *inputs, "--output", str(tmp_path / "live")], "true"),
     ]:

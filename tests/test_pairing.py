@@ -16,6 +16,7 @@ from tallyhouse.operators.settlements import explain_settlements
 from tallyhouse.plans.reconciliation import recon_closest_pairing, recon_settlement_subsets
 from tallyhouse.schemas import GATEWAY_MESSAGES, TRANSACTIONS
 from tallyhouse.sources.dataset import Dataset
+from tallyhouse.sources.workspace import only_keeping
 from tests.support import bag, configured, frame, rows_of
 
 DAY = datetime(2024, 5, 1)
@@ -86,10 +87,9 @@ def test_very_many_payments_midway_between_two_groups_take_one_pass(spark):
             F.expr(amount).cast("decimal(10, 4)").alias("amount"),
         )
 
-    payments = transactions("100").withColumns(
-        {"message_id": F.col("id"), "id": F.lit(None).cast("long"), "message_type": F.lit("payment")}
-    )
-    with patch.object(closest_pairing, "only_keeping", wraps=closest_pairing.only_keeping) as passes:
+    payments = transactions("100").withColumnRenamed("id", "message_id")
+    payments = payments.selectExpr("*", "CAST(NULL AS long) AS id", "'payment' AS message_type")
+    with patch.object(closest_pairing, "only_keeping", wraps=only_keeping) as passes:
         pairs = ClosestPairing().pair(transactions("99 + id % 2 * 2"), payments)
     assert passes.call_count == 1
     assert pairs.where("id = message_id").count() == 100_000
@@ -141,8 +141,8 @@ def explained(spark, pools, **options):
     rows, settlements = [], []
     for client, (amounts, targets) in enumerate(pools):
         rows += [(n, client, "ab", DAY, amount) for n, amount in enumerate(amounts, len(rows))]
-        for target in targets:
-            settlements.append((len(settlements), "settlement", None, client, "ab", DAY, target, DAY))
+        for n, target in enumerate(targets, len(settlements)):
+            settlements.append((n, "settlement", None, client, "ab", DAY, target, DAY))
     ledger, messages = frame(spark, TRANSACTIONS, rows), frame(spark, GATEWAY_MESSAGES, settlements)
     result = explain_settlements(ledger, messages, **options)
     verdicts, parts = check_explanations(result, ledger, messages), defaultdict(list)
@@ -154,11 +154,10 @@ def explained(spark, pools, **options):
 @pytest.mark.parametrize(("effort", "rows", "most_parts"), [(16, 9, 9), (7, 15, 4), (4, 12, 2)])
 def test_each_settlement_gets_its_smallest_subset(spark, effort, rows, most_parts):
     rng = random.Random(rows)
-    pools = [
-        ([-900, *(rng.randint(-60, 400) for _ in range(rows - 1))], [rng.choice([0, rng.randrange(999)])])
-        for _ in range(150)
-    ]
-    for (amounts, (target,)), (verdict, parts) in zip(pools, explained(spark, pools, effort=effort)):
+    targets = [0] * 50 + rng.choices(range(999), k=100)
+    pools = [([-900, *rng.choices(range(-60, 400), k=rows - 1)], [target]) for target in targets]
+    found = explained(spark, pools, effort=effort)
+    for (amounts, (target,)), (verdict, parts) in zip(pools, found):
         sizes = [*range(1, most_parts + 1), rows]
         fitting = (n for n in sizes if target in map(sum, combinations(amounts, n)))
         assert len(parts) == next(fitting, 0)
@@ -181,5 +180,6 @@ def test_large_amounts_equal_settlements_and_whole_bookings(spark):
     rng = random.Random(2)
     large = [Decimal(rng.randrange(600_000_000, 830_000_000)) / 10_000 for _ in range(24)]
     whole = list(range(1, 1001))
-    found = explained(spark, [(large, [sum(large[::2])]), ([5] * 600, [10] * 300), (whole, [500_500])])
+    pools = [(large, [sum(large[::2])]), ([5] * 600, [10] * 300), (whole, [500_500])]
+    found = explained(spark, pools)
     assert [parts for _, parts in found] == [sorted(large[::2]), *[[5, 5]] * 300, whole]

@@ -23,7 +23,7 @@ WRITES = {
     "first_deposits": ["live_first_deposits_changes"],
     "funnel": ["live_funnel"],
     "reconcile": ["confirmed_pairs", "seen_ledger", "seen_payments"],
-    "unconfirmed_alerts": ["mentions", "gateway_clock", "alerts_changes", "waiting_rows"],
+    "unconfirmed_alerts": ["gateway_clock", "withdrawals", "raised_alerts", "waiting_rows"],
 }
 
 
@@ -67,10 +67,10 @@ def test_a_small_batch_does_not_read_the_history(spark, namespace, tmp_path, nam
         "bank_transactions": lambda n: (n, 1, "23", "2025-02-01", 10),
         "gateway_messages": lambda n: (n, "payment", n, 1, "23", "2025-02-01", 10, "2025-03-01"),
     }
-    accounts = [(f"login{n}", n, "real") for n in range(history + 1)]
+    accounts = [(f"login{n}", n, "real") for n in range(-1, history + 1)]
     known = SimpleNamespace(logins=frame(spark, INPUT_SCHEMAS["broker_logins"], accounts))
     job = STREAM_JOBS[name](namespace, known, REPORTING_DAY)
-    for part, numbers in enumerate([range(history), [history]]):
+    for part, numbers in enumerate([range(history), [-1, history]]):
         for table in job.inputs:
             (folder := tmp_path / f"{table}.parquet").mkdir(exist_ok=True)
             rows = arrow_table(INPUT_SCHEMAS[table], map(rows_for[table], numbers))

@@ -81,7 +81,8 @@ def test_the_last_valid_row_of_a_user_wins(spark, tmp_path):
         user_loads=[(n, *fields) for n, fields in enumerate(offered)],
     )
     countries = ["Avaria", "Borduna", "Avaria", "Cyre"]
-    assert found == bag(zip(range(1, 5), countries, ["unchanged", "updated", "unchanged", "inserted"]))
+    outcomes = ["unchanged", "updated", "unchanged", "inserted"]
+    assert found == bag(zip(range(1, 5), countries, outcomes))
 
 
 def test_a_correction_overturns_a_confirmation(spark, tmp_path):
