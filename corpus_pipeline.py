@@ -4,13 +4,16 @@ Each stage takes all that the one before it kept. All but the last return the co
 documents, so a stage's output can be stored, inspected and resumed from.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import decontamination, pii, quality_classifier, simhash
 from tallyhouse.llm.pii_examples import planted_examples
 from tallyhouse.llm.queries import GOOD_SCORE, pack_for_training, read_table
-from tallyhouse.sources.workspace import materialize, supersede
+from tallyhouse.session import get_session
+from tallyhouse.sources.workspace import materialize, supersede, tidy_workspace
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +63,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for stage in later:
         docs = supersede(docs, stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, or under ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--input", required=True, help="holds documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    with tidy_workspace():
+        run(get_session(), args.input).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

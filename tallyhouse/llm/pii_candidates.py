@@ -75,7 +75,7 @@ _NOT_DIGIT, _RUN, _LETTERS = re.compile(r"[^0-9]"), re.compile(r"[^\W_]+"), re.c
 
 
 def certain_spans(text: str) -> Iterator[Span]:
-    """For each strict pattern, its leftmost non-overlapping matches that pass their kind's check."""
+    """The leftmost non-overlapping matches of each strict pattern that pass their kind's check."""
     for kind, pattern in _CERTAIN.items():
         if kind != "email" or "@" in text:
             matches = pattern.finditer(text)

@@ -51,7 +51,8 @@ def text_statistics(docs: DataFrame, *carried: Column | str) -> DataFrame:
         return F.array(*(first + step for step in range(_WINDOW)))
 
     # Sorting a text's windows, each tagged with its place, brings equal ones together.
-    windows = F.transform(F.slice(words, 1, F.greatest(F.size(words) - _WINDOW + 1, F.lit(0))), tagged)
+    first_words = F.slice(words, 1, F.greatest(F.size(words) - _WINDOW + 1, F.lit(0)))
+    windows = F.transform(first_words, tagged)
     grams = F.transform("windows", lambda window: F.substring_index(window, " ", _WINDOW))
     repeated = F.flatten(F.transform(F.filter("windows", has_twin), covered))
     return (
