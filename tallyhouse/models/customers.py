@@ -104,7 +104,7 @@ def predict_deposit_value(
     accounts = lookup(logins.where(is_real()), firsts, ["user_uid"], "inner")
     is_opening = F.col("operation_date") == deposit_at
     paid = (
-        deposits.join(accounts, "login")
+        join_unique(deposits, accounts, "login")
         .where(F.col("operation_date") < add_days(deposit_at, horizon_days))
         .groupBy("user_uid")
         .agg(

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import stack
+from tallyhouse.operators.skew import join_unique, stack
 
 # Account types and operation types.
 REAL = "real"
@@ -42,7 +42,7 @@ def on_real_logins(rows: DataFrame, logins: DataFrame) -> DataFrame:
 
 def real_deposits(logins: DataFrame, operations: DataFrame) -> DataFrame:
     """Every deposit on a real login, with its owner."""
-    deposits = on_real_logins(operations.where(is_deposit()), logins)
+    deposits = join_unique(operations.where(is_deposit()), logins.where(is_real()), "login")
     return deposits.select("user_uid", "login", "operation_date", "amount")
 
 

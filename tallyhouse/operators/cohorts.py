@@ -22,6 +22,7 @@ from tallyhouse.operators.activity import (
     is_real,
     with_users,
 )
+from tallyhouse.operators.skew import join_unique
 
 
 def cohort_conversion(
@@ -34,8 +35,7 @@ def cohort_conversion(
     """
     owners = with_users(users, logins.where(is_real())).select("login", "uuid", "registration_date")
     funded = (
-        operations.where(is_deposit())
-        .join(owners, "login")
+        join_unique(operations.where(is_deposit()), owners, "login")
         .where(F.col("operation_date") >= F.col("registration_date"))
         .groupBy(F.col("uuid").alias("user_uid"))
         .agg(F.min("operation_date").alias("deposit_at"))

@@ -14,7 +14,7 @@ from tallyhouse.operators.activity import (
     on_real_logins,
     with_users,
 )
-from tallyhouse.operators.skew import stack
+from tallyhouse.operators.skew import join_unique, stack
 
 # Sketch sizes as powers of two. Their standard errors are about 0.8% and 0.4%.
 _HYPERLOGLOG_BITS = 14
@@ -58,8 +58,7 @@ def deposit_quantiles(
     countries = with_users(users, logins.where(is_real())).select("login", "country")
     shares = [percent / 100 for percent in percents]
     return (
-        operations.where(is_deposit())
-        .join(countries, "login")
+        join_unique(operations.where(is_deposit()), countries, "login")
         .groupBy("country")
         .agg(
             F.count("*").alias("deposit_count"),

@@ -12,6 +12,7 @@ from tallyhouse.functions.dates import (
 )
 from tallyhouse.functions.draws import uniform_integer
 from tallyhouse.operators import activity, deposits, funnel
+from tallyhouse.operators.skew import join_unique
 from tallyhouse.plans.periods import REPORTING_DAY
 from tallyhouse.sources.dataset import Dataset
 
@@ -48,7 +49,7 @@ def experiment_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def owned_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every operation on a known account, with that account's owner and type."""
     data = Dataset(spark, data_dir)
-    return data.operations.join(data.logins, "login")
+    return join_unique(data.operations, data.logins, "login")
 
 
 def real_deposits(spark: SparkSession, data_dir: str) -> DataFrame:
