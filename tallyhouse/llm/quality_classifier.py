@@ -5,6 +5,7 @@ N-gram indicators are scaled by their log-count ratios between the classes (Wang
 ICML 2008). Scoring is one pass over the texts, without a shuffle.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +25,7 @@ _FEWEST_EXAMPLES = np.array([3, 1])
 _FAMILY_LENGTHS = np.array([0.3, 1.0])
 _TOLERANCE = 0.1
 _MOST_EPOCHS = 50
+_EXAMPLES_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -37,17 +39,21 @@ class LinearModel:
     @classmethod
     def fit(cls, examples: pa.ListArray, labels: np.ndarray, cost: float) -> "LinearModel":
         """Minimise half the squared weights plus ``cost`` times the hinge losses."""
-        ratios = log_count_ratios(examples, labels)
-        _, features, values = _scaled(examples, ratios)
-        ends = np.cumsum(examples.value_lengths().to_numpy())
-        rows = list(zip(np.split(features, ends), np.split(values, ends)))[:-1]
+        ratios, rows = log_count_ratios(examples, labels), []
+        for some in _parts(examples):
+            _, features, values = _scaled(some, ratios)
+            cuts = np.cumsum(some.value_lengths().to_numpy())[:-1]
+            rows += zip(np.split(features, cuts), np.split(values.astype(np.float32), cuts))
         weights, bias = dual_coordinate_descent(rows, labels, cost, ngrams.FEATURES)
         return cls(ratios, weights.astype(np.float32), bias)
 
     def margins(self, examples: pa.ListArray) -> np.ndarray:
         """The signed distance of each example from the boundary."""
-        owners, features, values = _scaled(examples, self.ratios)
-        return np.bincount(owners, self.weights[features] * values, len(examples)) + self.bias
+        sums = [np.zeros(0)]
+        for some in _parts(examples):
+            owners, features, values = _scaled(some, self.ratios)
+            sums.append(np.bincount(owners, self.weights[features] * values, len(some)))
+        return np.concatenate(sums) + self.bias
 
 
 @dataclass(frozen=True)
@@ -132,6 +138,11 @@ def dual_coordinate_descent(
     return weights, bias
 
 
+def _parts(examples: pa.ListArray) -> Iterator[pa.ListArray]:
+    starts = range(0, len(examples), _EXAMPLES_AT_ONCE)
+    return (examples.slice(start, _EXAMPLES_AT_ONCE) for start in starts)
+
+
 def _scaled(examples: pa.ListArray, ratios: np.ndarray) -> tuple[np.ndarray, ...]:
     """Indicators times ratios, with each family at a fixed length however long the text."""
     features = examples.flatten().to_numpy().astype(np.intp)
