@@ -20,6 +20,7 @@ from tallyhouse.llm.lattice import Vocabulary
 from tallyhouse.llm.pii_candidates import CERTAIN_KINDS
 from tallyhouse.llm.pii_examples import planted_examples
 from tallyhouse.llm.tokens import tokenizer_file
+from tallyhouse.operators.skew import lookup
 from tallyhouse.sources.workspace import new_folder
 
 GOOD_SCORE = 0.7
@@ -71,10 +72,10 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, how many, and which with the fewest edits."""
     docs = read_table(spark, data_dir, "documents")
     leaks = decontamination.find_leaks(docs, read_table(spark, data_dir, "benchmark"))
-    found = leaks.groupBy("doc_id").agg(
+    found = leaks.distinct().groupBy("doc_id").agg(
         F.count("*").alias("n_items"), F.min(F.struct("edits", "item_id")).alias("closest")
     )
-    return docs.select("doc_id").join(found, "doc_id", "left").select(
+    return lookup(docs.select("doc_id"), found, ["doc_id"]).select(
         "doc_id",
         F.col("n_items").isNotNull().alias("contaminated"),
         F.coalesce("n_items", F.lit(0)).alias("n_items"),
