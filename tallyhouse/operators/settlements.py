@@ -1,8 +1,9 @@
 """Explaining lump-sum settlements by the ledger transactions that add up to them.
 
-The search meets in the middle (Horowitz and Sahni, 1974), as an equi-join. Every subset of a pool
-is a head followed by a tail, so the sums of heads and of tails are listed apart, and a settlement
-looks up the tail that each head lacks. The cost does not depend on how large the amounts are.
+A settlement that equals one row is simply joined to it. For the others, the search meets in the
+middle (Horowitz and Sahni, 1974), also as an equi-join. Every subset of a pool is a head followed
+by a tail, so the sums of heads and of tails are listed apart, and a settlement looks up the tail
+that each head lacks. The cost does not depend on how large the amounts are.
 """
 
 import math
@@ -15,7 +16,7 @@ from tallyhouse.functions.dates import day_of
 from tallyhouse.functions.fingerprints import plain_account
 from tallyhouse.operators.leftovers import unmentioned
 from tallyhouse.operators.running import integer_block, sum_so_far, with_running
-from tallyhouse.operators.skew import lookup, stack, with_keys_of
+from tallyhouse.operators.skew import lookup, stack, with_keys_of, without_keys_of
 from tallyhouse.schemas import AMOUNT, TRANSACTION_COLUMNS
 from tallyhouse.sources.gateway import SETTLEMENT, of_type
 from tallyhouse.sources.workspace import materialize, only_keeping
@@ -101,17 +102,25 @@ def _search(waiting: DataFrame, free: DataFrame, effort: int) -> DataFrame:
             F.col("target").between(F.col("refunds"), F.col("total") - F.col("refunds"))
         )
     )
-    sizes = hopeful.select(*_POOL, "rows").distinct()
+    amount = [*_POOL, "target"]
+    amounts = members.withColumnRenamed("units", "target")
+    for_one = with_keys_of(hopeful, amounts, amount)
+    for_several = materialize(without_keys_of(hopeful, amounts, amount))
+    sizes = for_several.select(*_POOL, "rows").distinct()
     halves = _halves(lookup(members, sizes, _POOL, "inner"), effort)
-    smallest = materialize(_smallest_subsets(hopeful, halves))
-    for_everything = (
-        hopeful.where("target = total")
+    smallest = materialize(_smallest_subsets(for_several, halves))
+    for_all = (
+        for_several.where("target = total")
         .join(smallest, "message_id", "left_anti")
         .groupBy(*_POOL, F.col("rows").alias("size"))
         .agg(F.min("message_id").alias("message_id"))
     )
-    wishes = smallest.select(*_POOL, "message_id", "size", F.inline("members")).unionByName(
-        lookup(members.drop("id"), for_everything, _POOL, "inner")
+    wishes = stack(
+        [
+            for_one.selectExpr(*_POOL, "message_id", "1 AS size", "target AS units"),
+            smallest.select(*_POOL, "message_id", "size", F.inline("members")),
+            lookup(members.drop("id"), for_all, _POOL, "inner"),
+        ]
     )
     undecided = hopeful.where(F.col("rows") > 2 * effort).select(
         "message_id", F.lit("undecided").alias("state")
@@ -175,6 +184,10 @@ def _smallest_subsets(settlements: DataFrame, halves: DataFrame) -> DataFrame:
     heads = lookup(heads, slices, _POOL).withColumn("slice", F.pmod(F.xxhash64("sum"), "slices"))
     overlap = F.array_max("head.part") >= F.array_min("tail.part")
     members = F.concat("head", "tail")
+    # Each settlement breaks ties in its own way, so that few of them wish for the same rows.
+    ranking = F.struct(
+        F.size(members).alias("size"), F.xxhash64("message_id", members), members.alias("members")
+    )
     return (
         lookup(settlements, slices, _POOL, "inner")
         .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
@@ -183,8 +196,8 @@ def _smallest_subsets(settlements: DataFrame, halves: DataFrame) -> DataFrame:
         .join(tails, [*_POOL, "sum"])
         .where(~overlap.eqNullSafe(True) & (F.size(members) > 0))
         .groupBy(*_POOL, "message_id")
-        .agg(F.min(F.struct(F.size(members).alias("size"), members.alias("members"))).alias("best"))
-        .select(*_POOL, "message_id", "best.*")
+        .agg(F.min(ranking).alias("best"))
+        .select(*_POOL, "message_id", "best.size", "best.members")
     )
 
 
