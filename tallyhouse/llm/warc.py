@@ -25,10 +25,12 @@ CHUNK_BYTES = 1 << 16
 CHUNK_SCHEMA = (
     "record_id string, chunk_no bigint, is_last boolean, data binary, bytes_so_far bigint, "
     "digest_so_far string, record_type string, page_id bigint, url string, date string, "
-    "stored_bytes bigint, declared_digest string, refers_to_record string, refers_to_url string"
+    "stored_bytes bigint, declared_digest string, refers_to_record string, refers_to_url string, "
+    "profile string, content_type string, http_head binary"
 )
 
-_WRITTEN = [*warc_format.FIELDS, "stored_bytes", "chunk_no", "is_last", "data"]
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
+_WRITTEN = [*warc_format.FIELDS, "http_head", "stored_bytes", "chunk_no", "is_last", "data"]
 _HEADER_BYTES = 512
 
 
@@ -52,7 +54,7 @@ def write_pages(
     payload = or_empty("html").cast("binary")
     records = pages.select(
         F.col("page_id").cast("long"),
-        F.coalesce("url", F.lit("about:blank")).alias("url"),
+        F.coalesce(F.regexp_replace("url", " ", "%20"), F.lit("about:blank")).alias("url"),
         payload.alias("payload"),
         F.sha2(payload, 256).alias("digest"),
     ).withColumn("record_id", _record_id())
@@ -63,6 +65,9 @@ def write_pages(
         {
             "record_type": F.when(revisit, "revisit").otherwise("response"),
             "date": F.lit(f"{date:%Y-%m-%dT%H:%M:%SZ}"),
+            "profile": F.when(revisit, warc_format.REVISIT_PROFILE),
+            "content_type": F.lit("application/http;msgtype=response"),
+            "http_head": F.lit(_HTTP_HEAD),
             "declared_digest": F.concat(F.lit("sha256:"), "digest"),
             "stored_bytes": F.when(revisit, 0).otherwise(F.length("payload")),
         }
@@ -72,7 +77,10 @@ def write_pages(
 
 
 def write_chunks(chunks: DataFrame, path: str, level: int = 1) -> None:
-    """Archive whole records of :func:`read_chunks` anew, in whatever order their chunks come."""
+    """Archive whole records of :func:`read_chunks` anew, in whatever order their chunks come.
+
+    Each identifier is written once, with the header fields that the chunk table has.
+    """
     ordered = chunks.repartition("record_id").dropDuplicates(["record_id", "chunk_no"])
     _write_in_order(ordered.sortWithinPartitions("record_id", "chunk_no"), path, level)
 
@@ -80,8 +88,9 @@ def write_chunks(chunks: DataFrame, path: str, level: int = 1) -> None:
 def read_chunks(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """The chunk table (:data:`CHUNK_SCHEMA`) of the ``.warc`` and ``.warc.gz`` files in ``path``.
 
-    HTTP headers are not part of a payload. A record that stores none has one empty chunk. A record
-    that is cut short, or differs from the hexadecimal SHA-256 that it declares, fails the job.
+    The ``http_head`` is not part of the payload. A record that stores no payload has one empty
+    chunk. A record that is cut short, or differs from the hexadecimal SHA-256 that it declares,
+    fails the job.
     """
     schema = to_arrow_schema(StructType.fromDDL(CHUNK_SCHEMA))
 

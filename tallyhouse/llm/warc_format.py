@@ -17,12 +17,14 @@ FIELDS = {
     "declared_digest": "WARC-Payload-Digest",
     "refers_to_record": "WARC-Refers-To",
     "refers_to_url": "WARC-Refers-To-Target-URI",
+    "profile": "WARC-Profile",
+    "content_type": "Content-Type",
 }
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-_LONGEST_LINE = 1 << 24
+_LONGEST_HEAD = 1 << 24
 _GZIP = 16 + zlib.MAX_WBITS
-_UNSAFE = re.compile(r"[\x00-\x20\x7f]")
+_CONTROL = re.compile(r"[\x00-\x1f\x7f]")
 _HEX_SHA256 = re.compile(r"sha256:([0-9a-f]{64})")
 
 
@@ -49,7 +51,7 @@ def write_records(chunks: Iterable[dict], output: BinaryIO, level: int) -> None:
 
 def read_records(stream: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
     """The chunk rows of an uncompressed stream. At most one chunk is in memory at a time."""
-    while line := stream.readline(_LONGEST_LINE):
+    while line := stream.readline(_LONGEST_HEAD):
         if not line.strip():
             continue
         if not line.startswith(b"WARC/"):
@@ -57,36 +59,27 @@ def read_records(stream: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
         header = _read_header(stream)
         record = {column: header.get(field.lower()) for column, field in FIELDS.items()}
         record["page_id"] = int(record["page_id"]) if record["page_id"] else None
-        left = int(header["content-length"])
-        if header.get("content-type", "").startswith("application/http"):
-            left -= _skip_http_head(stream, left)
-        yield from _read_payload(stream, record | {"stored_bytes": left}, chunk_bytes)
+        length = int(header["content-length"])
+        is_http = header.get("content-type", "").startswith("application/http")
+        record["http_head"] = _read_http_head(stream, length) if is_http else b""
+        record["stored_bytes"] = length - len(record["http_head"])
+        yield from _read_payload(stream, record, chunk_bytes)
 
 
 def _head(record: dict) -> bytes:
-    http = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
     fields = {field: record[name] for name, field in FIELDS.items() if record[name] is not None}
-    if record["record_type"] == "revisit":
-        fields["WARC-Profile"] = REVISIT_PROFILE
-        http += "\r\n"
-    elif record["record_type"] == "response":
-        http += f"Content-Length: {record['stored_bytes']}\r\n\r\n"
-    else:
-        http = ""
-    kind = "http;msgtype=response" if http else "octet-stream"
-    fields["Content-Type"] = f"application/{kind}"
-    fields["Content-Length"] = len(http) + record["stored_bytes"]
+    fields["Content-Length"] = len(record["http_head"]) + record["stored_bytes"]
     lines = "".join(f"{field}: {_escaped(str(value))}\r\n" for field, value in fields.items())
-    return f"WARC/1.1\r\n{lines}\r\n{http}".encode()
+    return f"WARC/1.1\r\n{lines}\r\n".encode() + record["http_head"]
 
 
 def _escaped(value: str) -> str:
-    return _UNSAFE.sub(lambda found: quote(found.group()), value)
+    return _CONTROL.sub(lambda found: quote(found.group()), value)
 
 
 def _read_header(stream: BinaryIO) -> dict[str, str]:
     header = {}
-    while line := stream.readline(_LONGEST_LINE).strip():
+    while line := stream.readline(_LONGEST_HEAD).strip():
         field, _, value = line.partition(b":")
         header[field.decode(errors="replace").lower()] = value.strip().decode(errors="replace")
     if not header.get("content-length", "").isdigit():
@@ -94,13 +87,13 @@ def _read_header(stream: BinaryIO) -> dict[str, str]:
     return header
 
 
-def _skip_http_head(stream: BinaryIO, block_bytes: int) -> int:
-    skipped = 0
-    while line := stream.readline(min(block_bytes - skipped, _LONGEST_LINE)):
-        skipped += len(line)
+def _read_http_head(stream: BinaryIO, block_bytes: int) -> bytes:
+    head = bytearray()
+    while line := stream.readline(min(block_bytes, _LONGEST_HEAD) - len(head)):
+        head += line
         if not line.strip():
             break
-    return skipped
+    return bytes(head)
 
 
 def _read_payload(stream: BinaryIO, record: dict, chunk_bytes: int) -> Iterator[dict]:

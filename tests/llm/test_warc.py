@@ -83,10 +83,29 @@ def test_shuffled_chunks_can_be_archived_again(spark, archives, tmp_path):
     assert summary(spark, tmp_path) == in_order(set(expected_records()))
 
 
+def test_the_archives_of_other_crawlers_keep_their_http_heads(spark, tmp_path):
+    # A made-up archive, without page ids and with a digest that is not ours to check.
+    head = b"HTTP/1.1 404 Not Found\r\nServer: example\r\n\r\n"
+    blocks = {"application/warc-fields": b"software: x", "application/http; a=b": head + b"gone"}
+    records = (
+        f"WARC/1.0\r\nwarc-record-id: <urn:{n}>\r\nWARC-Payload-Digest: sha1:AAAA\r\n"
+        f"Content-Type: {kind}\r\nContent-Length: {len(block)}\r\n\r\n{block.decode()}\r\n\r\n"
+        for n, (kind, block) in enumerate(blocks.items())
+    )
+    (tmp_path / "theirs.warc").write_bytes("".join(records).encode())
+    warc.write_chunks(warc.read_chunks(spark, str(tmp_path), 3), str(tmp_path / "again"))
+    chunks = warc.read_chunks(spark, str(tmp_path / "again"))
+    assert listed(chunks, "record_id", "content_type", "http_head", "data") == [
+        ("<urn:0>", "application/warc-fields", b"", b"software: x"),
+        ("<urn:1>", "application/http; a=b", head, b"gone"),
+    ]
+
+
 def test_an_oversized_record_is_never_in_memory(tmp_path):
     chunk, count = bytes(1 << 16), 1024
     record = dict.fromkeys(warc_format.FIELDS) | {
         "record_type": "resource",
+        "http_head": b"",
         "stored_bytes": len(chunk) * count,
         "data": chunk,
     }
