@@ -69,18 +69,27 @@ def reconcile(
     """
     is_primary = F.col("adapterid") == primary
     own = staged.where(is_primary).select(*TRANSACTION_COLUMNS, "hash_val")
-    if existing is not None:
-        own = without_keys_of(own, existing, ["id"])
     others = staged.where(~is_primary).select(
         *TRANSACTION_COLUMNS, "hash_val", F.col("adapterid").alias("confirmed_by")
     )
-    return matching_pairs(own, others, tolerance, "confirmed_by")
+    return matching_pairs(own, others, tolerance, "confirmed_by", existing)
 
 
 def matching_pairs(
-    own: DataFrame, others: DataFrame, tolerance: Number | None, label: str
+    own: DataFrame,
+    others: DataFrame,
+    tolerance: Number | None,
+    label: str,
+    existing: DataFrame | None = None,
 ) -> DataFrame:
-    """Every match between fingerprinted rows: the transaction of ``own``, the other's ``label``."""
+    """Every match between fingerprinted rows: the transaction of ``own``, the other's ``label``.
+
+    Ids that occur in ``existing`` are skipped. An id is crowded by its rows in ``own``. One that is
+    frequent only in ``others`` makes pairs in proportion to them, and adaptive execution splits it.
+    """
+    crowded = crowded_values(own, "id", _CROWDED_SHARE)
+    if existing is not None:
+        own = without_keys_of(own, existing, ["id"])
     digest = F.unhex("hash_val").alias("digest")
     compared = ["id"] if tolerance is None else TRANSACTION_COLUMNS
     sides = own.select(*TRANSACTION_COLUMNS, digest), others.select(*compared, digest, label)
@@ -102,7 +111,6 @@ def matching_pairs(
             pairs = range_join(left, right, spread, _near_amounts(tolerance))
         return expand_copies(pairs.select(*shown, _pair_copies()))
 
-    crowded = crowded_values(stack(side.select("id") for side in sides), "id", _CROWDED_SHARE)
     if crowded is None:
         return direct(*sides)
     return stack(

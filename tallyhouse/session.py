@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams and iterative jobs run the same plans many times; this keeps their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A table and its quarantine are written side by side, without sorting the rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
