@@ -61,9 +61,16 @@ def drop_near_duplicates(
     )
     prints = fingerprint(F.col("text"), shingle_words).alias("fingerprint")
     rows = _with_first(docs.select(member.alias("member"), prints), max_distance)
-    firsts = rows.where(F.col("member") == F.col("first")).select("member")
-    once = wrap(docs, member=member).dropDuplicates(["member"])
-    return unwrap(once.join(firsts, "member", "left_semi"))
+    is_first = (F.col("member") == F.col("first")).alias("is_first")
+    copies = rows.groupBy("member", is_first).count()
+    doubtful = materialize(copies.where("NOT is_first OR count > 1").hint("rebalance"))
+    whole = wrap(docs, member=member)
+    kept = whole.join(doubtful, "member", "left_anti")
+    repeated = doubtful.where("is_first")
+    if not repeated.isEmpty():
+        once = whole.join(repeated, "member", "left_semi").dropDuplicates(["member"])
+        kept = kept.unionByName(once)
+    return unwrap(kept)
 
 
 def _with_first(rows: DataFrame, max_distance: int) -> DataFrame:
