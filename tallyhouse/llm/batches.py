@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 20
 
 # What a row counts for besides its text, so that a piece of empty texts is bounded too.
 _ROW_BYTES = 512
@@ -20,8 +20,14 @@ Batches = Iterable[pa.RecordBatch]
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Apply ``function`` to the stream of batches of each partition."""
+
+    def then_tidy(batches):
+        yield from function(batches)
+        # The worker lives on, and would keep this task's buffers from the next one.
+        pa.default_memory_pool().release_unused()
+
     _share_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(then_tidy, schema)
 
 
 def map_columns(function: Callable[..., pa.Array], data_type: str, *columns: Column) -> Column:
@@ -35,7 +41,7 @@ def map_columns(function: Callable[..., pa.Array], data_type: str, *columns: Col
 
 
 def map_texts(function: Callable[[pa.Array], pa.Array], data_type: str, text: Column) -> Column:
-    """Like :func:`map_columns`, but ``function`` sees a few megabytes at a time, and no nulls."""
+    """Like :func:`map_columns`, but ``function`` sees a megabyte at a time, and no nulls."""
 
     def by_piece(texts):
         return pa.concat_arrays([function(texts[piece]) for piece in pieces(texts)])
