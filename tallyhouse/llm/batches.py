@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
 PIECE_BYTES = 1 << 20
 
 # What a row counts for besides its text, so that a piece of empty texts is bounded too.
@@ -26,7 +28,7 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
         # The worker lives on, and would keep this task's buffers from the next one.
         pa.default_memory_pool().release_unused()
 
-    _share_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(then_tidy, schema)
 
 
@@ -36,7 +38,7 @@ def map_columns(function: Callable[..., pa.Array], data_type: str, *columns: Col
     def over_arrays(*arrays: pa.Array) -> pa.Array:
         return function(*arrays)
 
-    _share_library(SparkSession.active())
+    _prepare(SparkSession.active())
     return F.arrow_udf(over_arrays, data_type)(*columns)
 
 
@@ -90,8 +92,14 @@ def pack(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
-def _share_library(spark: SparkSession) -> None:
-    """Let a local session's workers import the library, wherever the program was started."""
+def _prepare(spark: SparkSession) -> None:
+    """Make Arrow batches small, unless the session has chosen their size.
+
+    A batch is held several times over, off the heap and in the worker, so Spark's default costs a
+    task hundreds of megabytes. Also let a local session's workers import the library from anywhere.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     context = spark.sparkContext
     if context.master.split("[")[0] == "local":
         paths = context.environment.get("PYTHONPATH", "").split(os.pathsep)
