@@ -22,6 +22,7 @@ from tallyhouse.llm.batches import map_batches, map_texts, or_empty
 from tallyhouse.llm.boosting import BoostedTrees
 from tallyhouse.llm.calibration import Calibration
 from tallyhouse.llm.pii_candidates import KINDS, Span
+from tallyhouse.sources.workspace import materialize, release
 
 SPANS_TYPE = "array<struct<kind: string, start: bigint, end: bigint, certain: boolean>>"
 
@@ -117,9 +118,12 @@ def fit_detector(
 
     text = or_empty("text")
     texts = examples.select(F.xxhash64(text).alias("draw"), text.alias("text"), "spans")
+    # Examples that Python makes in the same task would leave each core a second worker for good.
+    texts = materialize(texts)
     schema = "draw bigint, kind string, true boolean, features array<double>"
     described = map_batches(texts, describe, schema)
     sample = described.orderBy("draw", "features").limit(sample_candidates).toArrow()
+    release(texts)
     if not len(sample):
         return Detector(BoostedTrees([]), Calibration(0, 0), dict.fromkeys(KINDS, np.inf))
     rows = pc.list_flatten(sample["features"]).to_numpy().reshape(len(sample), -1)
