@@ -1,14 +1,17 @@
 """Running numpy code over Arrow batches inside tasks, in pieces of bounded size."""
 
 import os
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 << 20
@@ -18,6 +21,7 @@ PIECE_BYTES = 1 << 20
 _ROW_BYTES = 512
 
 Batches = Iterable[pa.RecordBatch]
+Model = TypeVar("Model")
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
@@ -51,6 +55,18 @@ def map_texts(function: Callable[[pa.Array], pa.Array], data_type: str, text: Co
     return map_columns(by_piece, data_type, or_empty(text))
 
 
+def fit_in_task(sample: DataFrame, fit: Callable[[pa.Table], Model]) -> Model:
+    """Fit a model to a ``sample`` of bounded size in one task, and fetch only the model."""
+    schema = to_arrow_schema(sample.schema)
+
+    def fit_all(batches):
+        rows = pa.Table.from_batches([batch.cast(schema) for batch in batches], schema)
+        yield pa.record_batch({"model": [pickle.dumps(fit(rows))]})
+
+    fitted = map_batches(sample.coalesce(1), fit_all, "model binary").collect()
+    return pickle.loads(fitted[0].model) if fitted else fit(schema.empty_table())
+
+
 def or_empty(text: Column | str) -> Column:
     """The text, with null read as empty."""
     return F.coalesce(text, F.lit(""))

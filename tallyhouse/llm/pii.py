@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import pii_candidates
-from tallyhouse.llm.batches import map_batches, map_texts, or_empty
+from tallyhouse.llm.batches import fit_in_task, map_batches, map_texts, or_empty
 from tallyhouse.llm.boosting import BoostedTrees
 from tallyhouse.llm.calibration import Calibration
 from tallyhouse.llm.pii_candidates import KINDS, Span
@@ -122,8 +122,13 @@ def fit_detector(
     texts = materialize(texts)
     schema = "draw bigint, kind string, true boolean, features array<double>"
     described = map_batches(texts, describe, schema)
-    sample = described.orderBy("draw", "features").limit(sample_candidates).toArrow()
+    sample = described.orderBy("draw", "features").limit(sample_candidates)
+    detector = fit_in_task(sample, lambda candidates: _fit(candidates, precision))
     release(texts)
+    return detector
+
+
+def _fit(sample: pa.Table, precision: float) -> Detector:
     if not len(sample):
         return Detector(BoostedTrees([]), Calibration(0, 0), dict.fromkeys(KINDS, np.inf))
     rows = pc.list_flatten(sample["features"]).to_numpy().reshape(len(sample), -1)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import ngrams
-from tallyhouse.llm.batches import map_texts
+from tallyhouse.llm.batches import fit_in_task, map_texts
 from tallyhouse.llm.calibration import Calibration
 
 _FOLDS = 3
@@ -91,6 +91,10 @@ def fit_classifier(
     one half. Other columns are ignored.
     """
     sample = _sample(docs, labels, label, sample_rows, sample_ngrams)
+    return fit_in_task(sample, lambda examples: _fit(examples, cost))
+
+
+def _fit(sample: pa.Table, cost: float) -> QualityClassifier:
     examples, good = sample["ngrams"].combine_chunks(), sample["good"].to_numpy().astype(bool)
     # Dealing each class out in turn gives every fold its share of the rarer one.
     folds = np.argsort(np.argsort(good, kind="stable")) % _FOLDS
@@ -152,7 +156,7 @@ def _scaled(examples: pa.ListArray, ratios: np.ndarray) -> tuple[np.ndarray, ...
     return owners, features, values * (_FAMILY_LENGTHS / np.maximum(lengths, 1e-9)).ravel()[groups]
 
 
-def _sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, indicators: int) -> pa.Table:
+def _sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, most: int) -> DataFrame:
     order = [F.xxhash64("doc_id"), "doc_id", "good"]
     chosen = (
         labels.where(F.col(label).isin(0, 1))
@@ -170,6 +174,5 @@ def _sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, indicator
         .agg(F.max("text").alias("text"))
         .select("doc_id", "good", found.alias("ngrams"))
         .withColumn("so_far", F.sum(F.size("ngrams")).over(Window.orderBy(*order)))
-        .where(F.col("so_far") <= indicators)
-        .toArrow()
+        .where(F.col("so_far") <= most)
     )
