@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from tallyhouse.llm.batches import pack, pieces, unpack
 
 ID = np.dtype("<u4")
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 900_000
 PIECE_BYTES = 6 << 20
 
 _WORDS_PER_CALL = 256
@@ -72,6 +72,7 @@ class Encoder:
             offsets = ids.offsets.to_numpy()
             ended = np.insert(ids.values.to_numpy(), offsets[1:], end_id).astype(ID, copy=False)
             encoded.append(pack(ended, offsets + np.arange(len(offsets))))
+            pa.default_memory_pool().release_unused()
         return pa.concat_arrays(encoded)
 
     def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
