@@ -4,7 +4,7 @@ Everything here is built-in Spark functions. The texts are read once and never s
 estimates are fitted on a table of a few counts per document.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +26,7 @@ FLOORS = {
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _WINDOW = 3
+_PLACE_BITS = 31
 _WHOLE_CORPUS = ""
 
 
@@ -37,46 +38,22 @@ def text_statistics(docs: DataFrame, *carried: Column | str) -> DataFrame:
     word repeats if it lies in a three-word window that occurs twice or more, the first time too.
     """
     text, words, lines = F.col("text"), F.col("words"), F.col("lines")
-
-    def tagged(word, place):
-        following = (words[place + step] for step in range(1, _WINDOW))
-        return F.concat_ws(" ", word, *following, place.cast("string"))
-
-    def has_twin(_, place):
-        before, this, after = (F.get("grams", place + step) for step in (-1, 0, 1))
-        return (this == before) | (this == after)
-
-    def covered(window):
-        first = F.substring_index(window, " ", -1).cast("int")
-        return F.array(*(first + step for step in range(_WINDOW)))
-
-    # Sorting a text's windows, each tagged with its place, brings equal ones together.
-    first_words = F.slice(words, 1, F.greatest(F.size(words) - _WINDOW + 1, F.lit(0)))
-    windows = F.transform(first_words, tagged)
-    grams = F.transform("windows", lambda window: F.substring_index(window, " ", _WINDOW))
-    repeated = F.flatten(F.transform(F.filter("windows", has_twin), covered))
-    return (
+    split = (
         docs.select(F.struct(*carried).alias("carried"), or_empty("text").alias("text"))
         .withColumn("words", F.regexp_extract_all(text, F.lit(_WORD), 0))
         .withColumn("lines", F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD)))
-        .withColumn("windows", F.sort_array(windows))
-        .withColumn("grams", grams)
-        .select(
-            "carried.*",
-            *(
-                count.cast("long").alias(name)
-                for name, count in {
-                    "n_lines": F.size(lines),
-                    "n_words": F.size(words),
-                    "word_chars": F.length(F.array_join(words, "")),
-                    "n_symbols": _characters(text, "[#*$%&|<>]"),
-                    "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-                    "n_repeat_words": F.size(F.array_distinct(repeated)),
-                    "n_capitals": _characters(text, r"\p{Lu}"),
-                }.items()
-            ),
-        )
     )
+    counts = {
+        "n_lines": F.size(lines),
+        "n_words": F.size(words),
+        "word_chars": F.length(F.array_join(words, "")),
+        "n_symbols": _characters(text, "[#*$%&|<>]"),
+        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+        "n_repeat_words": F.size("repeated"),
+        "n_capitals": _characters(text, r"\p{Lu}"),
+    }
+    named = (count.cast("long").alias(name) for name, count in counts.items())
+    return _with_repeated_places(split).select("carried.*", *named)
 
 
 def judge_documents(
@@ -126,6 +103,47 @@ def judge_documents(
     )
 
 
+def _with_repeated_places(split: DataFrame) -> DataFrame:
+    """Add the places of the ``words`` that lie in a ``repeated`` window, without a shuffle.
+
+    Sorting a text's windows, each tagged with its place, brings equal ones together. That is done
+    first on their hashes, packed with the place into a long, and then exactly on the few that tie.
+    """
+
+    def window(place):
+        return (F.col("words")[place + step] for step in range(_WINDOW))
+
+    def hashed(_, place):
+        return F.shiftleft(F.xxhash64(*window(place)), _PLACE_BITS).bitwiseOR(place)
+
+    def spelled(packed):
+        place = packed.bitwiseAND((1 << _PLACE_BITS) - 1).cast("int")
+        return F.concat_ws(" ", *window(place), place.cast("string"))
+
+    def covered(tagged):
+        first = F.substring_index(tagged, " ", -1).cast("int")
+        return F.array(*(first + step for step in range(_WINDOW)))
+
+    first_words = F.slice("words", 1, F.greatest(F.size("words") - _WINDOW + 1, F.lit(0)))
+    suspects = _twins("hashes", lambda packed: F.shiftright(packed, _PLACE_BITS))
+    equal = _twins("windows", lambda tagged: F.substring_index(tagged, " ", _WINDOW))
+    return (
+        split.withColumn("hashes", F.sort_array(F.transform(first_words, hashed)))
+        .withColumn("windows", F.sort_array(F.transform(suspects, spelled)))
+        .withColumn("repeated", F.array_distinct(F.flatten(F.transform(equal, covered))))
+    )
+
+
+def _twins(ordered: str, key: Callable[[Column], Column]) -> Column:
+    """The entries of a sorted array that share their ``key`` with a neighbour."""
+
+    def has_twin(entry, index):
+        before, after = (key(F.get(ordered, index + step)) for step in (-1, 1))
+        return key(entry).isin(before, after)
+
+    return F.filter(ordered, has_twin)
+
+
 def _with_features(counted: DataFrame) -> DataFrame:
     """Make the counts comparable across lengths, and even out the variance of the shares."""
 
