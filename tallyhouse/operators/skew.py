@@ -61,17 +61,19 @@ def crowded_values(rows: DataFrame, key: str, share: float = 1.0) -> DataFrame |
     return rows.sparkSession.createDataFrame(values, found.schema) if len(values) else None
 
 
-def join_unique(rows: DataFrame, unique: DataFrame, key: str) -> DataFrame:
-    """The inner join with a table that has one row per ``key``.
+def join_unique(rows: DataFrame, unique: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """The inner or left join with a table that has one row per ``key``.
 
     The rows of crowded keys stay where they are, and their few partners are broadcast to them.
+    A null key matches nothing, but can be crowded like any other.
     """
     crowded = crowded_values(rows, key)
     if crowded is None:
-        return rows.join(unique, key)
-    partners = unique.join(F.broadcast(crowded), key, "left_semi")
-    ordinary = rows.join(F.broadcast(crowded), key, "left_anti")
-    return ordinary.join(unique, key).unionByName(rows.join(F.broadcast(partners), key))
+        return rows.join(unique, key, how)
+    crowded = F.broadcast(crowded)
+    partners = F.broadcast(unique.join(crowded, key, "left_semi"))
+    ordinary, hot = (lookup(rows, crowded, [key], side) for side in ("left_anti", "left_semi"))
+    return ordinary.join(unique, key, how).unionByName(hot.join(partners, key, how))
 
 
 def lookup(

@@ -114,6 +114,18 @@ def test_a_busy_login_is_joined_where_its_rows_lie(spark):
         assert joined.count() == 300_000
 
 
+def test_a_left_join_spreads_crowded_keys_that_have_no_partner(spark):
+    rows = spark.range(0, 300_000, numPartitions=16).selectExpr(
+        "CASE id % 4 WHEN 0 THEN NULL WHEN 1 THEN -1 WHEN 2 THEN 2 ELSE id END AS login"
+    )
+    logins = spark.range(300_000).selectExpr("nullif(id, 0) AS login", "-id AS user_uid")
+    with configured(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        joined = join_unique(rows, logins, "login", "left")
+        assert largest_share(joined) < 0.1
+        matched = joined.groupBy(F.expr("user_uid = -login")).count()
+        assert dict(matched.collect()) == {None: 150_000, True: 150_000}
+
+
 @pytest.mark.parametrize("tolerance", [None, 10])
 def test_the_pairs_of_a_hot_id_are_made_by_many_tasks(spark, tolerance):
     rows = spark.range(9_000).selectExpr(
