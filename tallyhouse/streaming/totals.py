@@ -12,7 +12,7 @@ from tallyhouse.schemas import GATEWAY_MESSAGES, LONG, TOTAL, TOTALS, TOTALS_KEY
 from tallyhouse.sources.gateway import PAYMENT, deadline, of_type
 from tallyhouse.sources.statements import statement_records
 from tallyhouse.sources.tables import Namespace
-from tallyhouse.sources.workspace import cached
+from tallyhouse.sources.workspace import materialize, release
 from tallyhouse.streaming.base import StatefulJob, StreamJob
 
 
@@ -34,7 +34,10 @@ class ClientTotals(StatefulJob):
 
 
 class GatewayVolume(StreamJob):
-    """Keeps the gateway's payments per day, counting each message once and late ones apart."""
+    """Keeps the gateway's payments per day, counting each message once and late ones apart.
+
+    The state store drops redeliveries, however late they come, so no batch reads earlier messages.
+    """
 
     inputs = ("gateway_messages",)
 
@@ -49,24 +52,23 @@ class GatewayVolume(StreamJob):
         )
         self.volume = namespace.keyed_table("daily_volume", schema, ["transaction_day"], 16)
         self.late = namespace.table("late_messages", GATEWAY_MESSAGES)
-        self.counted = namespace.table("counted_messages", record(message_id=LONG))
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return of_type(messages, PAYMENT).dropna(subset=["transaction_date", "amount"])
+        payments = of_type(messages, PAYMENT).dropna(subset=["transaction_date", "amount"])
+        return payments.dropDuplicates(["message_id"])
 
     def process(self, rows: DataFrame, batch: int) -> None:
+        new = materialize(rows)
         is_late = F.col("received_at") > deadline()
-        counted = self.counted.related(rows, ["message_id"])
-        with cached(rows.distinct().join(counted, "message_id", "left_anti")) as new:
-            daily = new.groupBy(day_of("transaction_date").alias("transaction_day")).agg(
-                F.count_if(~is_late).alias("on_time_messages"),
-                total_where(~is_late, "amount").alias("on_time_amount"),
-                F.count_if(is_late).alias("late_messages"),
-                total_where(is_late, "amount").alias("late_amount"),
-            )
-            self.volume.accumulate(daily, dict.fromkeys(daily.columns[1:], F.sum), batch)
-            self.late.append(new.where(is_late), batch)
-            self.counted.append(new, batch)
+        daily = new.groupBy(day_of("transaction_date").alias("transaction_day")).agg(
+            F.count_if(~is_late).alias("on_time_messages"),
+            total_where(~is_late, "amount").alias("on_time_amount"),
+            F.count_if(is_late).alias("late_messages"),
+            total_where(is_late, "amount").alias("late_amount"),
+        )
+        self.volume.accumulate(daily, dict.fromkeys(daily.columns[1:], F.sum), batch)
+        self.late.append(new.where(is_late), batch)
+        release(new)
 
     def result(self) -> DataFrame:
         return self.volume.read()

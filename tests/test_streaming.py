@@ -18,7 +18,7 @@ WRITES = {
     "stage_statements": ["staged_statements", "staged_statements_quarantine"],
     "validate_operations": ["operations", "operations_quarantine"],
     "client_totals": ["live_totals_changes"],
-    "gateway_daily_volume": ["daily_volume_changes", "late_messages", "counted_messages"],
+    "gateway_daily_volume": ["daily_volume_changes", "late_messages"],
     "deposit_segments": ["depositors_changes"],
     "first_deposits": ["live_first_deposits_changes"],
     "funnel": ["live_funnel"],
@@ -56,7 +56,8 @@ def test_arrival_order_and_failures_change_nothing(spark, namespace, awkward, tm
 
 
 @pytest.mark.parametrize(
-    "name", ["deposit_segments", "first_deposits", "funnel", "unconfirmed_alerts"]
+    "name",
+    ["deposit_segments", "first_deposits", "funnel", "gateway_daily_volume", "unconfirmed_alerts"],
 )
 def test_a_small_batch_does_not_read_the_history(spark, namespace, tmp_path, name):
     history = 600
