@@ -9,9 +9,11 @@ distance.
 Symbols are positive integers, and 0 stands for any symbol that no item has.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 
-from tallyhouse.llm.batches import offsets_of
+from tallyhouse.llm.batches import offsets_of, runs
 from tallyhouse.llm.words import scramble
 
 _TABLES_PER_WALK = 8
@@ -99,27 +101,42 @@ class WindowIndex:
         reach = self.size + self._items.shape[1] + 2 * slack
         for some in _parts(starts, self._weights.size):
             texts = np.searchsorted(bounds, some, side="right") - 1
-            ends = bounds[texts + 1]
-            windows, items = self._collisions(_stretches(symbols, some, ends, self.size))
+            windows = _stretches(symbols, some, bounds[texts + 1], self.size)
             # Neighbouring windows that propose one item are verified as one stretch.
-            texts = texts[windows]
-            tiles = np.maximum(some[windows] // self.size * self.size - slack, bounds[texts])
-            for pairs in _parts(np.unique(tiles * len(self._items) + items), reach):
-                tiles, items = np.divmod(pairs, len(self._items))
-                texts = np.searchsorted(bounds, tiles, side="right") - 1
-                stretches = _stretches(symbols, tiles, bounds[texts + 1], reach)
-                edits = substring_distances(self._items[items], self.lengths[items], stretches)
-                close = edits <= self.budgets[items]
-                found += zip(*(column[close].tolist() for column in (texts, items, edits)))
+            tiles = np.maximum(some // self.size * self.size - slack, bounds[texts])
+            for proposed in self._collisions(windows, tiles):
+                for pairs in _parts(proposed, reach):
+                    found += self._verified(pairs, symbols, bounds, reach)
         return found
 
-    def _collisions(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        keys = self._keys(windows)
-        low = np.searchsorted(self._sorted_keys, keys.ravel())
-        hits = np.flatnonzero(self._sorted_keys.take(low, mode="clip") == keys.ravel())
-        counts = np.searchsorted(self._sorted_keys, keys.ravel()[hits], side="right") - low[hits]
-        entries = np.arange(counts.sum()) + np.repeat(low[hits] - offsets_of(counts)[:-1], counts)
-        return np.repeat(hits // keys.shape[1], counts), self._owners[entries]
+    def _collisions(self, windows: np.ndarray, tiles: np.ndarray) -> Iterator[np.ndarray]:
+        """The pairs of a window's tile and an item with which it shares a key, each as one number.
+
+        Items with a common prompt crowd into the same buckets. A tile therefore opens each bucket
+        once, and only a bounded number of entries is listed at a time.
+        """
+        keys, entries = self._keys(windows), len(self._sorted_keys)
+        low = np.searchsorted(self._sorted_keys, keys)
+        hits = self._sorted_keys.take(low, mode="clip") == keys
+        tiles, low = np.divmod(np.unique((tiles[:, None] * entries + low)[hits]), entries)
+        counts = np.searchsorted(self._sorted_keys, self._sorted_keys[low], side="right") - low
+        for run in runs(counts, _CELLS_AT_ONCE):
+            sizes = counts[run]
+            members = np.arange(sizes.sum()) + np.repeat(low[run] - offsets_of(sizes)[:-1], sizes)
+            yield np.unique(np.repeat(tiles[run], sizes) * len(self._items) + self._owners[members])
+
+    def _verified(
+        self, pairs: np.ndarray, symbols: np.ndarray, bounds: np.ndarray, reach: int
+    ) -> Iterator[tuple[int, int, int]]:
+        tiles, items = np.divmod(pairs, len(self._items))
+        tiles, rows = np.unique(tiles, return_inverse=True)
+        texts = np.searchsorted(bounds, tiles, side="right") - 1
+        stretches = _stretches(symbols, tiles, bounds[texts + 1], reach)
+        possible = _absent(self._items[items], stretches, rows) <= self.budgets[items]
+        items, rows = items[possible], rows[possible]
+        edits = substring_distances(self._items[items], self.lengths[items], stretches[rows])
+        close = edits <= self.budgets[items]
+        return zip(*(column[close].tolist() for column in (texts[rows], items, edits)))
 
     def _draw(self, walks: int, random: np.random.Generator) -> None:
         steps = round(self.size * _STEPS_PER_SYMBOL)
@@ -145,6 +162,16 @@ class WindowIndex:
         return np.array((symbols + [0] * self.size)[: self.size])
 
 
+def _absent(items: np.ndarray, stretches: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """How many symbols of each item its row of ``stretches`` surely lacks. Each costs an edit."""
+    width = 8 * stretches.shape[1]
+    lacking = np.ones((len(stretches), width), bool)
+    np.put_along_axis(lacking, stretches % width, False, axis=1)
+    # Shorter items are padded with zeros.
+    lacking[:, 0] = False
+    return lacking[rows[:, None], items % width].sum(axis=1)
+
+
 def _stretches(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     places = starts[:, None] + np.arange(size)
     return np.where(places < ends[:, None], symbols.take(places, mode="clip"), 0)

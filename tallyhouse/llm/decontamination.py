@@ -35,25 +35,31 @@ _SIZE_STEP = 1.125
 
 
 class BenchmarkIndex:
-    """One block of items, grouped by length."""
+    """The passages of one block of items, grouped by length. A short item is one passage."""
 
     def __init__(
-        self, texts: pa.Array, edit_share: float, recall: float, min_words: int, seed: int
+        self,
+        texts: pa.Array,
+        edit_share: float,
+        recall: float,
+        min_words: int,
+        max_words: int,
+        seed: int,
     ):
         words = _plain_words(texts)
         self._vocabulary = words.binaries().unique()
-        items = np.split(self._symbols(words), words.bounds[1:])[:-1]
         by_size = defaultdict(list)
-        for number, item in enumerate(items):
+        for number, item in enumerate(np.split(self._symbols(words), words.bounds[1:])[:-1]):
             if len(item) >= min_words:
-                by_size[int(math.log(len(item), _SIZE_STEP))].append(number)
+                for passage in np.array_split(item, math.ceil(len(item) / max_words)):
+                    by_size[int(math.log(len(passage), _SIZE_STEP))].append((number, passage))
 
         self._groups, groups_of_pair = [], defaultdict(int)
-        for numbers in by_size.values():
+        for members in by_size.values():
+            numbers, passages = map(list, zip(*members))
             bit = 1 << len(self._groups) % 63
-            index = WindowIndex([items[number] for number in numbers], edit_share, recall, seed)
-            self._groups.append((bit, numbers, index))
-            for pair in np.concatenate([_pairs(items[number]) for number in numbers]).tolist():
+            self._groups.append((bit, numbers, WindowIndex(passages, edit_share, recall, seed)))
+            for pair in np.concatenate([_pairs(passage) for passage in passages]).tolist():
                 groups_of_pair[pair] |= bit
         self._pairs = pa.array(groups_of_pair, pa.int64())
         self._pair_groups = np.array([*groups_of_pair.values(), 0])
@@ -82,6 +88,7 @@ def find_leaks(
     edit_share: float = 0.2,
     recall: float = 0.99,
     min_words: int = 5,
+    max_words: int = 100,
     block_bytes: int = 2 << 20,
     seed: int = 0,
 ) -> DataFrame:
@@ -92,12 +99,18 @@ def find_leaks(
     do not count. Every row is a true match. Unchanged items are always found, and those with the
     most edits allowed at about the rate ``recall`` or better.
 
+    The walks needed grow steeply with an item's edits, so an item of over ``max_words`` words is
+    cut into even passages of at most that many, and is found with the ``edits`` of its closest one.
+    That loses no match: if a whole item is within its share of edits, so is one of its passages.
+
     Items of fewer than ``min_words`` words, null and empty ones too, are no evidence and match
     nothing. Equal items are reported under their smallest ``item_id``. Empty and null texts hold no
     items. Repeated rows and rows without an id are each searched, and other columns are ignored.
     """
     if not 0 <= edit_share <= 1 / 3 or not 0 < recall <= 1 or min_words < 4:
         raise ValueError("edit_share must be up to a third, recall up to 1, and min_words over 3")
+    if max_words < 2 * min_words:
+        raise ValueError("max_words must be at least twice min_words")
     texts = docs.select(_identity().alias("key"), or_empty("text").alias("text"))
     texts = texts.select("key.*", "text")
 
@@ -113,7 +126,7 @@ def find_leaks(
         return materialize(map_batches(texts, search, LEAK_SCHEMA))
 
     return stack(
-        scan(item_ids, BenchmarkIndex(items, edit_share, recall, min_words, seed))
+        scan(item_ids, BenchmarkIndex(items, edit_share, recall, min_words, max_words, seed))
         for item_ids, items in _blocks(benchmark, block_bytes)
     )
 

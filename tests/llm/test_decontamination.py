@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyhouse.llm import cgk, decontamination, queries
@@ -83,6 +84,33 @@ def test_only_rows_that_hold_an_item_are_dropped(spark):
     assert listed(kept, "doc_id", "text") == in_order(clean)
 
 
+def test_a_very_long_item_is_found_whole_edited_or_by_a_passage(spark):
+    item, draw = prose(77, 5_000), random.Random(2)
+    words = item.split()
+    rows = [
+        *corpus(5),
+        (60, f"{prose(1, 30)} {item}"),
+        *((61 + copy, edited(item, len(words) // 5, draw)) for copy in range(3)),
+        (64, " ".join(words[1_234:1_434])),
+        (65, " ".join(words[1_234:1_264])),
+    ]
+    leaks = decontamination.find_leaks(frame(spark, rows), frame(spark, [(1, item)], SCHEMA))
+    found = listed(leaks, "doc_id", "edits")
+    assert [doc_id for doc_id, _ in found] == [60, 61, 62, 63, 64]
+    assert [doc_id for doc_id, edits in found if edits == 0] == [60, 64]
+
+
+@pytest.mark.parametrize("cells", [1 << 12, 1 << 20])
+def test_a_prompt_that_all_items_share_is_no_leak(monkeypatch, cells):
+    monkeypatch.setattr(cgk, "_CELLS_AT_ONCE", cells)
+    prompt = prose(5, 30)
+    items = [f"{prompt} {prose(100 + number, 20)}" for number in range(3_000)]
+    texts = [f"{prose(row, 50)} {prompt} {prose(50 + row, 40)}" for row in range(20)]
+    texts += [f"{prose(1, 9)} {items[17]}", items[2_999].rpartition(" ")[0]]
+    index = decontamination.BenchmarkIndex(pa.array(items), 0.2, 0.99, 5, 100, seed=0)
+    assert index.search(pa.array(texts)) == {(20, 17): 0, (21, 2_999): 1}
+
+
 def test_empty_tables(spark):
     for rows, items in [([], ITEMS), (corpus(3), [])]:
         assert decontamination.find_leaks(frame(spark, rows), frame(spark, items, SCHEMA)).isEmpty()
