@@ -13,7 +13,7 @@ from tallyhouse.llm.hamming_join import close_pairs
 from tallyhouse.llm.rows import unwrap, wrap
 from tallyhouse.llm.words import SPACE, Words
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.skew import lookup
+from tallyhouse.operators.skew import join_unique
 from tallyhouse.sources.workspace import materialize, release
 
 SEED = 42
@@ -74,21 +74,24 @@ def drop_near_duplicates(
 
 
 def _with_first(rows: DataFrame, max_distance: int) -> DataFrame:
-    """Add to each ``(member, fingerprint)`` the ``first`` member of its component."""
+    """Add to each ``(member, fingerprint)`` the ``first`` member of its component.
+
+    A crowded fingerprint or component is only ever aggregated, or joined where its rows lie.
+    """
     rows = materialize(rows)
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min("member").alias("first")))
     labels = connected_components(close_pairs(distinct.select("fingerprint"), max_distance))
     nodes = labels.withColumnRenamed("node", "fingerprint")
     linked = distinct.join(nodes, "fingerprint")
     leaders = linked.groupBy("component").agg(F.min("first").alias("leader"))
-    led = lookup(nodes, leaders, ["component"])
+    led = join_unique(nodes, leaders, "component")
     firsts = materialize(
         distinct.join(led, "fingerprint", "left").select(
             "fingerprint", F.coalesce("leader", "first").alias("first")
         )
     )
     release(distinct, labels)
-    return rows.join(firsts, "fingerprint")
+    return join_unique(rows, firsts, "fingerprint")
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:

@@ -18,7 +18,7 @@ from tallyhouse.functions.columns import quotient
 from tallyhouse.llm import warc_format
 from tallyhouse.llm.batches import PIECE_BYTES, map_batches, or_empty, pieces
 from tallyhouse.llm.files import list_files, open_file, write_partitions
-from tallyhouse.operators.skew import lookup
+from tallyhouse.operators.skew import join_unique
 from tallyhouse.sources.workspace import materialize, release, supersede
 
 CHUNK_BYTES = 1 << 16
@@ -136,7 +136,7 @@ def summarize(chunks: DataFrame) -> DataFrame:
         {"refers_to_record": F.col("record_id"), "refers_to": F.col("page_id")}
     ).select("refers_to_record", *inherited)
     revisits = records.where(revisit).drop(*inherited)
-    resolved = lookup(revisits, targets.distinct(), ["refers_to_record"])
+    resolved = join_unique(revisits, targets.distinct(), "refers_to_record", "left")
     return stored.unionByName(resolved).drop("refers_to_record")
 
 
@@ -154,7 +154,7 @@ def _revisits(records: DataFrame) -> DataFrame:
     first = F.min(F.struct("page_id", "record_id", "url")).alias("first")
     shared = names.groupBy("digest").agg(first, F.count("*").alias("pages")).where("pages > 1")
     revisits = (
-        lookup(names.drop("url"), shared, ["digest"], "inner")
+        join_unique(names.drop("url"), shared, "digest")
         .where(F.col("page_id") > F.col("first.page_id"))
         .select(
             "record_id",

@@ -68,6 +68,10 @@ def test_components_equal_brute_force(spark, rows):
     assert len({row[2] for row in expected}) < len({row[1] for row in expected})
 
 
+def test_crowded_fingerprints_and_components_get_the_same_result(spark, rows, crowded):
+    assert listed(simhash.near_duplicates(frame(spark, rows))) == plain_components(rows)
+
+
 def test_one_whole_row_of_each_component_stays(spark, rows):
     docs = frame(spark, rows)
     kept = simhash.drop_near_duplicates(docs)

@@ -55,6 +55,11 @@ def test_every_page_comes_back_as_a_response_or_a_revisit(spark, archives):
     assert summary(spark, archives) == expected_records()
 
 
+def test_a_crowded_payload_gets_the_same_records(spark, tmp_path, crowded):
+    warc.write_pages(frame(spark, PAGES, SCHEMA), str(tmp_path))
+    assert summary(spark, tmp_path) == expected_records()
+
+
 def test_chunks_are_bounded_and_carry_the_digest_so_far(spark, archives):
     chunks = warc.read_chunks(spark, str(archives), chunk_bytes=4096).where("page_id = 51")
     rows = chunks.orderBy("chunk_no").collect()
