@@ -3,11 +3,11 @@
 A settlement that equals one row is simply joined to it. For the others, the search meets in the
 middle (Horowitz and Sahni, 1974), also as an equi-join. Every subset of a pool is a head followed
 by a tail, so the sums of heads and of tails are listed apart, and a settlement looks up the tail
-that each head lacks. The cost does not depend on how large the amounts are.
+that each head lacks. A small pool lists all of them at once. In a larger one they grow by a row in
+each pass, until every settlement is explained or ruled out.
 """
 
-import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from tallyhouse.operators.running import integer_block, sum_so_far, with_running
 from tallyhouse.operators.skew import lookup, stack, with_keys_of, without_keys_of
 from tallyhouse.schemas import AMOUNT, TRANSACTION_COLUMNS
 from tallyhouse.sources.gateway import SETTLEMENT, of_type
-from tallyhouse.sources.workspace import materialize, only_keeping
+from tallyhouse.sources.workspace import materialize, only_keeping, supersede
 
 # Where the parts of a client's settlement are looked for, most convincing first. The last pool
 # catches a time that has drifted back across midnight.
@@ -31,6 +31,8 @@ POOLS: dict[str, Callable[[], Column]] = {
 
 _POOL = ["client_id", "pool"]
 _HEADS_PER_SLICE = 1024
+_ROWS_PER_SLICE = 128
+_UNITS_PER_CENT = 10 ** (AMOUNT.scale - 2)
 
 
 def explain_settlements(ledger: DataFrame, messages: DataFrame, effort: int = 16) -> DataFrame:
@@ -41,10 +43,11 @@ def explain_settlements(ledger: DataFrame, messages: DataFrame, effort: int = 16
     parts that its whole pool offers. Where settlements compete, the one that needs fewer parts
     wins, and then the earlier message. The result does not depend on partitioning.
 
-    A settlement makes at most ``2 ** effort`` lookups. By default that covers every subset of 32
-    rows, any four of 361, any two of 65,535, and one row or all rows of any pool. Beyond that there
-    are billions of subsets, some of which add up by chance. A settlement without parts has one row:
-    ``unexplained`` if none exist, and ``undecided`` if a pool was too large to rule them out.
+    There is no limit on parts or on a pool's size. A settlement has one row, ``unexplained``, only
+    if no subset of the rows left to it adds up. Subset sum is NP-hard, so that can take very long
+    to show in a large pool, as can finding many parts. Pools of up to ``2 * effort`` rows are
+    searched in one pass, and larger ones in a pass for each number of parts. A settlement that
+    equals the total of a larger pool takes all of it, even rows that cancel each other.
     """
     units = (F.col("amount") * 10**AMOUNT.scale).cast("long")
     parts = materialize(
@@ -71,31 +74,28 @@ def explain_settlements(ledger: DataFrame, messages: DataFrame, effort: int = 16
             free = free.join(served, ["id", "part"], "left_anti")
             is_contested = not outcome.where("state = 'refused'").isEmpty()
 
-    outcome = stack(outcomes)
-    found = outcome.where("state = 'served'").join(parts, ["id", "part"])
-    doubts = outcome.where("state = 'undecided'").selectExpr("message_id", "state AS doubt")
+    found = stack(outcomes).where("state = 'served'").join(parts, ["id", "part"])
     return (
         settlements.select("message_id", F.col("amount").alias("settled_amount"))
-        .join(doubts.distinct(), "message_id", "left")
         .join(found, "message_id", "left")
         .select(
             "message_id",
             "settled_amount",
-            F.coalesce("found_in", "doubt", F.lit("unexplained")).alias("found_in"),
+            F.coalesce("found_in", F.lit("unexplained")).alias("found_in"),
             *TRANSACTION_COLUMNS,
         )
     )
 
 
 def _search(waiting: DataFrame, free: DataFrame, effort: int) -> DataFrame:
-    """One pass: the parts of those ``served``, and who is ``refused`` for now or ``undecided``."""
+    """One pass: the parts of those ``served``, and who is ``refused`` for now."""
     units = F.col("units")
     refunds = F.sum(F.least(units, F.lit(0)))
     bounds = stack([waiting, free]).groupBy(_POOL).agg((F.max("target") - refunds).alias("largest"))
     members = lookup(free, bounds.dropna(), _POOL, "inner").where(units <= F.col("largest"))
     members = materialize(members.select(*_POOL, "id", "part", "units"))
     pools = members.groupBy(_POOL).agg(
-        F.count("*").alias("rows"), F.sum(units).alias("total"), refunds.alias("refunds")
+        F.count_if(units != 0).alias("rows"), F.sum(units).alias("total"), refunds.alias("refunds")
     )
     hopeful = materialize(
         lookup(waiting.select(*_POOL, "message_id", "target"), pools, _POOL, "inner").where(
@@ -106,12 +106,17 @@ def _search(waiting: DataFrame, free: DataFrame, effort: int) -> DataFrame:
     amounts = members.withColumnRenamed("units", "target")
     for_one = with_keys_of(hopeful, amounts, amount)
     for_several = materialize(without_keys_of(hopeful, amounts, amount))
-    sizes = for_several.select(*_POOL, "rows").distinct()
-    halves = _halves(lookup(members, sizes, _POOL, "inner"), effort)
-    smallest = materialize(_smallest_subsets(for_several, halves))
+    sizes = for_several.select(pools.columns).distinct()
+    addends = lookup(members.where(units != 0), sizes, _POOL, "inner")
+    is_small, is_total = F.col("rows") <= 2 * effort, F.col("target") == F.col("total")
+    smallest = stack(
+        [
+            materialize(_smallest_subsets(for_several, _halves(addends.where(is_small)))),
+            *_by_rising_size(for_several.where(~is_small & ~is_total), addends),
+        ]
+    )
     for_all = (
-        for_several.where("target = total")
-        .join(smallest, "message_id", "left_anti")
+        for_several.where(~is_small & is_total)
         .groupBy(*_POOL, F.col("rows").alias("size"))
         .agg(F.min("message_id").alias("message_id"))
     )
@@ -119,55 +124,166 @@ def _search(waiting: DataFrame, free: DataFrame, effort: int) -> DataFrame:
         [
             for_one.selectExpr(*_POOL, "message_id", "1 AS size", "target AS units"),
             smallest.select(*_POOL, "message_id", "size", F.inline("members")),
-            lookup(members.drop("id"), for_all, _POOL, "inner"),
+            lookup(members.where(units != 0).drop("id"), for_all, _POOL, "inner"),
         ]
     )
-    undecided = hopeful.where(F.col("rows") > 2 * effort).select(
-        "message_id", F.lit("undecided").alias("state")
+    return _allocate(wishes, members)
+
+
+def _by_rising_size(settlements: DataFrame, members: DataFrame) -> Iterator[DataFrame]:
+    """The smallest subsets of two rows, then those of three, and so on while any may exist.
+
+    A subset's head is its larger amounts, and its tail the smaller ones. They grow in turns.
+    """
+    if settlements.isEmpty():
+        return
+    members = materialize(with_keys_of(members, settlements, _POOL))
+    ranked = materialize(
+        with_running(
+            members.withColumn("turn", F.struct("units", "part")),
+            _POOL,
+            "turn",
+            integer_block("units"),
+            place=sum_so_far(F.lit(1)),
+            credits=sum_so_far(F.greatest("units", F.lit(0))),
+        )
     )
-    return stack([_allocate(wishes, members), undecided])
+    waiting = materialize(_with_possible_remainders(settlements, members))
+    no_members = "CAST(array() AS array<struct<part: long, units: long>>) AS members"
+    empty = waiting.selectExpr(*_POOL, "rows", "0L AS sum", "0L AS depth", no_members).distinct()
+    halves = {True: materialize(empty), False: materialize(_grown(empty, ranked, waiting, 1))}
+    size = 1
+    while not waiting.isEmpty():
+        size += 1
+        is_head = size % 2 == 0
+        halves[is_head] = supersede(halves[is_head], _grown(halves[is_head], ranked, waiting, size))
+        both = stack(half.withColumn("is_head", F.lit(side)) for side, half in halves.items())
+        found = materialize(_smallest_subsets(waiting, both))
+        yield found
+        rest = waiting.join(found, "message_id", "left_anti")
+        waiting = supersede(waiting, with_keys_of(rest, halves[is_head], _POOL))
 
 
-def _halves(members: DataFrame, effort: int) -> DataFrame:
-    """The heads and tails of each pool: of equal ones, that which leaves the other side most room.
+def _grown(halves: DataFrame, ranked: DataFrame, waiting: DataFrame, size: int) -> DataFrame:
+    """Add a row to each head if ``size`` is even, or else to each tail.
 
-    A small pool is cut in two, and each side gives all its subsets. In a larger one, any rows up to
-    the number that ``effort`` allows may be a head or a tail. Only pools of checked size are
-    gathered into a row.
+    ``depth`` is how far a half reaches into the ranked pool from its own end, and of equal sums the
+    shallowest is kept. A half is dropped if no subset of ``size`` or more rows can complete it.
     """
-    rows, is_head, member = F.col("rows"), F.col("is_head"), F.struct("part", "units")
-    sides = F.explode(F.lit([True, False]))
-    gathered = (
-        members.where(rows <= max(math.isqrt(2 ** (effort + 1)) - 1, 2 * effort))
-        .groupBy(*_POOL, "rows")
-        .agg(F.sort_array(F.collect_list(member)).alias("all"))
-        .withColumn("is_head", sides)
+    units, place, depth, total = F.col("units"), F.col("place"), F.col("depth"), F.col("sum")
+    others = size // 2
+    if size % 2 == 0:
+        reach = F.col("rows") + 1 - place
+        least, most = F.col("refunds"), F.col("credits") - F.greatest(units, F.lit(0))
+    else:
+        reach = place
+        least = F.when(units > 0, others * units).otherwise(F.col("refunds"))
+        most = F.col("total") - F.col("refunds") - F.col("credits")
+    targets = waiting.groupBy(_POOL).agg(F.min("target").alias("low"), F.max("target").alias("top"))
+    steps = (
+        lookup(ranked, targets, _POOL, "inner")
+        .where(reach + others <= F.col("rows"))
+        .select(
+            *_POOL,
+            "units",
+            reach.alias("reach"),
+            F.floor(reach / _ROWS_PER_SLICE).alias("slice"),
+            (F.col("low") - most).alias("low"),
+            (F.col("top") - least).alias("top"),
+        )
+    )
+    slices = F.sequence(*(F.floor(end / _ROWS_PER_SLICE) for end in (depth, F.col("rows"))))
+    # Few bytes make many pairs here, so a stated number of partitions keeps the slices apart.
+    partitions = int(halves.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sums = (
+        with_keys_of(halves, waiting, _POOL)
+        .select(*_POOL, "sum", "depth", F.explode(slices).alias("slice"))
+        .repartition(partitions, *_POOL, "slice")
+        .join(steps.hint("shuffle_hash"), [*_POOL, "slice"])
+        .where((F.col("reach") > depth) & (total + units).between(F.col("low"), F.col("top")))
+        .groupBy(*_POOL, (total + units).alias("sum"))
+        .agg(F.min("reach").alias("depth"))
     )
+    member = F.struct((-place).alias("part"), units).alias("member")
+    added = ranked.select(*_POOL, reach.alias("depth"), "units", member)
+    return (
+        sums.join(added, [*_POOL, "depth"])
+        .withColumn("sum", total - units)
+        .join(halves.drop("depth"), [*_POOL, "sum"])
+        .withColumns({"sum": total + units, "members": F.array_append("members", F.col("member"))})
+        .select(halves.columns)
+    )
+
+
+def _with_possible_remainders(settlements: DataFrame, members: DataFrame) -> DataFrame:
+    """Rule out, without a search, the settlements that leave a remainder which no subset leaves.
+
+    Every sum is a multiple of the pool's greatest common divisor, and its fraction of a cent comes
+    from the few rows that have one.
+    """
+
+    def with_copies(reached, kind):
+        copies = F.sequence(F.lit(0), F.least(kind["count"], F.lit(_UNITS_PER_CENT)))
+
+        def shifted(start):
+            return F.transform(copies, lambda n: (start + n * kind["fraction"]) % _UNITS_PER_CENT)
+
+        return F.array_distinct(F.flatten(F.transform(reached, shifted)))
+
+    zero = F.lit(0).cast("long")
+    least = members.groupBy(_POOL).agg(F.min(F.abs("units")).alias("least"))
+    # Only divisors of one amount, and kinds of fraction, are gathered. There are few of either.
+    shared = F.collect_set(_gcd(F.abs("units"), F.col("least")))
+    divisors = lookup(members, least, _POOL).groupBy(_POOL).agg(shared.alias("divisors"))
+    fractions = (
+        members.groupBy(*_POOL, F.pmod("units", F.lit(_UNITS_PER_CENT)).alias("fraction"))
+        .count()
+        .groupBy(_POOL)
+        .agg(F.collect_list(F.struct("fraction", "count")).alias("kinds"))
+    )
+    pools = divisors.join(fractions, _POOL).select(
+        *_POOL,
+        F.aggregate("divisors", zero, _gcd).alias("divisor"),
+        F.aggregate("kinds", F.array(zero), with_copies).alias("fractions"),
+    )
+    return (
+        lookup(settlements, pools, _POOL, "inner")
+        .where(F.col("target") % F.col("divisor") == 0)
+        .where(F.array_contains("fractions", F.pmod("target", F.lit(_UNITS_PER_CENT))))
+        .select(settlements.columns)
+    )
+
+
+def _gcd(first: Column, second: Column) -> Column:
+    """Euclid's algorithm, which takes at most five steps for each digit, and one to swap."""
+
+    def step(pair, _):
+        return F.when(pair[1] == 0, pair).otherwise(F.array(pair[1], pair[0] % pair[1]))
+
+    steps = F.array_repeat(F.lit(True), 5 * AMOUNT.precision + 1)
+    return F.aggregate(steps, F.array(first, second), step)[0]
+
+
+def _halves(members: DataFrame) -> DataFrame:
+    """The heads and tails of each pool: of equal ones, that which leaves the other side most room.
+
+    The pools must be small. Each is gathered and cut in two, and each side gives all its subsets.
+    """
+    rows, is_head = F.col("rows"), F.col("is_head")
     subsets = (
-        gathered.where(rows <= 2 * effort)
+        members.groupBy(*_POOL, "rows")
+        .agg(F.sort_array(F.collect_list(F.struct("part", "units"))).alias("all"))
+        .withColumn("is_head", F.explode(F.lit([True, False])))
         .withColumn("side", F.filter("all", lambda _, place: (2 * place < rows) == is_head))
         .withColumn("mask", F.explode(F.expr("sequence(0, shiftleft(1, size(side)) - 1)")))
         .withColumn("members", F.filter("side", lambda _, place: F.getbit("mask", place) == 1))
     )
-    pairs = (
-        gathered.where(rows > 2 * effort)
-        .withColumn("one", F.explode("all"))
-        .withColumn("other", F.explode(F.filter("all", lambda other: other > F.col("one"))))
-        .withColumn("members", F.array("one", "other"))
-    )
-    singles = (
-        members.where(rows > 2 * effort)
-        .withColumn("is_head", sides)
-        .withColumn("members", F.explode(F.array(F.array(member), F.array())))
-        .where(~is_head | (rows < 2**effort) | (F.size("members") == 0))
-    )
     total = F.aggregate("members.units", F.lit(0).cast("long"), lambda sum_, units: sum_ + units)
     room = F.when(is_head, F.bitwise_not(F.array_max("members.part"))).otherwise(
         F.array_min("members.part")
     )
     return materialize(
-        stack(sets.select(*_POOL, "is_head", "members") for sets in (subsets, pairs, singles))
-        .groupBy(*_POOL, "is_head", total.alias("sum"), F.size("members").alias("size"))
+        subsets.groupBy(*_POOL, "is_head", total.alias("sum"), F.size("members").alias("size"))
         .agg(F.max(F.struct(room, "members"))["members"].alias("members"))
         .drop("size")
     )

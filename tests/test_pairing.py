@@ -101,7 +101,7 @@ def check_explanations(result, ledger, messages):
     free, parts, pools = leftovers(ledger, messages), defaultdict(list), {}
     for message_id, _, pool, *row in rows_of(result):
         assert pools.setdefault(message_id, pool) == pool
-        if pool not in ("unexplained", "undecided"):
+        if pool != "unexplained":
             free.remove(tuple(row))
             assert row[1] == settlements[message_id][3]
             parts[message_id].append(row[4])
@@ -151,17 +151,37 @@ def explained(spark, pools, **options):
     return [(verdicts[n], sorted(parts[n])) for n in range(len(settlements))]
 
 
-@pytest.mark.parametrize(("effort", "rows", "most_parts"), [(16, 9, 9), (7, 15, 4), (4, 12, 2)])
-def test_each_settlement_gets_its_smallest_subset(spark, effort, rows, most_parts):
+@pytest.mark.parametrize(("effort", "rows"), [(16, 9), (7, 15), (4, 12)])
+def test_each_settlement_gets_its_smallest_subset(spark, effort, rows):
     rng = random.Random(rows)
     targets = [0] * 50 + rng.choices(range(999), k=100)
     pools = [([-900, *rng.choices(range(-60, 400), k=rows - 1)], [target]) for target in targets]
     found = explained(spark, pools, effort=effort)
     for (amounts, (target,)), (verdict, parts) in zip(pools, found):
-        sizes = [*range(1, most_parts + 1), rows]
+        sizes = range(1, rows + 1)
         fitting = (n for n in sizes if target in map(sum, combinations(amounts, n)))
         assert len(parts) == next(fitting, 0)
-        assert parts or verdict == ("unexplained" if most_parts == rows else "undecided")
+        assert parts or verdict == "unexplained"
+
+
+def test_large_pools_are_searched_for_any_number_of_parts(spark):
+    def amounts(count):
+        # Each ends in 0.0001, so the last digits of a sum tell how many parts it needs.
+        cents = random.Random(count).sample(range(100, 9_000_000), count)
+        return [Decimal(100 * value + 1) / 10_000 for value in cents]
+
+    cases = [(amounts(3_000), 3), (amounts(400), 4), (amounts(40), 7)]
+    found = explained(spark, [(pool, [sum(pool[:size])]) for pool, size in cases])
+    assert [len(parts) for _, parts in found] == [3, 4, 7]
+
+
+def test_settlements_are_ruled_out_in_large_pools(spark):
+    pools = [
+        ([5] * 600, [1502]),
+        ([*range(1, 1000), Decimal("0.0003")], [Decimal("9000.0001")]),
+        (list(range(1000, 1100)), [3500]),
+    ]
+    assert explained(spark, pools) == [("unexplained", [])] * 3
 
 
 def test_a_dense_pool_gives_each_settlement_its_own_row_whatever_the_partitions(spark):
@@ -172,7 +192,7 @@ def test_a_dense_pool_gives_each_settlement_its_own_row_whatever_the_partitions(
         with configured(spark, {"spark.sql.shuffle.partitions": partitions}):
             results.append(explained(spark, pools))
     assert results[0] == results[1]
-    assert results[0][:61] == [*(("same_booking", [a]) for a in amounts[:60]), ("undecided", [])]
+    assert results[0][:61] == [*(("same_booking", [a]) for a in amounts[:60]), ("unexplained", [])]
     assert [len(parts) for _, parts in results[0][61:]] == [2, 2]
 
 
