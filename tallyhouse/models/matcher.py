@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.amounts import within_magnitude
 from tallyhouse.functions.dates import SECONDS_PER_DAY, epoch_seconds, midnight, seconds_between
 from tallyhouse.functions.fingerprints import plain_account
+from tallyhouse.operators.range_join import near_in_ratio, near_in_time, range_join
 from tallyhouse.operators.running import (
     greatest_so_far,
     integer_block,
@@ -36,6 +37,9 @@ _SEARCH_LINES = [
 ]
 _ACCOUNT_TIMES = [("client_id", "account", "time")]
 _ACCOUNT_AMOUNTS = [("client_id", "account", "time", "units")]
+# The widest differences in time and in amount that still count as a kind of agreement.
+_SECONDS_APART = 4 * SECONDS_PER_DAY
+_PERCENT_APART = 12
 
 
 @dataclass(frozen=True)
@@ -124,10 +128,11 @@ def with_candidates(payments: DataFrame, ledger: DataFrame) -> DataFrame:
     """Each payment once for every ledger ``row`` worth judging, or with a null one if none is.
 
     A row of identical content is the payment's only candidate, and is then spoken for. The other
-    payments get their nearest free neighbours, in amount or in time, among the rows that agree with
-    them in other fields, and all the rows that tie with those. These are found by sorting, so the
-    work does not grow with the square of a client's rows. Later payments have no bearing on the
-    candidates of those marked ``is_training``.
+    payments get every free row of their account within four days and 12%. At any distance, they
+    also get their nearest free neighbours, in amount or in time, among the rows that agree with
+    them in other fields, and all the rows that tie with those. A grid and sorting find these
+    without comparing all of a client's rows. Later payments have no bearing on the candidates of
+    those marked ``is_training``.
     """
     rows = materialize(_likeliest_ids(ledger).withColumn("row_no", F.monotonically_increasing_id()))
     looked_up = materialize(payments.join(rows, _CONTENT, "left"))
@@ -139,9 +144,11 @@ def with_candidates(payments: DataFrame, ledger: DataFrame) -> DataFrame:
     free = rows.join(claims, "row_no", "left").withColumn("is_training", F.explode(free_in))
     differing = looked_up.where(F.col("row_no").isNull()).select(payments.columns)
     row = F.struct("id", *_CONTENT).alias("row")
-    nearest = _nearest_rows(differing, free).join(rows.select("row_no", row), "row_no")
+    sides = [materialize(_with_coordinates(side)) for side in (differing, free)]
+    pairs = stack([_rows_in_range(*sides), _nearest_rows(*sides)]).distinct()
+    near = pairs.join(rows.select("row_no", row), "row_no")
     return identical.select(*payments.columns, row).unionByName(
-        differing.join(nearest.drop("row_no"), "message_id", "left")
+        differing.join(near.drop("row_no"), "message_id", "left")
     )
 
 
@@ -157,18 +164,35 @@ def _likeliest_ids(ledger: DataFrame) -> DataFrame:
     )
 
 
+def _rows_in_range(payments: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each ``message_id`` with every ``row_no`` of its account that is near in time and amount."""
+    compared = ["is_training", "account", "transaction_date", "amount"]
+    in_range = (
+        (F.col("account") == F.col("row.account"))
+        & (F.col("is_training") == F.col("row.is_training"))
+        & (_seconds_apart() <= _SECONDS_APART)
+        & within_magnitude("amount", "row.amount", _PERCENT_APART)
+    )
+    return range_join(
+        payments.select("message_id", *compared),
+        rows.select("row_no", F.struct(*compared).alias("row")),
+        in_range,
+        near_in_time("transaction_date", "row.transaction_date", _SECONDS_APART),
+        near_in_ratio("amount", "row.amount", _PERCENT_APART),
+    ).select("message_id", "row_no")
+
+
 def _nearest_rows(payments: DataFrame, rows: DataFrame) -> DataFrame:
     """Each ``message_id`` with every ``row_no`` next to it on one of the search lines.
 
     Within its own account, a payment goes to the nearest times, and there to the nearest amounts.
     """
-    payments, rows = (materialize(_with_coordinates(side)) for side in (payments, rows))
     times = _neighbours(_on_lines(payments, _ACCOUNT_TIMES), _on_lines(rows, _ACCOUNT_TIMES))
     moved = payments.join(times, "message_id").withColumn("time", F.col("position"))
     probes = stack([_on_lines(payments, _SEARCH_LINES), _on_lines(moved, _ACCOUNT_AMOUNTS)])
     points = _on_lines(rows, _SEARCH_LINES + _ACCOUNT_AMOUNTS)
     nearest = _neighbours(probes, points).join(points, ["line", "position"])
-    return nearest.select("message_id", "row_no").distinct()
+    return nearest.select("message_id", "row_no")
 
 
 def _neighbours(probes: DataFrame, points: DataFrame) -> DataFrame:
@@ -226,11 +250,11 @@ def _agreements() -> dict[str, Column]:
         "same_time": _seconds_apart() == 0,
         "within_minutes": _seconds_apart() <= 600,
         "within_a_day": _seconds_apart() <= SECONDS_PER_DAY,
-        "within_days": _seconds_apart() <= 4 * SECONDS_PER_DAY,
+        "within_days": _seconds_apart() <= _SECONDS_APART,
         "same_amount": F.col("amount") == F.col("row.amount"),
         "same_magnitude": F.abs("amount") == F.abs("row.amount"),
         "close_amount": within_magnitude("amount", "row.amount", 3),
-        "similar_amount": within_magnitude("amount", "row.amount", 12),
+        "similar_amount": within_magnitude("amount", "row.amount", _PERCENT_APART),
     }
 
 

@@ -205,6 +205,18 @@ def test_all_rows_that_tie_as_neighbours_are_candidates(spark):
     assert sorted(rows_of(candidates.select("row.id"))) == [(n,) for n in range(5)]
 
 
+def test_all_free_rows_of_the_account_within_range_are_candidates(spark):
+    within = [("10T11", 99), ("10T13", 101), ("08T00", 103), ("06T12", 88), ("14T12", 113)]
+    beyond = [("06T11:59:59", 102), ("14T12:00:01", 102), ("08T00", 87), ("08T00", 114)]
+    rows = [(n, 1, "ab", f"2024-01-{t}", amount) for n, (t, amount) in enumerate(within + beyond)]
+    taken = (20, 1, "ab", "2024-01-09", 104)
+    ledger = frame(spark, schemas.TRANSACTIONS, [*rows, taken, (21, 1, "cd", "2024-01-09", 103)])
+    paid = frame(spark, schemas.TRANSACTIONS, [(7, 1, "A-B", "2024-01-10T12", 100), taken])
+    payments = paid.withColumnRenamed("id", "message_id").withColumn("is_training", F.lit(False))
+    candidates = matcher.with_candidates(payments, ledger).where("message_id = 7")
+    assert sorted(rows_of(candidates.select("row.id"))) == [(n,) for n in range(len(within))]
+
+
 def test_matches_do_not_depend_on_the_partitions(spark, larger_dir):
     found = []
     for partitions in "27":
