@@ -3,8 +3,8 @@
 Each concentration step (Rousseeuw and Van Driessen, Technometrics 1999) re-estimates a pool from
 the share of its points that is nearest under the last estimate, which lowers the determinant. No
 pool is ever sorted or gathered: tasks add up the points' moments in narrow bins of distance, and
-the nearest bins are summed, the last one in proportion. A floor on each variance keeps the
-covariance regular when most points agree in a feature.
+the nearest bins are summed, the last one in proportion. A lower bound on each variance keeps the
+covariance regular when most points agree in a feature, and leaves larger variances as fitted.
 """
 
 import math
@@ -144,11 +144,11 @@ def _mean_and_covariance(sums: DataFrame, size: int, scale: float) -> DataFrame:
 
 
 def _factored(estimates: DataFrame, floors: Mapping[str, float]) -> DataFrame:
-    """Replace each covariance, with its floors added, by its upper Cholesky factor."""
+    """Replace each covariance by its upper Cholesky factor, with no diagonal below its floor."""
     size, least = len(floors), list(floors.values())
     for i, j in _pairs(size):
         rest = F.col(f"cov_{i}_{j}") - sum(_root(k, i) * _root(k, j) for k in range(i))
-        entry = F.sqrt(rest + least[i] ** 2) if i == j else rest / _root(i, i)
+        entry = F.sqrt(F.greatest(rest, F.lit(least[i] ** 2))) if i == j else rest / _root(i, i)
         estimates = estimates.withColumn(f"root_{i}_{j}", entry)
     return estimates.select(
         POOL,

@@ -15,15 +15,20 @@ from tallyhouse.operators.skew import lookup
 from tallyhouse.sources.workspace import materialize, release
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals")
-# The transformed statistics, each with the smallest spread that is treated as meaningful.
+# The transformed statistics, each with the spread to assume where a group has next to none.
 FLOORS = {
-    "word_length": 0.06,
-    "symbol_share": 0.04,
-    "capital_share": 0.06,
-    "dup_line_share": 0.12,
-    "repeat_share": 0.10,
+    "word_length": 0.01,
+    "symbol_share": 0.02,
+    "capital_share": 0.01,
+    "dup_line_share": 0.02,
+    "repeat_share": 0.02,
 }
 
+# Ordinary texts may say one line of about ten words twice, even where most repeat nothing at all.
+_CHANCE_LINES = 1
+_CHANCE_WORDS = 20
+_CHANCE_SHARE = 0.25
+
 _WORD = r"[^\x20\x09-\x0D]+"
 _WINDOW = 3
 _PLACE_BITS = 31
@@ -70,7 +75,8 @@ def judge_documents(
     A text fails outright with fewer than ``min_words`` words, as empty and null ones do, or with
     over ``max_repeat_percent`` of them repeating. The others give each of the ``groups`` a
     minimum-covariance-determinant estimate, and are kept unless their Mahalanobis distance from it
-    would have a chance below ``tail`` among normal points. Those that fail have no distance.
+    would have a chance below ``tail`` among normal points. Those that fail have no distance. One
+    duplicate line and twenty repeating words, up to a quarter of a text, do not count towards it.
 
     Null is a group value like any other. Texts with equal counts enter a group's estimate once, so
     copies cannot take it over, and a group with fewer than ``min_group`` different texts is judged
@@ -150,13 +156,17 @@ def _with_features(counted: DataFrame) -> DataFrame:
     def share(part, whole):
         return F.asin(F.sqrt(F.try_divide(part, whole)))
 
+    def share_beyond(chance, part, whole):
+        excused = F.least(F.lit(chance), _CHANCE_SHARE * F.col(whole), part)
+        return share(F.col(part) - excused, whole)
+
     return counted.withColumns(
         {
             "word_length": F.log(F.try_divide("word_chars", "n_words")),
             "symbol_share": share("n_symbols", "word_chars"),
             "capital_share": share("n_capitals", "word_chars"),
-            "dup_line_share": share("n_dup_lines", "n_lines"),
-            "repeat_share": share("n_repeat_words", "n_words"),
+            "dup_line_share": share_beyond(_CHANCE_LINES, "n_dup_lines", "n_lines"),
+            "repeat_share": share_beyond(_CHANCE_WORDS, "n_repeat_words", "n_words"),
         }
     )
 

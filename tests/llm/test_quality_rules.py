@@ -76,6 +76,19 @@ def test_each_group_is_judged_by_its_own_habits(spark):
     assert listed(verdicts.where("base_failed"), "doc_id") == [(n,) for n in failed]
 
 
+def test_moderate_repetition_stands_out_in_a_clean_group(spark):
+    # Made up for the test: invented prose, with repetition added on purpose.
+    def text(seed, stubs=0, echoed=0):
+        words = prose(seed, 300).split()
+        lines = [" ".join(words[start : start + 20]) for start in range(0, 300, 20)]
+        return "\n".join([*lines, *["bade figo"] * stubs, " ".join(words[5 : 5 + echoed])])
+
+    texts = [*map(text, range(100)), text(100, 2, 8), text(101, stubs=5), text(102, echoed=25)]
+    docs = frame(spark, [(n, body, "xx", "stories") for n, body in enumerate(texts)], SCHEMA)
+    rejected = quality_rules.judge_documents(docs).where("NOT kept")
+    assert listed(rejected, "doc_id", "base_failed") == [(101, False), (102, False)]
+
+
 @pytest.mark.parametrize("texts, kept", [([], []), ([None], [False]), ([prose(1, 90)], [True])])
 def test_hardly_any_documents(spark, texts, kept):
     docs = frame(spark, [(1, text, None, None) for text in texts], SCHEMA)
