@@ -36,7 +36,9 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, segment_bits: int =
     # Equal points meet in every cell around them; their own cell is enough.
     in_range = (apart <= max_distance) & ((apart > 0) | (F.col("cell") == grid.point(a)))
     verified = F.bit_count(a.bitwiseXOR(b)) <= max_distance
-    return left.join(right, "cell").where((a < b) & in_range & verified).select(a, b).distinct()
+    # Spark takes the cells to be as few as the fingerprints, and would gather them to broadcast.
+    met = left.join(right.hint("merge"), "cell")
+    return met.where((a < b) & in_range & verified).select(a, b).distinct()
 
 
 class _Grid:

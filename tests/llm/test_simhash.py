@@ -9,6 +9,7 @@ import xxhash
 
 from tallyhouse.llm import queries, simhash
 from tallyhouse.llm.hamming_join import close_pairs
+from tallyhouse.sources.workspace import materialize
 from tests.llm.support import corpus, frame, in_order, listed, prose, sample_texts, words_of
 
 
@@ -62,6 +63,14 @@ def test_the_range_join_finds_exactly_the_close_pairs(spark, radius, segment_bit
     assert listed(close_pairs(table, radius, segment_bits)) == expected
 
 
+def test_the_cells_of_few_stored_fingerprints_are_not_broadcast(spark, capsys):
+    stored = materialize(spark.range(1000).selectExpr("xxhash64(id DIV 2) ^ id % 2 AS fingerprint"))
+    pairs = close_pairs(stored, 2)
+    assert len(pairs.collect()) == 500
+    pairs.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_components_equal_brute_force(spark, rows):
     expected = plain_components(rows)
     assert listed(simhash.near_duplicates(frame(spark, rows))) == expected
