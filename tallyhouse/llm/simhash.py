@@ -76,22 +76,23 @@ def drop_near_duplicates(
 def _with_first(rows: DataFrame, max_distance: int) -> DataFrame:
     """Add to each ``(member, fingerprint)`` the ``first`` member of its component.
 
-    A crowded fingerprint or component is only ever aggregated, or joined where its rows lie.
+    A crowded fingerprint or component is only ever aggregated, or joined where its rows lie. The
+    tables of fingerprints grow with the corpus, so they are merged and never broadcast.
     """
     rows = materialize(rows)
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min("member").alias("first")))
     labels = connected_components(close_pairs(distinct.select("fingerprint"), max_distance))
-    nodes = labels.withColumnRenamed("node", "fingerprint")
+    nodes = labels.withColumnRenamed("node", "fingerprint").hint("merge")
     linked = distinct.join(nodes, "fingerprint")
     leaders = linked.groupBy("component").agg(F.min("first").alias("leader"))
-    led = join_unique(nodes, leaders, "component")
+    led = join_unique(nodes, leaders, "component").hint("merge")
     firsts = materialize(
         distinct.join(led, "fingerprint", "left").select(
             "fingerprint", F.coalesce("leader", "first").alias("first")
         )
     )
     release(distinct, labels)
-    return join_unique(rows, firsts, "fingerprint")
+    return join_unique(rows, firsts.hint("merge"), "fingerprint")
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:

@@ -81,6 +81,13 @@ def test_crowded_fingerprints_and_components_get_the_same_result(spark, rows, cr
     assert listed(simhash.near_duplicates(frame(spark, rows))) == plain_components(rows)
 
 
+def test_the_table_of_all_fingerprints_is_not_broadcast(spark, rows, capsys):
+    found = simhash.near_duplicates(frame(spark, rows))
+    assert len(found.collect()) == len(rows)
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_one_whole_row_of_each_component_stays(spark, rows):
     docs = frame(spark, rows)
     kept = simhash.drop_near_duplicates(docs)
