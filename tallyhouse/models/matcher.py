@@ -12,10 +12,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.amounts import within_magnitude
+from tallyhouse.functions.amounts import exact
 from tallyhouse.functions.dates import SECONDS_PER_DAY, epoch_seconds, midnight, seconds_between
 from tallyhouse.functions.fingerprints import plain_account
-from tallyhouse.operators.range_join import near_in_ratio, near_in_time, range_join
+from tallyhouse.operators.range_join import near_in_ratio, near_in_time, on_grid
 from tallyhouse.operators.running import (
     greatest_so_far,
     integer_block,
@@ -25,7 +25,7 @@ from tallyhouse.operators.running import (
 from tallyhouse.operators.skew import lookup, stack, with_keys_of
 from tallyhouse.schemas import AMOUNT
 from tallyhouse.sources.gateway import PAYMENT, of_type
-from tallyhouse.sources.workspace import materialize
+from tallyhouse.sources.workspace import materialize, only_keeping, release
 
 _CONTENT = ["client_id", "account_number", "transaction_date", "amount"]
 # A line is the rows that are equal in some coordinates, in the order of the one named last.
@@ -40,6 +40,9 @@ _ACCOUNT_AMOUNTS = [("client_id", "account", "time", "units")]
 # The widest differences in time and in amount that still count as a kind of agreement.
 _SECONDS_APART = 4 * SECONDS_PER_DAY
 _PERCENT_APART = 12
+# The decimal places that a number of seconds and an id take up in a candidate's rank.
+_SECONDS_SPAN = 10**6
+_ID_SPAN = 10**20
 
 
 @dataclass(frozen=True)
@@ -57,10 +60,15 @@ class MatchModel:
         fit on. Two prior cases, all agreeing and none agreeing, keep scant data from derailing it.
         """
         agreements = _agreements()
-        patterns = candidates.groupBy(
-            F.array([agrees.cast("int") for agrees in agreements.values()]).alias("pattern"),
+        judged = candidates.select(
+            *(agrees.cast("int").alias(name) for name, agrees in agreements.items()),
             (F.col("stated_id") == F.col("row.id")).cast("int").alias("label"),
-        ).count()
+        )
+        patterns = (
+            judged.groupBy(judged.columns)
+            .count()
+            .select(F.array(*agreements).alias("pattern"), "label", "count")
+        )
         label = F.col("id").cast("int")
         prior = candidates.sparkSession.range(0, 2, numPartitions=1).select(
             F.array_repeat(label, len(agreements)).alias("pattern"),
@@ -102,26 +110,9 @@ def match_payments(
         .where(~is_training | F.col("stated_id").isNotNull())
         .distinct()
     )
-    candidates = materialize(with_candidates(payments, ledger))
+    candidates = with_candidates(payments, ledger)
     model = MatchModel.fit(candidates.where(is_training & F.col("row").isNotNull()))
-    ranking = F.struct(
-        (-F.col("score")).alias("doubt"),
-        F.abs(F.col("amount") - F.col("row.amount")),
-        _seconds_apart(),
-        F.col("row.id"),
-    )
-    return (
-        candidates.where(~is_training)
-        .withColumn("score", model.score())
-        .groupBy("message_id", "stated_id")
-        .agg(F.min(F.when(F.col("score") >= min_score, ranking)).alias("best"))
-        .select(
-            "message_id",
-            "stated_id",
-            F.col("best.id").alias("predicted_id"),
-            (-F.col("best.doubt")).alias("score"),
-        )
-    )
+    return _best_matches(candidates.where(~is_training), model.score(), min_score)
 
 
 def with_candidates(payments: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -133,22 +124,66 @@ def with_candidates(payments: DataFrame, ledger: DataFrame) -> DataFrame:
     them in other fields, and all the rows that tie with those. A grid and sorting find these
     without comparing all of a client's rows. Later payments have no bearing on the candidates of
     those marked ``is_training``.
+
+    The pairs within range grow with the square of an account's activity, so they are not stored.
+    They are formed as the result is read, and should be aggregated there.
     """
-    rows = materialize(_likeliest_ids(ledger).withColumn("row_no", F.monotonically_increasing_id()))
+    rows = only_keeping(_likeliest_ids, ledger)
     looked_up = materialize(payments.join(rows, _CONTENT, "left"))
     identical = looked_up.where(F.col("row_no").isNotNull())
     claims = identical.groupBy("row_no").agg(F.bool_or("is_training").alias("claimed_early"))
-    free_in = F.when(F.col("claimed_early").isNull(), F.lit([True, False])).when(
-        ~F.col("claimed_early"), F.lit([True])
+    unclaimed = materialize(
+        rows.join(claims, "row_no", "left").where(~F.col("claimed_early").eqNullSafe(True))
+    )
+    release(rows)
+    free_in = F.when(F.col("claimed_early").isNull(), F.lit([True, False])).otherwise(F.lit([True]))
+    free = _with_coordinates(unclaimed).withColumn("is_training", F.explode(free_in))
+    differing = materialize(looked_up.where(F.col("row_no").isNull()).select(payments.columns))
+    neighboured = only_keeping(_with_nearest_rows, _with_coordinates(differing), free, unclaimed)
+    fields = neighboured.drop("row").columns
+    searched = neighboured.select(*fields, F.col("row").isNull().alias("is_lone")).distinct()
+    in_range = _with_rows_in_range(searched, free)
+    return stack(
+        [
+            _with_coordinates(identical).select(*fields, _row().alias("row")),
+            neighboured.where(F.col("row").isNotNull() & ~_is_in_range().eqNullSafe(True)),
+            in_range.where(F.col("row").isNotNull() | F.col("is_lone")).drop("is_lone"),
+        ]
+    )
+
+
+def _best_matches(candidates: DataFrame, score: Column, min_score: float) -> DataFrame:
+    """Each payment's best row: by score, then by nearness in amount and in time, then by id.
+
+    The least of structs is found by sorting them all. So the rows that score alike, which are
+    most, are first reduced to one by a rank that is a single number, which takes no sort.
+    """
+    payment, seconds = ["message_id", "stated_id"], F.col("seconds")
+    measured = candidates.select(
+        *payment,
+        score.alias("score"),
+        _units_apart().alias("units"),
+        _seconds_apart().alias("seconds"),
+        "row.id",
+    )
+    distance = F.col("units") * _SECONDS_SPAN + seconds % _SECONDS_SPAN
+    rank = distance * exact(_ID_SPAN) + F.coalesce("id", exact(-_ID_SPAN // 2))
+    finalists = measured.groupBy(
+        *payment, "score", (seconds - seconds % _SECONDS_SPAN).alias("seconds_beyond")
+    ).agg(F.min(distance).alias("distance"), F.min(rank).alias("rank"))
+    least = F.col("distance")
+    ranking = F.struct(
+        (-F.col("score")).alias("doubt"),
+        least - least % _SECONDS_SPAN,
+        F.col("seconds_beyond") + least % _SECONDS_SPAN,
+        (F.col("rank") - least * exact(_ID_SPAN)).try_cast("long").alias("id"),
     )
-    free = rows.join(claims, "row_no", "left").withColumn("is_training", F.explode(free_in))
-    differing = looked_up.where(F.col("row_no").isNull()).select(payments.columns)
-    row = F.struct("id", *_CONTENT).alias("row")
-    sides = [materialize(_with_coordinates(side)) for side in (differing, free)]
-    pairs = stack([_rows_in_range(*sides), _nearest_rows(*sides)]).distinct()
-    near = pairs.join(rows.select("row_no", row), "row_no")
-    return identical.select(*payments.columns, row).unionByName(
-        differing.join(near.drop("row_no"), "message_id", "left")
+    return (
+        finalists.groupBy(payment)
+        .agg(F.min(F.when(F.col("score") >= min_score, ranking)).alias("best"))
+        .select(
+            *payment, F.col("best.id").alias("predicted_id"), (-F.col("best.doubt")).alias("score")
+        )
     )
 
 
@@ -158,28 +193,33 @@ def _likeliest_ids(ledger: DataFrame) -> DataFrame:
     reused = ledger.groupBy("id").agg((F.min(content) < F.max(content)).alias("is_reused"))
     sole_id = F.when(F.col("is_reused").isNull(), F.col("id"))
     return (
-        lookup(ledger, reused.where("is_reused"), ["id"])
+        lookup(ledger, materialize(reused.where("is_reused")), ["id"])
         .groupBy(_CONTENT)
         .agg(F.coalesce(F.min(sole_id), F.min("id")).alias("id"))
+        .withColumn("row_no", F.monotonically_increasing_id())
     )
 
 
-def _rows_in_range(payments: DataFrame, rows: DataFrame) -> DataFrame:
-    """Each ``message_id`` with every ``row_no`` of its account that is near in time and amount."""
-    compared = ["is_training", "account", "transaction_date", "amount"]
-    in_range = (
-        (F.col("account") == F.col("row.account"))
-        & (F.col("is_training") == F.col("row.is_training"))
-        & (_seconds_apart() <= _SECONDS_APART)
-        & within_magnitude("amount", "row.amount", _PERCENT_APART)
+def _with_rows_in_range(payments: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each payment with every ``row`` of its account near in time and amount, or a null one."""
+    payments, rows, cells = on_grid(
+        payments,
+        rows.select("account", "is_training", _row().alias("row")),
+        [
+            near_in_time("transaction_date", "row.transaction_date", _SECONDS_APART),
+            near_in_ratio("amount", "row.amount", _PERCENT_APART),
+        ],
     )
-    return range_join(
-        payments.select("message_id", *compared),
-        rows.select("row_no", F.struct(*compared).alias("row")),
-        in_range,
-        near_in_time("transaction_date", "row.transaction_date", _SECONDS_APART),
-        near_in_ratio("amount", "row.amount", _PERCENT_APART),
-    ).select("message_id", "row_no")
+    renamed = {key: f"_row_{key}" for key in ["account", "is_training", *cells]}
+    same_keys = [F.col(key) == F.col(other) for key, other in renamed.items()]
+    rows = rows.withColumnsRenamed(renamed).hint("merge")
+    return payments.join(rows, [*same_keys, _is_near()], "left").drop(*cells, *renamed.values())
+
+
+def _with_nearest_rows(payments: DataFrame, free: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each payment with every ``row`` that :func:`_nearest_rows` finds, or with a null one."""
+    near = _with_coordinates(_nearest_rows(payments, free).distinct().join(rows, "row_no"))
+    return payments.join(near.select("message_id", _row().alias("row")), "message_id", "left")
 
 
 def _nearest_rows(payments: DataFrame, rows: DataFrame) -> DataFrame:
@@ -187,10 +227,14 @@ def _nearest_rows(payments: DataFrame, rows: DataFrame) -> DataFrame:
 
     Within its own account, a payment goes to the nearest times, and there to the nearest amounts.
     """
-    times = _neighbours(_on_lines(payments, _ACCOUNT_TIMES), _on_lines(rows, _ACCOUNT_TIMES))
+    probes = _on_lines(payments, _ACCOUNT_TIMES)
+    times = _neighbours(probes, with_keys_of(_on_lines(rows, _ACCOUNT_TIMES), probes, ["line"]))
     moved = payments.join(times, "message_id").withColumn("time", F.col("position"))
-    probes = stack([_on_lines(payments, _SEARCH_LINES), _on_lines(moved, _ACCOUNT_AMOUNTS)])
+    probes = materialize(
+        stack([_on_lines(payments, _SEARCH_LINES), _on_lines(moved, _ACCOUNT_AMOUNTS)])
+    )
     points = _on_lines(rows, _SEARCH_LINES + _ACCOUNT_AMOUNTS)
+    points = materialize(with_keys_of(points, probes, ["line"]))
     nearest = _neighbours(probes, points).join(points, ["line", "position"])
     return nearest.select("message_id", "row_no")
 
@@ -204,7 +248,7 @@ def _neighbours(probes: DataFrame, points: DataFrame) -> DataFrame:
     )
     occupied = F.when(F.col("points") > 0, F.col("position"))
     around = with_running(
-        with_keys_of(places, probes, ["line"]),
+        places,
         ["line"],
         "position",
         integer_block("position"),
@@ -222,11 +266,16 @@ def _with_coordinates(rows: DataFrame) -> DataFrame:
         {
             "account": plain_account("account_number"),
             "time": epoch_seconds("transaction_date"),
+            "elapsed": F.col("transaction_date") - midnight(date(1970, 1, 1)),
             "units": (F.col("amount") * 10**AMOUNT.scale).cast("long"),
         }
     )
 
 
+def _row() -> Column:
+    return F.struct("id", *_CONTENT, "account", "elapsed", "units")
+
+
 def _on_lines(rows: DataFrame, lines: list[tuple[str, ...]]) -> DataFrame:
     """Each payment or ledger row at its ``position`` on each ``line``."""
     places = [
@@ -241,22 +290,40 @@ def _on_lines(rows: DataFrame, lines: list[tuple[str, ...]]) -> DataFrame:
 
 
 def _agreements() -> dict[str, Column]:
-    account, row_account = plain_account("account_number"), plain_account("row.account_number")
+    account, row_account = F.col("account"), F.col("row.account")
+    same_account = account == row_account
+    same_ending = F.right(account, F.lit(4)) == F.right(row_account, F.lit(4))
     return {
         "same_client": F.col("client_id") == F.col("row.client_id"),
-        "same_account": account == row_account,
-        "similar_account": F.levenshtein(account, row_account, 2) >= 0,
-        "same_account_ending": F.right(account, F.lit(4)) == F.right(row_account, F.lit(4)),
+        "same_account": same_account,
+        "similar_account": same_account | (F.levenshtein(account, row_account, 2) >= 0),
+        "same_account_ending": same_account | same_ending,
         "same_time": _seconds_apart() == 0,
         "within_minutes": _seconds_apart() <= 600,
         "within_a_day": _seconds_apart() <= SECONDS_PER_DAY,
         "within_days": _seconds_apart() <= _SECONDS_APART,
-        "same_amount": F.col("amount") == F.col("row.amount"),
-        "same_magnitude": F.abs("amount") == F.abs("row.amount"),
-        "close_amount": within_magnitude("amount", "row.amount", 3),
-        "similar_amount": within_magnitude("amount", "row.amount", _PERCENT_APART),
+        "same_amount": _units_apart() == 0,
+        "same_magnitude": F.abs("units") == F.abs("row.units"),
+        "close_amount": _is_within_percent(3),
+        "similar_amount": _is_within_percent(_PERCENT_APART),
     }
 
 
+def _is_in_range() -> Column:
+    return (F.col("account") == F.col("row.account")) & _is_near()
+
+
+def _is_near() -> Column:
+    return _is_within_percent(_PERCENT_APART) & (_seconds_apart() <= _SECONDS_APART)
+
+
+def _is_within_percent(percent: int) -> Column:
+    return _units_apart() * 100 <= percent * F.greatest(F.abs("units"), F.abs("row.units"))
+
+
+def _units_apart() -> Column:
+    return F.abs(F.col("units") - F.col("row.units"))
+
+
 def _seconds_apart() -> Column:
-    return F.abs(seconds_between("transaction_date", "row.transaction_date"))
+    return F.abs(seconds_between("elapsed", "row.elapsed"))

@@ -15,7 +15,7 @@ from tallyhouse.operators.estimates import active_traders, source_overlap
 from tallyhouse.plans import estimates, estimates_sql
 from tallyhouse.plans.periods import YEAR_START
 from tallyhouse.sources.dataset import Dataset
-from tests.support import bag, configured, frame, rows_of, run_sql
+from tests.support import bag, configured, frame, rows_of, rows_read, run_sql
 
 
 def truth(data_dir, sql):
@@ -217,6 +217,34 @@ def test_all_free_rows_of_the_account_within_range_are_candidates(spark):
     assert sorted(rows_of(candidates.select("row.id"))) == [(n,) for n in range(len(within))]
 
 
+def test_the_pairs_of_a_busy_account_are_judged_without_being_stored(spark):
+    size, days = 1000, ["2024-06-01", "2025-02-01"]
+    rows = [(n, 1, "ab", days[n % 2], 100_000 + n) for n in range(2 * size)]
+    paid = [(n, "payment", n, 1, "ab", day, amount + 0.25, day) for n, _, _, day, amount in rows]
+    ledger = frame(spark, schemas.TRANSACTIONS, rows)
+    messages = frame(spark, schemas.GATEWAY_MESSAGES, paid)
+    before = rows_read(spark)
+    matches = rows_of(matcher.match_payments(ledger, messages, YEAR_START, min_score=0))
+    assert rows_read(spark) - before < size**2 / 4
+    assert sorted(row[:3] for row in matches) == [(n, n, n) for n in range(1, 2 * size, 2)]
+
+
+def test_rows_that_score_alike_are_ranked_by_amount_then_time_then_id(spark):
+    rivals = [
+        [(1, "2025-02-10T01", 102), (2, "2025-02-10T05", 101)],
+        [(3, "2025-02-10T05", 101), (2**63 - 1, "2025-02-10T01", 99)],
+        [(5, "2025-02-10T01", 101), (-(2**63), "2025-02-09T23", 99)],
+        [(7, "2025-01-17", 101), (8, "2025-03-01", 101)],
+        [],
+    ]
+    rows = [(n, k, f"{k}", *row) for k, some in enumerate(rivals) for n, *row in some]
+    paid = [(k, "payment", None, k, f"{k}", "2025-02-10", 100, "2025-02-10") for k in range(5)]
+    ledger = frame(spark, schemas.TRANSACTIONS, rows)
+    messages = frame(spark, schemas.GATEWAY_MESSAGES, paid)
+    matches = by_key(matcher.match_payments(ledger, messages, YEAR_START, min_score=0))
+    assert [matches[k][1] for k in range(5)] == [2, 2**63 - 1, -(2**63), 8, None]
+
+
 def test_matches_do_not_depend_on_the_partitions(spark, larger_dir):
     found = []
     for partitions in "27":
