@@ -19,7 +19,7 @@ from tallyhouse.operators.running import integer_block, sum_so_far, with_running
 from tallyhouse.operators.skew import lookup, stack, with_keys_of, without_keys_of
 from tallyhouse.schemas import AMOUNT, TRANSACTION_COLUMNS
 from tallyhouse.sources.gateway import SETTLEMENT, of_type
-from tallyhouse.sources.workspace import materialize, only_keeping, supersede
+from tallyhouse.sources.workspace import materialize, only_keeping, release, supersede
 
 # Where the parts of a client's settlement are looked for, most convincing first. The last pool
 # catches a time that has drifted back across midnight.
@@ -32,6 +32,8 @@ POOLS: dict[str, Callable[[], Column]] = {
 _POOL = ["client_id", "pool"]
 _HEADS_PER_SLICE = 1024
 _ROWS_PER_SLICE = 128
+# For more settlements than this, listing a pool's pairs once costs less than a search for each.
+_FEW_SETTLEMENTS = 16
 _UNITS_PER_CENT = 10 ** (AMOUNT.scale - 2)
 
 
@@ -64,17 +66,15 @@ def explain_settlements(ledger: DataFrame, messages: DataFrame, effort: int = 16
     )
     waiting, free, outcomes = settlements.dropna(subset=["client_id", "target"]), parts, []
     for name, pool in POOLS.items():
-        is_contested = not waiting.isEmpty() or not outcomes
-        while is_contested:
-            sides = [side.withColumn("pool", pool().cast("string")) for side in (waiting, free)]
-            outcome = only_keeping(_search, *sides, effort)
-            outcomes.append(outcome.withColumn("found_in", F.lit(name)))
-            served = outcome.where("state = 'served'")
-            waiting = waiting.join(served, "message_id", "left_anti")
-            free = free.join(served, ["id", "part"], "left_anti")
-            is_contested = not outcome.where("state = 'refused'").isEmpty()
-
-    found = stack(outcomes).where("state = 'served'").join(parts, ["id", "part"])
+        if outcomes and waiting.isEmpty():
+            break
+        sides = [side.withColumn("pool", pool().cast("string")) for side in (waiting, free)]
+        served = stack(_serve(*sides, effort))
+        outcomes.append(served.withColumn("found_in", F.lit(name)))
+        waiting = waiting.join(served, "message_id", "left_anti")
+        free = free.join(served, ["id", "part"], "left_anti")
+
+    found = stack(outcomes).join(parts, ["id", "part"])
     return (
         settlements.select("message_id", F.col("amount").alias("settled_amount"))
         .join(found, "message_id", "left")
@@ -87,34 +87,52 @@ def explain_settlements(ledger: DataFrame, messages: DataFrame, effort: int = 16
     )
 
 
-def _search(waiting: DataFrame, free: DataFrame, effort: int) -> DataFrame:
-    """One pass: the parts of those ``served``, and who is ``refused`` for now."""
+def _serve(waiting: DataFrame, free: DataFrame, effort: int) -> Iterator[DataFrame]:
+    """The parts that each pass hands out, until no settlement has lost a row to another.
+
+    ``free`` is read once, for the pools that have a settlement. A later pass sees only the pools
+    that are still contested, and seeks no amount again that has been ruled out.
+    """
+    seeking = waiting = materialize(waiting.select(*_POOL, "message_id", "target"))
+    free = materialize(with_keys_of(free.select(*_POOL, "id", "part", "units"), waiting, _POOL))
+    while True:
+        outcome = only_keeping(_search, seeking, waiting, free, effort)
+        served, refused = (outcome.where(F.col("state") == s) for s in ("served", "refused"))
+        yield served
+        if refused.isEmpty():
+            release(waiting, free)
+            return
+        losers = materialize(waiting.join(refused, "message_id", "left_semi"))
+        unserved = waiting.join(served, "message_id", "left_anti")
+        waiting = supersede(waiting, with_keys_of(unserved, losers, _POOL))
+        unused = free.join(served, ["id", "part"], "left_anti")
+        free = supersede(free, with_keys_of(unused, losers, _POOL))
+        seeking = with_keys_of(waiting, losers, [*_POOL, "target"])
+
+
+def _search(seeking: DataFrame, waiting: DataFrame, free: DataFrame, effort: int) -> DataFrame:
+    """One pass for those ``seeking``: the parts of those ``served``, and who is ``refused``."""
     units = F.col("units")
     refunds = F.sum(F.least(units, F.lit(0)))
     bounds = stack([waiting, free]).groupBy(_POOL).agg((F.max("target") - refunds).alias("largest"))
     members = lookup(free, bounds.dropna(), _POOL, "inner").where(units <= F.col("largest"))
-    members = materialize(members.select(*_POOL, "id", "part", "units"))
+    members = materialize(members)
     pools = members.groupBy(_POOL).agg(
         F.count_if(units != 0).alias("rows"), F.sum(units).alias("total"), refunds.alias("refunds")
     )
-    hopeful = materialize(
-        lookup(waiting.select(*_POOL, "message_id", "target"), pools, _POOL, "inner").where(
-            F.col("target").between(F.col("refunds"), F.col("total") - F.col("refunds"))
-        )
+    hopeful = lookup(seeking, pools, _POOL, "inner").where(
+        F.col("target").between(F.col("refunds"), F.col("total") - F.col("refunds"))
     )
-    amount = [*_POOL, "target"]
-    amounts = members.withColumnRenamed("units", "target")
-    for_one = with_keys_of(hopeful, amounts, amount)
-    for_several = materialize(without_keys_of(hopeful, amounts, amount))
+    amounts = members.selectExpr(*_POOL, "units AS target", "true AS is_row").distinct()
+    hopeful = materialize(lookup(hopeful, amounts, [*_POOL, "target"]))
+    for_one, for_several = hopeful.where("is_row"), hopeful.where("is_row IS NULL")
     sizes = for_several.select(pools.columns).distinct()
     addends = lookup(members.where(units != 0), sizes, _POOL, "inner")
     is_small, is_total = F.col("rows") <= 2 * effort, F.col("target") == F.col("total")
-    smallest = stack(
-        [
-            materialize(_smallest_subsets(for_several, _halves(addends.where(is_small)))),
-            *_by_rising_size(for_several.where(~is_small & ~is_total), addends),
-        ]
-    )
+    smallest = list(_by_rising_size(for_several.where(~is_small & ~is_total), addends))
+    if not for_several.where(is_small).isEmpty():
+        halves = _halves(addends.where(is_small))
+        smallest.append(_smallest_subsets(for_several.where(is_small), halves))
     for_all = (
         for_several.where(~is_small & is_total)
         .groupBy(*_POOL, F.col("rows").alias("size"))
@@ -123,7 +141,7 @@ def _search(waiting: DataFrame, free: DataFrame, effort: int) -> DataFrame:
     wishes = stack(
         [
             for_one.selectExpr(*_POOL, "message_id", "1 AS size", "target AS units"),
-            smallest.select(*_POOL, "message_id", "size", F.inline("members")),
+            *(some.select(*_POOL, "message_id", "size", F.inline("members")) for some in smallest),
             lookup(members.where(units != 0).drop("id"), for_all, _POOL, "inner"),
         ]
     )
@@ -137,7 +155,7 @@ def _by_rising_size(settlements: DataFrame, members: DataFrame) -> Iterator[Data
     """
     if settlements.isEmpty():
         return
-    members = materialize(with_keys_of(members, settlements, _POOL))
+    members = with_keys_of(members, settlements, _POOL)
     ranked = materialize(
         with_running(
             members.withColumn("turn", F.struct("units", "part")),
@@ -148,20 +166,106 @@ def _by_rising_size(settlements: DataFrame, members: DataFrame) -> Iterator[Data
             credits=sum_so_far(F.greatest("units", F.lit(0))),
         )
     )
-    waiting = materialize(_with_possible_remainders(settlements, members))
-    no_members = "CAST(array() AS array<struct<part: long, units: long>>) AS members"
-    empty = waiting.selectExpr(*_POOL, "rows", "0L AS sum", "0L AS depth", no_members).distinct()
-    halves = {True: materialize(empty), False: materialize(_grown(empty, ranked, waiting, 1))}
-    size = 1
+    singles = materialize(_single_rows(ranked))
+    halves = {
+        side: singles.where(F.col("is_head") == side).drop("is_head") for side in (True, False)
+    }
+
+    def tried(waiting, subsets):
+        outcome = materialize(waiting.join(subsets, [*_POOL, "message_id"], "left"))
+        rest = outcome.where("size IS NULL").select(waiting.columns)
+        return outcome.where("size IS NOT NULL"), rest
+
+    found, waiting = tried(settlements, _smallest_subsets(settlements, singles))
+    yield found
+    if waiting.isEmpty():
+        return
+    waiting = materialize(_with_possible_remainders(waiting, with_keys_of(ranked, waiting, _POOL)))
+    quiet = waiting.groupBy(_POOL).count().where(F.col("count") <= _FEW_SETTLEMENTS)
+    found, waiting = tried(waiting, _triples(with_keys_of(waiting, quiet, _POOL), halves, ranked))
+    yield found
+    size = 2
     while not waiting.isEmpty():
         size += 1
         is_head = size % 2 == 0
-        halves[is_head] = supersede(halves[is_head], _grown(halves[is_head], ranked, waiting, size))
+        grown = _grown(halves[is_head], ranked, waiting, size)
+        halves[is_head] = supersede(halves[is_head], grown) if size > 4 else materialize(grown)
         both = stack(half.withColumn("is_head", F.lit(side)) for side, half in halves.items())
-        found = materialize(_smallest_subsets(waiting, both))
+        possible = with_keys_of(waiting, halves[is_head], _POOL)
+        found, waiting = tried(possible, _smallest_subsets(waiting, both))
         yield found
-        rest = waiting.join(found, "message_id", "left_anti")
-        waiting = supersede(waiting, with_keys_of(rest, halves[is_head], _POOL))
+
+
+def _single_rows(ranked: DataFrame) -> DataFrame:
+    """The heads and the tails of one row: for each amount, its last row and its first."""
+    is_head, place = F.col("is_head"), F.col("place")
+    return (
+        ranked.groupBy(*_POOL, "rows", "units")
+        .agg(F.min(place).alias("first"), F.max(place).alias("last"))
+        .withColumn("is_head", F.explode(F.lit([True, False])))
+        .withColumn("place", F.when(is_head, F.col("last")).otherwise(F.col("first")))
+        .select(
+            *_POOL,
+            "rows",
+            "is_head",
+            F.col("units").alias("sum"),
+            F.when(is_head, F.col("rows") + 1 - place).otherwise(place).alias("depth"),
+            F.array(_member("place", "units")).alias("members"),
+        )
+    )
+
+
+def _triples(
+    settlements: DataFrame, singles: dict[bool, DataFrame], ranked: DataFrame
+) -> DataFrame:
+    """The three rows that growing the tails would give each settlement, without listing all pairs.
+
+    The largest row is at least a third of the target, and the middle one at least half of the rest.
+    That leaves few to try for a target too large for any two rows. The smallest is looked up.
+    """
+    units, rest, place = F.col("units"), F.col("rest"), F.col("place")
+    middles = ranked.select(*_POOL, "units", "place", _slice_of(place).alias("slice"))
+    slices = middles.groupBy(*_POOL, "slice").agg(
+        F.min(units).alias("low"), F.max(units).alias("top")
+    )
+    heads = singles[True].selectExpr(*_POOL, "sum AS head", "rows + 1 - depth AS head_place")
+    tails = singles[False].selectExpr(*_POOL, "sum AS tail", "depth AS tail_place")
+    started = (
+        heads.join(settlements.select(*_POOL, "message_id", "target", "refunds"), _POOL)
+        .where("3 * head >= target")
+        .withColumn("rest", F.col("target") - F.col("head"))
+    )
+    sliced = (
+        lookup(started, slices, _POOL, "inner")
+        .where(F.col("slice") <= _slice_of(F.col("head_place")))
+        .where("2 * top >= rest AND low + refunds <= rest")
+        .select(*_POOL, "slice", "message_id", "refunds", "head", "head_place", "rest")
+    )
+    tail = F.array(_member("tail_place", "tail"), _member("place", "units"))
+    return _first_choices(
+        _spread(sliced, *_POOL, "slice")
+        .join(middles.hint("shuffle_hash"), [*_POOL, "slice"])
+        .where("place < head_place AND 2 * units >= rest AND units + refunds <= rest")
+        .withColumn("tail", rest - units)
+        .join(tails, [*_POOL, "tail"])
+        .where("tail_place < place")
+        .groupBy(*_POOL, "message_id", "head", "head_place")
+        .agg(F.min_by(tail, place).alias("tail"))
+        .withColumn("head", F.array(_member("head_place", "head")))
+    )
+
+
+def _member(place: str, units: str) -> Column:
+    return F.struct((-F.col(place)).alias("part"), F.col(units).alias("units"))
+
+
+def _slice_of(place: Column) -> Column:
+    return F.floor(place / _ROWS_PER_SLICE)
+
+
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out rows whose few bytes make much work, to partitions that Spark will not merge."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def _grown(halves: DataFrame, ranked: DataFrame, waiting: DataFrame, size: int) -> DataFrame:
@@ -187,24 +291,21 @@ def _grown(halves: DataFrame, ranked: DataFrame, waiting: DataFrame, size: int)
             *_POOL,
             "units",
             reach.alias("reach"),
-            F.floor(reach / _ROWS_PER_SLICE).alias("slice"),
+            _slice_of(reach).alias("slice"),
             (F.col("low") - most).alias("low"),
             (F.col("top") - least).alias("top"),
         )
     )
-    slices = F.sequence(*(F.floor(end / _ROWS_PER_SLICE) for end in (depth, F.col("rows"))))
-    # Few bytes make many pairs here, so a stated number of partitions keeps the slices apart.
-    partitions = int(halves.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = F.explode(F.sequence(_slice_of(depth), _slice_of(F.col("rows")))).alias("slice")
+    sliced = with_keys_of(halves, waiting, _POOL).select(*_POOL, "sum", "depth", slices)
     sums = (
-        with_keys_of(halves, waiting, _POOL)
-        .select(*_POOL, "sum", "depth", F.explode(slices).alias("slice"))
-        .repartition(partitions, *_POOL, "slice")
+        _spread(sliced, *_POOL, "slice")
         .join(steps.hint("shuffle_hash"), [*_POOL, "slice"])
         .where((F.col("reach") > depth) & (total + units).between(F.col("low"), F.col("top")))
         .groupBy(*_POOL, (total + units).alias("sum"))
         .agg(F.min("reach").alias("depth"))
     )
-    member = F.struct((-place).alias("part"), units).alias("member")
+    member = _member("place", "units").alias("member")
     added = ranked.select(*_POOL, reach.alias("depth"), "units", member)
     return (
         sums.join(added, [*_POOL, "depth"])
@@ -270,10 +371,13 @@ def _halves(members: DataFrame) -> DataFrame:
     The pools must be small. Each is gathered and cut in two, and each side gives all its subsets.
     """
     rows, is_head = F.col("rows"), F.col("is_head")
-    subsets = (
-        members.groupBy(*_POOL, "rows")
+    sides = (
+        members.groupBy(*_POOL, "rows", "largest")
         .agg(F.sort_array(F.collect_list(F.struct("part", "units"))).alias("all"))
         .withColumn("is_head", F.explode(F.lit([True, False])))
+    )
+    subsets = (
+        _spread(sides, *_POOL, "is_head")
         .withColumn("side", F.filter("all", lambda _, place: (2 * place < rows) == is_head))
         .withColumn("mask", F.explode(F.expr("sequence(0, shiftleft(1, size(side)) - 1)")))
         .withColumn("members", F.filter("side", lambda _, place: F.getbit("mask", place) == 1))
@@ -283,7 +387,8 @@ def _halves(members: DataFrame) -> DataFrame:
         F.array_min("members.part")
     )
     return materialize(
-        subsets.groupBy(*_POOL, "is_head", total.alias("sum"), F.size("members").alias("size"))
+        subsets.where(total <= F.col("largest"))
+        .groupBy(*_POOL, "is_head", total.alias("sum"), F.size("members").alias("size"))
         .agg(F.max(F.struct(room, "members"))["members"].alias("members"))
         .drop("size")
     )
@@ -299,19 +404,25 @@ def _smallest_subsets(settlements: DataFrame, halves: DataFrame) -> DataFrame:
     slices = heads.groupBy(_POOL).agg(F.ceil(F.count("*") / _HEADS_PER_SLICE).alias("slices"))
     heads = lookup(heads, slices, _POOL).withColumn("slice", F.pmod(F.xxhash64("sum"), "slices"))
     overlap = F.array_max("head.part") >= F.array_min("tail.part")
+    return _first_choices(
+        lookup(settlements, slices, _POOL, "inner")
+        .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+        .join(heads, [*_POOL, "slice"])
+        .withColumn("sum", F.col("target") - F.col("sum"))
+        .join(tails, [*_POOL, "sum"])
+        .where(~overlap.eqNullSafe(True) & (F.size("head") + F.size("tail") > 0))
+    )
+
+
+def _first_choices(subsets: DataFrame) -> DataFrame:
+    """The ``size`` and ``members`` of each settlement's smallest ``head`` and ``tail``."""
     members = F.concat("head", "tail")
     # Each settlement breaks ties in its own way, so that few of them wish for the same rows.
     ranking = F.struct(
         F.size(members).alias("size"), F.xxhash64("message_id", members), members.alias("members")
     )
     return (
-        lookup(settlements, slices, _POOL, "inner")
-        .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-        .join(heads, [*_POOL, "slice"])
-        .withColumn("sum", F.col("target") - F.col("sum"))
-        .join(tails, [*_POOL, "sum"])
-        .where(~overlap.eqNullSafe(True) & (F.size(members) > 0))
-        .groupBy(*_POOL, "message_id")
+        subsets.groupBy(*_POOL, "message_id")
         .agg(F.min(ranking).alias("best"))
         .select(*_POOL, "message_id", "best.size", "best.members")
     )

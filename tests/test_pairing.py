@@ -17,7 +17,7 @@ from tallyhouse.plans.reconciliation import recon_closest_pairing, recon_settlem
 from tallyhouse.schemas import GATEWAY_MESSAGES, TRANSACTIONS
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.workspace import only_keeping
-from tests.support import bag, configured, frame, rows_of
+from tests.support import bag, configured, frame, rows_of, rows_read
 
 DAY = datetime(2024, 5, 1)
 
@@ -175,6 +175,15 @@ def test_large_pools_are_searched_for_any_number_of_parts(spark):
     assert [len(parts) for _, parts in found] == [3, 4, 7]
 
 
+def test_three_parts_are_found_without_storing_the_pairs_of_the_pool(spark):
+    cents = random.Random(3).sample(range(100, 9_000_000), 1_500)
+    amounts = [Decimal(100 * value + 1) / 10_000 for value in cents]
+    before = rows_read(spark)
+    ((_, parts),) = explained(spark, [(amounts, [sum(sorted(amounts)[749:752])])])
+    assert len(parts) == 3
+    assert rows_read(spark) - before < 100 * len(amounts)
+
+
 def test_settlements_are_ruled_out_in_large_pools(spark):
     pools = [
         ([5] * 600, [1502]),
