stream_first_deposits: re-rank deposits with Spark's windows

Symptom: the stream took 13,785 CPU seconds per input GB, 12,806 of them in Python.
Evidence: the stage that called Python once per user ran 171 task seconds on 431,415 rows, with 5 seconds of JVM CPU.
Fix: merge each batch with its users' stored rows and rank them in one sort; later batches now scan that table at most once in place of the state store, and an existing stream must start again in a new namespace.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1817 -> 287 s, shuffle 0.23 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 9594 -> 645 s, shuffle 1.33 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 58 -> 16 s, peak JVM execution memory of a task 73 -> 73 MB; with hot keys, at 1 GB of input CPU 1804 -> 286 s, shuffle 0.23 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -8,7 +8,8 @@ at a time, and its file system must rename folders atomically, as streaming chec
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,9 @@ Batch = int | str | None
 # The catalog comment by which a table is known to be one of these.
 _MARK = "Kept by tallyhouse"
 
+# Bounds the list of keys that is fetched to filter a scan. More keys than this are joined.
+_FEW_KEYS = 1_000
+
 
 class Namespace:
     """A catalog namespace, and the shared folder that holds its tables.
@@ -145,6 +149,24 @@ class Table:
         low, high = rows.agg(F.min(key[0]), F.max(key[0])).first()
         return with_keys_of(self.read().where(F.col(key[0]).between(low, high)), rows, key)
 
+    @contextmanager
+    def recall(self, rows: DataFrame, key: str) -> Iterator[DataFrame]:
+        """Give a block the stored rows whose ``key`` occurs in ``rows``. Null is a key too.
+
+        The block can merge the two without computing ``rows`` again. A few keys become a filter on
+        the scan, which lets Parquet skip the files and pages that cannot hold them.
+        """
+        if not self.write_count():
+            yield self.read()
+            return
+        with cached(rows):
+            keys = {row[key] for row in rows.select(key).distinct().take(_FEW_KEYS + 1)}
+            if len(keys) > _FEW_KEYS:
+                yield with_keys_of(self.read(), rows, [key])
+            else:
+                is_listed = F.col(key).isin(keys - {None})
+                yield self.read().where(is_listed | F.isnull(key) if None in keys else is_listed)
+
     def write_count(self) -> int:
         """The number of writes that make up the current rows."""
         return len(self.folder.names("rows-"))
@@ -291,6 +313,12 @@ class KeyedTable:
             return changes.where(~F.col("deleted")).select(self.schema.names)
         return changes.sparkSession.sql(self._latest_sql("{changes}"), changes=changes)
 
+    @contextmanager
+    def recall(self, rows: DataFrame, key: str) -> Iterator[DataFrame]:
+        """Like :meth:`Table.recall`, for the current rows. ``key`` is one of the key's columns."""
+        with self._changes.recall(rows, key) as changes:
+            yield changes.sparkSession.sql(self._latest_sql("{changes}"), changes=changes)
+
     def has_batch(self, batch: Batch) -> bool:
         """Whether an upsert of that batch has taken effect."""
         return self._changes.has_batch(batch)

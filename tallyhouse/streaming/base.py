@@ -10,6 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.tables import KeyedTable, Namespace, Table
 
+_COALESCING = "spark.sql.adaptive.coalescePartitions.enabled"
+
 
 class StreamJob(ABC):
     """A stream that keeps its tables and its checkpoint in one namespace.
@@ -82,6 +84,24 @@ class StatefulJob(StreamJob):
         return self.table.read()
 
 
+class MergingJob(StatefulJob):
+    """A stream that keeps its state in a table instead, and merges each batch into that.
+
+    This suits a job that needs a key's old value as well as its new one. The state store hands
+    over both only to a Python function, at the price of one call for every key.
+    """
+
+    def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
+        # Coalesced partitions would make larger sorts. A query keeps the settings it starts with.
+        settings = streams[0].sparkSession.conf
+        before = settings.get(_COALESCING)
+        settings.set(_COALESCING, "false")
+        try:
+            return super().start(*streams, interval=interval)
+        finally:
+            settings.set(_COALESCING, before)
+
+
 def combine_in_tasks(stream: DataFrame, keys: Sequence[str], **folds: str) -> DataFrame:
     """Fold the rows of equal ``keys`` in each Arrow batch, as in ``amount="sum"``.
 

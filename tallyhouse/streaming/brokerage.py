@@ -1,27 +1,26 @@
 """Streams that keep the brokerage reports current.
 
-What is known of each user lies in Spark's state store, so a batch reads none of the history and
-writes only what it changed. Events are combined per login inside each task before they meet the
-logins, which tames a busy one.
+What is known of each user lies in Spark's state store or in a few rows of a table, so a batch reads
+no earlier input and writes only what it changed. Events are combined per login inside each task
+before they meet the logins, which tames a busy one.
 """
 
-from collections import Counter
 from datetime import date
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType
 
 from tallyhouse.functions.amounts import Number, mean_reaches
 from tallyhouse.functions.columns import quotient
 from tallyhouse.operators.activity import LOOKBACK_DAYS, funnel_events, is_deposit, on_real_logins
-from tallyhouse.operators.deposits import DEPOSIT_FOLDS, FIRST_RANKS, HIGH_AVERAGE
+from tallyhouse.operators.deposits import DEPOSIT_FOLDS, FIRST_RANKS, HIGH_AVERAGE, with_time_rank
 from tallyhouse.operators.funnel import deposit_to_trade, recent_users
 from tallyhouse.operators.skew import COPIES, expand_copies, stack
 from tallyhouse.schemas import LONG, TEXT, TIME, TOTAL, record
 from tallyhouse.sources.tables import Namespace
-from tallyhouse.streaming.base import StatefulJob, combine_in_tasks
+from tallyhouse.streaming.base import MergingJob, StatefulJob, combine_in_tasks
 
 
 class DepositSegments(StatefulJob):
@@ -58,8 +57,11 @@ class DepositSegments(StatefulJob):
         return totals.withColumn("high_average", is_high)
 
 
-class FirstDeposits(StatefulJob):
-    """Keeps each user's first real deposits. A late, earlier one re-ranks and evicts the rest."""
+class FirstDeposits(MergingJob):
+    """Keeps each user's first real deposits. A late, earlier one re-ranks and evicts the rest.
+
+    An evicted deposit can never return, so the table is all that the stream has to remember.
+    """
 
     inputs = ("broker_operations",)
 
@@ -73,42 +75,36 @@ class FirstDeposits(StatefulJob):
 
     def prepare(self, operations: DataFrame) -> DataFrame:
         ranks, moment = self.ranks, record(operation_date=TEXT, login=TEXT, copies=LONG)
-        changed = record(moment, rn=LONG, user_uid=LONG)
 
         def earliest_of_logins(frames):
             for deposits in frames:
                 counted = deposits.value_counts(sort=False).sort_index().reset_index(name=COPIES)
                 yield counted.groupby("login").head(ranks)
 
-        def rerank(key, frames, state):
-            stored = list(zip(*state.get)) if state.exists else []
-            arrived = (row for frame in frames for row in zip(*map(frame.get, moment.names)))
-            copies = Counter()
-            for time, login, count, *_ in [*stored, *arrived]:
-                copies[time, login] += int(count)
-            rank_of = {time: n for n, time in enumerate(sorted({time for time, _ in copies}), 1)}
-            ranked = {(time, login, n, rank_of[time]) for (time, login), n in copies.items()}
-            kept = {row for row in ranked if row[3] <= ranks}
-            state.update(tuple(map(list, zip(*kept))))
-            evicted = [(*row[:3], ranks + 1) for row in stored if rank_of[row[0]] > ranks]
-            if changes := [*kept.difference(stored), *evicted]:
-                yield pd.DataFrame([(*row, *key) for row in changes], columns=changed.names)
-
         deposits = operations.where(is_deposit()).select(_as_text("operation_date"), "login")
-        return (
-            on_real_logins(deposits.mapInPandas(earliest_of_logins, moment), self.logins)
-            .groupBy("user_uid")
-            .applyInPandasWithState(
-                rerank,
-                changed,
-                "times array<string>, logins array<string>, copies array<long>, ranks array<long>",
-                self.output_mode,
-                "NoTimeout",
-            )
+        early = deposits.mapInPandas(earliest_of_logins, moment)
+        timed = early.withColumn("operation_date", F.col("operation_date").cast(TIME))
+        return on_real_logins(timed, self.logins)
+
+    def store(self, arrived: DataFrame, batch: int) -> None:
+        with self.table.recall(arrived, "user_uid") as stored:
+            self.table.upsert(self.rerank(arrived, stored), batch, delete=F.col("rn") > self.ranks)
+
+    def rerank(self, arrived: DataFrame, stored: DataFrame) -> DataFrame:
+        """The deposits that enter the first ranks, and the ``stored`` ones that change or leave."""
+        # Windows, unlike a grouping, add up equal deposits in the same sort that ranks them.
+        in_order = Window.partitionBy("user_uid").orderBy("operation_date", "login")
+        equal = in_order.rangeBetween(Window.currentRow, Window.currentRow)
+        merged = stack([arrived, stored.withColumn("old_copies", F.col(COPIES))]).select(
+            *self.table.key,
+            F.sum(COPIES).over(equal).alias(COPIES),
+            F.max("old_copies").over(equal).alias("old_copies"),
+            F.max("rn").over(equal).alias("old_rn"),
+            (F.row_number().over(in_order) > F.rank().over(in_order)).alias("is_repeat"),
         )
-
-    def store(self, changes: DataFrame, batch: int) -> None:
-        self.table.upsert(changes, batch, delete=F.col("rn") > self.ranks)
+        enters = F.col("old_rn").isNull() & (F.col("rn") <= self.ranks)
+        differs = (F.col("rn") != F.col("old_rn")) | (F.col(COPIES) != F.col("old_copies"))
+        return with_time_rank(merged.where(~F.col("is_repeat")), "user_uid").where(enters | differs)
 
     def result(self) -> DataFrame:
         return expand_copies(self.table.read())

@@ -1,6 +1,7 @@
 """Each stream reaches the batch result from shuffled arrivals, failing after each of its writes."""
 
 import random
+import uuid
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -11,7 +12,15 @@ from tallyhouse.plans.periods import REPORTING_DAY
 from tallyhouse.sources.dataset import INPUT_SCHEMAS, Dataset
 from tallyhouse.streaming.registry import STREAM_JOBS
 from tests.awkward_data import awkward_tables
-from tests.support import arrow_table, assert_matches_sql, failing_write, frame, rows_read
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    bag,
+    failing_write,
+    frame,
+    rows_read,
+    typed,
+)
 
 # The tables of each job, in the order in which it writes them.
 WRITES = {
@@ -79,3 +88,65 @@ def test_a_small_batch_does_not_read_the_history(spark, namespace, tmp_path, nam
         before = rows_read(spark)
         job.follow(Dataset(spark, str(tmp_path)))
     assert 0 < rows_read(spark) - before < history / 10
+
+
+@pytest.fixture(params=["listed", "joined"])
+def either_lookup(request, monkeypatch):
+    """Look up stored rows as a batch of few users does, and as one of many does."""
+    if request.param == "joined":
+        monkeypatch.setattr("tallyhouse.sources.tables._FEW_KEYS", 0)
+
+
+def job_with_logins(spark, namespace, name):
+    # Made-up accounts: two of one user, one listed twice, one without an owner, and a demo.
+    accounts = [("a", 1, "real"), ("b", 1, "real"), ("twice", 2, "real"), ("twice", 2, "real")]
+    accounts += [("unowned", None, "real"), (None, 3, "real"), ("demo", 3, "demo")]
+    known = SimpleNamespace(logins=frame(spark, INPUT_SCHEMAS["broker_logins"], accounts))
+    return STREAM_JOBS[name](namespace, known, REPORTING_DAY)
+
+
+def after_delivery(job, inbox, **tables):
+    for table in job.inputs:
+        (folder := inbox / f"{table}.parquet").mkdir(exist_ok=True)
+        rows = arrow_table(INPUT_SCHEMAS[table], tables.get(table, []))
+        pq.write_table(rows, folder / f"{uuid.uuid4().hex}.parquet")
+    return job.follow(Dataset(job.namespace.spark, str(inbox)))
+
+
+def march(day):
+    """A time of day that daylight saving skips in the session's zone on the ninth."""
+    return day and f"2025-03-{day:02d} 02:30:00.5"
+
+
+def deposits(*made):
+    return [("deposit", march(day), login, 10) for login, day in made]
+
+
+@pytest.mark.parametrize("name", ["first_deposits"])
+def test_python_is_not_called_for_each_user(namespace, awkward, capsys, name):
+    job = STREAM_JOBS[name](namespace, awkward, REPORTING_DAY)
+    job.prepare(*map(awkward.stream, job.inputs)).explain()
+    assert "FlatMapGroups" not in capsys.readouterr().out
+
+
+def test_first_deposits_with_nulls_ties_and_late_copies(spark, namespace, tmp_path, either_lookup):
+    job = job_with_logins(spark, namespace, "first_deposits")
+
+    def check(made, expected):
+        result = after_delivery(job, tmp_path, broker_operations=deposits(*made))
+        rows = [(user, login, march(day), rn) for user, login, day, rn in expected]
+        assert bag(result) == bag(typed(result.schema, rows))
+        return spark.table(namespace.qualified("live_first_deposits_changes")).count()
+
+    assert check([], []) == 0
+    unusable = [("a", None), (None, 1), ("demo", 1), ("unknown", 1)]
+    doubled = [(2, "twice", 5, 1)] * 2
+    check(
+        [("a", 7), ("a", 9), ("b", 9), ("b", 11), ("twice", 5), ("unowned", 5), *unusable],
+        [(1, "a", 7, 1), (1, "a", 9, 2), (1, "b", 9, 2), (1, "b", 11, 3), (None, "unowned", 5, 1)]
+        + doubled,
+    )
+    final = [(1, "b", 2, 1), (1, "a", 7, 2), (1, "a", 9, 3), (1, "a", 9, 3), (1, "b", 9, 3)]
+    final += [(None, "unowned", 4, 1), (None, "unowned", 5, 2), *doubled, *doubled]
+    written = check([("b", 2), ("a", 9), ("b", 11), ("twice", 5), ("unowned", 4)], final)
+    assert check([("b", 11), ("a", 20)], final) == written
