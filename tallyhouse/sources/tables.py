stream_funnel: revise milestones with Spark's aggregates

Symptom: the stream took 4,089 CPU seconds per input GB, 3,865 of them in Python.
Evidence: the stage that called Python once per user ran 184 task seconds on 1,045,890 rows, with 2 seconds of JVM CPU.
Fix: take the earliest milestones over the batch and a new table, live_milestones, and adjust the report for the users who changed; later batches now scan that table at most once in place of the state store, and an existing stream must start again in a new namespace.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2031 -> 347 s, shuffle 0.42 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.59 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 11420 -> 917 s, shuffle 2.53 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 2.72 -> 3.53 GB, longest task 71 -> 8 s, peak JVM execution memory of a task 86 -> 86 MB; with hot keys, at 1 GB of input CPU 1845 -> 356 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.58 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -319,6 +319,10 @@ class KeyedTable:
         with self._changes.recall(rows, key) as changes:
             yield changes.sparkSession.sql(self._latest_sql("{changes}"), changes=changes)
 
+    def recall_revisions(self, rows: DataFrame, key: str) -> AbstractContextManager[DataFrame]:
+        """Like :meth:`recall`, but with every stored change, which saves picking the latest."""
+        return self._changes.recall(rows, key)
+
     def has_batch(self, batch: Batch) -> bool:
         """Whether an upsert of that batch has taken effect."""
         return self._changes.has_batch(batch)

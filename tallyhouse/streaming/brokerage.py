@@ -7,21 +7,24 @@ before they meet the logins, which tames a busy one.
 
 from datetime import date
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType
 
 from tallyhouse.functions.amounts import Number, mean_reaches
-from tallyhouse.functions.columns import quotient
+from tallyhouse.functions.columns import any_of, quotient
 from tallyhouse.operators.activity import LOOKBACK_DAYS, funnel_events, is_deposit, on_real_logins
 from tallyhouse.operators.deposits import DEPOSIT_FOLDS, FIRST_RANKS, HIGH_AVERAGE, with_time_rank
 from tallyhouse.operators.funnel import deposit_to_trade, recent_users
 from tallyhouse.operators.skew import COPIES, expand_copies, stack
 from tallyhouse.schemas import LONG, TEXT, TIME, TOTAL, record
 from tallyhouse.sources.tables import Namespace
+from tallyhouse.sources.workspace import cached
 from tallyhouse.streaming.base import MergingJob, StatefulJob, combine_in_tasks
 
+# What the funnel knows of a user, and the name of each value from before a batch.
+_MILESTONES = {name: f"old_{name}" for name in ("country", "deposit_at", "trade_at")}
+
 
 class DepositSegments(StatefulJob):
     """Keeps each user's real deposits counted and summed, and whether their mean is high."""
@@ -110,7 +113,7 @@ class FirstDeposits(MergingJob):
         return expand_copies(self.table.read())
 
 
-class Funnel(StatefulJob):
+class Funnel(MergingJob):
     """Keeps the first-touch funnel by country for the users registered in the lookback.
 
     When a batch revises a user's milestones, what the user contributed before is taken out of the
@@ -134,59 +137,65 @@ class Funnel(StatefulJob):
             gap_seconds=LONG,
             avg_diff_seconds=LONG,
         )
-        self.table = namespace.table("live_funnel", report)
+        self.report = namespace.table("live_funnel", report)
+        milestones = record(uuid=LONG, country=TEXT, deposit_at=TIME, trade_at=TIME)
+        self.table = namespace.keyed_table("live_milestones", milestones, ["uuid"])
 
     def prepare(self, users: DataFrame, operations: DataFrame, trades: DataFrame) -> DataFrame:
-        milestones = record(country=TEXT, deposit_at=TEXT, trade_at=TEXT)
-        signed = record(milestones, sign=LONG)
-
-        def revise(_, frames, state):
-            before = after = state.get if state.exists else (None, None, None)
-            for frame in frames:
-                news = map(frame.get, milestones.names)
-                after = tuple(
-                    min(filter(pd.notna, [old, *new]), default=None)
-                    for old, new in zip(after, news)
-                )
-            if after != before:
-                state.update(after)
-                if after[0] is not None:
-                    yield pd.DataFrame([(*before, -1), (*after, 1)], columns=signed.names)
-
         events = funnel_events(operations, trades)
         firsts = combine_in_tasks(events, ["login"], deposit_at="min", trade_at="min")
         activity = on_real_logins(firsts, self.logins).select(
             F.col("user_uid").alias("uuid"), _as_text("deposit_at"), _as_text("trade_at")
         )
         registrations = recent_users(users, self.as_of, self.days).select("uuid", "country")
+        return stack([registrations, activity])
+
+    def store(self, arrived: DataFrame, batch: int) -> None:
+        # Milestones only ever fall, so a user's outdated rows do not disturb taking the least.
+        with (
+            self.table.recall_revisions(arrived, "uuid") as stored,
+            cached(self.revise(arrived, stored)) as changes,
+        ):
+            self.report.replace(self.report_after(changes), batch)
+            self.table.upsert(changes, batch)
+
+    def revise(self, arrived: DataFrame, stored: DataFrame) -> DataFrame:
+        """The users whose milestones change, with the old values beside the new."""
+        known = stored.select("uuid", "country", _as_text("deposit_at"), _as_text("trade_at"))
+        known = known.withColumns({old: F.col(new) for new, old in _MILESTONES.items()})
+        # The least of a text is found by sorting, which is kept out of the tasks that join.
         return (
-            stack([registrations, activity])
+            stack([arrived, known])
+            .repartition("uuid")
             .groupBy("uuid")
-            .applyInPandasWithState(revise, signed, milestones, self.output_mode, "NoTimeout")
+            .agg(*(F.min(name).alias(name) for name in [*_MILESTONES, *_MILESTONES.values()]))
+            .where(any_of(~F.equal_null(new, old) for new, old in _MILESTONES.items()))
         )
 
-    def store(self, changes: DataFrame, batch: int) -> None:
+    def report_after(self, changes: DataFrame) -> DataFrame:
+        """The stored report, with the new milestones of ``changes`` counted in place of the old."""
         shares = {
             "registered": F.lit(1),
             "deposited": F.col("deposit_at").isNotNull().cast("int"),
             "completed": deposit_to_trade().isNotNull().cast("int"),
             "gap_seconds": F.zeroifnull(deposit_to_trade()),
         }
+        signed = F.stack(F.lit(2), *_MILESTONES.values(), F.lit(-1), *_MILESTONES, F.lit(1))
         contributions = (
-            changes.where(F.col("country").isNotNull())
+            changes.select(signed.alias(*_MILESTONES, "sign"))
+            .where(F.col("country").isNotNull())
             .withColumns({name: F.col(name).cast(TIME) for name in ("deposit_at", "trade_at")})
             .select("country", *((F.col("sign") * share).alias(n) for n, share in shares.items()))
         )
-        report = (
-            stack([self.table.read(), contributions])
+        return (
+            stack([self.report.read(), contributions])
             .groupBy("country")
             .agg(*(F.sum(name).alias(name) for name in shares))
             .withColumn("avg_diff_seconds", quotient("gap_seconds", F.nullifzero("completed")))
         )
-        self.table.replace(report, batch)
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("gap_seconds")
+        return self.report.read().drop("gap_seconds")
 
 
 def _as_text(time: str) -> Column:

@@ -30,7 +30,7 @@ WRITES = {
     "gateway_daily_volume": ["daily_volume_changes", "late_messages"],
     "deposit_segments": ["depositors_changes"],
     "first_deposits": ["live_first_deposits_changes"],
-    "funnel": ["live_funnel"],
+    "funnel": ["live_funnel", "live_milestones_changes"],
     "reconcile": ["confirmed_pairs", "seen_ledger", "seen_payments"],
     "unconfirmed_alerts": ["gateway_clock", "withdrawals", "raised_alerts", "waiting_rows"],
 }
@@ -122,7 +122,7 @@ def deposits(*made):
     return [("deposit", march(day), login, 10) for login, day in made]
 
 
-@pytest.mark.parametrize("name", ["first_deposits"])
+@pytest.mark.parametrize("name", ["first_deposits", "funnel"])
 def test_python_is_not_called_for_each_user(namespace, awkward, capsys, name):
     job = STREAM_JOBS[name](namespace, awkward, REPORTING_DAY)
     job.prepare(*map(awkward.stream, job.inputs)).explain()
@@ -150,3 +150,36 @@ def test_first_deposits_with_nulls_ties_and_late_copies(spark, namespace, tmp_pa
     final += [(None, "unowned", 4, 1), (None, "unowned", 5, 2), *doubled, *doubled]
     written = check([("b", 2), ("a", 9), ("b", 11), ("twice", 5), ("unowned", 4)], final)
     assert check([("b", 11), ("a", 20)], final) == written
+
+
+def test_funnel_with_nulls_repeats_and_late_events(spark, namespace, tmp_path, either_lookup):
+    job, day = job_with_logins(spark, namespace, "funnel"), 24 * 60 * 60
+
+    def check(users, made, traded, expected):
+        result = after_delivery(
+            job,
+            tmp_path,
+            broker_users=[(user, march(at), country) for user, at, country in users],
+            broker_operations=deposits(*made),
+            broker_trades=[(login, march(at)) for login, at in traded],
+        )
+        assert bag(result) == bag(expected)
+
+    check(
+        [(1, 1, "Borland"), (1, 1, "Borland"), (3, 1, ""), (4, 1, None), (5, None, "Avaria")],
+        [("a", 9), ("a", None), ("twice", 5), ("unowned", 5), (None, 1), ("demo", 1)],
+        [("b", 12), ("twice", 4), ("unowned", None)],
+        [("Borland", 1, 1, 1, 3 * day), ("", 1, 0, 0, None)],
+    )
+    check(
+        [(2, 1, "Avaria"), (None, 1, "")],
+        [("b", 7)],
+        [("a", 20), ("unowned", 6)],
+        [("Avaria", 1, 1, 1, -day), ("Borland", 1, 1, 1, 5 * day), ("", 2, 1, 1, day)],
+    )
+    check(
+        [(1, 2, "Avaria")],
+        [],
+        [],
+        [("Avaria", 2, 2, 2, 2 * day), ("Borland", 0, 0, 0, None), ("", 2, 1, 1, day)],
+    )
