@@ -1,12 +1,13 @@
 """Reports that show what a reconciliation left open, and why."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import Number, agreement, total, total_where
+from tallyhouse.functions.columns import any_of
 from tallyhouse.functions.dates import day_of, month_of
 from tallyhouse.operators.comparison import (
     OPPOSITE,
@@ -24,12 +25,7 @@ from tallyhouse.operators.skew import COPIES, expand_copies, lookup, stack, with
 from tallyhouse.schemas import GATEWAY, LEDGER, STATEMENTS, TOTAL, TRANSACTION_COLUMNS
 from tallyhouse.sources.workspace import materialize
 
-# The reason for a break, if no row of the other source agrees on these fields and those before.
-_AGREEMENT_STEPS = {
-    "missing": ["id", "adapterid"],
-    "party": ["client_id", "account_number"],
-    "date": ["day"],
-}
+_ID_AND_PARTY = ["id", "client_id", "account_number"]
 
 
 def breaks(
@@ -43,18 +39,23 @@ def breaks(
     transactions = versions(ledger, statements)
     unmatched = materialize(compare(transactions).where(~is_matched(tolerance)))
     related = materialize(with_keys_of(transactions, unmatched, ["id"]))
-    day = {"day": day_of("transaction_date")}
-    counterparts = stack(
-        related.where(occurs_in(other)).withColumns({"adapterid": F.lit(source), **day})
-        for source, other in OPPOSITE.items()
-    )
-    rows, keys, reasons = unmatched.withColumns(day), [], []
-    for reason, fields in _AGREEMENT_STEPS.items():
-        keys = [*keys, *fields]
-        found = counterparts.select(keys).distinct().withColumn(f"not_{reason}", F.lit(True))
-        rows = lookup(rows, found, keys)
-        reasons.append(F.when(F.col(f"not_{reason}").isNull(), reason))
-    reason = F.coalesce(*reasons, F.lit("amount")).alias("reason")
+    day = day_of("transaction_date").alias("day")
+    sightings = related.select(
+        *_ID_AND_PARTY, day, *(occurs_in(source).alias(f"day_in_{source}") for source in OPPOSITE)
+    )
+    # Ids and parties are folded from the days, so all three share one scan and its shuffle.
+    days = sightings.groupBy(*_ID_AND_PARTY, "day").agg(*_seen_in_sources("day"))
+    ids = days.groupBy("id").agg(*_seen_in_sources("id"))
+    # This window has one row for each calendar day at most, however crowded the id is.
+    days = days.select("*", *_seen_in_sources("party", Window.partitionBy(_ID_AND_PARTY)))
+    rows = lookup(lookup(unmatched, ids, ["id"]).select("*", day), days, [*_ID_AND_PARTY, "day"])
+    reason = (
+        F.when(~_in_other_source("id"), "missing")
+        .when(~_in_other_source("party"), "party")
+        .when(~_in_other_source("day"), "date")
+        .otherwise("amount")
+        .alias("reason")
+    )
     return expand_copies(rows.select("adapterid", *TRANSACTION_COLUMNS, reason, COPIES))
 
 
@@ -216,6 +217,17 @@ def audit_sample(ledger: DataFrame, size: int = 50, seed: str = "audit") -> Data
     )
 
 
+def _seen_in_sources(level: str, window: WindowSpec | None = None) -> Iterator[Column]:
+    """Aggregates: whether each source has any of a group's days, as ``<level>_in_<source>``."""
+    for source in OPPOSITE:
+        seen = F.bool_or(f"day_in_{source}")
+        yield (seen if window is None else seen.over(window)).alias(f"{level}_in_{source}")
+
+
+def _in_other_source(level: str) -> Column:
+    return any_of(is_from(own) & F.col(f"{level}_in_{other}") for own, other in OPPOSITE.items())
+
+
 def _rows_and_amount(name: str, condition: Column) -> tuple[Column, Column]:
     return (
         F.zeroifnull(F.sum(F.when(condition, F.col(COPIES)))).alias(f"{name}_rows"),

@@ -5,11 +5,11 @@ from fractions import Fraction
 
 import pytest
 
-from tallyhouse.operators import comparison, matching, running
+from tallyhouse.operators import comparison, controls, matching, running
 from tallyhouse.schemas import LEDGER, TRANSACTION_COLUMNS, TRANSACTIONS
 from tallyhouse.sources.gateway import complete_payments
 from tallyhouse.sources.workspace import materialize
-from tests.support import bag, frame, rows_of
+from tests.support import bag, frame, rows_of, typed
 
 
 def is_match(row, other, tolerance):
@@ -98,3 +98,30 @@ def test_each_field_tolerance_is_a_parameter(awkward):
     usual = rows_of(matching.field_tolerance_pairs(*sides))
     strict = matching.field_tolerance_pairs(*sides, max_seconds=0, max_edits=0, max_percent=0)
     assert bag(strict) == bag(pair for pair in usual if not any(pair[-3:])) != bag(usual)
+
+
+def test_reasons_for_breaks_with_nulls_and_repeated_ids(spark):
+    monday, tuesday = "2024-01-01", "2024-01-02"
+    matched = (5, 1, "23", monday, 100)
+    expected = [
+        (1, 1, 1, "23", monday, 100, "missing"),
+        (1, 1, 1, "23", monday, 100, "missing"),
+        (1, 2, None, "23", monday, 100, "party"),
+        (2, 2, 1, "23", monday, 100, "party"),
+        (1, 3, 1, None, monday, 100, "date"),
+        (2, 3, 1, None, tuesday, 100, "date"),
+        (1, 4, 1, "23", None, 100, "amount"),
+        (2, 4, 1, "23", None, 500, "amount"),
+        (1, None, 1, "", monday, None, "amount"),
+        (2, None, 1, "", monday, 100, "amount"),
+        (1, 5, 1, "23", monday, 900, "amount"),
+        (1, 5, 1, "23", tuesday, 100, "date"),
+        (2, 5, 2, "23", tuesday, 100, "party"),
+        (2, 6, 1, "23", monday, 100, "missing"),
+    ]
+    sides = (
+        frame(spark, TRANSACTIONS, [matched, *(row[1:-1] for row in expected if row[0] == source)])
+        for source in (1, 2)
+    )
+    breaks = controls.breaks(*sides)
+    assert bag(breaks) == bag(typed(breaks.schema, expected))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import controls, deposits, matching, running
 from tallyhouse.operators.skew import expand_copies, join_unique, lookup
 from tallyhouse.plans import find_queries
-from tests.support import configured, rows_of
+from tests.support import configured, rows_of, rows_read
 
 # Settings under which small inputs are planned as large ones are.
 CLUSTER = {
@@ -71,6 +71,23 @@ def test_text_is_parsed_once(spark, sample_dir, capsys):
     assert plan_of(queries["fetched_totals"](spark, sample_dir), capsys).count("from_json") == 1
 
 
+def test_all_reasons_for_breaks_come_from_one_scan(spark):
+    def transactions(account):
+        return spark.range(100).selectExpr(
+            "id",
+            "1L AS client_id",
+            f"'{account}' AS account_number",
+            "timestamp_ntz'2024-01-01' AS transaction_date",
+            "cast(100 AS decimal(10, 4)) AS amount",
+        )
+
+    breaks = controls.breaks(transactions("23"), transactions("45"))
+    before = rows_read(spark)
+    assert [row[-1] for row in rows_of(breaks)] == ["party"] * 200
+    # Each row is read once as a break, and once as the counterpart of one.
+    assert rows_read(spark) - before == 2 * 200
+
+
 def test_ranks_are_limited_before_the_shuffle(awkward, capsys):
     plan = plan_of(deposits.ranked_deposits(awkward.logins, awkward.operations), capsys)
     assert plan.count(", 3, Partial") == 2
